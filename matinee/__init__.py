@@ -3,5 +3,3 @@
 Every job is a function ``job(spark, source_dir, ...)`` that returns a DataFrame. The functions the
 jobs are made of take DataFrames, so they can be used on their own.
 """
-
-__version__ = "0.1.0"

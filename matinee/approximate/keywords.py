@@ -22,7 +22,7 @@ def strong_matches(words: DataFrame, min_similarity: float) -> DataFrame:
 
     Two sets that similar share at least that fraction of each set's words, which is what is searched for.
     """
-    required = F.greatest(F.lit(MIN_SHARED_WORDS), F.ceil(F.size("words") * F.lit(Decimal(str(min_similarity)))))
+    required = F.greatest(F.lit(MIN_SHARED_WORDS), F.ceil(F.size("tokens") * F.lit(Decimal(str(min_similarity)))))
     sizes = words.select("film_id", F.size("words").alias("size"))
     either = F.col("size") + F.col("matched_size") - F.col("word_matches")
     return (

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from matinee.customers.history import watched_films
 from matinee.functions.lists import repeated_values
 from matinee.functions.numbers import ratio
+from matinee.operators.joins import union_all
+from matinee.operators.skew import aggregate_within
 from matinee.sources.tables import Sources
 from matinee.storage.scratch import materialize
 from matinee.storage.table import TableSpec
@@ -31,9 +33,28 @@ def rentals_per_label(watched: DataFrame, labels: DataFrame, label: str) -> Data
 
 
 def tastes(watched: DataFrame, sources: Sources) -> DataFrame:
-    """``customer_id``, ``top_category``, ``top_actor``, ``rentals`` and ``film_count``; ties go to the lower id."""
-    totals = watched.groupBy("customer_id").agg(F.sum("rentals").alias("rentals"), F.count("*").alias("film_count"))
-    return _with_favourites(totals, watched, sources).select("customer_id", "top_category", "top_actor", "rentals", "film_count")
+    """``customer_id``, ``top_category``, ``top_actor``, ``rentals`` and ``film_count``; ties go to the lower id.
+
+    Categories, actors and the totals are counted together, so the rentals are shuffled by customer only once.
+    """
+    label_tables = {"top_category": sources.film_category, "top_actor": sources.film_actor}
+    labels = union_all(
+        table.toDF("film_id", "label").withColumn("kind", F.lit(kind))
+        for kind, table in enumerate(label_tables.values())
+    )
+    counts = aggregate_within(
+        union_all([watched.join(labels, "film_id"), watched]),
+        "customer_id",
+        ["kind", "label"],
+        [F.sum("rentals").alias("rentals"), F.count("*").alias("film_count")],
+        keys_as_in=watched,
+    )
+    standing = F.struct(-F.col("rentals"), "label")
+    favourites = [
+        F.min(F.when(F.col("kind") == kind, standing))["label"].alias(name) for kind, name in enumerate(label_tables)
+    ]
+    totals = [F.max(F.when(F.col("kind").isNull(), F.col(name))).alias(name) for name in ("rentals", "film_count")]
+    return counts.groupBy("customer_id").agg(*favourites, *totals)
 
 
 def favourites_with_films(watched: DataFrame, sources: Sources) -> DataFrame:
@@ -42,21 +63,8 @@ def favourites_with_films(watched: DataFrame, sources: Sources) -> DataFrame:
     Its ``films`` array is as long as a customer's history. Jobs that do not have to publish it use
     :func:`tastes` and the rows of ``watched`` instead.
     """
-    films = watched.groupBy("customer_id").agg(
-        repeated_values("film_id", "rentals").alias("films"), F.count("*").alias("film_count")
-    )
-    return _with_favourites(films, watched, sources).select(*CUSTOMER_FAVOURITES.columns)
-
-
-def _with_favourites(customers: DataFrame, watched: DataFrame, sources: Sources) -> DataFrame:
-    for name, labels, label in (
-        ("top_category", sources.film_category, "category_id"),
-        ("top_actor", sources.film_actor, "actor_id"),
-    ):
-        most_rented = F.min_by(label, F.struct(-F.col("rentals"), label)).alias(name)
-        favourite = rentals_per_label(watched, labels, label).groupBy("customer_id").agg(most_rented)
-        customers = customers.join(favourite, "customer_id", "left")
-    return customers
+    films = watched.groupBy("customer_id").agg(repeated_values("film_id", "rentals").alias("films"))
+    return tastes(watched, sources).join(films, "customer_id").select(*CUSTOMER_FAVOURITES.columns)
 
 
 def category_profiles(watched: DataFrame, film_category: DataFrame) -> DataFrame:

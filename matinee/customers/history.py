@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import money_sum
-from matinee.operators.joins import salted_join
+from matinee.operators.skew import salted_join
 from matinee.sources.tables import Sources
 from matinee.storage.table import TableSpec
 from matinee.storage.warehouse import Warehouse

@@ -14,8 +14,8 @@ from matinee.customers.history import count_watched, paid_per_rental
 from matinee.functions.calendar import calendar_days, duration
 from matinee.functions.lists import ranked_json
 from matinee.functions.numbers import money_sum, ratio
-from matinee.operators.joins import salted_join
 from matinee.operators.ranking import top_k_per_group
+from matinee.operators.skew import aggregate_within, salted_join
 from matinee.sources.tables import Sources
 from matinee.storage.table import TableSpec
 from matinee.storage.warehouse import Warehouse
@@ -108,13 +108,12 @@ def summarise_lifecycles(sources: Sources, gap_per_payment: bool = True) -> Data
 
 
 def _ranked_actors(sources: Sources, k: int) -> DataFrame:
-    watched = count_watched(sources.rental.join(sources.inventory, "inventory_id", "left"))
-    counts = (
-        watched.join(sources.film_actor, "film_id", "left")
-        .groupBy("customer_id", "actor_id")
-        .agg(F.sum("rentals").alias("rentals"))
-    )
-    return top_k_per_group(counts, ["customer_id"], [F.desc("rentals"), F.asc_nulls_last("actor_id")], k, "actor_ranked")
+    films = count_watched(sources.rental.join(sources.inventory, "inventory_id", "left"))
+    credits = films.join(sources.film_actor.distinct(), "film_id", "left")
+    rentals = F.sum("rentals").alias("rentals")
+    counts = aggregate_within(credits, "customer_id", ["actor_id"], [rentals], keys_as_in=sources.rental)
+    order = [F.desc("rentals"), F.asc_nulls_last("actor_id")]
+    return top_k_per_group(counts, ["customer_id"], order, k, "actor_ranked")
 
 
 def customer_lifecycle(

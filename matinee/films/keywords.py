@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from matinee.customers.history import known_customer_rentals
 from matinee.functions.text import keywords
 from matinee.operators.graphs import connected_components
-from matinee.operators.joins import salted_join
 from matinee.operators.overlap import Matches, overlapping_sets
+from matinee.operators.skew import salted_join
 from matinee.sources.tables import Sources
 from matinee.storage.scratch import materialize
 from matinee.storage.table import TableSpec

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.text import plain_words
 from matinee.learning.fitting import label_counts
-from matinee.operators.joins import salted_join
+from matinee.operators.skew import salted_join
 from matinee.sources.tables import Sources
 from matinee.storage.scratch import materialize
 

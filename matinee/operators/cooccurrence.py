@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.blocks import join_in_tiles
-from matinee.operators.joins import salted_join
+from matinee.operators.skew import salted_join
 from matinee.storage.scratch import materialize
 
 # The largest baskets get one bit each in a non-negative 64-bit mask.

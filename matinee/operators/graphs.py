@@ -5,12 +5,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import ROWS_PER_SALT
+from matinee.operators.joins import union_all
 from matinee.session import shuffle_partitions
 from matinee.storage.scratch import materialize
 
 # PageRank iterations that are planned together, between two checks for convergence.
-ITERATIONS_PER_CHECK = 4
+ITERATIONS_PER_CHECK = 6
+EDGES_PER_SALT = 50_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -58,30 +59,38 @@ def distances_up_to(edges: DataFrame, max_hops: int) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """``node``, ``score``, ``weight_in`` and ``weight_out`` for the ``nodes`` and weighted ``edges``.
 
-    ``edges`` has ``source``, ``target`` and ``weight`` and is read twice. A node that no edge
-    leaves spreads its score evenly. Scores sum to 1, and each is within the relative
+    ``edges`` has ``source``, ``target`` and ``weight`` and is read several times. A node that no
+    edge leaves spreads its score evenly. Scores sum to 1, and each is within the relative
     ``tolerance`` of the exact solution.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("The damping must be at least 0 and below 1.")
     degrees = materialize(_degrees(nodes, edges))
-    size, total_weight = degrees.agg(F.count("*"), F.sum("weight_in")).first()
-    scores = degrees.withColumn("score", (F.col("weight_in") + 1.0) / F.lit(size + (total_weight or 0)))
-    flows = _partitioned_flows(edges, degrees).persist()
-    stuck_score = F.zeroifnull(F.sum(F.when(F.col("weight_out") == 0, F.col("score"))))
-    total, stuck = scores.agg(F.sum("score"), stuck_score).first()
-    converged = size == 0
+    scores = degrees.withColumn("score", F.col("weight_in") + 1.0)
+    is_stuck = F.col("weight_out") == 0
+    even_share = F.avg(F.col("score") * F.when(is_stuck, 1.0).otherwise(1 - damping))
+    share, most_salts = scores.agg(even_share, F.max("salts")).first()
+    if share is None:
+        return scores.select("node", "score", "weight_in", "weight_out")
+
+    # The edges are partitioned once, so that iterations move only scores.
+    keys = ["node", "salt"] if most_salts > 1 else ["node"]
+    flows = _flows(edges, degrees, damping).repartition(shuffle_partitions(edges.sparkSession), *keys).persist()
     try:
-        while not converged:
+        while True:
+            even_shares = degrees.withColumn("score", F.lit(share))
+            for _ in range(ITERATIONS_PER_CHECK):
+                previous, scores = scores, _pass_on(scores, flows, keys, even_shares)
+            scores = materialize(scores.join(previous.select("node", F.col("score").alias("previous")), "node"))
             # Whatever the even share is, the fixed point is a multiple of the PageRank vector. Once
             # no score moves by more than a fraction of that share, all are that close to it.
-            even_share = ((1 - damping) * total + damping * stuck) / size
-            for _ in range(ITERATIONS_PER_CHECK):
-                scores = _pass_on(scores, flows, damping, even_share)
-            scores = materialize(scores)
-            total, stuck, change = scores.agg(F.sum("score"), stuck_score, F.max("change")).first()
-            converged = change <= even_share * tolerance / (2 + tolerance)
+            allowed_change = share * tolerance / (2 + tolerance)
+            change = F.max(F.abs(F.col("score") - F.col("previous")))
+            share, total, largest_change = scores.agg(even_share, F.sum("score"), change).first()
+            if largest_change <= allowed_change:
+                return scores.select("node", (F.col("score") / total).alias("score"), "weight_in", "weight_out")
     finally:
         flows.unpersist()
-    return scores.select("node", (F.col("score") / F.lit(total)).alias("score"), "weight_in", "weight_out")
 
 
 def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -94,34 +103,22 @@ def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(
         F.sum("entering").alias("weight_in"),
         F.sum("leaving").alias("weight_out"),
-        (F.floor(F.count_if(F.col("leaving") > 0) / ROWS_PER_SALT) + 1).alias("salts"),
+        (F.floor(F.count_if(F.col("leaving") > 0) / EDGES_PER_SALT) + 1).alias("salts"),
     )
 
 
-def _partitioned_flows(edges: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Each edge's share of its source, salted and partitioned once so that iterations move only scores."""
-    flows = edges.withColumnRenamed("source", "node").join(degrees, "node")
-    return flows.select(
-        "node",
-        F.pmod(F.xxhash64("target"), F.col("salts")).alias("salt"),
-        "target",
-        (F.col("weight") / F.col("weight_out")).alias("share"),
-    ).repartition(shuffle_partitions(edges.sparkSession), "node", "salt")
+def _flows(edges: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
+    """The share of its source's score that each edge carries. A node with many edges has them salted."""
+    salt = F.pmod(F.xxhash64("target"), F.col("salts")).alias("salt")
+    share = (damping * F.col("weight") / F.col("weight_out")).alias("share")
+    return edges.withColumnRenamed("source", "node").join(degrees, "node").select("node", salt, "target", share)
 
 
-def _pass_on(scores: DataFrame, flows: DataFrame, damping: float, even_share: float) -> DataFrame:
+def _pass_on(scores: DataFrame, flows: DataFrame, keys: list[str], even_shares: DataFrame) -> DataFrame:
     every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1))
     senders = scores.select("node", "score", every_salt.alias("salt")).hint("shuffle_hash")
-    received = flows.join(senders, ["node", "salt"]).select(
-        F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received")
-    )
-    score = even_share + damping * F.zeroifnull(F.sum("received"))
-    return (
-        received.unionByName(scores, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            *[F.max(column).alias(column) for column in ("weight_in", "weight_out", "salts")],
-            F.abs(score - F.max("score")).alias("change"),
-            score.alias("score"),
-        )
+    received = flows.join(senders, keys).select(
+        F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score")
     )
+    degrees = [F.max(column).alias(column) for column in ("weight_in", "weight_out", "salts")]
+    return union_all([received, even_shares]).groupBy("node").agg(F.sum("score").alias("score"), *degrees)

@@ -1,24 +1,15 @@
-"""Joins for hot keys and for keys that may be null."""
+"""Small conveniences for combining DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is hot, and is cut into pieces of about this size.
-ROWS_PER_SALT = 100_000
-MAX_SALTS = 4096
-MAX_HOT_KEYS = 1000
-
-# Hot keys are looked for in this share of the rows, and not at all in an input below this size.
-PROBE_FRACTION = 0.002
-SMALL_INPUT_BYTES = 8 * 2**20
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of the ``frames``, by column name. A column that one of them lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,47 +17,3 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "inner",
-    *,
-    spread_by: str,
-    keys_as_in: DataFrame | None = None,
-) -> DataFrame:
-    """Join many ``rows`` per key to a ``lookup`` row per key, spreading hot keys over many tasks.
-
-    Adaptive execution splits a skewed join only if both sides are shuffled just for it, which is
-    not so when ``lookup`` was aggregated by the same key. Here a hot key's rows are dealt out by
-    their ``spread_by`` column and its lookup row is repeated for each piece. The result is that of
-    the plain inner, left, semi or anti join, whichever keys are taken for hot.
-
-    Finding the hot keys reads the key column once more. Where ``rows`` is costly to compute, pass
-    a table with the same spread of keys as ``keys_as_in``.
-    """
-    hot = _hot_keys(rows if keys_as_in is None else keys_as_in, key)
-    if not hot:
-        return rows.join(lookup, key, how)
-    salts = min(ceil(max(hot.values()) / ROWS_PER_SALT), MAX_SALTS)
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
-    own_salt = F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", own_salt).join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how)
-    return salted.drop("_salt")
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate says that one task could handle all of ``rows``."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_INPUT_BYTES
-
-
-def _hot_keys(rows: DataFrame, key: str) -> dict:
-    """The keys that are too frequent for one task, with their estimated numbers of rows."""
-    if is_small(rows):
-        return {}
-    counts = rows.select(key).sample(PROBE_FRACTION, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") > ROWS_PER_SALT * PROBE_FRACTION)
-    return {value: seen / PROBE_FRACTION for value, seen in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)}

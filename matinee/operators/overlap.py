@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.blocks import join_in_tiles
-from matinee.operators.joins import salted_join, union_all
+from matinee.operators.joins import union_all
+from matinee.operators.skew import salted_join
 from matinee.storage.scratch import materialize
 
 # A block that would cause more comparisons than this is split, where splitting reduces them.

@@ -16,5 +16,6 @@ SELECT
 FROM favourites
 JOIN $film_rankings AS rankings ON NOT list_contains(films, rankings.film_id)
 JOIN film_category ON film_category.film_id = rankings.film_id
-LEFT JOIN film_actor ON film_actor.film_id = rankings.film_id AND film_actor.actor_id = top_actor
+LEFT JOIN (SELECT DISTINCT * FROM film_actor) AS film_actor
+    ON film_actor.film_id = rankings.film_id AND film_actor.actor_id = top_actor
 LEFT JOIN resembling ON resembling.customer_id = favourites.customer_id AND resembling.film_id = rankings.film_id

@@ -35,8 +35,8 @@ class Coverage:
         """``customer_id``, ``film_id`` and ``rules`` for those ``pairs`` whose film is ranked."""
         sources = self._evidence.sources
         rule_tables = {
-            Rule.CATEGORY: sources.film_category.withColumnRenamed("category_id", "top_category"),
-            Rule.ACTOR: sources.film_actor.withColumnRenamed("actor_id", "top_actor"),
+            Rule.CATEGORY: sources.film_category.distinct().withColumnRenamed("category_id", "top_category"),
+            Rule.ACTOR: sources.film_actor.distinct().withColumnRenamed("actor_id", "top_actor"),
             Rule.KEYWORD: self._matched_groups,
         }
         films = self._ranked.join(self._groups, "film_id", "left")

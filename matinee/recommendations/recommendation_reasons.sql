@@ -2,7 +2,7 @@
 WITH kept AS (
     SELECT
         customer_id,
-        rank() OVER (
+        row_number() OVER (
             PARTITION BY customer_id ORDER BY overall_score DESC, film_performance_weighted_avg_rank, film_id, category_id
         ) AS recommendation_position,
         * EXCLUDE (customer_id)

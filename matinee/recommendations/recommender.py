@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from matinee.films.keywords import film_groups, match_descriptions, rented_film_words
 from matinee.films.rankings import BLENDED_RANK, rank_films
+from matinee.operators.joins import union_all
 from matinee.operators.overlap import Matches
 from matinee.operators.ranking import top_k_per_group
 from matinee.operators.sequences import in_sequence, list_heads
+from matinee.operators.skew import aggregate_within
 from matinee.recommendations.rules import WATCHED, Rule, Weights
 from matinee.recommendations.shelves import SHELF, ranked_films, shelf, shelve, shelves_of_interest
 from matinee.session import concurrently
@@ -80,15 +82,10 @@ class Recommender:
     ) -> DataFrame:
         """Each customer's best-scoring unwatched films, each film once, with ``rules`` and ``overall_score``."""
         rented = watched.select("customer_id", "film_id", F.lit(WATCHED).alias("rules"))
-        scored = (
-            self._from_shelves(tastes, watched, length)
-            .unionByName(self._from_neighbours(tastes, watched))
-            .unionByName(rented, allowMissingColumns=True)
-            .groupBy("customer_id", "film_id")
-            .agg(F.bit_or("rules").alias("rules"), F.max(BLENDED_RANK).alias(BLENDED_RANK))
-            .where(F.col("rules") < WATCHED)
-        )
-        return _best(scored, weights, length, "film_id")
+        findings = union_all([self._from_shelves(tastes, watched, length), self._from_neighbours(tastes, watched), rented])
+        merged = [F.bit_or("rules").alias("rules"), F.max(BLENDED_RANK).alias(BLENDED_RANK)]
+        films = aggregate_within(findings, "customer_id", ["film_id"], merged, keys_as_in=watched)
+        return _best(films.where(F.col("rules") < WATCHED), weights, length, "film_id")
 
     def best_offers(self, tastes: DataFrame, watched: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
         """Like :meth:`best_films`, but a film competes once for each of its categories and can fill several positions.

@@ -25,7 +25,7 @@ def shelve(ranked: DataFrame, sources: Sources, groups: DataFrame) -> DataFrame:
     """Repeat each of the ``ranked`` films for every shelf it is on. ``groups`` has ``film_id`` and ``group_id``."""
     entries = ranked
     for labels in (sources.film_category, sources.film_actor, groups):
-        with_or_without = labels.unionByName(ranked.select("film_id"), allowMissingColumns=True)
+        with_or_without = labels.distinct().unionByName(ranked.select("film_id"), allowMissingColumns=True)
         entries = entries.join(with_or_without, "film_id")
     return entries.select(*ranked.columns, *shelf(F.col("category_id"), F.col("actor_id"), F.col("group_id")))
 

@@ -26,9 +26,15 @@ CATEGORY_TOP_FILMS_MONTHLY = TableSpec(
 
 
 def rentals_per_category(sources: Sources, *periods: Column) -> DataFrame:
-    """Count rentals per film, and per ``periods`` if given. Only the counts are repeated for each category."""
+    """Count rentals per category and film, and per ``periods`` if given."""
     per_film = sources.rental.join(sources.inventory, "inventory_id").groupBy(*periods, "film_id")
-    return per_film.agg(F.count("*").alias("rentals")).join(sources.film_category, "film_id")
+    return in_categories(per_film.agg(F.count("*").alias("rentals")), sources.film_category)
+
+
+def in_categories(film_counts: DataFrame, film_category: DataFrame) -> DataFrame:
+    """Credit each film's ``rentals`` once for each of its category rows. Only counts fan out, not rentals."""
+    listings = film_category.groupBy("film_id", "category_id").count()
+    return film_counts.join(listings, "film_id").withColumn("rentals", F.col("rentals") * F.col("count")).drop("count")
 
 
 def top_films(counts: DataFrame, top: int = TOP_FILMS, periods: tuple[str, ...] = ()) -> DataFrame:

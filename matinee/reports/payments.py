@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.calendar import month_start
 from matinee.functions.numbers import money_sum
-from matinee.operators.joins import salted_join
+from matinee.operators.skew import salted_join
 from matinee.sources.tables import Sources
 
 

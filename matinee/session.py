@@ -13,7 +13,14 @@ SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and streaming batches repeat the same plans, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Rows of ids compress very well and often fan out, so even a small partition is a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 

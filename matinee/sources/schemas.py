@@ -1,6 +1,7 @@
 """Declared schemas of the raw tables, and the little that the source system guarantees about them.
 
-Any column not listed as filled may be null, and any id may point at a row that does not exist.
+Any column not listed as filled may be null, any id may point at a row that does not exist, and a
+table without a key may repeat rows.
 """
 
 from dataclasses import dataclass
@@ -62,13 +63,11 @@ FILM_CATEGORY = SourceTable(
     "film_category",
     {"film_id": ID, "category_id": ID},
     filled=("film_id", "category_id"),
-    key=("film_id", "category_id"),
 )
 FILM_ACTOR = SourceTable(
     "film_actor",
     {"film_id": ID, "actor_id": ID},
     filled=("film_id", "actor_id"),
-    key=("film_id", "actor_id"),
 )
 RENTAL_FEED = SourceTable(
     "rental_feed",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.calendar import instant
-from matinee.operators.joins import salted_join
+from matinee.operators.skew import salted_join
 from matinee.session import SPLIT_SKEWED_JOINS, set_if_unset
 from matinee.sources.schemas import TABLES_BY_NAME
 from matinee.storage.scratch import materialize

@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import salted_join
-from matinee.reports.categories import top_films
+from matinee.operators.skew import salted_join
+from matinee.reports.categories import in_categories, top_films
 from matinee.sources.schemas import RENTAL
 from matinee.storage.table import TableSpec
 from matinee.streaming.job import StreamJob
@@ -26,7 +26,7 @@ class CategoryTopFilmsStream(StreamJob):
         return with_films.groupBy("film_id").agg(F.count("*").alias("rentals"))
 
     def apply(self, batch, stamp):
-        contenders = batch.join(self.sources.film_category, "film_id")
+        contenders = in_categories(batch, self.sources.film_category)
         if self.table.exists():
             contenders = contenders.unionByName(self.table.read().drop("ranked"))
         counts = contenders.groupBy("category_id", "film_id").agg(F.max("rentals").alias("rentals"))

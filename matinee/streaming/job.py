@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from matinee.operators.joins import union_all
 from matinee.session import set_if_unset
 from matinee.sources.schemas import SourceTable
 from matinee.sources.tables import Sources
@@ -44,11 +45,8 @@ class StreamJob(ABC):
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job. By default it only puts the streams together, marked with their ``origin``."""
-        marked = [stream.withColumn("origin", F.lit(table.name)) for table, stream in zip(self.inputs, streams, strict=True)]
-        combined = marked[0]
-        for stream in marked[1:]:
-            combined = combined.unionByName(stream, allowMissingColumns=True)
-        return combined
+        named = zip(self.inputs, streams, strict=True)
+        return union_all(stream.withColumn("origin", F.lit(table.name)) for table, stream in named)
 
     @abstractmethod
     def apply(self, batch: DataFrame, stamp: Properties) -> None:

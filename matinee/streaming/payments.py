@@ -36,7 +36,7 @@ class PaymentMatchingStream(StreamJob):
         loads = Loads.since(self.table.properties(), arrived)
 
         is_rental = F.col("origin") == RENTAL.name
-        waiting = batch.withColumn("payments", (~is_rental).cast("long"))
+        waiting = batch.drop("inventory_id", "rental_date").withColumn("payments", (~is_rental).cast("long"))
         if self.table.exists():
             waiting = waiting.unionByName(self.table.read())
         payments = _summed(waiting.where(~is_rental), "origin", "rental_id", "loaded_at")

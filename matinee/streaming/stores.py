@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from matinee.functions.calendar import duration, hour_start, month_start
 from matinee.functions.numbers import money_sum, ratio
-from matinee.operators.joins import null_safe_join, salted_join
+from matinee.operators.joins import null_safe_join
+from matinee.operators.skew import salted_join
 from matinee.sources.schemas import PAYMENT, RENTAL
 from matinee.storage.table import TableSpec
 from matinee.streaming.job import StreamJob, has_stamp

@@ -1,7 +1,5 @@
 """Comparing a job's result with its plain SQL definition."""
 
-from pathlib import Path
-
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
@@ -40,16 +38,18 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, source_dir: str) -> None:
-    """The same column names, types and rows as a statement gives."""
+def assert_matches_sql(frame: DataFrame, statement: str, source_dir: str) -> int:
+    """The same column names, types and rows as a statement gives. Returns the number of rows."""
     relation = sql(statement, source_dir)
     types = [SPARK_TYPES.get(str(sql_type), str(sql_type).lower()) for sql_type in relation.types]
     assert frame.dtypes == list(zip(relation.columns, types))
-    assert_same_rows(rows(frame), relation.fetchall())
+    expected = relation.fetchall()
+    assert_same_rows(rows(frame), expected)
+    return len(expected)
 
 
-def assert_matches_definition(frame: DataFrame, name: str, source_dir: str | Path) -> None:
-    assert_matches_sql(frame, definition(name), str(source_dir))
+def assert_matches_definition(frame: DataFrame, name: str, source_dir: str) -> int:
+    return assert_matches_sql(frame, definition(name), source_dir)
 
 
 def _sorted(tuples) -> list[tuple]:
