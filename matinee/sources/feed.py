@@ -1,5 +1,8 @@
 """The hourly exports of rental changes: parsing them strictly, and merging them into the rentals."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +16,8 @@ ID_FIELDS = ("rental_id", "customer_id", "inventory_id")
 FIELDS = (*ID_FIELDS, "rental_date")
 ACCEPTED = "accepted"
 
-# Spark's JSON reader allows these two departures from the standard unless told otherwise.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Left to itself, Spark's JSON reader allows two departures from the standard and skips over damaged values.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 TIMESTAMP_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 RENTAL_CHANGES = TableSpec("rental_changes", "The accepted changes from the hourly exports, typed.", key=("change_id",))
@@ -35,43 +38,43 @@ def validate_changes(changes: DataFrame) -> DataFrame:
     The status is the first that applies of ``malformed`` (not exactly one JSON object), ``bad_key``
     (no 64-bit integer as rental id), ``bad_value`` (another field is given but unusable) and ``accepted``.
     """
-    parsed = _with_parsed_body(changes).withColumns({name: _integer(F.col(f"_json.{name}")) for name in ID_FIELDS})
-    parsed = parsed.withColumn("rental_date", _timestamp(F.col("_json.rental_date")))
-
-    unusable = F.lit(False)
-    for name in FIELDS:
-        raw = F.col(f"_json.{name}")
-        unusable |= raw.isNotNull() & ~F.is_variant_null(raw) & F.col(name).isNull()
+    typed = {**{name: _integer(name) for name in ID_FIELDS}, "rental_date": _timestamp("rental_date")}
+    unusable = reduce(or_, (F.col("_texts")[name].isNotNull() & F.col(name).isNull() for name in FIELDS))
     status = (
-        F.when(F.col("_json").isNull(), "malformed")
+        F.when(F.col("_texts").isNull(), "malformed")
         .when(F.col("rental_id").isNull(), "bad_key")
         .when(unusable, "bad_value")
         .otherwise(ACCEPTED)
     )
+    judged = _with_parsed_body(changes).withColumns(typed).withColumn("status", status)
     if_accepted = [F.when(F.col("status") == ACCEPTED, F.col(name)).alias(name) for name in FIELDS]
-    return parsed.withColumn("status", status).select(*changes.columns, "status", *if_accepted)
+    return judged.select(*changes.columns, "status", *if_accepted)
 
 
 def _with_parsed_body(changes: DataFrame) -> DataFrame:
-    """Add ``_json``: the body's fields as variants, which keep their JSON type; null unless it is one object.
+    """Add the fields as ``_texts``, null unless the body is exactly one object, and the ids as typed ``_variants``.
 
     Spark's parser stops after the first value and overlooks what follows. So the body is parsed as
     the first of two array elements. The second holds the body's digest, which the body cannot fake,
     and is only reached if nothing else came in between.
     """
     digest = F.md5("body")
-    document = F.concat(F.lit("["), "body", F.lit(',{"digest":"'), digest, F.lit('"}]'))
-    fields = ", ".join(f"{name}: variant" for name in FIELDS)
-    parsed = changes.withColumn("_pair", F.from_json(document, f"array<struct<{fields}, digest: string>>", STRICT_JSON))
-    return parsed.withColumn("_json", F.when(F.get("_pair", 1)["digest"] == digest, F.get("_pair", 0)))
+    document = F.concat(F.lit('{"pair":['), "body", F.lit(',{"digest":"'), digest, F.lit('"}]}'))
+    texts = ", ".join(f"{name}: string" for name in (*FIELDS, "digest"))
+    parsed = F.from_json(document, f"pair array<struct<{texts}>>, damage string", STRICT_JSON)
+
+    body, end_mark = F.get("_document.pair", 0), F.get("_document.pair", 1)
+    is_whole = F.col("_document.damage").isNull() & (end_mark["digest"] == digest)
+    variants = F.from_json("body", ", ".join(f"{name} variant" for name in ID_FIELDS))
+    return changes.withColumn("_document", parsed).withColumns({"_texts": F.when(is_whole, body), "_variants": variants})
 
 
-def _integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+def _integer(field: str) -> Column:
+    return F.when(F.schema_of_variant(F.col("_variants")[field]) == "BIGINT", F.col("_texts")[field].try_cast("long"))
 
 
-def _timestamp(value: Column) -> Column:
-    text = value.try_cast("string")
+def _timestamp(field: str) -> Column:
+    text = F.col("_texts")[field]
     return F.when(text.rlike(TIMESTAMP_SHAPE), text.try_cast("timestamp_ntz"))
 
 

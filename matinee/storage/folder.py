@@ -9,8 +9,8 @@ class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self.path = path
+        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 

@@ -4,7 +4,10 @@ import os
 from itertools import count
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from matinee.operators import blocks, graphs, overlap, sequences, skew
 from matinee.recommendations import recommender
@@ -48,6 +51,18 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_chain())
 
 
+@pytest.fixture
+def frame(spark):
+    """Make a DataFrame from tuples and a schema text. Going through Arrow saves starting Python workers."""
+
+    def make(rows: list[tuple], schema_text: str):
+        schema = StructType.fromDDL(schema_text)
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+    return make
+
+
 @pytest.fixture
 def tables(tmp_path):
     """Write the given rows as raw tables, all others empty, and return their folder."""
