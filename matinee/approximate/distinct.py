@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matinee.films.rankings import film_payments
 from matinee.functions.calendar import instant, month_start
 from matinee.functions.numbers import money_sum, ratio
+from matinee.reports.categories import categorised_rentals
 from matinee.sources.tables import Sources
 from matinee.storage.table import TableSpec
 from matinee.storage.warehouse import Warehouse
@@ -29,8 +30,8 @@ def _sketch(column: str) -> Column:
 def sketch_category_months(sources: Sources) -> DataFrame:
     """``rentals`` and a sketch of the ``renters`` per category and month."""
     return (
-        sources.rental.dropna(subset=["customer_id", "rental_date"])
-        .join(sources.inventory.join(sources.film_category, "film_id"), "inventory_id")
+        categorised_rentals(sources)
+        .dropna(subset=["customer_id", "rental_date"])
         .groupBy("category_id", month_start("rental_date").alias("rental_month"))
         .agg(F.count("*").alias("rentals"), _sketch("customer_id").alias("renters"))
     )
@@ -63,7 +64,7 @@ def approx_film_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sum each film's revenue exactly, and estimate its paid rentals and paying customers."""
     sources = Sources.read(spark, source_dir)
     return (
-        film_payments(sources.payment, sources.rental, sources.inventory)
+        film_payments(sources)
         .groupBy("film_id")
         .agg(
             money_sum("amount").alias("amount"),

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.reports.categories import PERIOD_END, PERIOD_START, TOP_FILMS, top_films
+from matinee.reports.categories import PERIOD_END, PERIOD_START, TOP_FILMS, categorised_rentals, top_films
 from matinee.sources.tables import Sources
 from matinee.storage.scratch import materialize
 
@@ -18,7 +18,7 @@ MERGE_GROUPS = 64
 
 def estimate_top_films(sources: Sources, top: int = TOP_FILMS, tracked_films: int = TRACKED_FILMS) -> DataFrame:
     """The ``top`` films of each category by estimated ``rentals``, with the category's exact total."""
-    rentals = sources.rental.join(sources.inventory.join(sources.film_category, "film_id"), "inventory_id")
+    rentals = categorised_rentals(sources)
     sketch = F.call_function("approx_top_k_accumulate", F.col("film_id"), F.lit(tracked_films))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked_films))
     categories = materialize(

@@ -55,6 +55,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     favourites.customer_category_counts,
     favourites.customer_actor_counts,
     lifecycle.customer_lifecycle,
+    lifecycle.customer_payment_ledger,
     lifecycle.customer_top_actors,
     tiers.customer_value_tiers,
     tiers.value_tier_cuts,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matinee.customers.history import watched_films
+from matinee.customers.history import join_by_film, watched_films
 from matinee.functions.lists import repeated_values
 from matinee.functions.numbers import ratio
 from matinee.operators.joins import union_all
@@ -29,7 +29,7 @@ CUSTOMER_FAVOURITES = TableSpec(
 
 def rentals_per_label(watched: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """Count each customer's rentals by a film ``label``, such as category or actor. Renting again counts again."""
-    return watched.join(labels, "film_id").groupBy("customer_id", label).agg(F.sum("rentals").alias("rentals"))
+    return join_by_film(watched, labels).groupBy("customer_id", label).agg(F.sum("rentals").alias("rentals"))
 
 
 def tastes(watched: DataFrame, sources: Sources) -> DataFrame:
@@ -43,7 +43,7 @@ def tastes(watched: DataFrame, sources: Sources) -> DataFrame:
         for kind, table in enumerate(label_tables.values())
     )
     counts = aggregate_within(
-        union_all([watched.join(labels, "film_id"), watched]),
+        union_all([join_by_film(watched, labels), watched]),
         "customer_id",
         ["kind", "label"],
         [F.sum("rentals").alias("rentals"), F.count("*").alias("film_count")],
@@ -71,7 +71,7 @@ def category_profiles(watched: DataFrame, film_category: DataFrame) -> DataFrame
     """Each customer's rentals per category, with share and rank. Uncategorised films give a null category with count 0."""
     counted = F.when(F.col("category_id").isNotNull(), F.col("rentals")).otherwise(0)
     counts = (
-        watched.join(film_category, "film_id", "left")
+        join_by_film(watched, film_category, "left")
         .groupBy("customer_id", "category_id")
         .agg(F.sum(counted).alias("film_count"))
     )

@@ -29,6 +29,17 @@ def known_customer_rentals(sources: Sources) -> DataFrame:
     return salted_join(sources.rental, sources.store_customer, "customer_id", "left_semi", spread_by="rental_id")
 
 
+def with_films(rentals: DataFrame, sources: Sources, how: str = "inner") -> DataFrame:
+    """Add the copy's ``film_id`` to ``rentals``, which are some or all of the sources' rentals."""
+    return salted_join(rentals, sources.inventory, "inventory_id", how, spread_by="rental_id", keys_as_in=sources.rental)
+
+
+def with_rentals(payments: DataFrame, rentals: DataFrame, sources: Sources, how: str = "inner") -> DataFrame:
+    """Join ``rentals`` to ``payments``, which are some or all of the sources' payments."""
+    other_columns = F.struct(*[name for name in payments.columns if name != "rental_id"])
+    return salted_join(payments, rentals, "rental_id", how, spread_by=other_columns, keys_as_in=sources.payment)
+
+
 def paid_per_rental(payment: DataFrame) -> DataFrame:
     """``rental_id``, ``amount`` and ``payments``. Summing first keeps the join to rentals one-to-one."""
     return payment.groupBy("rental_id").agg(money_sum("amount").alias("amount"), F.count("*").alias("payments"))
@@ -36,8 +47,8 @@ def paid_per_rental(payment: DataFrame) -> DataFrame:
 
 def rental_details(sources: Sources) -> DataFrame:
     """Each rental of a known customer, copy and film. The wide text is joined last, so no shuffle repeats it."""
-    rentals = known_customer_rentals(sources).join(sources.inventory, "inventory_id").join(sources.film, "film_id")
-    return rentals.select(*CUSTOMER_BASE_INFORMATION.columns)
+    described_copies = sources.replacing(inventory=sources.inventory.join(sources.film, "film_id"))
+    return with_films(known_customer_rentals(sources), described_copies).select(*CUSTOMER_BASE_INFORMATION.columns)
 
 
 def count_watched(rentals: DataFrame) -> DataFrame:
@@ -47,9 +58,15 @@ def count_watched(rentals: DataFrame) -> DataFrame:
 
 def watched_films(sources: Sources) -> DataFrame:
     """:func:`count_watched` over the rentals of a known customer, copy and film."""
-    copies = sources.inventory.join(sources.film, "film_id", "left_semi")
-    watched = count_watched(sources.rental.join(copies, "inventory_id"))
-    return watched.join(sources.store_customer.select("customer_id"), "customer_id")
+    known_copies = sources.replacing(inventory=sources.inventory.join(sources.film, "film_id", "left_semi"))
+    watched = count_watched(with_films(sources.rental, known_copies))
+    accounts = sources.store_customer.select("customer_id")
+    return salted_join(watched, accounts, "customer_id", spread_by="film_id", keys_as_in=sources.rental)
+
+
+def join_by_film(watched: DataFrame, per_film: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a few rows ``per_film`` to :func:`watched_films`, in which a hit has a row for nearly every customer."""
+    return salted_join(watched, per_film, "film_id", how, spread_by="customer_id")
 
 
 def customer_base_information(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

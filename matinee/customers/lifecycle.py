@@ -10,13 +10,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.customers.history import count_watched, paid_per_rental
+from matinee.customers.history import count_watched, paid_per_rental, with_films, with_rentals
 from matinee.functions.calendar import calendar_days, duration
 from matinee.functions.lists import ranked_json
 from matinee.functions.numbers import money_sum, ratio
+from matinee.operators.joins import union_all
 from matinee.operators.ranking import top_k_per_group
 from matinee.operators.skew import aggregate_within, salted_join
 from matinee.sources.tables import Sources
+from matinee.storage.scratch import materialize
 from matinee.storage.table import TableSpec
 from matinee.storage.warehouse import Warehouse
 
@@ -108,7 +110,7 @@ def summarise_lifecycles(sources: Sources, gap_per_payment: bool = True) -> Data
 
 
 def _ranked_actors(sources: Sources, k: int) -> DataFrame:
-    films = count_watched(sources.rental.join(sources.inventory, "inventory_id", "left"))
+    films = count_watched(with_films(sources.rental, sources, "left"))
     credits = films.join(sources.film_actor.distinct(), "film_id", "left")
     rentals = F.sum("rentals").alias("rentals")
     counts = aggregate_within(credits, "customer_id", ["actor_id"], [rentals], keys_as_in=sources.rental)
@@ -124,6 +126,19 @@ def customer_lifecycle(
     return Warehouse(spark, warehouse_dir).publish(CUSTOMER_LIFECYCLE, lifecycles)
 
 
+def customer_payment_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the entries behind the lifecycle revenue: each known customer's rentals, once per payment or once if unpaid."""
+    sources = Sources.read(spark, source_dir)
+    firsts = sources.rental.groupBy("customer_id").agg(F.min("rental_date").alias("first_rental_date"))
+    accounts = firsts.join(sources.store_customer, "customer_id", "left_semi")
+    rentals = materialize(salted_join(sources.rental, accounts, "customer_id", spread_by="rental_id").drop("loaded_at"))
+    payments = sources.payment.select("rental_id", "amount", F.col("customer_id").alias("payer_id"), "loaded_at")
+    unpaid = rentals.join(payments.select("rental_id").distinct(), "rental_id", "left_anti")
+    return union_all([with_rentals(payments, rentals, sources), unpaid]).select(
+        "customer_id", "rental_id", "inventory_id", "rental_date", "first_rental_date", "payer_id", "amount"
+    )
+
+
 def customer_top_actors(spark: SparkSession, source_dir: str, top: int = TOP_ACTORS) -> DataFrame:
     """List each customer's most rented actors as plain rows, with their rental counts."""
     return top_actors(Sources.read(spark, source_dir), top)

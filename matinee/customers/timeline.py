@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.customers.history import known_customer_rentals
+from matinee.customers.history import known_customer_rentals, with_films
 from matinee.customers.lifecycle import mean_gap
 from matinee.functions.calendar import calendar_days
 from matinee.operators.sequences import in_sequence
@@ -23,8 +23,8 @@ def rental_timeline(sources: Sources) -> DataFrame:
             "dated_rentals": (F.count("rental_date"), F.sum),
         },
     )
-    titled = rentals.join(sources.inventory, "inventory_id", "left").join(sources.film, "film_id", "left")
-    return titled.select(
+    titled_copies = sources.replacing(inventory=sources.inventory.join(sources.film, "film_id", "left"))
+    return with_films(rentals, titled_copies, "left").select(
         "rental_id",
         "customer_id",
         "sequence_number",

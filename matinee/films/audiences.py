@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.customers.history import known_customer_rentals, watched_films
+from matinee.customers.history import known_customer_rentals, watched_films, with_films
 from matinee.functions.numbers import ratio
 from matinee.operators.cooccurrence import shared_basket_counts
 from matinee.operators.graphs import page_rank
@@ -37,9 +37,9 @@ def successions(sources: Sources) -> DataFrame:
 
     The next film is null for a customer's last rental, so every rented film has a row.
     """
-    rentals = known_customer_rentals(sources.dated()).join(sources.inventory.dropna(), "inventory_id")
+    rentals = with_films(known_customer_rentals(sources), sources)
     ordered = in_sequence(
-        rentals.select("customer_id", "rental_date", "rental_id", "film_id"),
+        rentals.select("customer_id", "rental_date", "rental_id", "film_id").dropna(),
         group=["customer_id"],
         order=["rental_date", "rental_id"],
         following="film_id",

@@ -73,7 +73,7 @@ def word_index(words: DataFrame) -> DataFrame:
 def families(words: DataFrame) -> DataFrame:
     """Group films that a chain of matches connects. Copies of a description are one node, so they are never paired."""
     matches = match_descriptions(words)
-    groups = materialize(film_groups(matches))
+    groups = film_groups(matches)
     components = connected_components(matches.links.toDF("source", "target", "shared")).toDF("group_id", "component")
 
     group_sizes = groups.groupBy(F.col("group_id").alias("matched_group_id")).count()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.customers.history import with_films, with_rentals
 from matinee.functions.numbers import money_sum, precise_ratio, ratio
 from matinee.operators.ranking import with_dense_ranks
 from matinee.sources.tables import Sources
@@ -28,15 +29,15 @@ FILM_RANKINGS = TableSpec(
 )
 
 
-def film_payments(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
-    """The rows of ``payment`` that reach a copy, with its ``film_id``. ``customer_id`` stays the payer."""
-    return payment.join(rental.select("rental_id", "inventory_id"), "rental_id").join(inventory, "inventory_id")
+def film_payments(sources: Sources) -> DataFrame:
+    """The payments that reach a copy, with its ``film_id``. ``customer_id`` stays the payer."""
+    return with_rentals(sources.payment, with_films(sources.rental, sources).select("rental_id", "film_id"), sources)
 
 
 def sum_film_totals(sources: Sources) -> DataFrame:
     """``film_id``, ``amount``, distinct paid ``rentals`` and distinct paying ``customers``; a null film is one group."""
     return (
-        film_payments(sources.payment, sources.rental, sources.inventory)
+        film_payments(sources)
         .groupBy("film_id")
         .agg(
             money_sum("amount").alias("amount"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matinee.films.rankings import FILM_RANKINGS, OVERALL_RANK, film_payments, rank_totals
 from matinee.functions.numbers import money_sum
 from matinee.incremental.loads import BACKFILL_CUTOFFS, Loads, next_run
+from matinee.operators.joins import union_all
 from matinee.sources.tables import Sources
 from matinee.storage.scratch import materialize
 from matinee.storage.table import TableSpec
@@ -52,13 +53,17 @@ def update_totals(sources: Sources, warehouse: Warehouse, cutoff: datetime | Non
 
 def _newly_counted_payments(loads: Loads) -> DataFrame:
     """A payment counts once both it and its rental are loaded. ``paid_before`` tells if its rental already counted."""
-    sources = loads.sources
-    on_new_rentals = film_payments(sources.payment, loads.new_rows("rental"), sources.inventory)
-    on_old_rentals = film_payments(loads.new_rows("payment"), loads.old_rows("rental"), sources.inventory)
-    paid_again = loads.old_rows("payment").join(loads.new_rows("payment").select("rental_id").distinct(), "rental_id", "left_semi")
-    paid_before = paid_again.select("rental_id", F.lit(True).alias("paid_before")).distinct()
-    payments = on_old_rentals.join(paid_before, "rental_id", "left").unionByName(on_new_rentals, allowMissingColumns=True)
-    return payments.select("film_id", "rental_id", "customer_id", "amount", "paid_before").fillna({"paid_before": False})
+    new_payments = loads.new_rows("payment")
+    on_new_rentals = film_payments(loads.sources.replacing(rental=loads.new_rows("rental")))
+    on_old_rentals = film_payments(loads.sources.replacing(rental=loads.old_rows("rental"), payment=new_payments))
+    paid_before = (
+        loads.old_rows("payment")
+        .join(new_payments.select("rental_id").distinct(), "rental_id", "left_semi")
+        .select("rental_id", F.lit(True).alias("paid_before"))
+        .distinct()
+    )
+    payments = union_all([on_old_rentals.join(paid_before, "rental_id", "left"), on_new_rentals])
+    return payments.drop("loaded_at").fillna({"paid_before": False})
 
 
 def _record_new_payers(payments: DataFrame, warehouse: Warehouse, run: int) -> DataFrame:

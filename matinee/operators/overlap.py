@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from matinee.operators.blocks import join_in_tiles
 from matinee.operators.joins import union_all
 from matinee.operators.skew import salted_join
+from matinee.session import concurrently
 from matinee.storage.scratch import materialize
 
 # A block that would cause more comparisons than this is split, where splitting reduces them.
@@ -78,8 +79,12 @@ def overlapping_sets(sets: DataFrame, required: Column, fresh: Column | None = N
     among_copies = groups.where((F.col("copies") > 1) & F.col("fresh")).select(
         F.col("id").alias("group_id"), F.col("id").alias("matched_group_id"), F.size("tokens").alias("shared")
     )
-    links = _verify(_candidates(groups), groups).unionByName(among_copies)
-    return Matches(members, materialize(links.withColumn("shared", F.col("shared").cast("long"))))
+
+    def links() -> DataFrame:
+        found = _verify(_candidates(groups), groups).unionByName(among_copies)
+        return materialize(found.withColumn("shared", F.col("shared").cast("long")))
+
+    return Matches(*concurrently(sets.sparkSession, lambda: materialize(members), links))
 
 
 def _order_tokens(sets: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.operators.skew import salted_join
 from matinee.storage.scratch import materialize
 
 # How many consecutive entries of a list are fetched with one join key.
@@ -65,5 +66,6 @@ def list_heads(requests: DataFrame, lists: DataFrame, key: Sequence[str]) -> Dat
     """
     pages = F.sequence(F.lit(0).cast("long"), F.floor((F.col("depth") - 1) / PAGE_SIZE))
     paged_lists = lists.withColumn("_page", F.floor((F.col("sequence_number") - 1) / PAGE_SIZE))
-    entries = requests.withColumn("_page", F.explode(pages)).join(paged_lists, [*key, "_page"])
+    paged_requests = requests.withColumn("_page", F.explode(pages))
+    entries = salted_join(paged_requests, paged_lists, [*key, "_page"], spread_by=F.struct(*requests.columns))
     return entries.where(F.col("sequence_number") <= F.col("depth")).drop("_page", "depth")

@@ -1,6 +1,6 @@
 """Joining and grouping when a few keys, such as a shared walk-in account, hold much of the data.
 
-Hot keys are found by a look at a small part of the key column. That only decides how rows are
+Hot keys are found by a look at a small part of the key columns. That only decides how rows are
 routed: the result is the same whichever keys are taken for hot. Where the rows are costly to
 compute, ``keys_as_in`` names a cheaper table with the same spread of keys.
 """
@@ -12,6 +12,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.session import shuffle_partitions
+
 # A key with more rows than this is hot, and is cut into pieces of about this size.
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 4096
@@ -25,26 +27,27 @@ SMALL_INPUT_BYTES = 2 * 2**20
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "inner",
     *,
-    spread_by: str,
+    spread_by: Column | str,
     keys_as_in: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of many ``rows`` per key to a few ``lookup`` rows per key.
 
-    Adaptive execution splits a skewed join only if both sides are shuffled just for it, which is
-    not so when ``lookup`` was aggregated by the same key, nor in a stateful stream. Here a hot key's
-    rows are dealt out by their ``spread_by`` column, and its lookup rows are repeated for each piece.
+    A hot key's rows are dealt out by their ``spread_by`` value, and its lookup rows are repeated for
+    each piece. Adaptive execution does the same for other joins, but not if ``lookup`` was aggregated
+    by the key, not in a stateful stream, and not if the hot rows compress too well to look large.
     """
-    hot = _hot_keys(rows if keys_as_in is None else keys_as_in, key)
+    keys = (on,) if isinstance(on, str) else tuple(on)
+    hot = _hot_keys(rows if keys_as_in is None else keys_as_in, keys)
     if not hot:
-        return rows.join(lookup, key, how)
-    salts = min(ceil(max(hot.values()) / ROWS_PER_SALT), MAX_SALTS)
-    is_hot = _is_among(key, hot)
+        return rows.join(lookup, list(keys), how)
+    salts = min(max(ceil(max(hot.values()) / ROWS_PER_SALT), shuffle_partitions(rows.sparkSession)), MAX_SALTS)
+    is_hot = F.xxhash64(*keys).isin(list(hot))
     own_salt = F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", own_salt).join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how)
+    salted = rows.withColumn("_salt", own_salt).join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
     return salted.drop("_salt")
 
 
@@ -57,24 +60,19 @@ def aggregate_within(
     every group a second time. Here an ordinary key's groups stay in one task, which passes on only
     the winners. Hot keys take the plain route, which combines them early and spreads them out.
     """
-    hot = _hot_keys(keys_as_in, key)
+    hot = _hot_keys(keys_as_in, (key,))
     if not hot:
         return rows.repartition(key).groupBy(key, *inner).agg(*aggregates)
-    is_hot = _is_among(key, hot)
+    is_hot = F.xxhash64(key).isin(list(hot))
     ordinary = rows.where(~is_hot).repartition(key).groupBy(key, *inner).agg(*aggregates)
     return ordinary.union(rows.where(is_hot).groupBy(key, *inner).agg(*aggregates))
 
 
 @lru_cache(maxsize=32)
-def _hot_keys(rows: DataFrame, key: str) -> dict:
-    """The keys that are too frequent for one task, with their estimated numbers of rows."""
+def _hot_keys(rows: DataFrame, keys: tuple[str, ...]) -> dict[int, float]:
+    """The hashes of the keys that are too frequent for one task, null included, with their estimated rows."""
     if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_INPUT_BYTES:
         return {}
-    counts = rows.select(key).sample(PROBE_FRACTION, seed=0).groupBy(key).count()
+    counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(F.xxhash64(*keys)).count()
     hot = counts.where(F.col("count") > ROWS_PER_SALT * PROBE_FRACTION)
-    return {value: seen / PROBE_FRACTION for value, seen in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)}
-
-
-def _is_among(key: str, hot: dict) -> Column:
-    """Null counts as hot, so that the answer is never null itself."""
-    return F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
+    return {key_hash: seen / PROBE_FRACTION for key_hash, seen in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)}

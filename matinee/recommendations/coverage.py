@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.customers.history import join_by_film
 from matinee.films.keywords import film_groups
 from matinee.recommendations.evidence import Evidence
 from matinee.recommendations.rules import WATCHED, Rule
@@ -26,8 +27,8 @@ class Coverage:
     def __init__(self, evidence: Evidence):
         self._evidence = evidence
         self._ranked = ranked_films(evidence.rankings).select("film_id", "rules")
-        self._groups = materialize(film_groups(evidence.matches))
-        own_groups = evidence.watched.join(self._groups, "film_id").select("customer_id", "group_id").distinct()
+        self._groups = film_groups(evidence.matches)
+        own_groups = join_by_film(evidence.watched, self._groups).select("customer_id", "group_id").distinct()
         matched = own_groups.join(evidence.matches.links, "group_id").select("customer_id", "matched_group_id")
         self._matched_groups = materialize(matched.distinct().toDF("customer_id", "group_id"))
 

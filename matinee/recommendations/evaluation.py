@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.customers.history import with_films
 from matinee.functions.numbers import ratio
 from matinee.recommendations.evidence import Evidence
 from matinee.recommendations.lists import FILM_RECOMMENDATIONS, kept_offers, pack_lists, unpack_lists
@@ -19,7 +20,7 @@ HOLDOUT_START = datetime(2006, 7, 1)
 
 def rented_pairs(sources: Sources) -> DataFrame:
     """The distinct ``customer_id`` and ``film_id`` of all rentals that reach a copy."""
-    return sources.rental.join(sources.inventory, "inventory_id").select("customer_id", "film_id").distinct()
+    return with_films(sources.rental, sources).select("customer_id", "film_id").distinct()
 
 
 def with_hits(offers: DataFrame, later: Sources) -> DataFrame:

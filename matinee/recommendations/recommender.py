@@ -16,13 +16,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.customers.history import join_by_film
 from matinee.films.keywords import film_groups, match_descriptions, rented_film_words
 from matinee.films.rankings import BLENDED_RANK, rank_films
 from matinee.operators.joins import union_all
 from matinee.operators.overlap import Matches
 from matinee.operators.ranking import top_k_per_group
 from matinee.operators.sequences import in_sequence, list_heads
-from matinee.operators.skew import aggregate_within
+from matinee.operators.skew import aggregate_within, salted_join
 from matinee.recommendations.rules import WATCHED, Rule, Weights
 from matinee.recommendations.shelves import SHELF, ranked_films, shelf, shelve, shelves_of_interest
 from matinee.session import concurrently
@@ -39,30 +40,34 @@ MAX_NEIGHBOURS = 64
 
 @dataclass(frozen=True)
 class Recommender:
-    """The ranked catalogue, arranged for lookups. It can serve any set of customers."""
+    """The ranked catalogue, arranged for lookups. It can serve any set of customers.
+
+    A watched film leads to similar films either directly, through ``neighbours``, or through the
+    group that ``shelved_groups`` gives it. The latter is None if no description needs shelves.
+    """
 
     sources: Sources
     shelves: DataFrame
     neighbours: DataFrame
-    shelved_groups: DataFrame
+    shelved_groups: DataFrame | None
 
     @classmethod
     def prepare(cls, sources: Sources, rankings: DataFrame, matches: Matches) -> Recommender:
-        ranked = ranked_films(rankings)
+        ranked, groups = ranked_films(rankings), film_groups(matches)
         similar = materialize(matches.matched_members().toDF("group_id", "film_id", "shared").join(ranked, "film_id"))
         reach = similar.groupBy("group_id").agg(F.count("*").alias("group_matches"))
         wide = reach.where(F.col("group_matches") > MAX_NEIGHBOURS)
 
-        entries = shelve(ranked, sources, similar.join(wide, "group_id", "left_semi").select("film_id", "group_id"))
-        neighbours = (
-            film_groups(matches)
-            .withColumnRenamed("film_id", "watched_film_id")
-            .join(similar.join(wide, "group_id", "left_anti"), "group_id")
-            .join(sources.film_category, "film_id")
-            .drop("group_id", "shared")
-        )
-        shelves = in_sequence(entries, SHELF, [BLENDED_RANK, "film_id"])
-        return cls(sources, shelves, neighbours, film_groups(matches).join(wide, "group_id"))
+        shelved_groups = shelved_films = None
+        if not wide.isEmpty():
+            wide = materialize(wide)
+            shelved_groups = materialize(groups.join(wide, "group_id"))
+            shelved_films = similar.join(wide, "group_id", "left_semi").select("film_id", "group_id")
+            similar = similar.join(wide, "group_id", "left_anti")
+
+        shelves = in_sequence(shelve(ranked, sources, shelved_films), SHELF, [BLENDED_RANK, "film_id"])
+        offers = similar.join(sources.film_category, "film_id").withColumnRenamed("film_id", "neighbour_id")
+        return cls(sources, shelves, groups.join(offers, "group_id").drop("group_id", "shared"), shelved_groups)
 
     @classmethod
     def from_sources(cls, sources: Sources) -> Recommender:
@@ -74,8 +79,7 @@ class Recommender:
 
     def materialized(self) -> Recommender:
         """The same recommender with nothing left to compute, for serving many batches."""
-        parts = ("shelves", "neighbours", "shelved_groups")
-        return replace(self, **{part: materialize(getattr(self, part)) for part in parts})
+        return replace(self, shelves=materialize(self.shelves), neighbours=materialize(self.neighbours))
 
     def best_films(
         self, tastes: DataFrame, watched: DataFrame, weights: Weights = Weights(), length: int = LIST_LENGTH
@@ -108,20 +112,21 @@ class Recommender:
         return list_heads(requests.select("*", *shelf()), whole_ranking, SHELF).drop(*SHELF)
 
     def _from_shelves(self, tastes: DataFrame, watched: DataFrame, length: int) -> DataFrame:
-        groups = watched.join(self.shelved_groups, "film_id").select("customer_id", "group_id", "group_matches").distinct()
-        depth = F.least(F.col("film_count") + length, "group_matches")
+        groups, depth = None, F.col("film_count") + length
+        if self.shelved_groups is not None:
+            own_groups = join_by_film(watched, self.shelved_groups).select("customer_id", "group_id", "group_matches")
+            groups, depth = materialize(own_groups.distinct()), F.least(depth, "group_matches")
         found = list_heads(shelves_of_interest(tastes, groups).withColumn("depth", depth), self.shelves, SHELF)
         rules = F.col("rules") + F.col("shelf_rules")
         return found.where(rules > 0).select("customer_id", "film_id", BLENDED_RANK, rules.alias("rules"))
 
     def _from_neighbours(self, tastes: DataFrame, watched: DataFrame) -> DataFrame:
-        credits = self.sources.film_actor.select("film_id", F.col("actor_id").alias("top_actor"), "actor_id")
-        found = (
-            watched.select("customer_id", F.col("film_id").alias("watched_film_id"))
-            .join(self.neighbours, "watched_film_id")
-            .join(tastes, "customer_id")
-            .join(credits, ["film_id", "top_actor"], "left")
+        offers = join_by_film(watched, self.neighbours)
+        offers = salted_join(offers, tastes, "customer_id", spread_by="film_id", keys_as_in=watched)
+        credits = self.sources.film_actor.select(
+            F.col("film_id").alias("neighbour_id"), F.col("actor_id").alias("top_actor"), "actor_id"
         )
+        found = offers.join(credits, ["neighbour_id", "top_actor"], "left").withColumn("film_id", F.col("neighbour_id"))
         rules = (
             F.col("rules")
             + Rule.KEYWORD.value

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.films.rankings import BLENDED_RANK, OVERALL_RANK
+from matinee.operators.joins import union_all
 from matinee.recommendations.rules import TOP_RANKS, Rule
 from matinee.sources.tables import Sources
 
@@ -21,13 +22,13 @@ def ranked_films(rankings: DataFrame) -> DataFrame:
     return rankings.select("film_id", BLENDED_RANK, rules.alias("rules"))
 
 
-def shelve(ranked: DataFrame, sources: Sources, groups: DataFrame) -> DataFrame:
+def shelve(ranked: DataFrame, sources: Sources, groups: DataFrame | None) -> DataFrame:
     """Repeat each of the ``ranked`` films for every shelf it is on. ``groups`` has ``film_id`` and ``group_id``."""
     entries = ranked
-    for labels in (sources.film_category, sources.film_actor, groups):
-        with_or_without = labels.distinct().unionByName(ranked.select("film_id"), allowMissingColumns=True)
-        entries = entries.join(with_or_without, "film_id")
-    return entries.select(*ranked.columns, *shelf(F.col("category_id"), F.col("actor_id"), F.col("group_id")))
+    for labels in filter(None, (sources.film_category.distinct(), sources.film_actor.distinct(), groups)):
+        entries = entries.join(union_all([labels, ranked.select("film_id")]), "film_id")
+    group = None if groups is None else F.col("group_id")
+    return entries.select(*ranked.columns, *shelf(F.col("category_id"), F.col("actor_id"), group))
 
 
 def shelf(category: Column | None = None, actor: Column | None = None, group: Column | None = None) -> list[Column]:
@@ -37,14 +38,16 @@ def shelf(category: Column | None = None, actor: Column | None = None, group: Co
     return [value.alias(name) for name, value in zip(SHELF, [rules, *map(F.zeroifnull, ids)])]
 
 
-def shelves_of_interest(tastes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each customer's shelves: with and without their favourite category, favourite actor and each of their ``groups``.
+def shelves_of_interest(tastes: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Each customer's shelves: with and without their favourite category, their favourite actor and each of ``groups``.
 
     ``groups`` has ``customer_id`` and ``group_id``. The further columns of both tables are kept.
     """
-    interests = tastes.unionByName(groups.join(tastes, "customer_id"), allowMissingColumns=True)
+    interests, group = tastes, None
+    if groups is not None:
+        interests, group = union_all([tastes, groups.join(tastes, "customer_id")]), F.col("group_id")
     shelves = [
-        F.struct(*shelf(category, actor, F.col("group_id")))
+        F.struct(*shelf(category, actor, group))
         for category in (None, F.col("top_category"))
         for actor in (None, F.col("top_actor"))
     ]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.customers.history import watched_films
+from matinee.customers.history import join_by_film, watched_films
 from matinee.films.keywords import film_groups, film_pairs, film_words, match_descriptions
 from matinee.operators.graphs import distances_up_to
 from matinee.operators.overlap import Matches
@@ -15,7 +15,7 @@ def resembling_films(watched: DataFrame, matches: Matches) -> DataFrame:
     """Per customer, the films matched to one of theirs, and the film of theirs with the strongest match."""
     strongest = F.min(F.struct((-F.col("word_matches")).alias("fewer_words"), "film_id"))
     found = (
-        watched.join(materialize(film_pairs(matches)), "film_id")
+        join_by_film(watched, materialize(film_pairs(matches)))
         .groupBy("customer_id", "matched_film_id")
         .agg(
             F.count("*").alias("source_films"),
@@ -33,10 +33,10 @@ def reachable_films(watched: DataFrame, matches: Matches, max_links: int) -> Dat
     Distances are the same for all customers, so the search runs once on the description groups and
     the far larger rental history is joined to its result.
     """
-    groups = materialize(film_groups(matches))
+    groups = film_groups(matches)
     distances = distances_up_to(matches.links.toDF("source", "target", "shared"), max_links)
     own_groups = (
-        watched.join(groups, "film_id")
+        join_by_film(watched, groups)
         .groupBy("customer_id", F.col("group_id").alias("source"))
         .agg(F.min("film_id").alias("because_film_id"))
     )

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.customers.history import with_films
 from matinee.functions.calendar import instant, month_start
 from matinee.operators.ranking import top_k_per_group
 from matinee.sources.tables import Sources
@@ -25,9 +26,15 @@ CATEGORY_TOP_FILMS_MONTHLY = TableSpec(
 )
 
 
+def categorised_rentals(sources: Sources) -> DataFrame:
+    """Each rental with its ``film_id``, once for each ``category_id`` of that film."""
+    categorised_copies = sources.replacing(inventory=sources.inventory.join(sources.film_category, "film_id"))
+    return with_films(sources.rental, categorised_copies)
+
+
 def rentals_per_category(sources: Sources, *periods: Column) -> DataFrame:
     """Count rentals per category and film, and per ``periods`` if given."""
-    per_film = sources.rental.join(sources.inventory, "inventory_id").groupBy(*periods, "film_id")
+    per_film = with_films(sources.rental, sources).groupBy(*periods, "film_id")
     return in_categories(per_film.agg(F.count("*").alias("rentals")), sources.film_category)
 
 

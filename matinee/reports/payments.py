@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.customers.history import with_films, with_rentals
 from matinee.functions.calendar import month_start
 from matinee.functions.numbers import money_sum
 from matinee.operators.skew import salted_join
@@ -12,10 +13,9 @@ from matinee.sources.tables import Sources
 def reconcile_payments(sources: Sources) -> DataFrame:
     """Sum the payments per month of loading and per first broken link on their way to a store and a film."""
     accounts = sources.store_customer.select("customer_id", F.col("customer_id").alias("known_renter"))
-    rentals = (
-        salted_join(sources.rental, accounts, "customer_id", "left", spread_by="rental_id")
-        .join(sources.inventory, "inventory_id", "left")
-        .select("rental_id", F.col("rental_id").alias("known_rental"), "known_renter", "film_id")
+    renters = salted_join(sources.rental, accounts, "customer_id", "left", spread_by="rental_id")
+    rentals = with_films(renters, sources, "left").select(
+        "rental_id", F.col("rental_id").alias("known_rental"), "known_renter", "film_id"
     )
     status = (
         F.when(F.col("known_rental").isNull(), "no_rental")
@@ -27,7 +27,7 @@ def reconcile_payments(sources: Sources) -> DataFrame:
     )
     distinct_payments = sources.payment.groupBy(*sources.payment.columns).agg(F.count("*").alias("copies"))
     return (
-        distinct_payments.join(rentals, "rental_id", "left")
+        with_rentals(distinct_payments, rentals, sources, "left")
         .groupBy(month_start("loaded_at").alias("loaded_month"), status.alias("status"))
         .agg(
             F.sum("copies").alias("payments"),

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.customers.history import with_rentals
 from matinee.functions.calendar import month_start
 from matinee.functions.numbers import money_sum, ratio
 from matinee.operators.percentiles import exact_percentiles
@@ -22,12 +23,15 @@ CORE_BANDS = ("core",)
 OUTLIER_BANDS = ("low", "high", "unknown")
 
 
-def monthly_values(sources: Sources) -> DataFrame:
-    """``amount`` and ``payments`` per renter, who need not be the payer, and month of the rental."""
+def monthly_values(sources: Sources, payments: DataFrame | None = None) -> DataFrame:
+    """``amount`` and ``payments`` per renter, who need not be the payer, and month of the rental.
+
+    ``payments``, which may be a stream, stands in for those of the sources.
+    """
+    rentals = sources.dated().rental.select("rental_id", F.col("customer_id").alias("renter"), "rental_date")
     return (
-        sources.payment.select("rental_id", "amount")
-        .join(sources.dated().rental, "rental_id")
-        .groupBy("customer_id", month_start("rental_date").alias("rental_month"))
+        with_rentals(sources.payment if payments is None else payments, rentals, sources)
+        .groupBy(F.col("renter").alias("customer_id"), month_start("rental_date").alias("rental_month"))
         .agg(money_sum("amount").alias("amount"), F.count("*").alias("payments"))
     )
 

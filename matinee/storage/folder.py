@@ -1,5 +1,7 @@
 """The few file operations that DataFrame readers and writers do not offer."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -43,9 +45,22 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def temporary_child(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        child = self._new_path(self._path, f"{prefix}-{uuid4().hex}")
-        self._fs.mkdirs(child)
+    def child_until_exit(self, prefix: str) -> str:
+        """Make a new subfolder that is removed when the application ends."""
+        child = self._new_child(prefix)
         self._fs.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def child_for_block(self, prefix: str) -> Iterator[str]:
+        """Make a new subfolder that is removed when the block ends."""
+        child = self._new_child(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._fs.delete(child, True)
+
+    def _new_child(self, prefix: str):
+        child = self._new_path(self._path, f"{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(child)
+        return child

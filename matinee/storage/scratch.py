@@ -1,6 +1,10 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,10 +12,26 @@ from matinee.storage.folder import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A Spark local property, so that steps which run concurrently inherit it.
+_SCOPE = "matinee.scratchScope"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new folder inside the cluster's checkpoint folder, which lasts as long as the application."""
-    return Folder(spark, _shared_dir(spark)).temporary_child(f"matinee-{label}")
+    """A new path inside the cluster's checkpoint folder. What is written there lasts as long as the application."""
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or _application_dir(spark, _shared_dir(spark))
+    return f"{parent}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove a block's intermediate results when it ends, so that a job which runs for months does not pile them up."""
+    outer = spark.sparkContext.getLocalProperty(_SCOPE)
+    with Folder(spark, _application_dir(spark, _shared_dir(spark))).child_for_block("scope") as path:
+        spark.sparkContext.setLocalProperty(_SCOPE, path)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_SCOPE, outer)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -21,11 +41,16 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     later steps prune columns and plan joins by its true size.
     """
     spark = reader or rows.sparkSession
-    path = f"{scratch_path(spark, 'step')}/rows"
+    path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@cache
+def _application_dir(spark: SparkSession, shared_dir: str) -> str:
+    return Folder(spark, shared_dir).child_until_exit("matinee")
+
+
 def _shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:

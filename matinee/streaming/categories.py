@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from matinee.operators.skew import salted_join
+from matinee.customers.history import with_films
 from matinee.reports.categories import in_categories, top_films
 from matinee.sources.schemas import RENTAL
 from matinee.storage.table import TableSpec
@@ -21,9 +21,7 @@ class CategoryTopFilmsStream(StreamJob):
     output_mode = "update"
 
     def transform(self, rentals):
-        sources = self.sources
-        with_films = salted_join(rentals, sources.inventory, "inventory_id", spread_by="rental_id", keys_as_in=sources.rental)
-        return with_films.groupBy("film_id").agg(F.count("*").alias("rentals"))
+        return with_films(rentals, self.sources).groupBy("film_id").agg(F.count("*").alias("rentals"))
 
     def apply(self, batch, stamp):
         contenders = in_categories(batch, self.sources.film_category)

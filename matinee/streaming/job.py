@@ -10,7 +10,7 @@ from matinee.operators.joins import union_all
 from matinee.session import set_if_unset
 from matinee.sources.schemas import SourceTable
 from matinee.sources.tables import Sources
-from matinee.storage.scratch import materialize
+from matinee.storage.scratch import materialize, scratch_scope
 from matinee.storage.table import Properties, StoredTable, TableSpec
 from matinee.storage.warehouse import Warehouse
 
@@ -73,12 +73,13 @@ class StreamJob(ABC):
         return self.result()
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch is computed too, as Spark rebuilds its own state from that. Reading it back
-        # in the job's session restores adaptive execution, which stateful streams run without.
-        batch = materialize(batch, reader=self.sources.spark)
         stamp = {"batch_id": batch_id}
-        if not has_stamp(self.table, stamp):
-            self.apply(batch, stamp)
+        with scratch_scope(self.sources.spark):
+            # A replayed batch is computed too, as Spark rebuilds its own state from that. Reading it
+            # back in the job's session restores adaptive execution, which stateful streams run without.
+            batch = materialize(batch, reader=self.sources.spark)
+            if not has_stamp(self.table, stamp):
+                self.apply(batch, stamp)
 
     def append_once(self, spec: TableSpec, rows: DataFrame, stamp: Properties) -> DataFrame:
         """Append to one of the job's other tables unless an earlier attempt at this batch did, and return it."""

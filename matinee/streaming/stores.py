@@ -4,10 +4,11 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from matinee.functions.calendar import duration, hour_start, month_start
+from matinee.functions.calendar import duration, hour_start
 from matinee.functions.numbers import money_sum, ratio
 from matinee.operators.joins import null_safe_join
 from matinee.operators.skew import salted_join
+from matinee.reports.stores import monthly_values
 from matinee.sources.schemas import PAYMENT, RENTAL
 from matinee.storage.table import TableSpec
 from matinee.streaming.job import StreamJob, has_stamp
@@ -61,12 +62,7 @@ class MonthlyValueStream(StreamJob):
     output_mode = "update"
 
     def transform(self, payments):
-        return (
-            payments.select("rental_id", "amount")
-            .join(self.sources.dated().rental, "rental_id")
-            .groupBy("customer_id", month_start("rental_date").alias("rental_month"))
-            .agg(money_sum("amount").alias("amount"))
-        )
+        return monthly_values(self.sources, payments).drop("payments")
 
     def apply(self, batch, stamp):
         changed = batch.join(self.sources.store_customer, "customer_id")

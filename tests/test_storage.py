@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.quality.checks import CheckFailed, Unique
+from matinee.session import concurrently
 from matinee.storage import table as table_module
-from matinee.storage.scratch import materialize, scratch_path
+from matinee.storage.scratch import materialize, scratch_path, scratch_scope
 from matinee.storage.table import TableSpec
 from tests.compare import rows
 
@@ -92,8 +93,20 @@ def test_intermediate_results_lie_in_the_sessions_checkpoint_folder(spark):
     assert files and all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    def files_of_a_step() -> list[Path]:
+        return [Path(name.removeprefix("file://")) for name in materialize(spark.range(3)).inputFiles()]
+
+    before = files_of_a_step()
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, files_of_a_step)
+    assert all(file.exists() for file in before + files_of_a_step())
+    assert inside and not any(file.exists() for file in inside)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_checkpoint_folder_is_refused(master):
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, getLocalProperty=lambda _: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "step")
