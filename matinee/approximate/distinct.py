@@ -52,7 +52,7 @@ def reach_from_sketches(sketches: DataFrame) -> DataFrame:
 def approx_category_reach(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, from_month: datetime | None = None
 ) -> DataFrame:
-    """Estimate distinct customers per category from stored monthly sketches, redoing all months or those from one on."""
+    """Estimate distinct customers per category from stored monthly sketches; redo all months, or from one on."""
     sources, table = Sources.read(spark, source_dir), Warehouse(spark, warehouse_dir).table(CATEGORY_MONTH_SKETCHES)
     if from_month is None:
         return reach_from_sketches(table.replace(sketch_category_months(sources)))

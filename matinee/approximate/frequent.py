@@ -26,7 +26,10 @@ def estimate_top_films(sources: Sources, top: int = TOP_FILMS, tracked_films: in
         .groupBy("category_id", "merge_group")
         .agg(F.count("*").alias("rentals"), sketch.alias("sketch"))
         .groupBy("category_id")
-        .agg(F.sum("rentals").alias("category_rentals"), F.call_function("approx_top_k_estimate", merged, F.lit(top)).alias("films"))
+        .agg(
+            F.sum("rentals").alias("category_rentals"),
+            F.call_function("approx_top_k_estimate", merged, F.lit(top)).alias("films"),
+        )
     )
     counts = categories.select("category_id", F.inline("films")).toDF("category_id", "film_id", "rentals")
 
@@ -41,7 +44,11 @@ def estimate_top_films(sources: Sources, top: int = TOP_FILMS, tracked_films: in
 
 
 def approx_category_top_films(
-    spark: SparkSession, source_dir: str, start: datetime = PERIOD_START, end: datetime = PERIOD_END, top: int = TOP_FILMS
+    spark: SparkSession,
+    source_dir: str,
+    start: datetime = PERIOD_START,
+    end: datetime = PERIOD_END,
+    top: int = TOP_FILMS,
 ) -> DataFrame:
     """Estimate the most rented films of each category in a period, in memory that does not grow with the catalogue."""
     return estimate_top_films(Sources.read(spark, source_dir).rented_between(start, end), top)

@@ -11,9 +11,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.films.keywords import MIN_SHARED_WORDS, as_sets, film_pairs, rented_film_words
+from matinee.films.keywords import FILM_KEYWORDS, MIN_SHARED_WORDS, as_sets, rented_film_words
 from matinee.functions.numbers import ratio
-from matinee.operators.overlap import overlapping_sets
+from matinee.operators.overlap import Matches, overlapping_sets
 from matinee.sources.tables import Sources
 
 
@@ -23,14 +23,11 @@ def strong_matches(words: DataFrame, min_similarity: float) -> DataFrame:
     Two sets that similar share at least that fraction of each set's words, which is what is searched for.
     """
     required = F.greatest(F.lit(MIN_SHARED_WORDS), F.ceil(F.size("tokens") * F.lit(Decimal(str(min_similarity)))))
-    sizes = words.select("film_id", F.size("words").alias("size"))
-    either = F.col("size") + F.col("matched_size") - F.col("word_matches")
-    return (
-        film_pairs(overlapping_sets(as_sets(words), required))
-        .join(sizes, "film_id")
-        .join(sizes.toDF("matched_film_id", "matched_size"), "matched_film_id")
-        .select("film_id", "matched_film_id", "word_matches", ratio("word_matches", either).alias("similarity"))
-    )
+    matches = overlapping_sets(as_sets(words), required)
+    sized_members = matches.members.join(as_sets(words).select("id", F.size("tokens").alias("size")), "id")
+    similarity = ratio("shared", F.col("size") + F.col("matched_size") - F.col("shared"))
+    pairs = Matches(sized_members, matches.links).pairs("size").select("id", "matched_id", "shared", similarity)
+    return pairs.toDF(*FILM_KEYWORDS.columns, "similarity")
 
 
 def approx_film_keywords(spark: SparkSession, source_dir: str, min_similarity: float = 0.3) -> DataFrame:

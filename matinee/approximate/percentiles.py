@@ -17,7 +17,8 @@ SPEND_PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 def approx_value_tiers(spark: SparkSession, source_dir: str, accuracy: int = ACCURACY) -> DataFrame:
     """Estimate where each value tier starts, and count exactly how many customers those cuts put into it."""
     revenues = materialize(early_revenue(Sources.read(spark, source_dir)).drop("customer_id"))
-    cuts = revenues.agg(F.percentile_approx("first_30_day_revenue", list(TIER_PERCENTILES.values()), accuracy)).first()[0]
+    fractions = list(TIER_PERCENTILES.values())
+    cuts = revenues.agg(F.percentile_approx("first_30_day_revenue", fractions, accuracy)).first()[0]
     sizes = tier_sizes(revenues, cuts or [None] * len(TIER_PERCENTILES))
     return sizes.withColumn("lower_cut", F.col("lower_cut").cast(MONEY))
 

@@ -68,7 +68,7 @@ def favourites_with_films(watched: DataFrame, sources: Sources) -> DataFrame:
 
 
 def category_profiles(watched: DataFrame, film_category: DataFrame) -> DataFrame:
-    """Each customer's rentals per category, with share and rank. Uncategorised films give a null category with count 0."""
+    """Rentals per customer and category, with share and rank. Uncategorised films give a null category of count 0."""
     counted = F.when(F.col("category_id").isNotNull(), F.col("rentals")).otherwise(0)
     counts = (
         join_by_film(watched, film_category, "left")

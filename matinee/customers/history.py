@@ -29,9 +29,13 @@ def known_customer_rentals(sources: Sources) -> DataFrame:
     return salted_join(sources.rental, sources.store_customer, "customer_id", "left_semi", spread_by="rental_id")
 
 
-def with_films(rentals: DataFrame, sources: Sources, how: str = "inner") -> DataFrame:
-    """Add the copy's ``film_id`` to ``rentals``, which are some or all of the sources' rentals."""
-    return salted_join(rentals, sources.inventory, "inventory_id", how, spread_by="rental_id", keys_as_in=sources.rental)
+def with_films(rentals: DataFrame, sources: Sources, how: str = "inner", copies: DataFrame | None = None) -> DataFrame:
+    """Add the copy's ``film_id`` to ``rentals``, which are some or all of the sources' rentals.
+
+    To add or filter by more about the film, join that to the far smaller inventory and pass it as ``copies``.
+    """
+    copies = sources.inventory if copies is None else copies
+    return salted_join(rentals, copies, "inventory_id", how, spread_by="rental_id", keys_as_in=sources.rental)
 
 
 def with_rentals(payments: DataFrame, rentals: DataFrame, sources: Sources, how: str = "inner") -> DataFrame:
@@ -47,8 +51,9 @@ def paid_per_rental(payment: DataFrame) -> DataFrame:
 
 def rental_details(sources: Sources) -> DataFrame:
     """Each rental of a known customer, copy and film. The wide text is joined last, so no shuffle repeats it."""
-    described_copies = sources.replacing(inventory=sources.inventory.join(sources.film, "film_id"))
-    return with_films(known_customer_rentals(sources), described_copies).select(*CUSTOMER_BASE_INFORMATION.columns)
+    described_copies = sources.inventory.join(sources.film, "film_id")
+    rentals = with_films(known_customer_rentals(sources), sources, copies=described_copies)
+    return rentals.select(*CUSTOMER_BASE_INFORMATION.columns)
 
 
 def count_watched(rentals: DataFrame) -> DataFrame:
@@ -58,8 +63,8 @@ def count_watched(rentals: DataFrame) -> DataFrame:
 
 def watched_films(sources: Sources) -> DataFrame:
     """:func:`count_watched` over the rentals of a known customer, copy and film."""
-    known_copies = sources.replacing(inventory=sources.inventory.join(sources.film, "film_id", "left_semi"))
-    watched = count_watched(with_films(sources.rental, known_copies))
+    known_copies = sources.inventory.join(sources.film, "film_id", "left_semi")
+    watched = count_watched(with_films(sources.rental, sources, copies=known_copies))
     accounts = sources.store_customer.select("customer_id")
     return salted_join(watched, accounts, "customer_id", spread_by="film_id", keys_as_in=sources.rental)
 

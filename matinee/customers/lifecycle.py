@@ -127,7 +127,7 @@ def customer_lifecycle(
 
 
 def customer_payment_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the entries behind the lifecycle revenue: each known customer's rentals, once per payment or once if unpaid."""
+    """List the entries behind lifecycle revenue: known customers' rentals, once per payment or once if unpaid."""
     sources = Sources.read(spark, source_dir)
     firsts = sources.rental.groupBy("customer_id").agg(F.min("rental_date").alias("first_rental_date"))
     accounts = firsts.join(sources.store_customer, "customer_id", "left_semi")

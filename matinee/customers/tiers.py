@@ -25,14 +25,16 @@ CUSTOMER_VALUE_TIERS = TableSpec(
     columns={
         "customer_id": "The customer.",
         "first_30_day_revenue": "Paid for the rentals of the 30 days from their first; null without any amount.",
-        "tier_rank": "platinum, gold or silver from the 90th, 60th or 30th percentile; else bronze or did_not_purchase.",
+        "tier_rank": "platinum, gold or silver from percentile 90, 60 or 30; else bronze or did_not_purchase.",
     },
 )
 
 
 def early_revenue(sources: Sources) -> DataFrame:
     """``customer_id`` and ``first_30_day_revenue`` of every known customer."""
-    revenue = paid_history(sources).groupBy("customer_id").agg(revenue_within(EARLY_PERIOD).alias("first_30_day_revenue"))
+    revenue = (
+        paid_history(sources).groupBy("customer_id").agg(revenue_within(EARLY_PERIOD).alias("first_30_day_revenue"))
+    )
     return sources.store_customer.select("customer_id").join(revenue, "customer_id", "left")
 
 

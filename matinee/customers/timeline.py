@@ -23,8 +23,8 @@ def rental_timeline(sources: Sources) -> DataFrame:
             "dated_rentals": (F.count("rental_date"), F.sum),
         },
     )
-    titled_copies = sources.replacing(inventory=sources.inventory.join(sources.film, "film_id", "left"))
-    return with_films(rentals, titled_copies, "left").select(
+    titled_copies = sources.inventory.join(sources.film, "film_id", "left")
+    return with_films(rentals, sources, "left", titled_copies).select(
         "rental_id",
         "customer_id",
         "sequence_number",

@@ -26,10 +26,13 @@ def closest_audiences(watched: DataFrame, min_shared_customers: int, top: int) -
     closest = top_k_per_group(pairs, ["film_id"], [F.desc("shared_customers"), "matched_film_id"], top)
 
     audiences = watched.groupBy("film_id").agg(F.count("*").alias("audience"))
-    sized = closest.join(audiences, "film_id").join(audiences.toDF("matched_film_id", "matched_audience"), "matched_film_id")
     either = F.col("audience") + F.col("matched_audience") - F.col("shared_customers")
-    overlap = ratio("shared_customers", either).alias("overlap")
-    return sized.select("film_id", "matched_film_id", "shared_customers", overlap, "ranked")
+    return (
+        closest.join(audiences, "film_id")
+        .join(audiences.toDF("matched_film_id", "matched_audience"), "matched_film_id")
+        .withColumn("overlap", ratio("shared_customers", either))
+        .select("film_id", "matched_film_id", "shared_customers", "overlap", "ranked")
+    )
 
 
 def successions(sources: Sources) -> DataFrame:

@@ -83,7 +83,9 @@ def families(words: DataFrame) -> DataFrame:
     linked = groups.join(components.join(degrees, "group_id"), "group_id")
     films = materialize(
         words.join(linked, "film_id", "left").select(
-            "film_id", F.coalesce("component", "film_id").alias("component"), F.zeroifnull("degree").alias("direct_matches")
+            "film_id",
+            F.coalesce("component", "film_id").alias("component"),
+            F.zeroifnull("degree").alias("direct_matches"),
         )
     )
     summaries = films.groupBy("component").agg(F.min("film_id").alias("family_id"), F.count("*").alias("family_size"))

@@ -35,7 +35,7 @@ def film_payments(sources: Sources) -> DataFrame:
 
 
 def sum_film_totals(sources: Sources) -> DataFrame:
-    """``film_id``, ``amount``, distinct paid ``rentals`` and distinct paying ``customers``; a null film is one group."""
+    """``amount``, distinct paid ``rentals`` and distinct paying ``customers`` per film; a null film is one group."""
     return (
         film_payments(sources)
         .groupBy("film_id")

@@ -17,7 +17,9 @@ from matinee.storage.warehouse import Warehouse
 # Films are rented for the first time far less often than hourly, so a backfill takes longer steps.
 BACKFILL_CUTOFFS = (datetime(2006, 1, 1), datetime(2006, 7, 1))
 
-FILM_WORDS = TableSpec("film_words", "The words of each film rented so far, and the run that first saw it.", key=("film_id",))
+FILM_WORDS = TableSpec(
+    "film_words", "The words of each film rented so far, and the run that first saw it.", key=("film_id",)
+)
 GROWING_KEYWORDS = replace(
     FILM_KEYWORDS,
     name="film_keywords_incremental",
@@ -26,7 +28,7 @@ GROWING_KEYWORDS = replace(
 
 
 def add_new_films(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Append the matches of films first rented since the last run. Earlier films are not compared with each other again.
+    """Append the matches of films first rented since the last run. Earlier pairs are not compared again.
 
     The pairs are committed last. Films that a stopped run had already recorded carry the same run
     number when it is tried again, so they still count as new.
@@ -49,7 +51,10 @@ def refresh_film_keywords(spark: SparkSession, source_dir: str, warehouse_dir: s
 
 
 def film_keywords_incremental(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoffs: Sequence[datetime] = BACKFILL_CUTOFFS
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    cutoffs: Sequence[datetime] = BACKFILL_CUTOFFS,
 ) -> DataFrame:
     """Backfill the description-match upkeep: one run per load cut-off, then one over everything."""
     warehouse = Warehouse(spark, warehouse_dir)

@@ -39,14 +39,18 @@ def update_totals(sources: Sources, warehouse: Warehouse, cutoff: datetime | Non
     run = next_run(committed)
     payments = materialize(_newly_counted_payments(loads))
     first_paid_rental = F.when(~F.col("paid_before"), F.col("rental_id"))
-    sums = payments.groupBy("film_id").agg(money_sum("amount").alias("amount"), F.count_distinct(first_paid_rental).alias("rentals"))
+    sums = payments.groupBy("film_id").agg(
+        money_sum("amount").alias("amount"), F.count_distinct(first_paid_rental).alias("rentals")
+    )
     payers = _record_new_payers(payments, warehouse, run).groupBy("film_id").agg(F.count("*").alias("customers"))
 
     parts = sums.unionByName(payers, allowMissingColumns=True)
     if totals.exists():
         parts = parts.unionByName(totals.rows_for(payments))
     updated = parts.groupBy("film_id").agg(
-        money_sum("amount").alias("amount"), *[F.zeroifnull(F.sum(name)).alias(name) for name in ("rentals", "customers")]
+        money_sum("amount").alias("amount"),
+        F.sum("rentals").alias("rentals"),
+        F.zeroifnull(F.sum("customers")).alias("customers"),
     )
     totals.upsert(updated, {**progress, "run": run})
 
@@ -91,7 +95,9 @@ def publish_ranking(sources: Sources, warehouse: Warehouse) -> DataFrame:
     return ranking.replace(ranks.join(previous, "film_id", "left"), {"run": run})
 
 
-def refresh_film_rankings(spark: SparkSession, source_dir: str, warehouse_dir: str, cutoff: datetime | None = None) -> DataFrame:
+def refresh_film_rankings(
+    spark: SparkSession, source_dir: str, warehouse_dir: str, cutoff: datetime | None = None
+) -> DataFrame:
     """Make one run of the ranking upkeep: update the totals of films with new rows, then publish the ranking."""
     sources, warehouse = Sources.read(spark, source_dir), Warehouse(spark, warehouse_dir)
     update_totals(sources, warehouse, cutoff)
@@ -99,7 +105,10 @@ def refresh_film_rankings(spark: SparkSession, source_dir: str, warehouse_dir: s
 
 
 def film_rankings_incremental(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoffs: Sequence[datetime] = BACKFILL_CUTOFFS
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    cutoffs: Sequence[datetime] = BACKFILL_CUTOFFS,
 ) -> DataFrame:
     """Backfill the ranking upkeep, one run per load cut-off and one over everything, and show each film's last move."""
     warehouse = Warehouse(spark, warehouse_dir)

@@ -17,7 +17,9 @@ from matinee.storage.table import TableSpec
 from matinee.storage.warehouse import Warehouse
 
 RECOMMENDATION_CHANGES = TableSpec(
-    "recommendation_changes", "The inserts, updates and deletes of the latest recommendation refresh.", key=("customer_id",)
+    name="recommendation_changes",
+    description="The inserts, updates and deletes of the latest recommendation refresh.",
+    key=("customer_id",),
 )
 
 

@@ -34,14 +34,15 @@ def suggest_categories(film: DataFrame, film_category: DataFrame) -> DataFrame:
 
 def _likeliest(films: DataFrame, category_sizes: dict[int, int]) -> DataFrame:
     uses = films.select("film_id", "known_categories", F.explode("words").alias("word"))
-    word_counts = uses.select("word", F.explode("known_categories").alias("category_id")).groupBy("word", "category_id").count()
+    labelled_uses = uses.select("word", F.explode("known_categories").alias("category_id"))
+    word_counts = labelled_uses.groupBy("word", "category_id").count()
 
     categories = F.lit(list(category_sizes)).cast("array<long>")
     sizes = F.map_from_arrays(categories, F.lit(list(category_sizes.values())).cast("array<long>"))
     own = F.array_contains("known_categories", F.col("category_id")).cast("int")
     prior = F.try_divide(sizes[F.col("category_id")] - own, sum(category_sizes.values()) - F.size("known_categories"))
 
-    by_size = films.select("film_id", "known_categories", F.explode(categories).alias("category_id")).withColumn("points", F.log(prior))
+    by_size = films.drop("words").withColumn("category_id", F.explode(categories)).withColumn("points", F.log(prior))
     by_words = salted_join(uses, word_counts, "word", spread_by="film_id").withColumn(
         "points", F.log1p(F.try_divide(F.col("count") - own, prior * AVERAGE_FILMS))
     )

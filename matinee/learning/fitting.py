@@ -28,8 +28,8 @@ def with_clusters(rows: DataFrame, point: Column, clusters: int, max_iterations:
     if rows.isEmpty():
         return rows.withColumn("segment", F.lit(0))
     points = rows.withColumn("features", array_to_vector(point))
-    model = KMeans(k=clusters, seed=0, initSteps=5, maxIter=max_iterations, tol=1e-3, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=clusters, seed=0, initSteps=5, maxIter=max_iterations, tol=1e-3, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def with_predictions(rows: DataFrame, examples: DataFrame, features: Sequence[Column], family: str) -> DataFrame:
@@ -41,5 +41,6 @@ def with_predictions(rows: DataFrame, examples: DataFrame, features: Sequence[Co
     if lowest == highest:
         return rows.withColumn("prediction", F.lit(lowest).cast("double"))
     vector = array_to_vector(F.array(*[feature.cast("double") for feature in features]))
-    model = GeneralizedLinearRegression(family=family, regParam=RIDGE, weightCol="weight").fit(examples.withColumn("features", vector))
+    regression = GeneralizedLinearRegression(family=family, regParam=RIDGE, weightCol="weight")
+    model = regression.fit(examples.withColumn("features", vector))
     return model.transform(rows.withColumn("features", vector)).drop("features")

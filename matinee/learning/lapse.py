@@ -50,7 +50,9 @@ def estimate_lapses(sources: Sources, cutoff: datetime) -> DataFrame:
         .agg(_activity(cutoff - HORIZON).alias("past"), _activity(cutoff).alias("present"))
         .join(sources.store_customer, "customer_id", "left_semi")
     )
-    past, present = (customers.select("customer_id", f"{time}.*").where(F.col("rentals") > 0) for time in ("past", "present"))
+    past, present = (
+        customers.select("customer_id", f"{time}.*").where(F.col("rentals") > 0) for time in ("past", "present")
+    )
     examples = past.withColumns({"label": F.col("lapsed").cast("double"), "weight": F.lit(1.0)})
     probability = F.coalesce("prediction", F.lit(0.5)).alias("lapse_probability")
     estimated = with_predictions(present, examples, _features(), "binomial")

@@ -60,6 +60,5 @@ def learned_film_recommendations(
 ) -> DataFrame:
     """Recommend ten films per customer from the rentals before a cut-off, and mark those that they rented later."""
     earlier, later = Sources.read(spark, source_dir).split_at(cutoff)
-    return with_hits(recommend_by_taste(materialize(watched_films(earlier).drop("rentals")), taste_groups), later).select(
-        "customer_id", POSITION, "film_id", "score", "hit"
-    )
+    lists = recommend_by_taste(materialize(watched_films(earlier).drop("rentals")), taste_groups)
+    return with_hits(lists, later).select(*lists.columns, "hit")

@@ -39,7 +39,9 @@ def segment_customers(sources: Sources, segments: int) -> DataFrame:
     squares = F.zip_with("profile", "mean", lambda own, mean: (own - mean) ** 2)
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
     # There is one mean per segment.
-    return customers.join(F.broadcast(means), "segment").select("customer_id", "top_category", "segment", distance.alias("distance"))
+    return customers.join(F.broadcast(means), "segment").select(
+        "customer_id", "top_category", "segment", distance.alias("distance")
+    )
 
 
 def customer_taste_segments(spark: SparkSession, source_dir: str, segments: int = 8) -> DataFrame:

@@ -43,7 +43,9 @@ def predict_values(sources: Sources, learn_before: datetime, outcome_known_befor
     examples = customers.where(started < instant(learn_before)).withColumns(
         {"label": (outcome - F.col("first_30_day_revenue")).cast("double"), "weight": (F.col("rentals") + 5) ** -2}
     )
-    predicted = with_predictions(customers.where(started >= instant(learn_before)), examples, [*map(F.col, FEATURES)], "gaussian")
+    predicted = with_predictions(
+        customers.where(started >= instant(learn_before)), examples, [*map(F.col, FEATURES)], "gaussian"
+    )
     return predicted.select(
         "customer_id",
         "first_30_day_revenue",
@@ -58,5 +60,5 @@ def predicted_customer_value(
     learn_before: datetime = datetime(2005, 10, 1),
     outcome_known_before: datetime = datetime(2006, 4, 1),
 ) -> DataFrame:
-    """Predict each newer customer's half-year revenue from their first 30 days, next to the outcome where it is known."""
+    """Predict each newer customer's half-year revenue from their first 30 days, next to the outcome if it is known."""
     return predict_values(Sources.read(spark, source_dir), learn_before, outcome_known_before)

@@ -27,7 +27,9 @@ def count_outcomes(evidence: Evidence, later: Sources) -> tuple[np.ndarray, np.n
     coverage = Coverage(evidence)
     all_pairs = coverage.terms().agg(*[count_films(combination.__eq__) for combination in RULE_COMBINATIONS])
     first_rentals = rented_pairs(later).join(evidence.watched, ["customer_id", "film_id"], "left_anti")
-    rented = coverage.rules_met(first_rentals).agg(*[F.count_if(F.col("rules") == rules.value) for rules in RULE_COMBINATIONS])
+    rented = coverage.rules_met(first_rentals).agg(
+        *[F.count_if(F.col("rules") == rules.value) for rules in RULE_COMBINATIONS]
+    )
     examples, positives = concurrently(later.spark, all_pairs.first, rented.first)
     return np.array(list(examples)), np.array(list(positives))
 

@@ -25,7 +25,9 @@ def shared_basket_counts(contents: DataFrame, basket: str, item: str, at_least:
     entries = entries.withColumn("bit", _basket_bit([row.block for row in largest]))
 
     masks = entries.groupBy("id").agg(F.bit_or("bit").alias("mask"), F.count("*").alias("baskets"))
-    masks = masks.where(F.col("baskets") >= at_least).select("id", "mask", _lowest_bits("mask", at_least - 1).alias("aside"))
+    masks = masks.where(F.col("baskets") >= at_least).select(
+        "id", "mask", _lowest_bits("mask", at_least - 1).alias("aside")
+    )
     paired = materialize(
         salted_join(entries, masks, "id", spread_by="block").where(F.col("bit").bitwiseAND(F.col("aside")) == 0)
     )

@@ -47,19 +47,28 @@ class Matches:
         return cls(links.select(F.col("group_id").alias("id"), "group_id").distinct(), links)
 
     def matched_members(self) -> DataFrame:
-        """``group_id``, ``matched_id`` and ``shared``: the sets that a group's members match."""
-        matched = self.members.select(F.col("id").alias("matched_id"), F.col("group_id").alias("matched_group_id"))
-        return self.links.join(matched, "matched_group_id").select("group_id", "matched_id", "shared")
+        """``group_id`` and ``shared``, with the ``id`` of each set that the group's members match."""
+        matched = self.members.withColumnRenamed("group_id", "matched_group_id")
+        return self.links.join(matched, "matched_group_id").drop("matched_group_id")
 
-    def pairs(self) -> DataFrame:
-        """``id``, ``matched_id`` and ``shared`` for every match, in both directions."""
+    def pairs(self, *carried: str) -> DataFrame:
+        """``id``, ``matched_id`` and ``shared`` for every match, in both directions.
+
+        Further columns of ``members`` that are named in ``carried`` follow, also for both sides.
+        """
         sizes = self.members.groupBy("group_id").agg(F.count("*").alias("block_size"))
-        as_block = {"group_id": "block", "matched_id": "id"}
         own, matched = (
-            side.join(sizes, "group_id").withColumnsRenamed(as_block) for side in (self.members, self.matched_members())
+            side.join(sizes, "group_id").withColumnRenamed("group_id", "block")
+            for side in (self.members, self.matched_members())
+        )
+        pairs = join_in_tiles(own, matched).where(F.col("a.id") != F.col("b.id"))
+        return pairs.select(
+            "a.id",
+            F.col("b.id").alias("matched_id"),
+            "shared",
+            *[F.col(f"a.{name}") for name in carried],
+            *[F.col(f"b.{name}").alias(f"matched_{name}") for name in carried],
         )
-        pairs = join_in_tiles(own, matched).select("a.id", F.col("b.id").alias("matched_id"), "shared")
-        return pairs.where(F.col("id") != F.col("matched_id"))
 
 
 def overlapping_sets(sets: DataFrame, required: Column, fresh: Column | None = None) -> Matches:
@@ -70,9 +79,8 @@ def overlapping_sets(sets: DataFrame, required: Column, fresh: Column | None = N
     """
     fresh = F.lit(True) if fresh is None else fresh
     ordered = _order_tokens(sets.select("id", "tokens", required.cast("int").alias("required"), fresh.alias("fresh")))
-    groups = materialize(
-        ordered.groupBy("digest", "tokens", "required", "fresh").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    )
+    copies = ordered.groupBy("digest", "tokens", "required", "fresh")
+    groups = materialize(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     group_ids = groups.select("digest", F.col("id").alias("group_id"))
     members = salted_join(ordered.select("id", "digest"), group_ids, "digest", spread_by="id").select("id", "group_id")
 
@@ -126,20 +134,14 @@ def _blocks(groups: DataFrame) -> DataFrame:
 def _split_blocks(entries: DataFrame, depth: int) -> DataFrame:
     """Split blocks by each token that could be common token number ``depth`` of a match."""
     last_position = F.size("tokens") - F.col("required") + depth
-    pieces = entries.select(
+    next_tokens = F.slice("tokens", F.col("position") + 1, last_position - F.col("position"))
+    pieces = entries.select("*", F.posexplode(next_tokens).alias("skipped", "token")).select(
         "id",
         "required",
         "fresh",
         F.col("block").alias("parent"),
-        "position",
-        F.posexplode(F.slice("tokens", F.col("position") + 1, last_position - F.col("position"))).alias("skipped", "token"),
-    ).select(
-        "id",
-        "required",
-        "fresh",
-        "parent",
         (F.col("position") + F.col("skipped") + 1).alias("position"),
-        F.xxhash64("parent", "token").alias("block"),
+        F.xxhash64("block", "token").alias("block"),
     )
     sizes = pieces.groupBy("block").agg(
         F.count("*").alias("block_size"),

@@ -50,8 +50,8 @@ def in_sequence(
     if following:
         per_slice.append(F.min_by(following, F.struct(*order)).alias("_first"))
         carried.append(F.lead("_first").over(across_slices).alias("_first_after"))
-        next_in_slice = F.lead(following).over(within_slice)
-        added[f"next_{following}"] = F.when(row_in_slice < F.col("_rows"), next_in_slice).otherwise(F.col("_first_after"))
+        next_in_slice = F.when(row_in_slice < F.col("_rows"), F.lead(following).over(within_slice))
+        added[f"next_{following}"] = next_in_slice.otherwise(F.col("_first_after"))
 
     summaries = sliced.groupBy(*group, "_slice").agg(*per_slice).select(*group, "_slice", "_rows", *carried)
     numbered = sliced.join(summaries, [*group, "_slice"]).withColumns(added)

@@ -57,7 +57,11 @@ def build_report(warehouse: Warehouse, models: list[Model]) -> DataFrame:
 
 
 def build_models(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, model: str | None = None, build_id: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    model: str | None = None,
+    build_id: str | None = None,
 ) -> DataFrame:
     """Build all models, or one with those it needs. Repeat a ``build_id`` to finish that build after a stop."""
     warehouse, models = Warehouse(spark, warehouse_dir), with_needs([model] if model else MODELS)
@@ -65,7 +69,9 @@ def build_models(
     return build_report(warehouse, models)
 
 
-def build_all_models(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pause_after_level: int = 1) -> DataFrame:
+def build_all_models(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pause_after_level: int = 1
+) -> DataFrame:
     """Build all models in two attempts: the first stops after a level, and the second picks the build up from there."""
     warehouse, build_id = Warehouse(spark, warehouse_dir), uuid4().hex
     early_models = [model for model in MODELS.values() if model.level <= pause_after_level]

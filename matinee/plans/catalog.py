@@ -49,5 +49,5 @@ def model_catalog(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
 def check_table(spark: SparkSession, warehouse_dir: str, table: str, as_model: str | None = None) -> DataFrame:
     """Run a model's checks on any stored table. A model that declares none is checked for its columns and key."""
     spec = MODELS[as_model or table].spec
-    checks = spec.checks or (ColumnSet(tuple(spec.columns)), *map(NotNull, spec.key), Unique(",".join(spec.key)))
+    checks = spec.checks or (ColumnSet(*spec.columns), *map(NotNull, spec.key), Unique(*spec.key))
     return check_report(Warehouse(spark, warehouse_dir).read(table), checks)

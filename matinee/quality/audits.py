@@ -18,7 +18,9 @@ def check_report(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """``check_name``, such as ``customer_id_unique``, ``rows_checked``, ``failures`` and ``passed`` for every check."""
     name = F.concat_ws("_", F.nullif(F.col("column_name"), F.lit(WHOLE_ROW)), "check_name")
     passed = F.col("failures") == 0
-    return run_checks(table, checks).select(name.alias("check_name"), "rows_checked", "failures", passed.alias("passed"))
+    return run_checks(table, checks).select(
+        name.alias("check_name"), "rows_checked", "failures", passed.alias("passed")
+    )
 
 
 def audit_sources(sources: Sources) -> DataFrame:

@@ -1,7 +1,10 @@
 """Declarative checks that run on any DataFrame."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,100 +18,93 @@ class CheckFailed(Exception):
     """A table breaks at least one of its checks."""
 
 
-class Check:
-    """A rule about a table. Checks with the same ``grouping`` are evaluated in one pass."""
+class Check(ABC):
+    """A rule about some ``columns`` of a table, or about whole rows. Checks with the same grouping share a pass."""
 
     name: str
-    column: str = WHOLE_ROW
+
+    def __init__(self, *columns: str):
+        self.columns = columns
 
     def grouping(self, table: DataFrame) -> tuple[str, ...]:
         """The columns by which rows are counted, into ``_rows``, before the check sees them."""
         return ()
 
     def prepare(self, counted: DataFrame) -> DataFrame:
-        """Add what else ``failures`` needs, without changing the number of rows."""
+        """Add what else :meth:`failures` needs, without changing the number of rows."""
         return counted
 
+    @abstractmethod
     def failures(self, table: DataFrame) -> Column:
         """An aggregate that counts the breaches."""
-        raise NotImplementedError
 
     def applies_to(self, table: DataFrame) -> bool:
-        return self.column == WHOLE_ROW or set(self.column.split(",")) <= set(table.columns)
+        return set(self.columns) <= set(table.columns)
 
 
-@dataclass(frozen=True)
 class ColumnSet(Check):
     """Counts the column names that are missing or extra. Their order does not matter."""
 
-    expected: tuple[str, ...]
     name = "column_set"
 
-    def failures(self, table):
-        return F.lit(len(set(self.expected) ^ set(table.columns)))
+    def __init__(self, *expected: str):
+        super().__init__()
+        self.expected = set(expected)
+
+    def failures(self, table: DataFrame) -> Column:
+        return F.lit(len(self.expected ^ set(table.columns)))
 
 
-@dataclass(frozen=True)
 class NotNull(Check):
-    """Counts the rows with a null in the column."""
+    """Counts the rows with a null in any of the columns."""
 
-    column: str
     name = "not_null"
 
-    def failures(self, table):
-        return F.count_if(F.col(self.column).isNull())
+    def failures(self, table: DataFrame) -> Column:
+        return F.count_if(~_all_filled(self.columns))
 
 
-@dataclass(frozen=True)
 class Unique(Check):
-    """Counts the non-null values that occur more than once. Commas separate the columns of a compound key."""
+    """Counts the values, or combinations of values, that have no null and occur more than once."""
 
-    column: str
     name = "unique"
 
-    def grouping(self, table):
-        return tuple(self.column.split(","))
+    def grouping(self, table: DataFrame) -> tuple[str, ...]:
+        return self.columns
 
-    def failures(self, table):
-        repeated = F.col("_rows") > 1
-        for column in self.grouping(table):
-            repeated &= F.col(column).isNotNull()
-        return F.count_if(repeated)
+    def failures(self, table: DataFrame) -> Column:
+        return F.count_if(_all_filled(self.columns) & (F.col("_rows") > 1))
 
 
-@dataclass(frozen=True)
 class Relationship(Check):
     """Counts the rows whose non-null value is missing from the column of that name in ``parent``."""
 
-    column: str
-    parent: DataFrame = None
     name = "relationship"
 
-    def grouping(self, table):
-        return (self.column,)
+    def __init__(self, column: str, parent: DataFrame):
+        super().__init__(column)
+        self._is_known = f"_known_{uuid4().hex}"
+        self._known = parent.select(column).distinct().withColumn(self._is_known, F.lit(True))
 
-    def prepare(self, counted):
-        known = self.parent.select(self.column).distinct().withColumn(self._marker, F.lit(True))
-        return counted.join(known, self.column, "left")
+    def grouping(self, table: DataFrame) -> tuple[str, ...]:
+        return self.columns
 
-    def failures(self, table):
-        return F.sum(F.when(F.col(self.column).isNotNull() & F.col(self._marker).isNull(), F.col("_rows")))
+    def prepare(self, counted: DataFrame) -> DataFrame:
+        return counted.join(self._known, list(self.columns), "left")
 
-    @property
-    def _marker(self) -> str:
-        return f"_known_{id(self)}"
+    def failures(self, table: DataFrame) -> Column:
+        return F.sum(F.when(_all_filled(self.columns) & F.col(self._is_known).isNull(), F.col("_rows")))
 
 
-@dataclass(frozen=True)
 class NoRepeatedRows(Check):
     """Counts the rows beyond the first of each set of equal rows, nulls comparing equal."""
 
     name = "repeated_rows"
 
-    def grouping(self, table):
+    def grouping(self, table: DataFrame) -> tuple[str, ...]:
         return tuple(table.columns)
 
-    def failures(self, table):
+    def failures(self, table: DataFrame) -> Column:
         return F.sum(F.col("_rows") - 1)
 
 
@@ -137,7 +133,9 @@ def enforce(table: DataFrame, checks: Sequence[Check], subject: str) -> None:
 
 
 def _run_pass(table: DataFrame, grouping: tuple[str, ...], checks: Sequence[Check]) -> DataFrame:
-    counted = table.groupBy(*grouping).agg(F.count("*").alias("_rows")) if grouping else table.withColumn("_rows", F.lit(1))
+    counted = table.withColumn("_rows", F.lit(1))
+    if grouping:
+        counted = table.groupBy(*grouping).agg(F.count("*").alias("_rows"))
     findings = []
     for check in checks:
         failures = F.sum("_rows")
@@ -146,9 +144,13 @@ def _run_pass(table: DataFrame, grouping: tuple[str, ...], checks: Sequence[Chec
         findings.append(
             F.struct(
                 F.lit(check.name).alias("check_name"),
-                F.lit(check.column).alias("column_name"),
+                F.lit(",".join(check.columns) or WHOLE_ROW).alias("column_name"),
                 F.zeroifnull(F.sum("_rows")).alias("rows_checked"),
                 F.zeroifnull(failures).cast("long").alias("failures"),
             )
         )
     return counted.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
+def _all_filled(columns: Sequence[str]) -> Column:
+    return reduce(and_, map(F.isnotnull, columns))

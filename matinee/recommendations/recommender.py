@@ -54,7 +54,7 @@ class Recommender:
     @classmethod
     def prepare(cls, sources: Sources, rankings: DataFrame, matches: Matches) -> Recommender:
         ranked, groups = ranked_films(rankings), film_groups(matches)
-        similar = materialize(matches.matched_members().toDF("group_id", "film_id", "shared").join(ranked, "film_id"))
+        similar = materialize(matches.matched_members().withColumnRenamed("id", "film_id").join(ranked, "film_id"))
         reach = similar.groupBy("group_id").agg(F.count("*").alias("group_matches"))
         wide = reach.where(F.col("group_matches") > MAX_NEIGHBOURS)
 
@@ -73,7 +73,9 @@ class Recommender:
     def from_sources(cls, sources: Sources) -> Recommender:
         """Rank the films and match their descriptions, then :meth:`prepare`."""
         rankings, matches = concurrently(
-            sources.spark, lambda: materialize(rank_films(sources)), lambda: match_descriptions(rented_film_words(sources))
+            sources.spark,
+            lambda: materialize(rank_films(sources)),
+            lambda: match_descriptions(rented_film_words(sources)),
         )
         return cls.prepare(sources, rankings, matches)
 
@@ -86,7 +88,9 @@ class Recommender:
     ) -> DataFrame:
         """Each customer's best-scoring unwatched films, each film once, with ``rules`` and ``overall_score``."""
         rented = watched.select("customer_id", "film_id", F.lit(WATCHED).alias("rules"))
-        findings = union_all([self._from_shelves(tastes, watched, length), self._from_neighbours(tastes, watched), rented])
+        findings = union_all(
+            [self._from_shelves(tastes, watched, length), self._from_neighbours(tastes, watched), rented]
+        )
         merged = [F.bit_or("rules").alias("rules"), F.max(BLENDED_RANK).alias(BLENDED_RANK)]
         films = aggregate_within(findings, "customer_id", ["film_id"], merged, keys_as_in=watched)
         return _best(films.where(F.col("rules") < WATCHED), weights, length, "film_id")
@@ -138,4 +142,5 @@ class Recommender:
 
 def _best(candidates: DataFrame, weights: Weights, length: int, *tie_breaks: str) -> DataFrame:
     scored = candidates.withColumn("overall_score", weights.score()).where(F.col("overall_score") > 0)
-    return top_k_per_group(scored, ["customer_id"], [F.desc("overall_score"), BLENDED_RANK, *tie_breaks], length, POSITION)
+    order = [F.desc("overall_score"), BLENDED_RANK, *tie_breaks]
+    return top_k_per_group(scored, ["customer_id"], order, length, POSITION)

@@ -35,7 +35,9 @@ def lapsed_customer_offers(
         customers = lapsed_customers(sources, as_of, max_idle_days)
         return customers, materialize(watched_films(sources.of_customers(customers.select("customer_id"))))
 
-    (lapsed, watched), recommender = concurrently(spark, lapsed_and_their_films, lambda: Recommender.from_sources(sources))
+    (lapsed, watched), recommender = concurrently(
+        spark, lapsed_and_their_films, lambda: Recommender.from_sources(sources)
+    )
     best = recommender.best_films(materialize(tastes(watched, sources)), watched, length=1)
     offers = best.select("customer_id", "film_id").join(sources.film, "film_id", "left")
     return lapsed.join(offers, "customer_id", "left").select(

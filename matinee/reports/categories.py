@@ -28,8 +28,7 @@ CATEGORY_TOP_FILMS_MONTHLY = TableSpec(
 
 def categorised_rentals(sources: Sources) -> DataFrame:
     """Each rental with its ``film_id``, once for each ``category_id`` of that film."""
-    categorised_copies = sources.replacing(inventory=sources.inventory.join(sources.film_category, "film_id"))
-    return with_films(sources.rental, categorised_copies)
+    return with_films(sources.rental, sources, copies=sources.inventory.join(sources.film_category, "film_id"))
 
 
 def rentals_per_category(sources: Sources, *periods: Column) -> DataFrame:
@@ -84,7 +83,11 @@ def category_film_rentals(
 
 
 def category_top_films(
-    spark: SparkSession, source_dir: str, start: datetime = PERIOD_START, end: datetime = PERIOD_END, top: int = TOP_FILMS
+    spark: SparkSession,
+    source_dir: str,
+    start: datetime = PERIOD_START,
+    end: datetime = PERIOD_END,
+    top: int = TOP_FILMS,
 ) -> DataFrame:
     """List the most rented films of each category in a period."""
     return top_films(category_film_rentals(spark, source_dir, start, end), top)
@@ -101,6 +104,6 @@ def category_top_films_monthly(
         return table.replace(monthly_top_films(sources).withColumn("month", folder_name)).drop("month")
 
     before, start, after = (F.add_months(month_start(instant(month)), shift) for shift in (-1, 0, 1))
-    both_months = (F.col("rental_date") >= before.cast("timestamp_ntz")) & (F.col("rental_date") < after.cast("timestamp_ntz"))
-    lists = monthly_top_films(sources.with_rentals_where(both_months)).withColumn("month", folder_name)
-    return table.upsert(lists.where(F.col("month") == start), cleared=spark.range(1).select(start.alias("month"))).drop("month")
+    both_months = sources.with_rentals_where((F.col("rental_date") >= before) & (F.col("rental_date") < after))
+    lists = monthly_top_films(both_months).withColumn("month", folder_name).where(F.col("month") == start)
+    return table.upsert(lists, cleared=spark.range(1).select(start.alias("month"))).drop("month")

@@ -23,7 +23,9 @@ def cohort_retention(sources: Sources) -> DataFrame:
         .agg(money_sum("amount").alias("amount"), revenue_within(EARLY_PERIOD).alias("early_amount"))
         .join(sources.store_customer.select("customer_id"), "customer_id")
     )
-    tiers = with_tiers(active_months.groupBy("customer_id").agg(money_sum("early_amount").alias("first_30_day_revenue")))
+    tiers = with_tiers(
+        active_months.groupBy("customer_id").agg(money_sum("early_amount").alias("first_30_day_revenue"))
+    )
     cohort_months = (
         active_months.join(tiers, "customer_id")
         .groupBy("cohort_month", "tier_rank", "month_number")

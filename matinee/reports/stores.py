@@ -48,7 +48,8 @@ def spend_bands(monthly: DataFrame) -> DataFrame:
 def store_averages(sources: Sources, bands: Sequence[str]) -> DataFrame:
     """The mean monthly value, per home store and month, of the known customers in the given spend ``bands``."""
     monthly = materialize(monthly_values(sources).drop("payments"))
-    kept = sources.store_customer.join(spend_bands(monthly).where(F.col("band").isin(*bands)), "customer_id", "left_semi")
+    in_bands = spend_bands(monthly).where(F.col("band").isin(*bands))
+    kept = sources.store_customer.join(in_bands, "customer_id", "left_semi")
     return (
         monthly.join(kept, "customer_id")
         .groupBy("store_id", "rental_month")

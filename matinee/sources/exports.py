@@ -49,10 +49,14 @@ def read_export(spark: SparkSession, path: str, table: SourceTable) -> DataFrame
     rows = reader.csv(path)
     for name in prices:
         unreadable = F.raise_error(F.concat(F.lit(f"Unreadable {table.name}.{name}: "), name))
-        rows = rows.withColumn(name, F.when(~F.col(name).rlike(PRICE_SHAPE), unreadable).otherwise(F.col(name).cast(PRICE)))
+        rows = rows.withColumn(
+            name, F.when(~F.col(name).rlike(PRICE_SHAPE), unreadable).otherwise(F.col(name).cast(PRICE))
+        )
     return rows
 
 
 def load_exports(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the CSV exports of the seven raw tables, and profile each stored column to show that nothing was lost."""
-    return land_tables(lambda table: read_export(spark, f"{export_dir}/{table.name}", table), Warehouse(spark, warehouse_dir))
+    return land_tables(
+        lambda table: read_export(spark, f"{export_dir}/{table.name}", table), Warehouse(spark, warehouse_dir)
+    )

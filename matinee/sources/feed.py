@@ -24,7 +24,9 @@ RENTAL_CHANGES = TableSpec("rental_changes", "The accepted changes from the hour
 RENTAL_QUARANTINE = TableSpec(
     "rental_quarantine", "The rejected changes from the hourly exports, with raw body and reason.", key=("change_id",)
 )
-MERGED_RENTALS = TableSpec("rental", "The rentals, each with the last change that was applied to it.", key=("rental_id",))
+MERGED_RENTALS = TableSpec(
+    "rental", "The rentals, each with the last change that was applied to it.", key=("rental_id",)
+)
 
 
 def distinct_changes(feed: DataFrame) -> DataFrame:
@@ -66,7 +68,9 @@ def _with_parsed_body(changes: DataFrame) -> DataFrame:
     body, end_mark = F.get("_document.pair", 0), F.get("_document.pair", 1)
     is_whole = F.col("_document.damage").isNull() & (end_mark["digest"] == digest)
     variants = F.from_json("body", ", ".join(f"{name} variant" for name in ID_FIELDS))
-    return changes.withColumn("_document", parsed).withColumns({"_texts": F.when(is_whole, body), "_variants": variants})
+    return changes.withColumn("_document", parsed).withColumns(
+        {"_texts": F.when(is_whole, body), "_variants": variants}
+    )
 
 
 def _integer(field: str) -> Column:
@@ -126,7 +130,7 @@ def rental_feed_validation(spark: SparkSession, source_dir: str, warehouse_dir:
 
 
 def rental_feed_merge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge new and corrected rentals from the hourly exports into the stored rentals, copying those first if needed."""
+    """Merge the hourly exports' new and corrected rentals into the stored rentals, copying those first if needed."""
     sources, warehouse = Sources.read(spark, source_dir), Warehouse(spark, warehouse_dir)
     rentals = warehouse.table(MERGED_RENTALS)
     if not rentals.exists():

@@ -78,10 +78,12 @@ class Sources:
         """The rentals and payments that had been loaded by ``moment``; all of them if it is None."""
         if moment is None:
             return self
-        loaded = F.col("loaded_at") <= instant(moment)
-        return Sources(
-            self.spark, lambda name: self.table(name).where(loaded) if name in ("rental", "payment") else self.table(name)
-        )
+
+        def open_table(name: str) -> DataFrame:
+            table = self.table(name)
+            return table.where(F.col("loaded_at") <= instant(moment)) if "loaded_at" in table.columns else table
+
+        return Sources(self.spark, open_table)
 
     def of_customers(self, customers: DataFrame) -> Sources:
         """The whole history of the known customers among ``customers``, and nobody else's."""

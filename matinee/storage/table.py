@@ -62,7 +62,9 @@ class Draft:
     versions_folder: Folder
 
     def publish(self) -> DataFrame:
-        self.versions_folder.create_text(f"{self.version.number:010d}.json", json.dumps(dataclasses.asdict(self.version)))
+        self.versions_folder.create_text(
+            f"{self.version.number:010d}.json", json.dumps(dataclasses.asdict(self.version))
+        )
         return self.rows
 
 
@@ -158,7 +160,12 @@ class StoredTable:
             schema=_with_comments(schema, spec.columns).jsonValue(),
             key=list(spec.key),
             partition_by=list(spec.partition_by),
-            properties={**parent.properties, **(properties or {}), "description": spec.description, "owner": spec.owner},
+            properties={
+                **parent.properties,
+                **(properties or {}),
+                "description": spec.description,
+                "owner": spec.owner,
+            },
             **data,
         )
         table = self._rows(version)

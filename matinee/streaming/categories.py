@@ -1,11 +1,12 @@
 """An all-time list of each category's most rented films, kept current from arriving rentals."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.customers.history import with_films
 from matinee.reports.categories import in_categories, top_films
 from matinee.sources.schemas import RENTAL
-from matinee.storage.table import TableSpec
+from matinee.storage.table import Properties, TableSpec
 from matinee.streaming.job import StreamJob
 
 
@@ -16,14 +17,16 @@ class CategoryTopFilmsStream(StreamJob):
     of the catalogue is never ranked again.
     """
 
-    spec = TableSpec("live_category_top_films", "The ten most rented films of each category so far.", key=("category_id", "film_id"))
+    spec = TableSpec(
+        "live_category_top_films", "The ten most rented films of each category so far.", key=("category_id", "film_id")
+    )
     inputs = (RENTAL,)
     output_mode = "update"
 
-    def transform(self, rentals):
+    def transform(self, rentals: DataFrame) -> DataFrame:
         return with_films(rentals, self.sources).groupBy("film_id").agg(F.count("*").alias("rentals"))
 
-    def apply(self, batch, stamp):
+    def apply(self, batch: DataFrame, stamp: Properties) -> None:
         contenders = in_categories(batch, self.sources.film_category)
         if self.table.exists():
             contenders = contenders.unionByName(self.table.read().drop("ranked"))

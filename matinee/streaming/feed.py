@@ -2,11 +2,12 @@
 
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.sources.feed import RENTAL_QUARANTINE, accepted, newest_changes, rejected, validate_changes
 from matinee.sources.schemas import RENTAL_FEED
-from matinee.storage.table import TableSpec
+from matinee.storage.table import Properties, TableSpec
 from matinee.streaming.job import StreamJob
 
 LIVE_QUARANTINE = replace(RENTAL_QUARANTINE, name="live_rental_quarantine")
@@ -15,13 +16,15 @@ LIVE_QUARANTINE = replace(RENTAL_QUARANTINE, name="live_rental_quarantine")
 class FeedStream(StreamJob):
     """Drops redeliveries however late they come, sets bad changes aside, and lets the newest change of a rental win."""
 
-    spec = TableSpec("live_rentals", "Each exported rental's newest accepted state and number of changes.", key=("rental_id",))
+    spec = TableSpec(
+        "live_rentals", "Each exported rental's newest accepted state and number of changes.", key=("rental_id",)
+    )
     inputs = (RENTAL_FEED,)
 
-    def transform(self, feed):
+    def transform(self, feed: DataFrame) -> DataFrame:
         return validate_changes(feed.dropDuplicates(["change_id"]))
 
-    def apply(self, batch, stamp):
+    def apply(self, batch: DataFrame, stamp: Properties) -> None:
         self.append_once(LIVE_QUARANTINE, rejected(batch), stamp)
         changes = accepted(batch).withColumn("versions", F.lit(1))
         if self.table.exists():

@@ -19,7 +19,9 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_arrivals(spark: SparkSession, inbox_dir: str, table: SourceTable, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, inbox_dir: str, table: SourceTable, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the Parquet files that arrive in the table's subfolder of ``inbox_dir``, oldest first."""
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     if files_per_batch:

@@ -2,22 +2,25 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.calendar import duration
 from matinee.functions.numbers import money_sum
 from matinee.incremental.loads import Loads
+from matinee.operators.joins import union_all
 from matinee.sources.schemas import PAYMENT, RENTAL
 from matinee.storage.scratch import materialize
-from matinee.storage.table import TableSpec
+from matinee.storage.table import Properties, TableSpec
 from matinee.streaming.job import StreamJob, rows_from
 
 # A payment belongs to its rental if it is loaded at most this long before or after it.
 EARLIEST_PAYMENT = timedelta(hours=24)
 LATEST_PAYMENT = timedelta(hours=168)
 
-SETTLED_RENTALS = TableSpec("live_rental_payments", "What was paid for each rental whose week is over.", key=("rental_id",))
+SETTLED_RENTALS = TableSpec(
+    "live_rental_payments", "What was paid for each rental whose week is over.", key=("rental_id",)
+)
 
 
 class PaymentMatchingStream(StreamJob):
@@ -28,10 +31,12 @@ class PaymentMatchingStream(StreamJob):
     hide both in Spark's state; here the current week can be read at any time.
     """
 
-    spec = TableSpec("live_rental_payments_open", "Rentals whose week is not over, and payments still without their rental.")
+    spec = TableSpec(
+        "live_rental_payments_open", "Rentals whose week is not over, and payments still without their rental."
+    )
     inputs = (RENTAL, PAYMENT)
 
-    def apply(self, batch, stamp):
+    def apply(self, batch: DataFrame, stamp: Properties) -> None:
         arrived = self.sources.replacing(rental=rows_from(batch, RENTAL), payment=rows_from(batch, PAYMENT))
         loads = Loads.since(self.table.properties(), arrived)
 
@@ -39,23 +44,28 @@ class PaymentMatchingStream(StreamJob):
         waiting = batch.drop("inventory_id", "rental_date").withColumn("payments", (~is_rental).cast("long"))
         if self.table.exists():
             waiting = waiting.unionByName(self.table.read())
-        payments = _summed(waiting.where(~is_rental), "origin", "rental_id", "loaded_at")
+        payments = _summed(waiting.where(~is_rental).dropna(subset="rental_id"), "origin", "rental_id", "loaded_at")
         rentals = materialize(_credit(waiting.where(is_rental), payments))
 
-        week_is_over = F.coalesce(F.col("loaded_at") + duration(LATEST_PAYMENT) < loads.latest("payment"), F.lit(False))
+        week_is_over = _has_passed(LATEST_PAYMENT, loads.latest("payment"))
         self.append_once(SETTLED_RENTALS, _outcomes(rentals.where(week_is_over)), stamp)
 
-        may_still_match = F.coalesce(F.col("loaded_at") + duration(EARLIEST_PAYMENT) >= loads.latest("rental"), F.lit(True))
-        early_payments = payments.where(may_still_match).dropna(subset="rental_id").join(rentals, "rental_id", "left_anti")
-        still_open = rentals.where(~week_is_over).unionByName(early_payments, allowMissingColumns=True)
+        rental_is_overdue = _has_passed(EARLIEST_PAYMENT, loads.latest("rental"))
+        early_payments = payments.where(~rental_is_overdue).join(rentals, "rental_id", "left_anti")
+        still_open = union_all([rentals.where(~week_is_over), early_payments])
         self.table.replace(still_open, {**stamp, **loads.properties})
 
-    def result(self):
+    def result(self) -> DataFrame:
         """The outcome of every rental so far; provisional for those whose week is not over."""
         open_rentals = self.table.read().where(F.col("origin") == RENTAL.name)
         return self.warehouse.read(SETTLED_RENTALS.name).unionByName(_outcomes(open_rentals))
 
 
+def _has_passed(time_allowed: timedelta, latest_load: Column) -> Column:
+    """Whether the other stream has moved beyond a row's ``time_allowed``; not so while it has delivered nothing."""
+    return F.coalesce(F.col("loaded_at") + duration(time_allowed) < latest_load, F.lit(False))
+
+
 def _summed(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("payments").alias("payments"), money_sum("amount").alias("amount"))
 

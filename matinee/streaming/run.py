@@ -35,7 +35,7 @@ def stream(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Run a streaming job on the files that arrive in an inbox: at an interval such as "1 hour", or until none is left."""
+    """Run a streaming job on the files in an inbox: at an interval such as "1 hour", or until none is left."""
     if name not in STREAM_JOBS:
         raise ValueError(f"Unknown streaming job {name!r}; choose from {list(STREAM_JOBS)}.")
     job = STREAM_JOBS[name](Sources.read(spark, source_dir), Warehouse(spark, warehouse_dir))

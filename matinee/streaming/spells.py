@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.calendar import duration
 from matinee.sources.schemas import RENTAL
-from matinee.storage.table import TableSpec
+from matinee.storage.table import Properties, TableSpec
 from matinee.streaming.job import StreamJob
 
 # A pause of exactly this length still continues a spell.
@@ -21,24 +21,32 @@ def join_spells(spells: DataFrame, max_pause_days: int = MAX_PAUSE_DAYS) -> Data
     combined by a plain aggregation. That leaves a dozen rows per customer and year to sort, however
     many rentals an account has.
     """
-    combined = [F.min("spell_start").alias("spell_start"), F.max("spell_end").alias("spell_end"), F.sum("rentals").alias("rentals")]
+    combined = [
+        F.min("spell_start").alias("spell_start"),
+        F.max("spell_end").alias("spell_end"),
+        F.sum("rentals").alias("rentals"),
+    ]
     period = F.floor(F.unix_date(F.to_date("spell_start")) / max_pause_days)
     pieces = spells.groupBy("customer_id", period).agg(*combined)
 
     in_order = Window.partitionBy("customer_id").orderBy("spell_start")
     active_until = F.max("spell_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_pause = F.col("spell_start") > active_until + duration(timedelta(days=max_pause_days))
-    numbered = pieces.withColumn("after_pause", after_pause).withColumn("spell", F.count_if("after_pause").over(in_order))
+    numbered = pieces.withColumn("after_pause", after_pause).withColumn(
+        "spell", F.count_if("after_pause").over(in_order)
+    )
     return numbered.groupBy("customer_id", "spell").agg(*combined).drop("spell")
 
 
 class SpellsStream(StreamJob):
     """Treats each rental as a spell of its own and joins it with the stored ones, so a late rental can bridge two."""
 
-    spec = TableSpec("live_customer_spells", "Each customer's spells of renting, open ones included.", key=("customer_id",))
+    spec = TableSpec(
+        "live_customer_spells", "Each customer's spells of renting, open ones included.", key=("customer_id",)
+    )
     inputs = (RENTAL,)
 
-    def transform(self, rentals):
+    def transform(self, rentals: DataFrame) -> DataFrame:
         return rentals.dropna(subset=["customer_id", "rental_date"]).select(
             "customer_id",
             F.col("rental_date").alias("spell_start"),
@@ -46,6 +54,6 @@ class SpellsStream(StreamJob):
             F.lit(1).alias("rentals"),
         )
 
-    def apply(self, batch, stamp):
+    def apply(self, batch: DataFrame, stamp: Properties) -> None:
         spells = batch.unionByName(self.table.rows_for(batch)) if self.table.exists() else batch
         self.table.upsert(join_spells(spells), stamp)

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.calendar import duration, hour_start
@@ -10,7 +11,7 @@ from matinee.operators.joins import null_safe_join
 from matinee.operators.skew import salted_join
 from matinee.reports.stores import monthly_values
 from matinee.sources.schemas import PAYMENT, RENTAL
-from matinee.storage.table import TableSpec
+from matinee.storage.table import Properties, TableSpec
 from matinee.streaming.job import StreamJob, has_stamp
 
 LOAD_INTERVAL = timedelta(hours=1)
@@ -33,11 +34,12 @@ class HourlyRentalsStream(StreamJob):
     inputs = (RENTAL,)
     output_mode = "update"
 
-    def transform(self, rentals):
-        sources = self.sources
-        dated = rentals.where(F.col("rental_date").isNotNull()).withColumn("rental_hour", hour_start("rental_date"))
+    def transform(self, rentals: DataFrame) -> DataFrame:
+        accounts, history = self.sources.store_customer, self.sources.rental
         return (
-            salted_join(dated, sources.store_customer, "customer_id", "left", spread_by="rental_id", keys_as_in=sources.rental)
+            salted_join(rentals, accounts, "customer_id", "left", spread_by="rental_id", keys_as_in=history)
+            .where(F.col("rental_date").isNotNull())
+            .withColumn("rental_hour", hour_start("rental_date"))
             .groupBy("store_id", "rental_hour")
             .agg(
                 F.count("*").alias("rentals"),
@@ -46,7 +48,7 @@ class HourlyRentalsStream(StreamJob):
             )
         )
 
-    def apply(self, batch, stamp):
+    def apply(self, batch: DataFrame, stamp: Properties) -> None:
         self.table.upsert(batch, stamp)
 
 
@@ -61,10 +63,10 @@ class MonthlyValueStream(StreamJob):
     inputs = (PAYMENT,)
     output_mode = "update"
 
-    def transform(self, payments):
+    def transform(self, payments: DataFrame) -> DataFrame:
         return monthly_values(self.sources, payments).drop("payments")
 
-    def apply(self, batch, stamp):
+    def apply(self, batch: DataFrame, stamp: Properties) -> None:
         changed = batch.join(self.sources.store_customer, "customer_id")
         customer_months = self.warehouse.table(CUSTOMER_MONTHS)
         if not has_stamp(customer_months, stamp):

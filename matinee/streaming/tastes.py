@@ -39,9 +39,11 @@ class WatchedFilmsStream(StreamJob):
 class FavouritesStream(WatchedFilmsStream):
     """Upserts the favourite category and actor of everybody who rented in a batch."""
 
-    spec = TableSpec("live_customer_favourites", "Each customer's favourite category and actor so far.", key=("customer_id",))
+    spec = TableSpec(
+        "live_customer_favourites", "Each customer's favourite category and actor so far.", key=("customer_id",)
+    )
 
-    def apply(self, batch, stamp):
+    def apply(self, batch: DataFrame, stamp: Properties) -> None:
         self.table.upsert(tastes(self.films_of_renters(batch, stamp), self.sources), stamp)
 
 
@@ -58,7 +60,7 @@ class RecommendationsStream(WatchedFilmsStream):
         matches = Matches.from_pairs(warehouse.read(FILM_KEYWORDS.name))
         self.recommender = Recommender.prepare(sources, warehouse.read(FILM_RANKINGS.name), matches).materialized()
 
-    def apply(self, batch, stamp):
+    def apply(self, batch: DataFrame, stamp: Properties) -> None:
         watched = self.films_of_renters(batch, stamp)
         renters = materialize(tastes(watched, self.sources))
         self.table.upsert(pack_lists(self.recommender.best_offers(renters, watched)), stamp, cleared=renters)

@@ -34,7 +34,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     actual, expected = _sorted(actual), _sorted(expected)
     for found, wanted in zip(actual, expected):
         if found != wanted:
-            assert found == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
+            assert found == tuple(
+                pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted
+            )
     assert len(actual) == len(expected)
 
 

@@ -1,5 +1,6 @@
 """Raw tables for tests. All rows here are made up."""
 
+import json
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -62,17 +63,25 @@ def awkward_chain(seed: int = 0) -> dict[str, list[tuple]]:
         return [0, -7, 2**40 + 1, *chance.sample(range(1, 10 * how_many), how_many - 3)]
 
     def link(targets: list[int], hot_share: float = 0.0) -> int | None:
-        return chance.choices([None, -99, targets[0], chance.choice(targets)], [0.03, 0.03, hot_share, 0.94 - hot_share])[0]
+        odds = [0.03, 0.03, hot_share, 0.94 - hot_share]
+        return chance.choices([None, -99, targets[0], chance.choice(targets)], odds)[0]
 
     def moment() -> datetime:
-        offsets = [timedelta(), timedelta(seconds=1), timedelta(days=30), timedelta(days=30, seconds=1), -timedelta(days=30)]
+        offsets = [
+            timedelta(),
+            timedelta(seconds=1),
+            timedelta(days=30),
+            timedelta(days=30, seconds=1),
+            -timedelta(days=30),
+        ]
         return chance.choice(BOUNDARIES) + chance.choice([*offsets, timedelta(hours=chance.randrange(-2000, 20))])
 
     def description(number: int) -> str | None:
         if number % 3 == 0:
             return f"Part{number} of the saga: one Ring, two towers and three weary HOBBITS"
         vocabulary = ["The", "who", "", "ÉTÉ", "été", "cat,", "tab\tbed", *(f"word{n}" for n in range(28))]
-        return chance.choices([None, "", " ", " ".join(chance.choices(vocabulary, k=chance.randrange(5, 18)))], [1, 1, 1, 20])[0]
+        text = " ".join(chance.choices(vocabulary, k=chance.randrange(5, 18)))
+        return chance.choices([None, "", " ", text], [1, 1, 1, 20])[0]
 
     customers, films, copies, rental_ids = ids(60), ids(90), ids(200), ids(600)
     rentals = []
@@ -80,7 +89,9 @@ def awkward_chain(seed: int = 0) -> dict[str, list[tuple]]:
         handed_out = min(moment(), datetime(2006, 9, 30, 12))
         loaded_at = handed_out + timedelta(hours=chance.choice([0, 0, 1, 1, 2, 900]))
         rental_date = None if chance.random() < 0.02 else handed_out
-        rentals.append((rental_id, link(customers[:-4], hot_share=0.33), link(copies, hot_share=0.1), rental_date, loaded_at))
+        rentals.append(
+            (rental_id, link(customers[:-4], hot_share=0.33), link(copies, hot_share=0.1), rental_date, loaded_at)
+        )
 
     payments = [(link(rental_ids), link(customers), "1.00", moment()) for _ in range(40)]
     for rental_id, renter, _, _, loaded_at in rentals:
@@ -92,12 +103,17 @@ def awkward_chain(seed: int = 0) -> dict[str, list[tuple]]:
 
     feed = []
     for change_id in range(80):
-        values = [chance.choice([*rental_ids[:25], 7001, 7002, 7003]), link(customers), link(copies)]
-        rental_id, customer_id, inventory_id = ("null" if value is None else value for value in values)
-        body = f'{{"rental_id":{rental_id},"customer_id":{customer_id},"inventory_id":{inventory_id},"rental_date":"{moment()}"}}'
+        change = {
+            "rental_id": chance.choice([*rental_ids[:25], 7001, 7002, 7003]),
+            "customer_id": link(customers),
+            "inventory_id": link(copies),
+            "rental_date": str(moment()),
+        }
+        body = json.dumps(change)
         damaged = [None, body[:20], body.replace("rental_id", "Rental_Id"), body.replace("-", "/")]
         body = chance.choices([body, *damaged], [16, 1, 1, 1, 1])[0]
-        feed += [(change_id, datetime(2006, 10, 1) + timedelta(hours=chance.randrange(48)), body)] * chance.choice([1, 1, 2])
+        exported_at = datetime(2006, 10, 1) + timedelta(hours=chance.randrange(48))
+        feed += [(change_id, exported_at, body)] * chance.choice([1, 1, 2])
     chance.shuffle(feed)
 
     return {
@@ -110,10 +126,18 @@ def awkward_chain(seed: int = 0) -> dict[str, list[tuple]]:
             for number, film in enumerate(films[:-3])
         ],
         "film_category": sorted(
-            {(film, chance.choice([0, 0, 1, 2, 3, -4])) for film in films for _ in range(chance.choice([0, *[1] * 8, 2, 2, 3]))}
+            {
+                (film, chance.choice([0, 0, 1, 2, 3, -4]))
+                for film in films
+                for _ in range(chance.choice([0, *[1] * 8, 2, 2, 3]))
+            }
         ),
         "film_actor": sorted(
-            {(film, chance.choice([0, 0, *range(-2, 12)])) for film in films for _ in range(chance.choice([0, *[1, 3, 4] * 4]))}
+            {
+                (film, chance.choice([0, 0, *range(-2, 12)]))
+                for film in films
+                for _ in range(chance.choice([0, *[1, 3, 4] * 4]))
+            }
         ),
         "rental_feed": feed,
     }

@@ -96,9 +96,14 @@ def test_category_reach_goes_on_without_the_earlier_rentals(spark, tables, wareh
 
 
 def test_category_top_films_are_exact_while_all_films_fit_into_the_sketch(spark, source_dir):
-    counts = {(row["category_id"], row["film_id"]): row["rentals"] for row in defined_rows("category_film_rentals", source_dir)}
+    counts = {
+        (row["category_id"], row["film_id"]): row["rentals"]
+        for row in defined_rows("category_film_rentals", source_dir)
+    }
     estimates = approx_category_top_films(spark, source_dir)
-    exact = [(row["category_id"], row["ranked"], row["rentals"]) for row in defined_rows("category_top_films", source_dir)]
+    exact = [
+        (row["category_id"], row["ranked"], row["rentals"]) for row in defined_rows("category_top_films", source_dir)
+    ]
     assert rows(estimates, "category_id", "ranked", "rentals") == sorted(exact)
     for category, _, film, rentals, total in rows(estimates):
         assert rentals == counts[category, film]
@@ -115,7 +120,9 @@ def one_category(spark, sources, films: int, rentals: int, film_of_rental) -> So
 
 def test_hits_are_found_among_more_films_than_the_sketch_holds(spark, sources):
     number = F.col("id")
-    catalogue = one_category(spark, sources, 200_000, 300_000, F.when(number < 100_000, number % 10).otherwise(number - 100_000))
+    catalogue = one_category(
+        spark, sources, 200_000, 300_000, F.when(number < 100_000, number % 10).otherwise(number - 100_000)
+    )
     estimates = rows(estimate_top_films(catalogue), "film_id", "rentals")
     assert estimates == [(film, pytest.approx(10_001, abs=0.0001 * 300_000)) for film in range(10)]
 

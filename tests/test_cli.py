@@ -38,5 +38,6 @@ def test_switches_and_lists():
 def test_checking_a_stored_table_shows_all_checks_and_sets_the_exit_status(frame, warehouse, capsys, customers, status):
     lists = frame([(customer, "[]") for customer in customers], "customer_id long, recommendations string")
     warehouse.publish(TableSpec("draft", "Lists to be checked."), lists)
-    assert main(["check_table", "--warehouse-dir", warehouse.path, "--table", "draft", "--as-model", "film_recommendations"]) == status
+    options = ["--warehouse-dir", warehouse.path, "--table", "draft", "--as-model", "film_recommendations"]
+    assert main(["check_table", *options]) == status
     assert capsys.readouterr().out.count("true|") == 4 - status

@@ -37,11 +37,15 @@ def test_routes_for_large_tables(spark, awkward_dir, name):
 )
 def test_repeated_category_and_cast_rows(spark, tables, name):
     chain = awkward_chain()
-    source_dir = tables(**chain | {table: chain[table] + chain[table][::3] for table in ("film_category", "film_actor")})
+    source_dir = tables(
+        **chain | {table: chain[table] + chain[table][::3] for table in ("film_category", "film_actor")}
+    )
     assert_matches_definition(EXACT_JOBS[name](spark, source_dir), name, source_dir)
 
 
-@pytest.mark.parametrize("name", ["build_all_models", "store_value_core", "value_tier_cuts", "category_top_films_monthly"])
+@pytest.mark.parametrize(
+    "name", ["build_all_models", "store_value_core", "value_tier_cuts", "category_top_films_monthly"]
+)
 def test_empty_tables(spark, tables, name):
     source_dir = tables()
     assert_matches_definition(EXACT_JOBS[name](spark, source_dir), name, source_dir)

@@ -54,11 +54,17 @@ VERDICTS = {
         "{}",
         '{"Rental_Id":9}',
         '{"rental_id":3,"rental_id":"3"}',
-        *(f'{{"rental_id":{key},"customer_id":"x"}}' for key in ("null", '"9"', "9.0", "9e0", "true", "[9]", 2**63, 10**50)),
+        *(
+            f'{{"rental_id":{key},"customer_id":"x"}}'
+            for key in ("null", '"9"', "9.0", "9e0", "true", "[9]", 2**63, 10**50)
+        ),
         '{"rental_id":{"a":1,"a":2}}',
     ],
     "bad_value": [
-        *(f'{{"rental_id":9,"inventory_id":{value}}}' for value in ('"7"', '""', "7.0", "1E400", "false", "{}", -(2**63) - 1)),
+        *(
+            f'{{"rental_id":9,"inventory_id":{value}}}'
+            for value in ('"7"', '""', "7.0", "1E400", "false", "{}", -(2**63) - 1)
+        ),
         '{"rental_id":9,"customer_id":{"a":1,"a":2}}',
         '{"rental_id":9,"rental_date":20061005}',
         *(
@@ -133,12 +139,17 @@ def test_rejected_changes_are_quarantined_once_with_their_body(spark, tables, wa
 
 def test_merging_again_or_merging_an_older_change_changes_nothing(spark, tables, warehouse):
     rentals = [(8, 1, 1, "2006-01-01", "2006-01-01"), (9, 1, 1, "2006-01-01", "2006-01-01")]
-    feed = [(5, "2006-10-06", '{"rental_id":9}'), (4, "2006-10-07", GOOD), (6, "2006-10-06", '{"rental_id":10,"customer_id":2}')]
+    feed = [
+        (5, "2006-10-06", '{"rental_id":9}'),
+        (4, "2006-10-07", GOOD),
+        (6, "2006-10-06", '{"rental_id":10,"customer_id":2}'),
+    ]
     merged = rental_feed_merge(spark, tables(rental=rentals, rental_feed=feed), warehouse.path)
     assert rows(merged, "rental_id", "customer_id", "change_id", "action") == [
         (8, 1, None, "kept"),
         (9, None, 5, "updated"),
         (10, 2, 6, "inserted"),
     ]
-    assert rows(rental_feed_merge(spark, tables(rental_feed=[*feed, (3, "2006-10-09", GOOD)]), warehouse.path)) == rows(merged)
+    with_older_change = tables(rental_feed=[*feed, (3, "2006-10-09", GOOD)])
+    assert rows(rental_feed_merge(spark, with_older_change, warehouse.path)) == rows(merged)
     assert rows(Sources.read(spark, warehouse.path).rental) == rows(merged.drop("change_id", "action"))

@@ -21,7 +21,11 @@ LATER_LOAD = [(13, 3, None, "2006-01-11", "2006-01-11"), (14, 2, None, "2006-01-
 LATE_PAYMENT = [(11, 4, "2.50", "2006-01-11")]
 
 STALE = [(1, None, datetime(2006, 1, 10)), (2, None, datetime(2006, 1, 5)), (3, None, datetime(2006, 1, 11))]
-CURRENT = [(1, Decimal("2.50"), datetime(2006, 1, 10)), (2, None, datetime(2006, 1, 10)), (3, None, datetime(2006, 1, 11))]
+CURRENT = [
+    (1, Decimal("2.50"), datetime(2006, 1, 10)),
+    (2, None, datetime(2006, 1, 10)),
+    (3, None, datetime(2006, 1, 11)),
+]
 SHOWN = ("customer_id", "total_revenue", "last_rental_date")
 
 

@@ -49,7 +49,10 @@ def test_match_weights_are_the_optimum_for_all_pairs_listed_by_brute_force(spark
 
 
 def test_learned_recommendations_beat_popularity(spark, source_dir):
-    earlier, later = (set(rows(watched_films(part), "customer_id", "film_id")) for part in Sources.read(spark, source_dir).split_at(CUTOFF))
+    earlier, later = (
+        set(rows(watched_films(part), "customer_id", "film_id"))
+        for part in Sources.read(spark, source_dir).split_at(CUTOFF)
+    )
     renters = Counter(film for _, film in earlier)
     by_popularity = sorted(renters, key=lambda film: (-renters[film], film))
 
@@ -121,7 +124,9 @@ def test_segments_are_tight_and_stable(spark, source_dir):
     shares = {(row["customer_id"], row["category_id"]): row["share"] for row in counts}
 
     customers, favourites, segments, distances = zip(*rows(customer_taste_segments(spark, source_dir)))
-    assert dict(zip(customers, favourites)) == {row["customer_id"]: row["category_id"] for row in counts if row["category_rank"] == 1}
+    assert dict(zip(customers, favourites)) == {
+        row["customer_id"]: row["category_id"] for row in counts if row["category_rank"] == 1
+    }
     assert set(segments) == set(range(8))
 
     profiles = np.array([[shares.get((customer, category), 0) for category in categories] for customer in customers])

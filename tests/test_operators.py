@@ -52,22 +52,34 @@ def test_aggregate_within_keeps_ordinary_keys_together_and_spreads_hot_ones(lops
 
 def test_dense_ranks_put_null_first_and_leave_no_gaps(frame):
     chance = random.Random(1)
-    amounts = [None, None, Decimal("1e19"), Decimal("-1e19"), *(Decimal(chance.randrange(-300, 90000)) / 100 for _ in range(3000))]
+    amounts = [
+        None,
+        None,
+        Decimal("1e19"),
+        Decimal("-1e19"),
+        *(Decimal(chance.randrange(-300, 90000)) / 100 for _ in range(3000)),
+    ]
     table = frame(list(enumerate(amounts)), "id long, amount decimal(22,2)")
     ranked = with_dense_ranks(table, {"rising": F.col("amount"), "falling": -F.col("amount")})
 
     ordered = sorted(set(amounts) - {None})
-    rising, falling = ({value: rank for rank, value in enumerate([None, *order], 1)} for order in (ordered, ordered[::-1]))
+    rising, falling = (
+        {value: rank for rank, value in enumerate([None, *order], 1)} for order in (ordered, ordered[::-1])
+    )
     assert rows(ranked) == [(number, amount, rising[amount], falling[amount]) for number, amount in enumerate(amounts)]
 
 
 @pytest.mark.parametrize("size", [1, 2, 11, 4000])
 def test_exact_percentiles_interpolate_like_numpy(frame, size):
     chance = random.Random(size)
-    cents = [chance.choice([0, 499, chance.randrange(-500, 500), chance.randrange(100000, 100400)]) for _ in range(size)]
+    cents = [
+        chance.choice([0, 499, chance.randrange(-500, 500), chance.randrange(100000, 100400)]) for _ in range(size)
+    ]
     table = frame([(None,), *((Decimal(value) / 100,) for value in cents)], "amount decimal(22,2)")
     fractions = [0, 0.1, 0.3, 0.5, 0.9, 1]
-    assert exact_percentiles(table, "amount", fractions) == [Decimal(f"{cut / 100:.4f}") for cut in np.quantile(cents, fractions)]
+    assert exact_percentiles(table, "amount", fractions) == [
+        Decimal(f"{cut / 100:.4f}") for cut in np.quantile(cents, fractions)
+    ]
 
 
 def test_exact_percentiles_of_nothing(frame):
@@ -93,8 +105,14 @@ def test_sequences_continue_across_the_cuts_of_a_hot_group(lopsided):
 
 def test_list_heads_return_as_many_entries_as_asked_for(frame, lopsided):
     lists = in_sequence(lopsided.dropna(), ["key"], ["id"])
-    requests = frame([("one", 0, 1), ("pages", 0, 65), ("too deep", 1, 99), ("no list", -1, 5)], "name string, key long, depth long")
-    heads = list_heads(requests, lists, ["key"]).groupBy("name").agg(F.count("*").alias("entries"), F.max("id").alias("last"))
+    requests = frame(
+        [("one", 0, 1), ("pages", 0, 65), ("too deep", 1, 99), ("no list", -1, 5)], "name string, key long, depth long"
+    )
+    heads = (
+        list_heads(requests, lists, ["key"])
+        .groupBy("name")
+        .agg(F.count("*").alias("entries"), F.max("id").alias("last"))
+    )
     assert rows(heads) == [("one", 1, 0), ("pages", 65, 192), ("too deep", 4, 2801)]
 
 
@@ -102,7 +120,10 @@ def random_sets(seed: int) -> dict[int, list[str]]:
     """Sets with tokens of very unequal frequency, among them copies, near copies, a huge and an empty one."""
     chance = random.Random(seed)
     tokens = [f"t{number}" for number in range(120)]
-    sets = [{*chance.choices(tokens, [1 / (rank + 2) for rank in range(120)], k=chance.randrange(3, 20))} for _ in range(150)]
+    sets = [
+        {*chance.choices(tokens, [1 / (rank + 2) for rank in range(120)], k=chance.randrange(3, 20))}
+        for _ in range(150)
+    ]
     sets += [sets[0] | sets[1] | {f"own{number}"} for number in range(12)]
     sets += [set(tokens[40:60]) - {tokens[40 + number]} for number in range(12)]
     return dict(enumerate(map(sorted, [*sets, tokens, []]), start=-5))
@@ -126,7 +147,9 @@ def test_overlap_join_with_a_requirement_per_set_and_only_some_sets_fresh(frame)
     sets = random_sets(2)
     table = frame(list(sets.items()), "id long, tokens array<string>")
     matches = overlapping_sets(table, F.floor(F.size("tokens") / 4) + 2, fresh=F.col("id") % 4 == 0)
-    assert rows(matches.pairs()) == brute_force_overlaps(sets, lambda tokens: len(tokens) // 4 + 2, lambda id_: id_ % 4 == 0)
+    assert rows(matches.pairs()) == brute_force_overlaps(
+        sets, lambda tokens: len(tokens) // 4 + 2, lambda id_: id_ % 4 == 0
+    )
 
 
 def test_copies_are_one_group_with_one_link(frame):
@@ -142,7 +165,9 @@ def test_sets_of_nothing_but_common_tokens_are_not_all_compared(frame, monkeypat
     compared = []
     verify = overlap._verify
     monkeypatch.setattr(overlap, "CROWDED_COMPARISONS", 400)
-    monkeypatch.setattr(overlap, "_verify", lambda pairs, groups: compared.append(pairs.count()) or verify(pairs, groups))
+    monkeypatch.setattr(
+        overlap, "_verify", lambda pairs, groups: compared.append(pairs.count()) or verify(pairs, groups)
+    )
     overlapping_sets(frame(sets, "id long, tokens array<string>"), F.lit(6))
     assert compared[0] < 0.02 * len(sets) ** 2 / 2
 
@@ -152,7 +177,9 @@ def test_sets_of_nothing_but_common_tokens_are_not_all_compared(frame, monkeypat
 def test_shared_baskets_are_exact_with_more_huge_baskets_than_can_be_set_aside(frame, at_least):
     chance = random.Random(4)
     baskets = [sorted(chance.sample(range(-3, 37), size)) for size in [40, *[25] * 8, *[4] * 90, 1]]
-    contents = frame([(basket, item) for basket, items in enumerate(baskets) for item in items], "basket long, film long")
+    contents = frame(
+        [(basket, item) for basket, items in enumerate(baskets) for item in items], "basket long, film long"
+    )
     shared = Counter(pair for items in baskets for pair in combinations(items, 2))
     expected = sorted((*pair, count) for pair, count in shared.items() if count >= at_least)
     assert rows(shared_basket_counts(contents, "basket", "film", at_least)) == expected
@@ -178,7 +205,9 @@ def solve_page_rank(nodes: list[int], weights: dict[tuple[int, int], int]) -> di
     for (source, target), weight in weights.items():
         steps[place[target], place[source]] = weight
     steps[:, steps.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * steps / steps.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    scores = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * steps / steps.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes))
+    )
     return dict(zip(nodes, scores))
 
 

@@ -36,7 +36,11 @@ def test_a_missing_column_fails_its_checks_without_stopping_the_others(frame):
 
 def test_relationships_repeats_and_compound_keys(frame):
     table = frame([(1, 1), (1, 1), (2, None), (2, None), (2, None), (None, 3)], "film_id long, actor_id long")
-    checks = [Relationship("film_id", frame([(1,), (1,)], "film_id long")), NoRepeatedRows(), Unique("film_id,actor_id")]
+    checks = [
+        Relationship("film_id", frame([(1,), (1,)], "film_id long")),
+        NoRepeatedRows(),
+        Unique("film_id", "actor_id"),
+    ]
     assert rows(run_checks(table, checks)) == [
         ("relationship", "film_id", 6, 3),
         ("repeated_rows", "*", 6, 3),

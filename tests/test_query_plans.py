@@ -27,7 +27,8 @@ def test_the_period_reaches_the_scan_and_top_lists_are_cut_before_the_shuffle(sp
 
 
 @pytest.mark.parametrize(
-    "name", ["film_recommendations", "customer_lifecycle", "customer_value_tiers", "store_value_core", "film_shared_audience"]
+    "name",
+    ["film_recommendations", "customer_lifecycle", "customer_value_tiers", "store_value_core", "film_shared_audience"],
 )
 def test_no_step_pairs_everything_or_runs_in_one_task(spark, awkward_dir, monkeypatch, name):
     plans, write = [], DataFrameWriter.parquet

@@ -32,7 +32,10 @@ def test_the_period_ends_at_midnight_of_its_last_day(spark, tables):
 
 
 def test_the_store_report_comes_ordered_with_the_unknown_store_last(spark, awkward_dir):
-    keys = [(row.store_id is None, row.store_id, row.rental_month) for row in store_value_outliers(spark, awkward_dir).collect()]
+    keys = [
+        (row.store_id is None, row.store_id, row.rental_month)
+        for row in store_value_outliers(spark, awkward_dir).collect()
+    ]
     assert keys == sorted(keys) and keys[-1][0]
 
 
@@ -41,7 +44,13 @@ def test_a_value_on_a_percentile_is_an_outlier_but_reaches_its_tier(frame):
     bands = spend_bands(frame(amounts, "customer_id long, amount decimal(22,2)"))
     assert [row[-1] for row in rows(bands)] == ["unknown", *["low"] * 2, *["core"] * 7, *["high"] * 2]
     tiers = with_tiers(frame(amounts, "customer_id long, first_30_day_revenue decimal(22,2)"))
-    assert [row[-1] for row in rows(tiers)] == ["did_not_purchase", *["bronze"] * 3, *["silver"] * 3, *["gold"] * 3, *["platinum"] * 2]
+    assert [row[-1] for row in rows(tiers)] == [
+        "did_not_purchase",
+        *["bronze"] * 3,
+        *["silver"] * 3,
+        *["gold"] * 3,
+        *["platinum"] * 2,
+    ]
 
 
 def test_lifecycle(sources):
@@ -76,7 +85,8 @@ def test_words_are_split_only_at_spaces_and_lower_cased_by_unicode_rules(frame):
         "": None,
         None: None,
     }
-    assert dict(rows(frame([(text,) for text in texts], "text string").withColumn("words", keywords(F.col("text"))))) == texts
+    table = frame([(text,) for text in texts], "text string")
+    assert dict(rows(table.withColumn("words", keywords(F.col("text"))))) == texts
 
 
 def test_descriptions_match_from_six_shared_words_on(frame):
@@ -88,7 +98,13 @@ def test_descriptions_match_from_six_shared_words_on(frame):
 
 def test_film_ranks(frame, sources):
     totals = frame(
-        [(None, Decimal(50), 9, 1), (1, Decimal("0.30"), 3, 3), (2, Decimal("0.10"), 3, 1), (3, None, 1, 1), (4, Decimal(7), 2, 0)],
+        [
+            (None, Decimal(50), 9, 1),
+            (1, Decimal("0.30"), 3, 3),
+            (2, Decimal("0.10"), 3, 1),
+            (3, None, 1, 1),
+            (4, Decimal(7), 2, 0),
+        ],
         "film_id long, amount decimal(22,2), rentals long, customers long",
     )
     assert [row[-3:] for row in rows(with_positions(totals))] == [(2, 1, 2), (4, 2, 3), (5, 2, 3), (1, 4, 1), (3, 3, 1)]
@@ -103,7 +119,9 @@ def test_recommendations_reach_past_everything_that_a_customer_has_watched(frame
         film_actor=[(film, 7 if film == 300 else 8) for film in films],
     )
     rankings = frame([(film, film, film) for film in films], f"film_id long, {BLENDED_RANK} long, {OVERALL_RANK} long")
-    matches = Matches.from_pairs(frame([(1, 299, 6), (299, 1, 6)], "film_id long, matched_film_id long, word_matches long"))
+    matches = Matches.from_pairs(
+        frame([(1, 299, 6), (299, 1, 6)], "film_id long, matched_film_id long, word_matches long")
+    )
     tastes = frame([(5, 1, 7, 200)], "customer_id long, top_category long, top_actor long, film_count long")
     watched = frame([(5, film) for film in range(1, 201)], "customer_id long, film_id long")
 

@@ -40,7 +40,9 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(warehouse, pairs
 def test_a_write_that_fails_half_way_is_never_visible(spark, warehouse, pairs):
     table = warehouse.table(SPEC)
     table.replace(pairs((1, "a")), {"run": 1})
-    failing = spark.range(100).select(F.col("id").alias("key"), F.when(F.col("id") < 99, "b").otherwise(F.raise_error("lost")))
+    failing = spark.range(100).select(
+        F.col("id").alias("key"), F.when(F.col("id") < 99, "b").otherwise(F.raise_error("lost"))
+    )
     with pytest.raises(Exception, match="lost"):
         table.upsert(failing.toDF("key", "value"), {"run": 2})
     assert (rows(table.read()), table.properties()["run"]) == ([(1, "a")], 1)

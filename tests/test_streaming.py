@@ -33,7 +33,9 @@ def deliver(spark, tmp_path, warehouse):
 
     def deliver(name: str, source_dir: str, **arrivals: list[tuple]):
         for table in STREAM_JOBS[name].inputs:
-            write_table(tmp_path / "inbox" / table.name / f"{time.time_ns()}.parquet", table.name, arrivals.get(table.name, []))
+            write_table(
+                tmp_path / "inbox" / table.name / f"{time.time_ns()}.parquet", table.name, arrivals.get(table.name, [])
+            )
         return stream(spark, name, source_dir, str(tmp_path / "inbox"), warehouse.path)
 
     return deliver
