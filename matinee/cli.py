@@ -27,6 +27,7 @@ from matinee.recommendations import coverage, evaluation, lists, similar, winbac
 from matinee.reports import categories, cohorts, payments, stores
 from matinee.session import build_session
 from matinee.sources import database, exports, feed
+from matinee.storage.warehouse import compact_table, read_table
 from matinee.streaming.run import stream
 
 JOBS: tuple[Callable[..., DataFrame], ...] = (
@@ -40,6 +41,8 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     catalog.model_catalog,
     catalog.describe_models,
     catalog.check_table,
+    read_table,
+    compact_table,
     categories.category_film_rentals,
     categories.category_top_films,
     categories.category_top_films_monthly,

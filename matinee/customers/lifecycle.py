@@ -101,12 +101,13 @@ def summarise_histories(sources: Sources, gap_per_payment: bool = True) -> DataF
     )
 
 
-def summarise_lifecycles(sources: Sources, gap_per_payment: bool = True) -> DataFrame:
-    """The lifecycle row of every known customer."""
+def summarise_lifecycles(sources: Sources, gap_per_payment: bool = True, renters_only: bool = False) -> DataFrame:
+    """The lifecycle row of every known customer, or only of those with a rental."""
     actor_list = ranked_json("actor_ranked", F.struct(F.col("actor_ranked").alias("rank"), "actor_id"))
     actors = top_actors(sources).groupBy("customer_id").agg(actor_list.alias("top_3_favourite_actors"))
     histories = summarise_histories(sources, gap_per_payment)
-    return actors.join(histories, "customer_id", "left").select(*CUSTOMER_LIFECYCLE.columns)
+    lifecycles = actors.join(histories, "customer_id", "inner" if renters_only else "left")
+    return lifecycles.select(*CUSTOMER_LIFECYCLE.columns)
 
 
 def _ranked_actors(sources: Sources, k: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matinee.films.rankings import FILM_RANKINGS, OVERALL_RANK, film_payments, rank_totals
 from matinee.functions.numbers import money_sum
 from matinee.incremental.loads import BACKFILL_CUTOFFS, Loads, next_run
-from matinee.operators.joins import union_all
+from matinee.operators.joins import null_safe_join, union_all
 from matinee.sources.tables import Sources
 from matinee.storage.scratch import materialize
 from matinee.storage.table import TableSpec
@@ -19,7 +19,9 @@ from matinee.storage.warehouse import Warehouse
 PREVIOUS_RANK = "previous_overall_performance"
 
 FILM_TOTALS = TableSpec("film_totals", "Revenue, paid rentals and paying customers per film so far.", key=("film_id",))
-FILM_PAYERS = TableSpec("film_payers", "Who has paid for which film, and the run that first saw it.")
+FILM_PAYERS = TableSpec(
+    "film_payers", "Who has paid for which film, and the run that first saw it.", key=("film_id", "customer_id")
+)
 MOVING_RANKINGS = replace(
     FILM_RANKINGS,
     name="film_rankings_incremental",
@@ -73,13 +75,13 @@ def _newly_counted_payments(loads: Loads) -> DataFrame:
 def _record_new_payers(payments: DataFrame, warehouse: Warehouse, run: int) -> DataFrame:
     """Store and return the pairs of film and payer that no earlier run has seen.
 
-    Pairs that a stopped attempt at this same run left behind do not count as seen.
+    A stopped attempt at this same run may have stored some of them already; those are returned too.
     """
-    table = warehouse.table(FILM_PAYERS)
-    payers = payments.where(F.col("customer_id").isNotNull()).select("film_id", "customer_id").distinct()
+    table, pair = warehouse.table(FILM_PAYERS), FILM_PAYERS.key
+    payers = payments.dropna(subset="customer_id").select(*pair).distinct()
     if table.exists():
-        payers = payers.subtract(table.read().where(F.col("run") < run).drop("run"))
-    return table.append(payers.withColumn("run", F.lit(run))).where(F.col("run") == run).distinct()
+        payers = null_safe_join(payers, table.rows_for(payers), pair, "left_anti")
+    return table.append(payers.withColumn("run", F.lit(run))).where(F.col("run") == run)
 
 
 def publish_ranking(sources: Sources, warehouse: Warehouse) -> DataFrame:

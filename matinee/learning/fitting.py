@@ -1,19 +1,25 @@
 """MLlib models on plain columns, including the cases where there is too little to learn from."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.session import concurrently
+
 # Features are a fixed-size vector on every machine, so a column of labels must not have more values than this.
 MAX_LABELS = 1000
 
 # A slight ridge penalty keeps a fit defined when features are redundant or separate the outcomes.
 RIDGE = 1e-4
 
+# Clustering stops when no centre moves further than this. Points are at most of length 1.
+SETTLED = 2e-3
+
 
 def label_counts(rows: DataFrame, label: str) -> dict[int, int]:
     """The number of rows per value of a column with few values, such as the category, in order of value."""
@@ -23,13 +29,17 @@ def label_counts(rows: DataFrame, label: str) -> dict[int, int]:
     return dict(counts)
 
 
-def with_clusters(rows: DataFrame, point: Column, clusters: int, max_iterations: int) -> DataFrame:
-    """Add ``segment``: the k-means cluster, from 0, of the array ``point``."""
+def with_clusters(rows: DataFrame, point: Column, clusters: int, max_iterations: int, starts: int = 1) -> DataFrame:
+    """Add ``segment``: the k-means cluster, from 0, of the array ``point``. The tightest of several ``starts`` wins."""
     if rows.isEmpty():
         return rows.withColumn("segment", F.lit(0))
     points = rows.withColumn("features", array_to_vector(point))
-    k_means = KMeans(k=clusters, seed=0, initSteps=5, maxIter=max_iterations, tol=1e-3, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=max_iterations, tol=SETTLED, predictionCol="segment").fit(points)
+
+    models = concurrently(rows.sparkSession, *(partial(fit, seed) for seed in range(starts)))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
 def with_predictions(rows: DataFrame, examples: DataFrame, features: Sequence[Column], family: str) -> DataFrame:

@@ -28,7 +28,8 @@ def category_mixes(sources: Sources) -> DataFrame:
 
 def segment_customers(sources: Sources, segments: int) -> DataFrame:
     """Cluster the category mixes, and give each customer's squared ``distance`` from their segment's mean."""
-    customers = with_clusters(materialize(category_mixes(sources)), F.col("profile"), segments, max_iterations=50)
+    mixes = materialize(category_mixes(sources))
+    customers = with_clusters(mixes, F.col("profile"), segments, max_iterations=50, starts=4)
     means = (
         customers.select("segment", F.posexplode("profile").alias("place", "share"))
         .groupBy("segment", "place")

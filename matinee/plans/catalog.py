@@ -16,7 +16,7 @@ from matinee.storage.warehouse import Warehouse
 def describe_table(table: StoredTable) -> DataFrame:
     """One row per column, with the description and owner stored with the table and counts of nulls and repeated ids."""
     rows = table.read()
-    descriptions = F.lit([field.metadata.get("comment") for field in rows.schema])
+    descriptions = F.lit([table.spec.columns.get(name) for name in rows.columns])
     profile = profile_columns(rows, count_values_of=[name for name in rows.columns if name.endswith("_id")])
     return profile.select(
         F.lit(table.spec.name).alias("model"),
@@ -26,14 +26,14 @@ def describe_table(table: StoredTable) -> DataFrame:
         "null_count",
         F.col("repeated_values").alias("repeated_ids"),
         F.element_at(descriptions, F.col("position")).alias("description"),
-        F.lit(table.properties()["owner"]).alias("owner"),
+        F.lit(table.spec.owner).alias("owner"),
     )
 
 
 def describe_models(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Document the models that a warehouse already holds."""
     warehouse = Warehouse(spark, warehouse_dir)
-    tables = [table for model in MODELS.values() if (table := warehouse.table(model.spec)).exists()]
+    tables = [warehouse.open(name) for name in MODELS if warehouse.holds(name)]
     if not tables:
         raise FileNotFoundError(f"No model has been built in {warehouse_dir}.")
     return union_all(map(describe_table, tables))

@@ -33,7 +33,7 @@ def lapsed_customer_offers(
 
     def lapsed_and_their_films() -> tuple[DataFrame, DataFrame]:
         customers = lapsed_customers(sources, as_of, max_idle_days)
-        return customers, materialize(watched_films(sources.of_customers(customers.select("customer_id"))))
+        return customers, materialize(watched_films(sources.of_customers(customers)))
 
     (lapsed, watched), recommender = concurrently(
         spark, lapsed_and_their_films, lambda: Recommender.from_sources(sources)

@@ -115,7 +115,7 @@ def as_rentals(changes: DataFrame) -> DataFrame:
 
 def merge_changes(changes: DataFrame, rentals: StoredTable) -> DataFrame:
     """Upsert accepted ``changes`` into the stored rentals; ones that are not newer than the stored row do nothing."""
-    stored = rentals.read()
+    stored = rentals.rows_for(changes)
     if "change_id" not in stored.columns:
         stored = stored.withColumn("change_id", F.lit(None).cast("long"))
     applied = stored.select("rental_id", F.col("change_id").alias("applied"), F.lit("updated").alias("action"))

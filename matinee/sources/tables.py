@@ -14,7 +14,7 @@ from matinee.operators.skew import salted_join
 from matinee.session import SPLIT_SKEWED_JOINS, set_if_unset
 from matinee.sources.schemas import TABLES_BY_NAME
 from matinee.storage.scratch import materialize
-from matinee.storage.table import StoredTable
+from matinee.storage.warehouse import Warehouse
 
 
 def _table_property(name: str) -> property:
@@ -45,12 +45,12 @@ class Sources:
         owner has decided otherwise.
         """
         set_if_unset(spark, SPLIT_SKEWED_JOINS, "true")
+        stored = Warehouse(spark, source_dir)
 
         def open_table(name: str) -> DataFrame:
             schema = TABLES_BY_NAME[name].schema
-            stored = StoredTable(spark, f"{source_dir}/{name}")
-            if stored.exists():
-                return stored.read().select(*schema.names)
+            if stored.holds(name):
+                return stored.read(name).select(*schema.names)
             return spark.read.schema(schema).parquet(f"{source_dir}/{name}.parquet")
 
         return cls(spark, open_table)
@@ -87,7 +87,8 @@ class Sources:
 
     def of_customers(self, customers: DataFrame) -> Sources:
         """The whole history of the known customers among ``customers``, and nobody else's."""
-        accounts = materialize(self.store_customer.join(customers.distinct(), "customer_id", "left_semi"))
+        wanted = customers.select("customer_id").distinct()
+        accounts = materialize(self.store_customer.join(wanted, "customer_id", "left_semi"))
         rental = materialize(salted_join(self.rental, accounts, "customer_id", "left_semi", spread_by="rental_id"))
-        payment = self.payment.join(rental, "rental_id", "left_semi")
+        payment = salted_join(self.payment, rental, "rental_id", "left_semi", spread_by="loaded_at")
         return self.replacing(store_customer=accounts, rental=rental, payment=payment)

@@ -16,16 +16,18 @@ class Folder:
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._path)
-
     def names(self) -> list[str]:
         """The visible entries in alphabetical order; none if the folder does not exist."""
-        if not self.exists():
+        if not self._fs.exists(self._path):
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The alphabetically last entry that matches a glob pattern, without fetching the others' names."""
+        entries = self._fs.globStatus(self._new_path(self._path, pattern))
+        return entries[len(entries) - 1].getPath().getName() if entries else None
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
         try:

@@ -52,6 +52,18 @@ class Version:
     upserts: list[str] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
 
+    def spec(self, name: str) -> TableSpec:
+        """What the table says about itself. Checks are code, and are not stored."""
+        fields = StructType.fromJson(self.schema)
+        return TableSpec(
+            name=name,
+            description=self.properties["description"],
+            key=tuple(self.key),
+            columns={column.name: column.metadata["comment"] for column in fields if "comment" in column.metadata},
+            partition_by=tuple(self.partition_by),
+            owner=self.properties["owner"],
+        )
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -62,9 +74,8 @@ class Draft:
     versions_folder: Folder
 
     def publish(self) -> DataFrame:
-        self.versions_folder.create_text(
-            f"{self.version.number:010d}.json", json.dumps(dataclasses.asdict(self.version))
-        )
+        file_name = f"{self.version.number:010d}.json"
+        self.versions_folder.create_text(file_name, json.dumps(dataclasses.asdict(self.version)))
         return self.rows
 
 
@@ -72,27 +83,24 @@ class StoredTable:
     """A table in the warehouse.
 
     Each write takes ``properties``, such as how far loading got. They are committed together with
-    the rows, so the two cannot disagree after a stop.
+    the rows, so the two cannot disagree after a stop. Without a ``spec``, the table must exist.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec | None = None):
         self.spark = spark
         self.path = path
-        self.spec = spec
         self._versions = Folder(spark, f"{path}/versions")
+        self.spec = spec or self._published().spec(name=path.rpartition("/")[2])
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        return self._current().number > 0
 
     def properties(self) -> Properties:
         return self._current().properties
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        version = self._current()
-        if not version.number:
-            raise FileNotFoundError(f"No table has been published at {self.path}.")
-        return self._rows(version)
+        return self._rows(self._published())
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``keys``."""
@@ -144,8 +152,14 @@ class StoredTable:
         return [f"{self.path}/data/{folder}" for folder in sorted(unused)]
 
     def _current(self) -> Version:
-        names = self._versions.names()
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else Version()
+        name = self._versions.last_name("*.json")
+        return Version(**json.loads(self._versions.read_text(name))) if name else Version()
+
+    def _published(self) -> Version:
+        version = self._current()
+        if not version.number:
+            raise FileNotFoundError(f"No table has been published at {self.path}.")
+        return version
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid4().hex

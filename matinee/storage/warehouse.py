@@ -16,8 +16,15 @@ class Warehouse:
     def table(self, spec: TableSpec) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/{spec.name}", spec)
 
+    def open(self, name: str) -> StoredTable:
+        """An existing table, with the key and the documentation that are stored with it."""
+        return StoredTable(self.spark, f"{self.path}/{name}")
+
+    def holds(self, name: str) -> bool:
+        return self.table(TableSpec(name, description="")).exists()
+
     def read(self, name: str) -> DataFrame:
-        return StoredTable(self.spark, f"{self.path}/{name}").read()
+        return self.open(name).read()
 
     def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows`` if they pass its checks, and read it back."""
@@ -26,3 +33,13 @@ class Warehouse:
     def checkpoint(self, spec: TableSpec) -> str:
         """Where the streaming query that maintains a table records its progress."""
         return f"{self.path}/{spec.name}/checkpoint"
+
+
+def read_table(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
+    """Read a stored table, to look at it or to export it as plain Parquet."""
+    return Warehouse(spark, warehouse_dir).read(table)
+
+
+def compact_table(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
+    """Rewrite a stored table that many appends or upserts have left in many folders. Its rows stay the same."""
+    return Warehouse(spark, warehouse_dir).open(table).compact()

@@ -18,12 +18,15 @@ from matinee.storage.warehouse import Warehouse
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# By default, Spark overlooks a file that is more than a week older than the newest one.
+ANY_AGE = "36500d"
+
 
 def read_arrivals(
     spark: SparkSession, inbox_dir: str, table: SourceTable, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive in the table's subfolder of ``inbox_dir``, oldest first."""
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{inbox_dir}/{table.name}")

@@ -12,6 +12,7 @@ from matinee.session import concurrently
 from matinee.storage import table as table_module
 from matinee.storage.scratch import materialize, scratch_path, scratch_scope
 from matinee.storage.table import TableSpec
+from matinee.storage.warehouse import compact_table
 from tests.compare import rows
 
 SPEC = TableSpec("pairs", "Some pairs.", key=("key",), columns={"key": "The key."})
@@ -82,6 +83,15 @@ def test_upserts_write_only_their_rows_until_they_are_compacted(spark, warehouse
     assert (len(table.unused_folders()), table.properties()["run"]) == (3, 3)
 
 
+def test_a_table_can_be_compacted_from_what_is_stored_with_it(spark, warehouse, pairs):
+    spec = replace(SPEC, partition_by=("key",), owner="finance")
+    for value in "ab":
+        warehouse.table(spec).append(pairs((1, value), (None, value)), {"batch_id": 7})
+    assert rows(compact_table(spark, warehouse.path, "pairs")) == [(None, "a"), (None, "b"), (1, "a"), (1, "b")]
+    compacted = warehouse.open("pairs")
+    assert (compacted.spec, compacted.properties()["batch_id"], len(compacted.unused_folders())) == (spec, 7, 2)
+
+
 def test_of_two_writers_only_the_first_commits(warehouse, pairs):
     first, second = (warehouse.table(SPEC).stage(pairs((1, value))) for value in "ab")
     first.publish()
