@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.films.rankings import film_payments
-from matinee.functions.calendar import instant, month_start
+from matinee.functions.calendar import first_of_month, month_start
 from matinee.functions.numbers import money_sum, ratio
 from matinee.reports.categories import categorised_rentals
 from matinee.sources.tables import Sources
@@ -56,7 +56,7 @@ def approx_category_reach(
     sources, table = Sources.read(spark, source_dir), Warehouse(spark, warehouse_dir).table(CATEGORY_MONTH_SKETCHES)
     if from_month is None:
         return reach_from_sketches(table.replace(sketch_category_months(sources)))
-    recent = sources.with_rentals_where(F.col("rental_date") >= month_start(instant(from_month)))
+    recent = sources.where("rental_date", ">=", first_of_month(from_month))
     return reach_from_sketches(table.upsert(sketch_category_months(recent)))
 
 

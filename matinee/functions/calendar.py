@@ -20,6 +20,12 @@ def duration(length: timedelta) -> Column:
     return F.make_dt_interval(days=F.lit(length.days), secs=F.lit(length.seconds))
 
 
+def first_of_month(moment: datetime, months_later: int = 0) -> datetime:
+    """The first instant of the month of a Python ``moment``, or of a month so many later."""
+    year, month = divmod(moment.year * 12 + moment.month - 1 + months_later, 12)
+    return datetime(year, month + 1, 1)
+
+
 def month_start(moment: Column | str) -> Column:
     return F.trunc(F.to_date(moment), "month").cast("timestamp_ntz")
 

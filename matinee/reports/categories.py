@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.customers.history import with_films
-from matinee.functions.calendar import instant, month_start
+from matinee.functions.calendar import first_of_month, instant, month_start
 from matinee.operators.ranking import top_k_per_group
+from matinee.sources.layout import month_folder
 from matinee.sources.tables import Sources
 from matinee.storage.scratch import materialize
 from matinee.storage.table import TableSpec
@@ -99,11 +100,11 @@ def category_top_films_monthly(
     """Store the category top lists of every month, or redo only the month that ``month`` falls into."""
     sources = Sources.read(spark, source_dir)
     table = Warehouse(spark, warehouse_dir).table(CATEGORY_TOP_FILMS_MONTHLY)
-    folder_name = F.to_date("rental_month")
     if month is None:
-        return table.replace(monthly_top_films(sources).withColumn("month", folder_name)).drop("month")
+        return table.replace(monthly_top_films(sources).withColumn("month", month_folder("rental_month"))).drop("month")
 
-    before, start, after = (F.add_months(month_start(instant(month)), shift) for shift in (-1, 0, 1))
-    both_months = sources.with_rentals_where((F.col("rental_date") >= before) & (F.col("rental_date") < after))
-    lists = monthly_top_films(both_months).withColumn("month", folder_name).where(F.col("month") == start)
-    return table.upsert(lists, cleared=spark.range(1).select(start.alias("month"))).drop("month")
+    with_month_before = sources.rented_between(first_of_month(month, -1), first_of_month(month, 1))
+    lists = monthly_top_films(with_month_before).withColumn("month", month_folder("rental_month"))
+    redone = month_folder(instant(month))
+    cleared = spark.range(1).select(redone.alias("month"))
+    return table.upsert(lists.where(F.col("month") == redone), cleared=cleared).drop("month")

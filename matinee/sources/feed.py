@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.session import concurrently
+from matinee.sources.layout import in_month_folders, partition_columns
+from matinee.sources.schemas import RENTAL
 from matinee.sources.tables import Sources
 from matinee.storage.scratch import materialize
 from matinee.storage.table import StoredTable, TableSpec
@@ -25,7 +27,10 @@ RENTAL_QUARANTINE = TableSpec(
     "rental_quarantine", "The rejected changes from the hourly exports, with raw body and reason.", key=("change_id",)
 )
 MERGED_RENTALS = TableSpec(
-    "rental", "The rentals, each with the last change that was applied to it.", key=("rental_id",)
+    name="rental",
+    description="The rentals, each with the last change that was applied to it.",
+    key=RENTAL.key,
+    partition_by=partition_columns(RENTAL),
 )
 
 
@@ -121,7 +126,8 @@ def merge_changes(changes: DataFrame, rentals: StoredTable) -> DataFrame:
     applied = stored.select("rental_id", F.col("change_id").alias("applied"), F.lit("updated").alias("action"))
     winners = as_rentals(newest_changes(changes)).join(applied, "rental_id", "left")
     newer = winners.where(F.col("applied").isNull() | (F.col("change_id") > F.col("applied"))).drop("applied")
-    return rentals.upsert(newer.fillna({"action": "inserted"})).fillna({"action": "kept"})
+    merged = rentals.upsert(in_month_folders(newer.fillna({"action": "inserted"})))
+    return merged.select(*newer.columns).fillna({"action": "kept"})
 
 
 def rental_feed_validation(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -133,6 +139,10 @@ def rental_feed_merge(spark: SparkSession, source_dir: str, warehouse_dir: str |
     """Merge the hourly exports' new and corrected rentals into the stored rentals, copying those first if needed."""
     sources, warehouse = Sources.read(spark, source_dir), Warehouse(spark, warehouse_dir)
     rentals = warehouse.table(MERGED_RENTALS)
-    if not rentals.exists():
-        rentals.replace(sources.rental)
-    return merge_changes(accepted(land_changes(sources.rental_feed, warehouse)), rentals)
+
+    def copy_if_missing() -> None:
+        if not rentals.exists():
+            rentals.replace(in_month_folders(sources.rental))
+
+    _, verdicts = concurrently(spark, copy_if_missing, lambda: land_changes(sources.rental_feed, warehouse))
+    return merge_changes(accepted(verdicts), rentals)

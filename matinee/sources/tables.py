@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from datetime import datetime
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.calendar import instant
 from matinee.operators.skew import salted_join
 from matinee.session import SPLIT_SKEWED_JOINS, set_if_unset
+from matinee.sources.layout import MONTH_COLUMNS, month_folder
 from matinee.sources.schemas import TABLES_BY_NAME
 from matinee.storage.scratch import materialize
 from matinee.storage.warehouse import Warehouse
 
+# Each comparison between two times, and the one that it implies between their months.
+COMPARISONS = {
+    "<": (operator.lt, operator.le),
+    "<=": (operator.le, operator.le),
+    ">": (operator.gt, operator.ge),
+    ">=": (operator.ge, operator.ge),
+}
+
 
 def _table_property(name: str) -> property:
     return property(lambda self: self.table(name), doc=f"The {name} table.")
@@ -35,7 +45,8 @@ class Sources:
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         self.spark = spark
-        self.table = cache(open_table)
+        self._open = cache(open_table)
+        self.table = cache(lambda name: self._open(name).drop(*MONTH_COLUMNS.values()))
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> Sources:
@@ -49,41 +60,49 @@ class Sources:
 
         def open_table(name: str) -> DataFrame:
             schema = TABLES_BY_NAME[name].schema
-            if stored.holds(name):
-                return stored.read(name).select(*schema.names)
-            return spark.read.schema(schema).parquet(f"{source_dir}/{name}.parquet")
+            if not stored.holds(name):
+                return spark.read.schema(schema).parquet(f"{source_dir}/{name}.parquet")
+            table = stored.read(name)
+            return table.select(*schema.names, *[month for month in MONTH_COLUMNS.values() if month in table.columns])
 
         return cls(spark, open_table)
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables swapped."""
-        return Sources(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+        return Sources(self.spark, lambda name: tables[name] if name in tables else self._open(name))
+
+    def where(self, time_column: str, comparison: str, moment: datetime) -> Sources:
+        """Filter every table that has ``time_column``, as in ``where("loaded_at", ">", noon)``.
+
+        A table that is laid out in month folders is not read outside the months that can match.
+        """
+        compare_times, compare_months = COMPARISONS[comparison]
 
-    def with_rentals_where(self, condition: Column) -> Sources:
-        return self.replacing(rental=self.rental.where(condition))
+        def open_table(name: str) -> DataFrame:
+            table = self._open(name)
+            if MONTH_COLUMNS[time_column] in table.columns:
+                table = table.where(compare_months(F.col(MONTH_COLUMNS[time_column]), month_folder(instant(moment))))
+            if time_column in table.columns:
+                table = table.where(compare_times(F.col(time_column), instant(moment)))
+            return table
+
+        return Sources(self.spark, open_table)
 
     def dated(self) -> Sources:
-        return self.with_rentals_where(F.col("rental_date").isNotNull())
+        """Leave out the rentals without a date."""
+        return self.replacing(rental=self._open("rental").where(F.col("rental_date").isNotNull()))
 
     def rented_between(self, start: datetime, end: datetime) -> Sources:
         """Keep rentals dated from ``start`` to ``end``. Both are instants, and both are included."""
-        return self.with_rentals_where(F.col("rental_date").between(instant(start), instant(end)))
+        return self.where("rental_date", ">=", start).where("rental_date", "<=", end)
 
     def split_at(self, moment: datetime) -> tuple[Sources, Sources]:
         """The rentals dated before ``moment``, and those dated at or after it."""
-        earlier = F.col("rental_date") < instant(moment)
-        return self.with_rentals_where(earlier), self.with_rentals_where(~earlier)
+        return self.where("rental_date", "<", moment), self.where("rental_date", ">=", moment)
 
     def loaded_up_to(self, moment: datetime | None) -> Sources:
         """The rentals and payments that had been loaded by ``moment``; all of them if it is None."""
-        if moment is None:
-            return self
-
-        def open_table(name: str) -> DataFrame:
-            table = self.table(name)
-            return table.where(F.col("loaded_at") <= instant(moment)) if "loaded_at" in table.columns else table
-
-        return Sources(self.spark, open_table)
+        return self if moment is None else self.where("loaded_at", "<=", moment)
 
     def of_customers(self, customers: DataFrame) -> Sources:
         """The whole history of the known customers among ``customers``, and nobody else's."""

@@ -1,11 +1,11 @@
 """Matching arriving payments to arriving rentals, to find the rentals that stay unpaid for a week."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.calendar import duration
+from matinee.functions.calendar import duration, instant
 from matinee.functions.numbers import money_sum
 from matinee.incremental.loads import Loads
 from matinee.operators.joins import union_all
@@ -47,10 +47,10 @@ class PaymentMatchingStream(StreamJob):
         payments = _summed(waiting.where(~is_rental).dropna(subset="rental_id"), "origin", "rental_id", "loaded_at")
         rentals = materialize(_credit(waiting.where(is_rental), payments))
 
-        week_is_over = _has_passed(LATEST_PAYMENT, loads.latest("payment"))
+        week_is_over = _has_passed(LATEST_PAYMENT, loads.current.get("payment"))
         self.append_once(SETTLED_RENTALS, _outcomes(rentals.where(week_is_over)), stamp)
 
-        rental_is_overdue = _has_passed(EARLIEST_PAYMENT, loads.latest("rental"))
+        rental_is_overdue = _has_passed(EARLIEST_PAYMENT, loads.current.get("rental"))
         early_payments = payments.where(~rental_is_overdue).join(rentals, "rental_id", "left_anti")
         still_open = union_all([rentals.where(~week_is_over), early_payments])
         self.table.replace(still_open, {**stamp, **loads.properties})
@@ -61,9 +61,9 @@ class PaymentMatchingStream(StreamJob):
         return self.warehouse.read(SETTLED_RENTALS.name).unionByName(_outcomes(open_rentals))
 
 
-def _has_passed(time_allowed: timedelta, latest_load: Column) -> Column:
+def _has_passed(time_allowed: timedelta, latest_load: datetime | None) -> Column:
     """Whether the other stream has moved beyond a row's ``time_allowed``; not so while it has delivered nothing."""
-    return F.coalesce(F.col("loaded_at") + duration(time_allowed) < latest_load, F.lit(False))
+    return F.coalesce(F.col("loaded_at") + duration(time_allowed) < instant(latest_load), F.lit(False))
 
 
 def _summed(rows: DataFrame, *keys: str) -> DataFrame:

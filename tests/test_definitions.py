@@ -1,5 +1,7 @@
 """Every job with an exact result returns what its plain SQL definition does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from matinee.cli import JOBS
@@ -12,10 +14,17 @@ DEFINED = {path.stem for path in PACKAGE_DIR.rglob("*.sql")}
 EXACT_JOBS = {job.__name__: job for job in JOBS if job.__name__ in DEFINED}
 
 
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir) -> dict[str, Future]:
+    """The selected jobs' results. On tiny tables a job mostly waits for planning, so several run at once."""
+    names = [test.callspec.params["name"] for test in request.session.items if test.function is test_awkward_tables]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(EXACT_JOBS[name], spark, awkward_dir) for name in names}
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_awkward_tables(spark, awkward_dir, name):
-    result = EXACT_JOBS[name](spark, awkward_dir)
-    assert assert_matches_definition(result, name, awkward_dir) > 0
+def test_awkward_tables(awkward_results, awkward_dir, name):
+    assert assert_matches_definition(awkward_results[name].result(), name, awkward_dir) > 0
 
 
 @pytest.mark.parametrize("name", [*MODELS, "category_top_films", "store_value_outliers", "customer_value_tiers"])

@@ -3,12 +3,17 @@
 import contextlib
 import io
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from matinee.cli import JOBS
 from matinee.reports.categories import category_top_films
+from matinee.sources.landing import land_tables
+from matinee.sources.layout import MONTH_COLUMNS
+from matinee.sources.tables import COMPARISONS, Sources
+from tests.compare import rows
 
 JOBS_BY_NAME = {job.__name__: job for job in JOBS}
 
@@ -26,6 +31,18 @@ def test_the_period_reaches_the_scan_and_top_lists_are_cut_before_the_shuffle(sp
     assert "row_number(), 10, Partial" in plan
 
 
+def test_time_filters_skip_the_month_folders_of_stored_raw_tables(spark, awkward_dir, warehouse):
+    plain = Sources.read(spark, awkward_dir)
+    land_tables(lambda table: plain.table(table.name), warehouse)
+    stored = Sources.read(spark, warehouse.path)
+    for time_column, month_column in MONTH_COLUMNS.items():
+        for comparison in COMPARISONS:
+            condition = (time_column, comparison, datetime(2006, 6, 30))
+            assert rows(stored.where(*condition).rental) == rows(plain.where(*condition).rental)
+            plan = plan_of(stored.where(*condition).rental, "formatted")
+            assert re.search(rf"PartitionFilters: .*{month_column}#\d+ [<>]= 2006-06-01", plan)
+
+
 @pytest.mark.parametrize(
     "name",
     ["film_recommendations", "customer_lifecycle", "customer_value_tiers", "store_value_core", "film_shared_audience"],
