@@ -11,6 +11,7 @@ from matinee.films.rankings import FILM_RANKINGS, OVERALL_RANK, film_payments, r
 from matinee.functions.numbers import money_sum
 from matinee.incremental.loads import BACKFILL_CUTOFFS, Loads, next_run
 from matinee.operators.joins import null_safe_join, union_all
+from matinee.operators.skew import salted_join
 from matinee.sources.tables import Sources
 from matinee.storage.scratch import materialize
 from matinee.storage.table import TableSpec
@@ -62,12 +63,9 @@ def _newly_counted_payments(loads: Loads) -> DataFrame:
     new_payments = loads.new_rows("payment")
     on_new_rentals = film_payments(loads.sources.replacing(rental=loads.new_rows("rental")))
     on_old_rentals = film_payments(loads.sources.replacing(rental=loads.old_rows("rental"), payment=new_payments))
-    paid_before = (
-        loads.old_rows("payment")
-        .join(new_payments.select("rental_id").distinct(), "rental_id", "left_semi")
-        .select("rental_id", F.lit(True).alias("paid_before"))
-        .distinct()
-    )
+    newly_paid = new_payments.select("rental_id").distinct()
+    earlier = salted_join(loads.old_rows("payment"), newly_paid, "rental_id", "left_semi", spread_by="loaded_at")
+    paid_before = earlier.select("rental_id", F.lit(True).alias("paid_before")).distinct()
     payments = union_all([on_old_rentals.join(paid_before, "rental_id", "left"), on_new_rentals])
     return payments.drop("loaded_at").fillna({"paid_before": False})
 

@@ -1,7 +1,7 @@
 """Suggesting a film's category from its description, with naive Bayes.
 
 The model is a table of counts per word and category. Taking a film's own contribution out of those
-counts gives exactly the model that never saw its categories, so one pass judges every film fairly.
+counts gives exactly the model that never saw its categories, so one pass predicts every film fairly.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -42,9 +42,25 @@ class Matches:
 
     @classmethod
     def from_pairs(cls, pairs: DataFrame) -> Matches:
-        """Take stored pairs, in the column order of :meth:`pairs`, as groups of one."""
-        links = pairs.toDF("group_id", "matched_group_id", "shared")
-        return cls(links.select(F.col("group_id").alias("id"), "group_id").distinct(), links)
+        """Regroup stored pairs, given in the column order of :meth:`pairs`. The ``shared`` counts are not kept.
+
+        Sets that match each other and exactly the same further sets are one group. They are
+        recognised by a 128-bit fingerprint of those sets, so that no list of them is needed.
+        """
+        links = pairs.toDF("group_id", "matched_group_id", "shared").drop("shared")
+        halves = [
+            F.bit_xor(F.xxhash64(F.lit(half), "matched_group_id")).bitwiseXOR(F.xxhash64(F.lit(half), "id"))
+            for half in range(2)
+        ]
+        neighbours = links.withColumnRenamed("group_id", "id").groupBy("id")
+        sets = materialize(neighbours.agg(F.array(*halves).alias("digest")))
+        members = materialize(_members(sets, sets.groupBy("digest").agg(F.min("id").alias("id"))))
+
+        is_first = F.col("id") == F.col("group_id")
+        for side in links.columns:
+            links = links.join(members.where(is_first).select(F.col("id").alias(side)), side, "left_semi")
+        among_copies = members.where(~is_first).select("group_id", F.col("group_id").alias("matched_group_id"))
+        return cls(members, union_all([links, among_copies.distinct()]))
 
     def matched_members(self) -> DataFrame:
         """``group_id`` and ``shared``, with the ``id`` of each set that the group's members match."""
@@ -81,9 +97,6 @@ def overlapping_sets(sets: DataFrame, required: Column, fresh: Column | None = N
     ordered = _order_tokens(sets.select("id", "tokens", required.cast("int").alias("required"), fresh.alias("fresh")))
     copies = ordered.groupBy("digest", "tokens", "required", "fresh")
     groups = materialize(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    group_ids = groups.select("digest", F.col("id").alias("group_id"))
-    members = salted_join(ordered.select("id", "digest"), group_ids, "digest", spread_by="id").select("id", "group_id")
-
     among_copies = groups.where((F.col("copies") > 1) & F.col("fresh")).select(
         F.col("id").alias("group_id"), F.col("id").alias("matched_group_id"), F.size("tokens").alias("shared")
     )
@@ -92,7 +105,13 @@ def overlapping_sets(sets: DataFrame, required: Column, fresh: Column | None = N
         found = _verify(_candidates(groups), groups).unionByName(among_copies)
         return materialize(found.withColumn("shared", F.col("shared").cast("long")))
 
-    return Matches(*concurrently(sets.sparkSession, lambda: materialize(members), links))
+    return Matches(*concurrently(sets.sparkSession, lambda: materialize(_members(ordered, groups)), links))
+
+
+def _members(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Name each set's group after the ``id`` of the one among ``groups`` that has the same ``digest``."""
+    group_ids = groups.select("digest", F.col("id").alias("group_id"))
+    return salted_join(sets.select("id", "digest"), group_ids, "digest", spread_by="id").select("id", "group_id")
 
 
 def _order_tokens(sets: DataFrame) -> DataFrame:

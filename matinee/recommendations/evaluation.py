@@ -14,7 +14,7 @@ from matinee.recommendations.rules import rule_flags
 from matinee.sources.tables import Sources
 from matinee.storage.warehouse import Warehouse
 
-# By default, models learn from the rentals before this instant and are judged on the others.
+# By default, models learn from the rentals before this instant and are tested on the others.
 HOLDOUT_START = datetime(2006, 7, 1)
 
 

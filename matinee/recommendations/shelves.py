@@ -24,10 +24,13 @@ def ranked_films(rankings: DataFrame) -> DataFrame:
 
 def shelve(ranked: DataFrame, sources: Sources, groups: DataFrame | None) -> DataFrame:
     """Repeat each of the ``ranked`` films for every shelf it is on. ``groups`` has ``film_id`` and ``group_id``."""
+    label_tables, group = [sources.film_category.distinct(), sources.film_actor.distinct()], None
+    if groups is not None:
+        label_tables, group = [*label_tables, groups], F.col("group_id")
     entries = ranked
-    for labels in filter(None, (sources.film_category.distinct(), sources.film_actor.distinct(), groups)):
-        entries = entries.join(union_all([labels, ranked.select("film_id")]), "film_id")
-    group = None if groups is None else F.col("group_id")
+    for labels in label_tables:
+        with_or_without = union_all([labels, ranked.select("film_id")])
+        entries = entries.join(with_or_without, "film_id")
     return entries.select(*ranked.columns, *shelf(F.col("category_id"), F.col("actor_id"), group))
 
 

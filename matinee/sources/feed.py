@@ -53,9 +53,9 @@ def validate_changes(changes: DataFrame) -> DataFrame:
         .when(unusable, "bad_value")
         .otherwise(ACCEPTED)
     )
-    judged = _with_parsed_body(changes).withColumns(typed).withColumn("status", status)
+    with_status = _with_parsed_body(changes).withColumns(typed).withColumn("status", status)
     if_accepted = [F.when(F.col("status") == ACCEPTED, F.col(name)).alias(name) for name in FIELDS]
-    return judged.select(*changes.columns, "status", *if_accepted)
+    return with_status.select(*changes.columns, "status", *if_accepted)
 
 
 def _with_parsed_body(changes: DataFrame) -> DataFrame:

@@ -29,8 +29,9 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows any step that lets wall-clock times pass through it.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
-            # On tiny tables, compiling takes far longer than running.
+            # On tiny tables, compiling code and reserving memory take far longer than running.
             "spark.sql.codegen.wholeStage": "false",
+            "spark.buffer.pageSize": "2m",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         },

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from matinee.sources.schemas import MOMENT, PRICE, TABLES_BY_NAME
+from matinee.sources.schemas import MOMENT, PRICE, TABLES_BY_NAME, SourceTable
 
 # Instants at which some job starts or stops counting, and one that does not exist in the tests' time zone.
 BOUNDARIES = [
@@ -50,6 +50,15 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
     return str(folder)
 
 
+def only_filled_columns(chain: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
+    """The same tables with a null wherever the source system allows one."""
+
+    def blank(table: SourceTable, row: tuple) -> tuple:
+        return tuple(cell if column in table.filled else None for column, cell in zip(table.columns, row))
+
+    return {name: [blank(TABLES_BY_NAME[name], row) for row in rows] for name, rows in chain.items()}
+
+
 def awkward_chain(seed: int = 0) -> dict[str, list[tuple]]:
     """A small chain in which everything that can be odd is.
 

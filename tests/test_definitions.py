@@ -7,54 +7,57 @@ import pytest
 from matinee.cli import JOBS
 from matinee.definitions import PACKAGE_DIR
 from matinee.plans.models import MODELS
-from tests.compare import assert_matches_definition
-from tests.tables import awkward_chain
+from tests.compare import assert_matches_definition, rows
+from tests.tables import awkward_chain, only_filled_columns, write_tables
 
 DEFINED = {path.stem for path in PACKAGE_DIR.rglob("*.sql")}
 EXACT_JOBS = {job.__name__: job for job in JOBS if job.__name__ in DEFINED}
+MAIN_JOBS = [*MODELS, "category_top_films", "store_value_outliers", "customer_value_tiers"]
+
+CASES = [
+    *(("awkward", name) for name in EXACT_JOBS),
+    *((tables, name) for tables in ("sample", "empty", "nulls") for name in MAIN_JOBS),
+    *(("empty", name) for name in ("build_all_models", "value_tier_cuts", "category_top_films_monthly")),
+    *(("repeats", name) for name in ("category_top_films", "customer_top_actors")),
+    *(("repeats", name) for name in ("film_recommendations", "recommendation_candidate_counts")),
+]
 
 
 @pytest.fixture(scope="module")
-def awkward_results(request, spark, awkward_dir) -> dict[str, Future]:
-    """The selected jobs' results. On tiny tables a job mostly waits for planning, so several run at once."""
-    names = [test.callspec.params["name"] for test in request.session.items if test.function is test_awkward_tables]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        return {name: pool.submit(EXACT_JOBS[name], spark, awkward_dir) for name in names}
+def source_dirs(tmp_path_factory, awkward_dir, sample_dirs) -> dict[str, str]:
+    chain = awkward_chain()
+    made_up = {
+        "empty": {},
+        "nulls": only_filled_columns(chain),
+        "repeats": chain | {table: chain[table] + chain[table][::3] for table in ("film_category", "film_actor")},
+    }
+    written = {name: write_tables(tmp_path_factory.mktemp(name), **tables) for name, tables in made_up.items()}
+    return {"awkward": awkward_dir, "sample": sample_dirs["tiny"], **written}
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_awkward_tables(awkward_results, awkward_dir, name):
-    assert assert_matches_definition(awkward_results[name].result(), name, awkward_dir) > 0
+@pytest.fixture(scope="module")
+def results(request, spark, source_dirs) -> dict[tuple[str, str], Future]:
+    """The results of the selected cases. On tiny tables a job mostly waits for planning, so several run at once."""
+    cases = [test.callspec.params["case"] for test in request.session.items if test.function is test_definition]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {(tables, name): pool.submit(EXACT_JOBS[name], spark, source_dirs[tables]) for tables, name in cases}
 
 
-@pytest.mark.parametrize("name", [*MODELS, "category_top_films", "store_value_outliers", "customer_value_tiers"])
-def test_sample_tables(spark, sample_dirs, name):
-    assert_matches_definition(EXACT_JOBS[name](spark, sample_dirs["tiny"]), name, sample_dirs["tiny"])
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_definition(results, source_dirs, case):
+    tables, name = case
+    row_count = assert_matches_definition(results[case].result(), name, source_dirs[tables])
+    assert row_count > 0 or tables in ("empty", "nulls")
 
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
-    "name",
-    ["recommendation_reasons", "customer_lifecycle", "customer_rental_timeline", "payment_reconciliation"],
+    "name", ["recommendation_reasons", "customer_lifecycle", "customer_rental_timeline", "payment_reconciliation"]
 )
 def test_routes_for_large_tables(spark, awkward_dir, name):
     assert_matches_definition(EXACT_JOBS[name](spark, awkward_dir), name, awkward_dir)
 
 
-@pytest.mark.parametrize(
-    "name", ["category_top_films", "customer_top_actors", "film_recommendations", "recommendation_candidate_counts"]
-)
-def test_repeated_category_and_cast_rows(spark, tables, name):
-    chain = awkward_chain()
-    source_dir = tables(
-        **chain | {table: chain[table] + chain[table][::3] for table in ("film_category", "film_actor")}
-    )
-    assert_matches_definition(EXACT_JOBS[name](spark, source_dir), name, source_dir)
-
-
-@pytest.mark.parametrize(
-    "name", ["build_all_models", "store_value_core", "value_tier_cuts", "category_top_films_monthly"]
-)
-def test_empty_tables(spark, tables, name):
-    source_dir = tables()
-    assert_matches_definition(EXACT_JOBS[name](spark, source_dir), name, source_dir)
+def test_source_checks_are_all_reported_for_empty_tables(spark, source_dirs):
+    findings = EXACT_JOBS["source_checks"](spark, source_dirs["empty"])
+    assert rows(findings, "rows_checked", "failures") == [(0, 0)] * 41

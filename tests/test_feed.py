@@ -86,7 +86,7 @@ VERDICTS = {
 }
 
 
-def judge(body: str) -> tuple:
+def strict_verdict(body: str) -> tuple:
     """The verdict and the fields, by Python's own strict parser."""
 
     def is_integer(value) -> bool:
@@ -114,7 +114,7 @@ def test_verdicts(frame, status):
     assert [(body, found) for body, found in rows(validated, "body", "status") if found != status] == []
 
 
-def test_randomly_damaged_bodies_are_judged_like_a_strict_parser_does(frame):
+def test_randomly_damaged_bodies_get_the_verdict_of_a_strict_parser(frame):
     chance = random.Random(0)
     pieces = [*'{}[]",:.-e0 9\\\t', "null", '"rental_id":', ',"customer_id":1', ',"note":{"a":[1]}', "},{", ""]
     bodies = set()
@@ -125,7 +125,7 @@ def test_randomly_damaged_bodies_are_judged_like_a_strict_parser_does(frame):
             body = body[:place] + chance.choice(pieces) + body[place + chance.randrange(3) :]
         bodies.add(body)
     validated = rows(validate_changes(frame([(body,) for body in bodies], "body string")))
-    assert [(body, *verdict) for body, *verdict in validated if tuple(verdict) != judge(body)] == []
+    assert [(body, *verdict) for body, *verdict in validated if tuple(verdict) != strict_verdict(body)] == []
 
 
 def test_rejected_changes_are_quarantined_once_with_their_body(spark, tables, warehouse):

@@ -1,4 +1,4 @@
-"""Learned models beat simple baselines on held-out data, and never see what they are judged on."""
+"""Learned models beat simple baselines on held-out data, and never see what they are tested on."""
 
 from collections import Counter, defaultdict
 from datetime import datetime

@@ -13,7 +13,7 @@ from matinee.films.audiences import film_flow_rank
 from matinee.operators import overlap
 from matinee.operators.cooccurrence import shared_basket_counts
 from matinee.operators.graphs import connected_components, distances_up_to, page_rank
-from matinee.operators.overlap import overlapping_sets
+from matinee.operators.overlap import Matches, overlapping_sets
 from matinee.operators.percentiles import exact_percentiles
 from matinee.operators.ranking import with_dense_ranks
 from matinee.operators.sequences import in_sequence, list_heads
@@ -159,6 +159,18 @@ def test_copies_are_one_group_with_one_link(frame):
     assert rows(matches.members) == [(number, 0) for number in range(2000)]
 
 
+def test_stored_pairs_regroup_into_few_links_without_losing_a_match(frame):
+    pairs = brute_force_overlaps(random_sets(6), lambda _: 6)
+    matches = Matches.from_pairs(frame(pairs, "id long, matched_id long, shared long"))
+    members = defaultdict(list)
+    for member, group in rows(matches.members):
+        members[group].append(member)
+    links = rows(matches.links, "group_id", "matched_group_id")
+    spelled_out = [(a, b) for own, matched in links for a in members[own] for b in members[matched] if a != b]
+    assert sorted(spelled_out) == [pair[:2] for pair in pairs]
+    assert max(map(len, members.values())) >= 12
+
+
 def test_sets_of_nothing_but_common_tokens_are_not_all_compared(frame, monkeypatch):
     chance = random.Random(3)
     sets = [(number, [f"t{token}" for token in chance.sample(range(40), 7)]) for number in range(3000)]
