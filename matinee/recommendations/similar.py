@@ -1,10 +1,10 @@
 """Films that resemble, directly or over a few links, what a customer has rented."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.customers.history import join_by_film, watched_films
-from matinee.films.keywords import film_groups, film_pairs, film_words, match_descriptions
+from matinee.films.keywords import film_groups, film_words, match_descriptions
 from matinee.operators.graphs import distances_up_to
 from matinee.operators.overlap import Matches
 from matinee.sources.tables import Sources
@@ -12,19 +12,48 @@ from matinee.storage.scratch import materialize
 
 
 def resembling_films(watched: DataFrame, matches: Matches) -> DataFrame:
-    """Per customer, the films matched to one of theirs, and the film of theirs with the strongest match."""
-    strongest = F.min(F.struct((-F.col("word_matches")).alias("fewer_words"), "film_id"))
-    found = (
-        join_by_film(watched, materialize(film_pairs(matches)))
-        .groupBy("customer_id", "matched_film_id")
+    """Per customer, the films matched to one of theirs, and the film of theirs with the strongest match.
+
+    All films of a description group have the same matches, so counting and choosing is done per
+    group. The one exception is a watched film, which neither counts for itself nor explains itself.
+    """
+    groups = film_groups(matches)
+    in_group = Window.partitionBy("customer_id", "group_id")
+    two_lowest = (
+        join_by_film(watched, groups)
+        .withColumns({"place": F.row_number().over(in_group.orderBy("film_id")), "films": F.count("*").over(in_group)})
+        .where(F.col("place") <= 2)
+    )
+    is_lowest, is_own_group = F.col("place") == 1, F.col("group_id") == F.col("matched_group_id")
+    strength = F.struct((-F.col("shared")).alias("fewer_words"), "film_id")
+    per_group = (
+        two_lowest.join(matches.links, "group_id")
+        .groupBy("customer_id", "matched_group_id")
         .agg(
-            F.count("*").alias("source_films"),
-            strongest["film_id"].alias("because_film_id"),
-            (-strongest["fewer_words"]).alias("word_matches"),
+            F.sum(F.when(is_lowest, F.col("films"))).alias("films"),
+            F.max(is_own_group).alias("has_own_group"),
+            F.min(strength).alias("strongest"),
+            F.min(F.when(~(is_lowest & is_own_group), strength)).alias("runner_up"),
         )
     )
+
     own = watched.select("customer_id", F.col("film_id").alias("matched_film_id"), F.lit(True).alias("already_watched"))
-    return found.join(own, ["customer_id", "matched_film_id"], "left").fillna({"already_watched": False})
+    explains_itself = F.col("strongest.film_id") == F.col("matched_film_id")
+    because = F.when(explains_itself, F.col("runner_up")).otherwise(F.col("strongest"))
+    return (
+        per_group.join(groups.toDF("matched_film_id", "matched_group_id"), "matched_group_id")
+        .join(own, ["customer_id", "matched_film_id"], "left")
+        .fillna({"already_watched": False})
+        .select(
+            "customer_id",
+            "matched_film_id",
+            (F.col("films") - (F.col("already_watched") & F.col("has_own_group")).cast("long")).alias("source_films"),
+            because["film_id"].alias("because_film_id"),
+            (-because["fewer_words"]).alias("word_matches"),
+            "already_watched",
+        )
+        .where(F.col("source_films") > 0)
+    )
 
 
 def reachable_films(watched: DataFrame, matches: Matches, max_links: int) -> DataFrame:

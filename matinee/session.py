@@ -1,7 +1,8 @@
 """Spark session settings, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -30,10 +31,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_if_unset(spark: SparkSession, setting: str, value: str) -> None:
-    """Give a runtime setting a value, unless the session's owner has already chosen one."""
-    if spark.conf.get(setting, None) is None:
+def set_if_unset(spark: SparkSession, setting: str, value: str) -> bool:
+    """Give a runtime setting a value unless the session's owner has chosen one, and tell whether that was done."""
+    is_unset = spark.conf.get(setting, None) is None
+    if is_unset:
         spark.conf.set(setting, value)
+    return is_unset
+
+
+@contextmanager
+def default_setting(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """:func:`set_if_unset` for the length of a block."""
+    was_unset = set_if_unset(spark, setting, value)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(setting)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.operators.joins import union_all
-from matinee.session import set_if_unset
+from matinee.session import default_setting
 from matinee.sources.schemas import SourceTable
 from matinee.sources.tables import Sources
 from matinee.storage.scratch import materialize, scratch_scope
@@ -62,19 +62,17 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint and take a batch ``every`` interval, such as "1 hour", or all there is now."""
-        set_if_unset(self.sources.spark, STATE_STORE, ROCKSDB)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.handle_batch)
-            .trigger(**trigger)
-            .start(checkpointLocation=self.warehouse.checkpoint(self.spec))
-        )
+        writer = self.transform(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        with default_setting(self.sources.spark, STATE_STORE, ROCKSDB):
+            return writer.foreachBatch(self.handle_batch).start(checkpointLocation=self.warehouse.checkpoint(self.spec))
 
     def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
-        """:meth:`start`, wait until the query ends, and return the table."""
+        """:meth:`start`, wait until the query ends, and return the table; an empty one if nothing has ever arrived."""
         self.start(*streams, every=every).awaitTermination()
+        if not self.table.exists():
+            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.transform(*streams).schema]
+            self.handle_batch(self.sources.spark.range(0).select(*columns), batch_id=-1)
         return self.result()
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -4,6 +4,7 @@ import time
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,7 @@ from matinee.reports.categories import rentals_per_category, top_films
 from matinee.reports.stores import monthly_values
 from matinee.sources.schemas import RENTAL
 from matinee.sources.tables import Sources
-from matinee.streaming.job import read_arrivals
+from matinee.streaming.job import ROCKSDB, STATE_STORE, read_arrivals
 from matinee.streaming.run import STREAM_JOBS, stream
 from matinee.streaming.spells import SpellsStream
 from matinee.streaming.tastes import publish_film_models
@@ -185,3 +186,14 @@ def test_a_job_with_an_interval_keeps_running(spark, sources, tmp_path, warehous
         assert query.isActive and job.result().count() == 1
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("name", ["rental_payments", "store_hourly_rentals"])
+def test_an_empty_inbox_gives_an_empty_table_that_later_runs_fill(spark, deliver, tables, tmp_path, warehouse, name):
+    source_dir = tables()
+    for table in STREAM_JOBS[name].inputs:
+        (tmp_path / "inbox" / table.name).mkdir(parents=True)
+    assert rows(stream(spark, name, source_dir, str(tmp_path / "inbox"), warehouse.path)) == []
+    assert deliver(name, source_dir, rental=[(1, 5, None, "2006-01-01", "2006-01-01")]).count() == 1
+    assert spark.conf.get(STATE_STORE, None) is None
+    assert ROCKSDB in Path(warehouse.checkpoint(STREAM_JOBS[name].spec), "offsets", "0").read_text()
