@@ -9,7 +9,7 @@ from matinee.functions.numbers import ratio
 from matinee.operators.joins import union_all
 from matinee.operators.skew import aggregate_within
 from matinee.sources.tables import Sources
-from matinee.storage.scratch import materialize
+from matinee.storage.scratch import in_scratch_scope, materialize
 from matinee.storage.table import TableSpec
 from matinee.storage.warehouse import Warehouse
 
@@ -84,6 +84,7 @@ def category_profiles(watched: DataFrame, film_category: DataFrame) -> DataFrame
     )
 
 
+@in_scratch_scope
 def customer_favourites(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each customer's favourite category, favourite actor and rented films."""
     sources = Sources.read(spark, source_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matinee.customers.lifecycle import EARLY_PERIOD, paid_history, revenue_within
 from matinee.operators.percentiles import exact_percentiles
 from matinee.sources.tables import Sources
-from matinee.storage.scratch import materialize
+from matinee.storage.scratch import in_scratch_scope, materialize
 from matinee.storage.table import TableSpec
 from matinee.storage.warehouse import Warehouse
 
@@ -71,6 +71,7 @@ def tier_sizes(revenues: DataFrame, cuts: Sequence[Decimal | None]) -> DataFrame
     return tiers.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))
 
 
+@in_scratch_scope
 def customer_value_tiers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every customer's value tier, by exact percentiles of first-30-day revenue."""
     tiers = with_tiers(early_revenue(Sources.read(spark, source_dir)))

@@ -9,7 +9,7 @@ from matinee.operators.graphs import connected_components
 from matinee.operators.overlap import Matches, overlapping_sets
 from matinee.operators.skew import salted_join
 from matinee.sources.tables import Sources
-from matinee.storage.scratch import materialize
+from matinee.storage.scratch import in_scratch_scope, materialize
 from matinee.storage.table import TableSpec
 from matinee.storage.warehouse import Warehouse
 
@@ -93,6 +93,7 @@ def families(words: DataFrame) -> DataFrame:
     return named.select("film_id", "family_id", "family_size", "direct_matches")
 
 
+@in_scratch_scope
 def film_keywords(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, min_shared_words: int = MIN_SHARED_WORDS
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from matinee.customers.history import with_films, with_rentals
 from matinee.functions.numbers import money_sum, precise_ratio, ratio
 from matinee.operators.ranking import with_dense_ranks
 from matinee.sources.tables import Sources
-from matinee.storage.scratch import materialize
+from matinee.storage.scratch import in_scratch_scope, materialize
 from matinee.storage.table import TableSpec
 from matinee.storage.warehouse import Warehouse
 
@@ -86,6 +86,7 @@ def film_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_positions(materialize(film_totals(spark, source_dir)))
 
 
+@in_scratch_scope
 def film_rankings(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the overall film ranking."""
     return Warehouse(spark, warehouse_dir).publish(FILM_RANKINGS, rank_films(Sources.read(spark, source_dir)))

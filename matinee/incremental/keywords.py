@@ -11,6 +11,7 @@ from matinee.films.keywords import FILM_KEYWORDS, MIN_SHARED_WORDS, as_sets, fil
 from matinee.incremental.loads import Loads, backfill_runs, next_run
 from matinee.operators.overlap import overlapping_sets
 from matinee.sources.tables import Sources
+from matinee.storage.scratch import in_scratch_scope
 from matinee.storage.table import TableSpec
 from matinee.storage.warehouse import Warehouse
 
@@ -45,11 +46,13 @@ def add_new_films(sources: Sources, warehouse: Warehouse) -> DataFrame:
     return pairs.append(film_pairs(matches).withColumn("added_in_run", F.lit(run)), {**loads.properties, "run": run})
 
 
+@in_scratch_scope
 def refresh_film_keywords(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
     """Make one run of the description-match upkeep: append the matches of newly rented films."""
     return add_new_films(Sources.read(spark, source_dir), Warehouse(spark, warehouse_dir))
 
 
+@in_scratch_scope
 def film_keywords_incremental(
     spark: SparkSession,
     source_dir: str,

@@ -13,7 +13,7 @@ from matinee.incremental.loads import BACKFILL_CUTOFFS, Loads, next_run
 from matinee.operators.joins import null_safe_join, union_all
 from matinee.operators.skew import salted_join
 from matinee.sources.tables import Sources
-from matinee.storage.scratch import materialize
+from matinee.storage.scratch import in_scratch_scope, materialize
 from matinee.storage.table import TableSpec
 from matinee.storage.warehouse import Warehouse
 
@@ -95,6 +95,7 @@ def publish_ranking(sources: Sources, warehouse: Warehouse) -> DataFrame:
     return ranking.replace(ranks.join(previous, "film_id", "left"), {"run": run})
 
 
+@in_scratch_scope
 def refresh_film_rankings(
     spark: SparkSession, source_dir: str, warehouse_dir: str, cutoff: datetime | None = None
 ) -> DataFrame:

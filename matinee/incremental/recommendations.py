@@ -13,6 +13,7 @@ from matinee.incremental.loads import BACKFILL_CUTOFFS
 from matinee.recommendations.lists import FILM_RECOMMENDATIONS, recommendation_lists
 from matinee.session import concurrently
 from matinee.sources.tables import Sources
+from matinee.storage.scratch import in_scratch_scope
 from matinee.storage.table import TableSpec
 from matinee.storage.warehouse import Warehouse
 
@@ -46,11 +47,13 @@ def publish_changes(lists: DataFrame, warehouse: Warehouse) -> DataFrame:
     return changes
 
 
+@in_scratch_scope
 def refresh_recommendations(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
     """Recompute the recommendations and publish only the customers whose list changed."""
     return publish_changes(recommendation_lists(Sources.read(spark, source_dir)), Warehouse(spark, warehouse_dir))
 
 
+@in_scratch_scope
 def recommendation_changes(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, last_load: datetime = BACKFILL_CUTOFFS[-1]
 ) -> DataFrame:

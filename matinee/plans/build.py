@@ -11,6 +11,7 @@ from matinee.operators.joins import union_all
 from matinee.plans.models import MODELS, Model
 from matinee.session import concurrently
 from matinee.sources.tables import Sources
+from matinee.storage.scratch import in_scratch_scope
 from matinee.storage.warehouse import Warehouse
 
 
@@ -56,6 +57,7 @@ def build_report(warehouse: Warehouse, models: list[Model]) -> DataFrame:
     )
 
 
+@in_scratch_scope
 def build_models(
     spark: SparkSession,
     source_dir: str,
@@ -69,6 +71,7 @@ def build_models(
     return build_report(warehouse, models)
 
 
+@in_scratch_scope
 def build_all_models(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pause_after_level: int = 1
 ) -> DataFrame:

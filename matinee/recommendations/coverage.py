@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matinee.customers.history import join_by_film
 from matinee.films.keywords import film_groups
+from matinee.operators.skew import salted_join
 from matinee.recommendations.evidence import Evidence
 from matinee.recommendations.rules import WATCHED, Rule
 from matinee.recommendations.shelves import SHELF, ranked_films, shelve, shelves_of_interest
@@ -34,7 +35,7 @@ class Coverage:
 
     def rules_met(self, pairs: DataFrame) -> DataFrame:
         """``customer_id``, ``film_id`` and ``rules`` for those ``pairs`` whose film is ranked."""
-        sources = self._evidence.sources
+        sources, watched = self._evidence.sources, self._evidence.watched
         rule_tables = {
             Rule.CATEGORY: sources.film_category.distinct().withColumnRenamed("category_id", "top_category"),
             Rule.ACTOR: sources.film_actor.distinct().withColumnRenamed("actor_id", "top_actor"),
@@ -43,7 +44,8 @@ class Coverage:
         films = self._ranked.join(self._groups, "film_id", "left")
         # A group is named after one of its films, so a film outside all groups can stand in for its own.
         films = films.withColumn("group_id", F.coalesce("group_id", "film_id"))
-        pairs = pairs.join(films, "film_id").join(self._evidence.tastes, "customer_id")
+        pairs = salted_join(pairs, films, "film_id", spread_by="customer_id", keys_as_in=watched)
+        pairs = salted_join(pairs, self._evidence.tastes, "customer_id", spread_by="film_id", keys_as_in=watched)
         for rule, table in rule_tables.items():
             pairs = pairs.join(table.withColumn(rule.column, F.lit(True)), table.columns, "left")
         rules = F.col("rules") + sum(rule.when(F.col(rule.column)) for rule in rule_tables)

@@ -10,7 +10,7 @@ from matinee.functions.calendar import first_of_month, instant, month_start
 from matinee.operators.ranking import top_k_per_group
 from matinee.sources.layout import month_folder
 from matinee.sources.tables import Sources
-from matinee.storage.scratch import materialize
+from matinee.storage.scratch import in_scratch_scope, materialize
 from matinee.storage.table import TableSpec
 from matinee.storage.warehouse import Warehouse
 
@@ -94,6 +94,7 @@ def category_top_films(
     return top_films(category_film_rentals(spark, source_dir, start, end), top)
 
 
+@in_scratch_scope
 def category_top_films_monthly(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, month: datetime | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from matinee.session import concurrently
 from matinee.sources.layout import in_month_folders, partition_columns
 from matinee.sources.schemas import RENTAL
 from matinee.sources.tables import Sources
-from matinee.storage.scratch import materialize
+from matinee.storage.scratch import in_scratch_scope, materialize
 from matinee.storage.table import StoredTable, TableSpec
 from matinee.storage.warehouse import Warehouse
 
@@ -135,6 +135,7 @@ def rental_feed_validation(spark: SparkSession, source_dir: str, warehouse_dir:
     return land_changes(Sources.read(spark, source_dir).rental_feed, Warehouse(spark, warehouse_dir))
 
 
+@in_scratch_scope
 def rental_feed_merge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the hourly exports' new and corrected rentals into the stored rentals, copying those first if needed."""
     sources, warehouse = Sources.read(spark, source_dir), Warehouse(spark, warehouse_dir)

@@ -1,9 +1,9 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +18,12 @@ _SCOPE = "matinee.scratchScope"
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path inside the cluster's checkpoint folder. What is written there lasts as long as the application."""
-    parent = spark.sparkContext.getLocalProperty(_SCOPE) or _application_dir(spark, _shared_dir(spark))
-    return f"{parent}/{label}-{uuid4().hex}"
+    return f"{_application_dir(spark, _shared_dir(spark))}/{label}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove a block's intermediate results when it ends, so that a job which runs for months does not pile them up."""
+    """Remove what a block materializes when it ends, so that a long-lived application does not pile it up."""
     outer = spark.sparkContext.getLocalProperty(_SCOPE)
     with Folder(spark, _application_dir(spark, _shared_dir(spark))).child_for_block("scope") as path:
         spark.sparkContext.setLocalProperty(_SCOPE, path)
@@ -34,6 +33,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             spark.sparkContext.setLocalProperty(_SCOPE, outer)
 
 
+def in_scratch_scope(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a :func:`scratch_scope`. Only for jobs whose result reads nothing but stored tables."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the written result, in the session ``reader`` if given.
 
@@ -41,7 +51,8 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     later steps prune columns and plan joins by its true size.
     """
     spark = reader or rows.sparkSession
-    path = scratch_path(spark, "step")
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    path = f"{scope}/step-{uuid4().hex}" if scope else scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

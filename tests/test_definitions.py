@@ -5,9 +5,11 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from matinee.cli import JOBS
-from matinee.definitions import PACKAGE_DIR
+from matinee.definitions import PACKAGE_DIR, definition
+from matinee.films.rankings import BLENDED_RANK
 from matinee.plans.models import MODELS
-from tests.compare import assert_matches_definition, rows
+from matinee.recommendations.recommender import POSITION
+from tests.compare import assert_matches_definition, assert_matches_sql, rows
 from tests.tables import awkward_chain, only_filled_columns, write_tables
 
 DEFINED = {path.stem for path in PACKAGE_DIR.rglob("*.sql")}
@@ -58,6 +60,28 @@ def test_routes_for_large_tables(spark, awkward_dir, name):
     assert_matches_definition(EXACT_JOBS[name](spark, awkward_dir), name, awkward_dir)
 
 
+@pytest.mark.parametrize("category, actor, keyword, top_ten", [(5, 1, 0, 2), (0, 3, 1, 7)])
+def test_any_rule_weights_give_the_brute_force_lists(spark, awkward_dir, category, actor, keyword, top_ten):
+    statement = f"""
+        SELECT
+            customer_id,
+            rank() OVER (PARTITION BY customer_id ORDER BY score DESC, {BLENDED_RANK}, film_id) AS {POSITION},
+            film_id,
+            score AS overall_score
+        FROM (
+            SELECT
+                *,
+                {category} * category_match + {actor} * actor_match + {keyword} * keyword_match
+                    + {top_ten} * top_ten_overall_match AS score
+            FROM ({definition("all_film_matches")})
+        )
+        WHERE score > 0
+        QUALIFY {POSITION} <= 10
+    """
+    lists = EXACT_JOBS["recommendations_weighted"](spark, awkward_dir, category, actor, keyword, top_ten)
+    assert assert_matches_sql(lists, statement, awkward_dir) > 0
+
+
 def test_source_checks_are_all_reported_for_empty_tables(spark, source_dirs):
     findings = EXACT_JOBS["source_checks"](spark, source_dirs["empty"])
     assert rows(findings, "rows_checked", "failures") == [(0, 0)] * 41
