@@ -8,9 +8,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.session import default_setting
 from matinee.storage.folder import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A Spark local property, so that steps which run concurrently inherit it.
 _SCOPE = "matinee.scratchScope"
@@ -51,12 +53,34 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     later steps prune columns and plan joins by its true size.
     """
     spark = reader or rows.sparkSession
-    scope = spark.sparkContext.getLocalProperty(_SCOPE)
-    path = f"{scope}/step-{uuid4().hex}" if scope else scratch_path(spark, "step")
+    path = _step_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialize the result of a function of a DataFrame, and free the disk that it needed on the way.
+
+    What the function materializes itself is removed at its end, and shuffle files after each write.
+    """
+
+    @wraps(step)
+    def run(first: DataFrame, *arguments, **options) -> DataFrame:
+        spark = first.sparkSession
+        path = _step_path(spark)
+        with scratch_scope(spark), default_setting(spark, FREE_SHUFFLE_FILES, "true"):
+            rows = step(first, *arguments, **options)
+            rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return run
+
+
+def _step_path(spark: SparkSession) -> str:
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    return f"{scope}/step-{uuid4().hex}" if scope else scratch_path(spark, "step")
+
+
 @cache
 def _application_dir(spark: SparkSession, shared_dir: str) -> str:
     return Folder(spark, shared_dir).child_until_exit("matinee")
