@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.corpus import read_table
+from matinee.llm.decontamination import benchmark_overlaps
 from matinee.llm.encoding import vocabulary_file
+from matinee.llm.lm_scoring import score_documents
+from matinee.llm.packing import cut_pieces, place_pieces
+from matinee.llm.quality import judge_quality
 from matinee.llm.simhash import near_duplicate_groups
+from matinee.llm.substring_dedup import remove_repeated_words
+from matinee.llm.suffix_dedup import remove_repeated_bytes
 from matinee.llm.token_counts import length_histogram
 from matinee.llm.token_store import read_token_store, write_token_store
 from matinee.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
@@ -47,3 +53,43 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's fingerprint and group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, source_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark."""
+    return benchmark_overlaps(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def repeated_word_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without the sequences of 35 words that occur twice."""
+    cut = remove_repeated_words(read_table(spark, source_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_byte_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur twice."""
+    cut = remove_repeated_bytes(read_table(spark, source_dir, "documents"))
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing_report(read_table(spark, source_dir, "documents"))
+
+
+def packing_report(docs: DataFrame) -> DataFrame:
+    """The placed pieces of the documents, with a checksum instead of their ids."""
+    pieces = cut_pieces(docs, vocabulary_file(BYTE_VOCABULARY), END_ID)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's measures, and whether the quality rules keep it."""
+    return judge_quality(read_table(spark, source_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's probability under models that learn from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_documents(read_table(spark, source_dir, "documents"), held_out, vocabulary_file(BYTE_VOCABULARY))

@@ -14,6 +14,10 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
+def lower_ascii(texts: Ragged) -> Ragged:
+    return Ragged(np.frombuffer(texts.values.tobytes().lower(), np.uint8), texts.offsets)
+
+
 def word_bounds(texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where in the bytes each word starts and ends, and the offsets of each text's words."""
     in_word = ~is_space(texts.values)
