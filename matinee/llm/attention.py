@@ -119,7 +119,7 @@ class AttentionModel:
 
     def gradient(self, weights: Weights, windows: Windows) -> np.ndarray:
         """Of the summed negative log-likelihood of the counted positions' classes, as a vector like ``parameters``."""
-        inputs, queries, attention, attended, odds = self._forward(weights, windows.rows)
+        inputs, keys, queries, attention, attended, odds = self._forward(weights, windows.rows)
         width, counts = self.settings.width, windows.counts.ravel()
         flat_inputs = inputs.reshape(-1, width)
 
@@ -127,7 +127,7 @@ class AttentionModel:
         by_logit *= (counts / _row_sums(odds))[:, None]
         by_logit.ravel()[_cells(windows.classes, odds)] -= counts
         by_attended = (by_logit @ weights.attended_output.T).reshape(inputs.shape)
-        by_score = by_attended @ inputs.mT
+        by_score = by_attended @ keys
         by_score -= _row_sums(by_attended * attended)[..., None]
         by_score *= attention
         by_query = (by_score @ inputs).reshape(-1, width)
@@ -146,18 +146,19 @@ class AttentionModel:
         return np.concatenate([part.ravel() for part in by_weight], dtype=odds.dtype)
 
     def _forward(self, weights: Weights, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The embeddings, queries, attention and attended values of windows, and each position's odds per class."""
+        """The embeddings, keys, queries, attention and attended values of windows, and their odds per class."""
         inputs = weights.embeddings.take(rows, axis=0)
         flat_inputs = inputs.reshape(-1, self.settings.width)
         queries = (flat_inputs @ weights.query_key).reshape(inputs.shape)
-        attention = _capped_exp(queries @ inputs.mT)
+        keys = np.ascontiguousarray(inputs.mT)
+        attention = _capped_exp(queries @ keys)
         attention *= np.exp(weights.distance_bias)[self._distances] * self._is_visible
         attention /= _row_sums(attention)[..., None]
         attended = attention @ inputs
         logits = flat_inputs @ weights.own_output
         logits += attended.reshape(flat_inputs.shape) @ weights.attended_output
         logits += weights.class_bias
-        return inputs, queries, attention, attended, _capped_exp(logits)
+        return inputs, keys, queries, attention, attended, _capped_exp(logits)
 
     def trained(self, portions: Iterator[Ragged]) -> tuple[np.ndarray, int]:
         """The parameters after one pass of Adam over some texts, and the number of their tokens."""

@@ -13,14 +13,16 @@ import numpy as np
 
 Pattern = tuple[int, ...]
 
-PRICING_ROUNDS = 40
-STEPS_PER_ROUND = 100
-PRICE_RATE = 0.01
-USE_RATE = 20.0
+PRICINGS = 40
+STEPS_PER_PRICING = 60
+
+# A price is multiplied by its demand over its cover, to this power. Uses answer to prices by the inverse.
+PRICE_RATE = 0.002
+MAX_EXPONENT = 3.0
 
 # A pattern with fewer uses than this, relative to its scarcest length, leaves the program. New ones start above it.
 NEGLIGIBLE_SHARE = 1e-4
-STARTING_SHARE = 1e-2
+STARTING_SHARE = 0.1
 
 # The fractional parts from which rounding goes up. The best of these roundings is taken.
 ROUNDING_POINTS = (1.0, 0.75, 0.5, 0.25)
@@ -47,23 +49,23 @@ def solve_relaxation(demand: np.ndarray) -> tuple[list[Pattern], np.ndarray]:
         return [], np.empty(0)
     prices = np.where(demand > 0, np.arange(capacity + 1) / capacity, 0)
     pool = {(length,) * (capacity // length): demand[length] / (capacity // length) for length in lengths}
-    for _ in range(PRICING_ROUNDS):
+    for _ in range(PRICINGS):
         for pattern in _dearest_patterns(prices, lengths):
             pool.setdefault(pattern, STARTING_SHARE * min(demand[length] for length in set(pattern)) / len(pattern))
         patterns, uses = list(pool), np.fromiter(pool.values(), float)
         entries = [(row, *entry) for row, pattern in enumerate(patterns) for entry in Counter(pattern).items()]
         rows, columns, counts = np.array(entries).T.copy()
 
-        worth = np.bincount(rows, counts * prices[columns])
-        for _ in range(STEPS_PER_ROUND):
-            cover = np.bincount(columns, counts * uses[rows], len(demand))
-            prices = prices * np.clip(demand / np.maximum(cover, 1e-30), 0.1, 10) ** PRICE_RATE
+        # A pattern costs one bin, so the first step moves its uses by how much more than that it is worth.
+        worth = np.ones(len(patterns))
+        for _ in range(STEPS_PER_PRICING):
             earlier_worth, worth = worth, np.bincount(rows, counts * prices[columns])
-            # Following the change of the prices as well as their level keeps the two from circling each other.
-            uses *= np.exp(np.clip(USE_RATE * (worth - 1) + (worth - earlier_worth) / PRICE_RATE, -1, 1))
+            uses *= np.exp(np.clip((worth - earlier_worth) / PRICE_RATE, -MAX_EXPONENT, MAX_EXPONENT))
+            cover = np.bincount(columns, counts * uses[rows], len(demand))
+            prices[lengths] *= (demand[lengths] / cover[lengths]) ** PRICE_RATE
 
         shares = np.zeros(len(patterns))
-        np.maximum.at(shares, rows, counts * uses[rows] / demand[columns])
+        np.maximum.at(shares, rows, counts * uses[rows] / cover[columns])
         pool = {patterns[row]: uses[row] for row in np.flatnonzero(shares >= NEGLIGIBLE_SHARE)}
     return list(pool), np.fromiter(pool.values(), float)
 

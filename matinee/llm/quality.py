@@ -43,9 +43,9 @@ class QualityRules:
     min_reference_documents: int = 10
     min_chars_to_compare: int = 100
     min_words_to_compare: int = 50
-    max_class_distance: float = 0.22
-    max_word_distance: float = 0.3
-    chance_allowance: float = 3.0
+    max_class_distance: float = 0.2
+    max_word_distance: float = 0.22
+    chance_allowance: float = 1.5
 
     def fail_base(self, profiles: TextProfiles) -> np.ndarray:
         is_repetitive = 100 * profiles.n_repeat_words > self.max_repeat_percent * profiles.n_words
