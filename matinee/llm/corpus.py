@@ -58,6 +58,11 @@ def lookup_join(
     return salted_join(rows, lookup, on, how, spread_by=spread_by)
 
 
+def join_to_texts(texts: DataFrame, results: DataFrame, on: str, how: str) -> DataFrame:
+    """Join narrow ``results``, about one row per text. They are hashed by partition, so no text is ever sorted."""
+    return texts.join(results.hint("shuffle_hash"), on, how)
+
+
 def broadcast_object(spark: SparkSession, instance: object) -> Broadcast:
     """Broadcast an object of fixed size together with the code of its class."""
     return spark.sparkContext.broadcast(_WithCode(instance))

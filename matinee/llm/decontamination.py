@@ -2,7 +2,8 @@
 
 A spaced seed is the hash of the words that a fixed mask picks out at one position. Documents and
 benchmark items are joined on their seeds, and the words around each hit are then compared one by
-one. Everything here is built from DataFrame functions; no Python runs on the executors.
+one. A filter of fixed size keeps nearly all other seeds out of that join, so texts are read once and
+never shuffled. Everything here is built from DataFrame functions; no Python runs on the executors.
 """
 
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.corpus import lookup_join, row_key, whole_row
+from matinee.llm.corpus import join_to_texts, row_key, whole_row
 from matinee.operators.skew import salted_join
 from matinee.storage.scratch import materialize, materialized
 
@@ -20,6 +21,9 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 # Positions are listed for so many words at a time, so that none of their rows carries a whole text.
 WORDS_PER_STRETCH = 128
 
+# The Bloom filter over the benchmark's seeds has at most this many 64-bit cells. A seed sets three bits of one.
+FILTER_CELLS = 2**21
+
 
 def _hashed_offsets(mask: str) -> list[int]:
     return [offset for offset, sign in enumerate(mask) if sign == "#"]
@@ -73,26 +77,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows, with all their columns, in which :func:`benchmark_overlaps` finds nothing."""
     keyed = docs.select(row_key(), whole_row())
-    return keyed.join(_contaminated(docs, benchmark, overlap), "key", "left_anti").select("row.*")
+    return join_to_texts(keyed, _contaminated(docs, benchmark, overlap), "key", "left_anti").select("row.*")
 
 
 @materialized
 def _contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """``key``, ``item_id`` and ``n_hits`` of the rows with a verified overlap."""
     probes = materialize(_probes(benchmark, overlap))
-    wanted = materialize(probes.select("seed").distinct())
-
-    texts = docs.select(row_key(), "text")
-    seeds = _seeds(texts.select("key", _words()), overlap).select("key", "position", "seed")
-    found = lookup_join(seeds, wanted, "seed", "left_semi", row_bytes=16, spread_by="key")
-    hits = materialize(found.groupBy("key").agg(F.collect_set(F.struct("position", "seed")).alias("hits")))
-
-    def with_context(hit: Column) -> Column:
-        return hit.withField("context", _context(F.col("padded"), hit.position, overlap))
-
-    suspects = texts.join(hits, "key").select("key", "hits", _padded(_words(), overlap).alias("padded"))
-    surrounded = suspects.select("key", F.inline(F.transform("hits", with_context)))
-    aligned = salted_join(surrounded, probes, "seed", spread_by="key", keys_as_in=hits.select(F.inline("hits")))
+    seeds = _seeds(docs.select(row_key(), _words()), overlap)
+    aligned = salted_join(materialize(_possible_hits(seeds, probes)), probes, "seed", spread_by="key")
     agreeing = aligned.withColumn("same", F.zip_with("context", "item_context", lambda word, other: word == other))
     in_best_window = F.array_max(
         F.transform(
@@ -104,12 +97,21 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Da
     return verified.groupBy("key").agg(F.min("item_id").alias("item_id"), F.count_distinct("position").alias("n_hits"))
 
 
+def _possible_hits(seeds: DataFrame, probes: DataFrame) -> DataFrame:
+    """All rows whose ``seed`` is among the probes', and a few others."""
+    cell = F.pmod("seed", F.lit(FILTER_CELLS)).alias("cell")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (40, 48, 56)))
+    bloom_filter = F.broadcast(probes.groupBy(cell).agg(F.bit_or(bits).alias("bits")))
+    looked_up = seeds.select("*", cell).join(bloom_filter, "cell")
+    return looked_up.where(bits.bitwiseAND(F.col("bits")) == bits).select(*seeds.columns)
+
+
 def _probes(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """Each distinct ``seed`` and ``item_context`` of the items, with the equal words ``needed`` and an ``item_id``."""
     items = benchmark.select("item_id", _words())
     needed = F.least(F.size("words"), F.lit(overlap.window - overlap.substitutions))
-    seeds = _seeds(items.withColumn("needed", needed), overlap)
-    return seeds.groupBy("seed", F.col("context").alias("item_context"), "needed").agg(F.min("item_id").alias("item_id"))
+    seeds = _seeds(items.withColumn("needed", needed), overlap).withColumnRenamed("context", "item_context")
+    return seeds.groupBy("seed", "item_context", "needed").agg(F.min("item_id").alias("item_id"))
 
 
 def _words() -> Column:

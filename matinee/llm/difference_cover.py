@@ -63,11 +63,11 @@ def _merged_ranks(suffixes: DataFrame, stride: int) -> DataFrame:
     """
     unused = F.lit(NOTHING)
     keys = [
-        (F.col("first"), F.col("next_rank"), unused),
+        (F.col("first"), F.col("second_rank"), unused),
         (F.col("rank"), unused, unused),
-        (F.col("first"), F.col("second"), F.col("rank_after_next")),
+        (F.col("first"), F.col("second"), F.col("third_rank")),
     ]
-    informed = suffixes.withColumns({"next_rank": _ahead("rank", 1, stride), "rank_after_next": _ahead("rank", 2, stride)})
+    informed = suffixes.withColumns({"second_rank": _ahead("rank", 1, stride), "third_rank": _ahead("rank", 2, stride)})
     merge = F.col("merge")
     entries = informed.withColumn("merge", F.explode(F.array("residue", (F.col("residue") + 2) % 3))).select(
         "merge",

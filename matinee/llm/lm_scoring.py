@@ -64,10 +64,10 @@ def _attention_scores(texts: DataFrame, vocabulary: str, settings: ModelSettings
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "ids"):
             ids = Ragged.from_binary(rows["ids"], id_type)
-            scored = rows.drop_columns("ids").append_column("score", pa.array(model.log_probabilities(ids) / np.log(10)))
-            yield scored.append_column("n_subwords", pa.array(ids.lengths()))
+            sized = rows.drop_columns("ids").append_column("n_subwords", pa.array(ids.lengths()))
+            yield sized.append_column("score", pa.array(model.log_probabilities(ids) / np.log(10)))
 
-    scores = encoded.mapInArrow(score, f"{carried}, score double, n_subwords long")
+    scores = encoded.mapInArrow(score, f"{carried}, n_subwords long, score double")
     return scores.groupBy("key").agg(*[F.max(column).alias(column) for column in ("score", "n_subwords")])
 
 

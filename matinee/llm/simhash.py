@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm.arrays import Ragged, changes, ranges, slices
 from matinee.llm.bit_slices import close_pairs
-from matinee.llm.corpus import row_key, utf8, whole_row
+from matinee.llm.corpus import join_to_texts, row_key, utf8, whole_row
 from matinee.llm.words import span_hashes, word_bounds
 from matinee.operators.graphs import connected_components
 from matinee.operators.skew import salted_join
@@ -53,7 +53,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns: that of the smallest id."""
     leaders = _grouped(docs, shingle_words, max_distance).where(F.col("key") == F.col("leader")).select("key")
-    kept = docs.select(row_key(), whole_row()).join(leaders, "key", "left_semi")
+    kept = join_to_texts(docs.select(row_key(), whole_row()), leaders, "key", "left_semi")
     numbered = kept.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
     return numbered.where(F.col("copy") == 1).select("row.*")
 

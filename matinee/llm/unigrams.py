@@ -74,7 +74,8 @@ def _sum_up(block: pa.Table, answers: pa.Table) -> pa.Table:
     records = from_parcels(answers, WORD_COUNT)
     counts = records["count"][np.argsort(records["hash"])]
     # Each of a word's c occurrences is one c-th of a kind of token, so the learned texts' kinds add up to V.
-    per_token = {"n_known": np.minimum(counts, 1), "log_counts": np.log10(counts + 1), "kinds": 1 / np.maximum(counts, 1)}
+    kinds = 1 / np.maximum(counts, 1)
+    per_token = {"n_known": np.minimum(counts, 1), "log_counts": np.log10(counts + 1), "kinds": kinds}
     summed = block.drop_columns(["text", "bucket"]).append_column("n_tokens", [tokens.lengths()])
     for name, values in per_token.items():
         summed = summed.append_column(name, [np.add.reduceat(values[tokens.values], tokens.offsets[:-1])])

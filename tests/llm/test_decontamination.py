@@ -36,7 +36,7 @@ def planted() -> list[tuple]:
     passages += [replaced(ITEMS[0][1], tuple(rng.sample(range(13), 3))) for _ in range(10)]
     passages += [" ".join(ITEMS[2][1].split()[120 : 120 + n_words]) for n_words in (8, 10, 11, 150)]
     passages += [ITEMS[1][1].upper().replace(" ", ",\n"), ITEMS[3][1], replaced(ITEMS[3][1], (8,)), ITEMS[4][1]]
-    texts = [f"{prose(rng, rng.choice([0, 3, 120, 126]))} {passage} {prose(rng, rng.choice([0, 9]))}" for passage in passages]
+    texts = [f"{prose(rng, rng.choice([0, 3, 124]))} {text} {prose(rng, rng.choice([0, 9]))}" for text in passages]
     return [*enumerate(texts), *odd_rows(), (None, ITEMS[1][1]), (10_101, ITEMS[1][1])]
 
 

@@ -30,7 +30,7 @@ def test_each_stage_takes_out_its_case_and_the_rest_is_packed(spark, frame, byte
     frame([*documents, documents[5]], SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
     frame([(1, question)], SCHEMAS["benchmark"]).write.parquet(f"{tmp_path}/benchmark.parquet")
 
-    tokenizer = Tokenizer.from_file(byte_vocabulary)
+    tokenizer, left = Tokenizer.from_file(byte_vocabulary), clean | openings
     assert rows(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "ids_crc32") == [
-        (doc_id, crc32(np.array([*tokenizer.encode(text).ids, 2], "<u4"))) for doc_id, text in (clean | openings).items()
+        (doc_id, crc32(np.array([*tokenizer.encode(text).ids, 2], "<u4"))) for doc_id, text in left.items()
     ]

@@ -80,8 +80,8 @@ def test_word_removal_equals_brute_force(documents, many_buckets, window):
 def test_byte_removal_equals_brute_force(documents, many_buckets, window):
     corpus = patchwork(window // 5)
     expected = [
-        (doc_id, len(text), sum(is_covered), sum(goes for goes, _ in groupby(is_covered)), bytes(kept(text, is_covered)))
-        for doc_id, text, is_covered in covered(corpus, bytes, window)
+        (doc_id, len(text), sum(removed), sum(goes for goes, _ in groupby(removed)), bytes(kept(text, removed)))
+        for doc_id, text, removed in covered(corpus, bytes, window)
     ]
     found = remove_repeated_bytes(documents(corpus), window).collect()
     assert_same_rows([(*row[:3], len(row.spans), bytes(row.kept)) for row in found], expected)
@@ -109,7 +109,7 @@ def test_a_passage_is_phrased_alike_wherever_it_stands():
 
 def test_cutting_leaves_whole_characters_and_drops_emptied_rows(documents):
     passage = prose(random.Random(6), 100)
-    docs = documents([(1, f"one é{passage}é two"), (2, f"uno ɩ{passage}è dos"), (3, f" {passage}"), (4, None), (5, "x")])
+    docs = documents(list(enumerate([f"one é{passage}é two", f"uno ɩ{passage}è dos", f" {passage}", None, "x"], 1)))
     cut = cut_repeated_passages(docs)
     assert cut.columns == docs.columns
     assert rows(cut, "doc_id", "text") == [(1, "one  two"), (2, "uno  dos"), (4, ""), (5, "x")]
