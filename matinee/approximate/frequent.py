@@ -15,6 +15,8 @@ TRACKED_FILMS = 49_152
 # The input partitions' sketches are first merged in this many groups, so that no task merges them all.
 MERGE_GROUPS = 64
 
+RESERVES_PER_PLACE = 4
+
 
 def estimate_top_films(sources: Sources, top: int = TOP_FILMS, tracked_films: int = TRACKED_FILMS) -> DataFrame:
     """The ``top`` films of each category by estimated ``rentals``, with the category's exact total."""
@@ -33,13 +35,13 @@ def estimate_top_films(sources: Sources, top: int = TOP_FILMS, tracked_films: in
     )
     counts = categories.select("category_id", F.inline("films")).toDF("category_id", "film_id", "rentals")
 
-    # Where very many films are about equally rare, a sketch can forget nearly all of them and leave
-    # the list short. Such a category is counted exactly.
-    emptied = categories.where((F.size("films") < top) & (F.col("category_rentals") > tracked_films))
-    if not emptied.isEmpty():
-        exact = rentals.join(emptied, "category_id", "left_semi").groupBy("category_id", "film_id").count()
-        counts = counts.join(emptied, "category_id", "left_anti").union(exact)
-    listed = top_films(counts, top).join(categories, "category_id")
+    # Where very many films are about equally rare, a sketch can forget nearly all of them. So a few
+    # rented films, one from each of some hash slots, always stand by at the least count they can have.
+    slot = F.pmod(F.xxhash64("film_id"), F.lit(RESERVES_PER_PLACE * top))
+    reserves = rentals.groupBy("category_id", slot).agg(F.min("film_id").alias("film_id"))
+    contenders = counts.union(reserves.select("category_id", "film_id", F.lit(1)))
+    estimates = contenders.groupBy("category_id", "film_id").agg(F.max("rentals").alias("rentals"))
+    listed = top_films(estimates, top).join(categories, "category_id")
     return listed.select("category_id", "ranked", "film_id", "rentals", "category_rentals")
 
 

@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from matinee.session import concurrently
 
-# Features are a fixed-size vector on every machine, so a column of labels must not have more values than this.
-MAX_LABELS = 1000
-
 # A slight ridge penalty keeps a fit defined when features are redundant or separate the outcomes.
 RIDGE = 1e-4
 
@@ -23,10 +20,7 @@ SETTLED = 2e-3
 
 def label_counts(rows: DataFrame, label: str) -> dict[int, int]:
     """The number of rows per value of a column with few values, such as the category, in order of value."""
-    counts = rows.groupBy(label).count().orderBy(label).take(MAX_LABELS + 1)
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"{label} has more than {MAX_LABELS} values, too many to use as features.")
-    return dict(counts)
+    return dict(sorted(rows.groupBy(label).count().collect()))
 
 
 def with_clusters(rows: DataFrame, point: Column, clusters: int, max_iterations: int, starts: int = 1) -> DataFrame:

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 
 from matinee.customers.history import watched_films
+from matinee.functions.text import plain_words
 from matinee.learning.categories import predicted_film_category, suggest_categories
 from matinee.learning.lapse import estimate_lapses, predicted_customer_lapse
+from matinee.learning.neighbours import nearest_neighbours
 from matinee.learning.recommendations import learned_film_recommendations
 from matinee.learning.segments import customer_taste_segments
-from matinee.learning.similarity import learned_film_similarity
+from matinee.learning.similarity import film_vectors, learned_film_similarity
 from matinee.learning.value import predicted_customer_value
 from matinee.learning.weights import TERMS, learned_match_weights
 from matinee.sources.tables import Sources
@@ -163,7 +165,9 @@ def test_films_close_in_meaning_share_categories_even_without_shared_words(spark
         categories[film].add(category)
     by_chance = np.mean([bool(own & other) for own in categories.values() for other in categories.values()])
 
-    pairs = rows(learned_film_similarity(spark, source_dir))
+    listed = rows(learned_film_similarity(spark, source_dir))
+    assert len({film for film, *_ in listed}) == Sources.read(spark, source_dir).film.count()
+    pairs = [pair for pair in listed if pair[1] is not None]
     assert all(film != other and -1 <= similarity <= 1 for film, other, similarity, _, _ in pairs)
     assert set(Counter(film for film, *_ in pairs).values()) == {10}
     related = [(bool(categories[film] & categories[other]), shared_words) for film, other, _, shared_words, _ in pairs]
@@ -189,3 +193,18 @@ def test_estimates_are_finite_with_next_to_nothing_to_learn_from(spark, tables,
     )
     estimates = [row[-1] for row in rows(job(spark, source_dir))]
     assert estimates and np.isfinite(estimates).all()
+
+
+@pytest.mark.parametrize("scale", ["small", "large"])
+def test_the_neighbour_search_keeps_its_recall_as_the_catalogue_grows(spark, sample_dirs, record_property, scale):
+    film = Sources.read(spark, sample_dirs[scale]).film
+    vectors = film_vectors(film.select("film_id", plain_words(film.description).alias("words")))
+    ids, *axes = zip(*rows(vectors))
+    similarities = np.transpose(axes) @ axes
+    np.fill_diagonal(similarities, -np.inf)
+    tenth_best = dict(zip(ids, np.partition(similarities, -10)[:, -10]))
+
+    found = rows(nearest_neighbours(vectors, 10), "id", "similarity")
+    recall = sum(similarity >= tenth_best[id_] - 1e-9 for id_, similarity in found) / (10 * len(ids))
+    record_property("recall", recall)
+    assert recall >= 0.95
