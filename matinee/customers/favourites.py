@@ -13,6 +13,8 @@ from matinee.storage.scratch import in_scratch_scope, materialize
 from matinee.storage.table import TableSpec
 from matinee.storage.warehouse import Warehouse
 
+LABEL_KINDS = ("top_category", "top_actor")
+
 CUSTOMER_FAVOURITES = TableSpec(
     name="customer_favourites",
     description="One row per customer with a rental: their favourite category and actor, and their films.",
@@ -24,7 +26,13 @@ CUSTOMER_FAVOURITES = TableSpec(
         "films": "The film of each of their rentals, ascending, repeats kept.",
         "film_count": "The number of different films that they rented.",
     },
-)
+).with_key_checks()
+
+
+def film_labels(sources: Sources) -> DataFrame:
+    """``film_id``, ``label`` and ``kind`` for categories and actors; the kind is an index into ``LABEL_KINDS``."""
+    kinds = enumerate([sources.film_category, sources.film_actor])
+    return union_all(table.toDF("film_id", "label").withColumn("kind", F.lit(kind)) for kind, table in kinds)
 
 
 def rentals_per_label(watched: DataFrame, labels: DataFrame, label: str) -> DataFrame:
@@ -37,13 +45,8 @@ def tastes(watched: DataFrame, sources: Sources) -> DataFrame:
 
     Categories, actors and the totals are counted together, so the rentals are shuffled by customer only once.
     """
-    label_tables = {"top_category": sources.film_category, "top_actor": sources.film_actor}
-    labels = union_all(
-        table.toDF("film_id", "label").withColumn("kind", F.lit(kind))
-        for kind, table in enumerate(label_tables.values())
-    )
     counts = aggregate_within(
-        union_all([join_by_film(watched, labels), watched]),
+        union_all([join_by_film(watched, film_labels(sources)), watched]),
         "customer_id",
         ["kind", "label"],
         [F.sum("rentals").alias("rentals"), F.count("*").alias("film_count")],
@@ -51,7 +54,7 @@ def tastes(watched: DataFrame, sources: Sources) -> DataFrame:
     )
     standing = F.struct(-F.col("rentals"), "label")
     favourites = [
-        F.min(F.when(F.col("kind") == kind, standing))["label"].alias(name) for kind, name in enumerate(label_tables)
+        F.min(F.when(F.col("kind") == kind, standing))["label"].alias(name) for kind, name in enumerate(LABEL_KINDS)
     ]
     totals = [F.max(F.when(F.col("kind").isNull(), F.col(name))).alias(name) for name in ("rentals", "film_count")]
     return counts.groupBy("customer_id").agg(*favourites, *totals)

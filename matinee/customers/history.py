@@ -21,7 +21,7 @@ CUSTOMER_BASE_INFORMATION = TableSpec(
         "title": "The film's title, exactly as in the catalogue.",
         "description": "The film's description, exactly as in the catalogue.",
     },
-)
+).with_key_checks()
 
 
 def known_customer_rentals(sources: Sources) -> DataFrame:

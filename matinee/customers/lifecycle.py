@@ -39,7 +39,7 @@ CUSTOMER_LIFECYCLE = TableSpec(
         "last_rental_date": "The date of their last rental; null if that one is undated.",
         "top_3_favourite_actors": "JSON list of rank and actor_id; a null actor stands for films without a cast.",
     },
-)
+).with_key_checks()
 
 
 def paid_history(sources: Sources, *per_customer: Column) -> DataFrame:
@@ -62,6 +62,22 @@ def mean_gap(first: Column | str, last: Column | str, dated_entries: Column) ->
     return ratio(calendar_days(first, last), dated_entries - 1)
 
 
+def entry_order() -> Column:
+    """A rental as a struct that sorts by date, undated ones last, and then by id."""
+    return F.struct(F.col("rental_date").isNull().alias("undated"), "rental_date", "rental_id", "inventory_id")
+
+
+def actor_order() -> list[Column]:
+    return [F.desc("rentals"), F.asc_nulls_last("actor_id")]
+
+
+def with_titles(customers: DataFrame, sources: Sources) -> DataFrame:
+    """Add ``first_film`` and ``last_film``, the titles on ``first_copy`` and ``last_copy``."""
+    titles = sources.inventory.join(sources.film, "film_id").select("inventory_id", "title")
+    with_first = customers.join(titles.toDF("first_copy", "first_film"), "first_copy", "left")
+    return with_first.join(titles.toDF("last_copy", "last_film"), "last_copy", "left")
+
+
 def top_actors(sources: Sources, k: int = TOP_ACTORS) -> DataFrame:
     """Each known customer's ``k`` most rented actors.
 
@@ -78,8 +94,7 @@ def summarise_histories(sources: Sources, gap_per_payment: bool = True) -> DataF
     By default a rental enters the mean gap once per payment, so a late fee adds a gap of zero days.
     Pass ``gap_per_payment=False`` to count every rental once.
     """
-    is_dated = F.col("rental_date").isNotNull()
-    in_order = F.struct((~is_dated).alias("undated"), "rental_date", "rental_id", "inventory_id")
+    is_dated, in_order = F.col("rental_date").isNotNull(), entry_order()
     history = paid_history(
         sources,
         F.min(in_order)["inventory_id"].alias("first_copy"),
@@ -88,17 +103,12 @@ def summarise_histories(sources: Sources, gap_per_payment: bool = True) -> DataF
     )
     entries = F.coalesce("payments", F.lit(1)) if gap_per_payment else F.lit(1)
     gap = mean_gap(F.min("rental_date"), F.max("rental_date"), F.sum(F.when(is_dated, entries)))
-    titles = sources.inventory.join(sources.film, "film_id").select("inventory_id", "title")
-    return (
-        history.groupBy("customer_id", "first_copy", "last_copy", "last_rental_date")
-        .agg(
-            revenue_within(EARLY_PERIOD).alias("first_30_day_revenue"),
-            money_sum("amount").alias("total_revenue"),
-            gap.alias("avg_days_between_rentals"),
-        )
-        .join(titles.toDF("first_copy", "first_film"), "first_copy", "left")
-        .join(titles.toDF("last_copy", "last_film"), "last_copy", "left")
+    customers = history.groupBy("customer_id", "first_copy", "last_copy", "last_rental_date").agg(
+        revenue_within(EARLY_PERIOD).alias("first_30_day_revenue"),
+        money_sum("amount").alias("total_revenue"),
+        gap.alias("avg_days_between_rentals"),
     )
+    return with_titles(customers, sources)
 
 
 def summarise_lifecycles(sources: Sources, gap_per_payment: bool = True, renters_only: bool = False) -> DataFrame:
@@ -111,12 +121,11 @@ def summarise_lifecycles(sources: Sources, gap_per_payment: bool = True, renters
 
 
 def _ranked_actors(sources: Sources, k: int) -> DataFrame:
-    films = count_watched(with_films(sources.rental, sources, "left"))
-    credits = films.join(sources.film_actor.distinct(), "film_id", "left")
+    rented, casts = with_films(sources.rental, sources, "left"), sources.film_actor.distinct()
+    credits = salted_join(count_watched(rented), casts, "film_id", "left", spread_by="customer_id", keys_as_in=rented)
     rentals = F.sum("rentals").alias("rentals")
     counts = aggregate_within(credits, "customer_id", ["actor_id"], [rentals], keys_as_in=sources.rental)
-    order = [F.desc("rentals"), F.asc_nulls_last("actor_id")]
-    return top_k_per_group(counts, ["customer_id"], order, k, "actor_ranked")
+    return top_k_per_group(counts, ["customer_id"], actor_order(), k, "actor_ranked")
 
 
 def customer_lifecycle(

@@ -27,7 +27,7 @@ CUSTOMER_VALUE_TIERS = TableSpec(
         "first_30_day_revenue": "Paid for the rentals of the 30 days from their first; null without any amount.",
         "tier_rank": "platinum, gold or silver from percentile 90, 60 or 30; else bronze or did_not_purchase.",
     },
-)
+).with_key_checks()
 
 
 def early_revenue(sources: Sources) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matinee.customers.history import known_customer_rentals, watched_films, with_films
 from matinee.functions.numbers import ratio
-from matinee.operators.cooccurrence import shared_basket_counts
+from matinee.operators.cooccurrence import closest_items
 from matinee.operators.graphs import page_rank
 from matinee.operators.ranking import top_k_per_group
 from matinee.operators.sequences import in_sequence
@@ -17,18 +17,13 @@ MIN_SHARED_CUSTOMERS = 6
 
 def closest_audiences(watched: DataFrame, min_shared_customers: int, top: int) -> DataFrame:
     """For each film, the ``top`` films with most renters in common, and the Jaccard overlap of the audiences."""
-    shared = shared_basket_counts(watched, "customer_id", "film_id", min_shared_customers)
-    directions = F.array(
-        F.struct(F.col("item").alias("film_id"), F.col("other_item").alias("matched_film_id")),
-        F.struct(F.col("other_item").alias("film_id"), F.col("item").alias("matched_film_id")),
-    )
-    pairs = shared.select(F.inline(directions), F.col("shared").alias("shared_customers"))
-    closest = top_k_per_group(pairs, ["film_id"], [F.desc("shared_customers"), "matched_film_id"], top)
-
-    audiences = watched.groupBy("film_id").agg(F.count("*").alias("audience"))
+    closest = closest_items(watched, "customer_id", "film_id", min_shared_customers, top)
+    # A hit is on nearly every film's list. With the audiences written first, Spark can split that join.
+    audiences = materialize(watched.groupBy("film_id").agg(F.count("*").alias("audience")))
     either = F.col("audience") + F.col("matched_audience") - F.col("shared_customers")
     return (
-        closest.join(audiences, "film_id")
+        closest.toDF("film_id", "matched_film_id", "shared_customers", "ranked")
+        .join(audiences, "film_id")
         .join(audiences.toDF("matched_film_id", "matched_audience"), "matched_film_id")
         .withColumn("overlap", ratio("shared_customers", either))
         .select("film_id", "matched_film_id", "shared_customers", "overlap", "ranked")

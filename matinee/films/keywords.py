@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from matinee.customers.history import known_customer_rentals
 from matinee.functions.text import keywords
+from matinee.operators.cliques import find_cliques
 from matinee.operators.graphs import connected_components
-from matinee.operators.overlap import Matches, overlapping_sets
+from matinee.operators.overlap import Matches, overlapping_sets, overlapping_sets_in_cliques
 from matinee.operators.skew import salted_join
 from matinee.sources.tables import Sources
 from matinee.storage.scratch import in_scratch_scope, materialize
@@ -25,7 +26,7 @@ FILM_KEYWORDS = TableSpec(
         "matched_film_id": "Another rented film with a similar description.",
         "word_matches": "The number of different words that both descriptions use, stop words aside.",
     },
-)
+).with_key_checks()
 
 
 def film_words(film: DataFrame, rentals: DataFrame) -> DataFrame:
@@ -53,6 +54,16 @@ def match_descriptions(words: DataFrame, min_shared_words: int = MIN_SHARED_WORD
     return overlapping_sets(as_sets(words), required=F.lit(min_shared_words))
 
 
+def compact_matches(words: DataFrame) -> Matches:
+    """The matches for jobs that list no pairs: films that share a passage, such as a blurb, are kept as a clique."""
+    return overlapping_sets_in_cliques(as_sets(words), MIN_SHARED_WORDS)
+
+
+def stored_matches(pairs: DataFrame, film: DataFrame) -> Matches:
+    """:func:`compact_matches` for the ``pairs`` of the stored table."""
+    return Matches.from_pairs(pairs, find_cliques(as_sets(materialize(film_words(film, pairs))), MIN_SHARED_WORDS))
+
+
 def film_pairs(matches: Matches) -> DataFrame:
     """Spell out matches as the rows of the stored table."""
     return matches.pairs().toDF(*FILM_KEYWORDS.columns)
@@ -71,16 +82,23 @@ def word_index(words: DataFrame) -> DataFrame:
 
 
 def families(words: DataFrame) -> DataFrame:
-    """Group films that a chain of matches connects. Copies of a description are one node, so they are never paired."""
-    matches = match_descriptions(words)
+    """Group films that a chain of matches connects. Copies and cliques are one node, so they are never paired."""
+    matches = compact_matches(words).flattened()
     groups = film_groups(matches)
-    components = connected_components(matches.links.toDF("source", "target", "shared")).toDF("group_id", "component")
+    bridges = groups.groupBy("film_id").agg(F.min("group_id").alias("source"), F.max("group_id").alias("target"))
+    edges = bridges.drop("film_id").where("source != target").union(matches.links.drop("shared"))
+    components = connected_components(edges).toDF("group_id", "component")
 
     group_sizes = groups.groupBy(F.col("group_id").alias("matched_group_id")).count()
     others = F.col("count") - (F.col("group_id") == F.col("matched_group_id")).cast("int")
-    degrees = matches.links.join(group_sizes, "matched_group_id").groupBy("group_id").agg(F.sum(others).alias("degree"))
+    sized_links = salted_join(matches.links, group_sizes, "matched_group_id", spread_by="group_id")
+    degrees = sized_links.groupBy("group_id").agg(F.sum(others).alias("degree"))
 
-    linked = groups.join(components.join(degrees, "group_id"), "group_id")
+    linked = (
+        salted_join(groups, components.join(degrees, "group_id"), "group_id", spread_by="film_id")
+        .groupBy("film_id")
+        .agg(F.min("component").alias("component"), F.sum("degree").alias("degree"))
+    )
     films = materialize(
         words.join(linked, "film_id", "left").select(
             "film_id",

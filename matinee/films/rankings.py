@@ -26,7 +26,7 @@ FILM_RANKINGS = TableSpec(
         BLENDED_RANK: "Whole part of the weighted mean of its ranks by revenue, rentals and revenue per payer.",
         OVERALL_RANK: "Dense rank by that mean; 1 is best, and films can share a rank.",
     },
-)
+).with_key_checks()
 
 
 def film_payments(sources: Sources) -> DataFrame:

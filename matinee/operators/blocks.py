@@ -23,3 +23,25 @@ def join_in_tiles(left: DataFrame, right: DataFrame) -> DataFrame:
     rows = left.select("*", own_tile.alias("_row"), every_tile.alias("_column")).repartition(tasks, *keys)
     columns = right.select("*", every_tile.alias("_row"), own_tile.alias("_column"))
     return rows.alias("a").join(columns.alias("b"), keys)
+
+
+def pairs_in_blocks(members: DataFrame, *carried: str) -> DataFrame:
+    """Every two rows of ``id``, ``block`` and ``block_size`` in the same block, exactly once.
+
+    They are the structs ``a`` and ``b`` of the id and the ``carried`` columns, in no particular order.
+    Only tiles on one side of the diagonal are made, and within a tile only the members after each.
+    """
+    tiles = F.ceil(F.col("block_size") / TILE_SIZE)
+    own_tile = F.pmod(F.xxhash64("id"), tiles).alias("tile")
+    listed = F.sort_array(F.collect_list(F.struct("id", *carried))).alias("members")
+    lists = members.groupBy("block", tiles.alias("tiles"), own_tile).agg(listed)
+
+    tile, tasks = F.col("tile"), shuffle_partitions(members.sparkSession)
+    cell = ["block", F.least("other_tile", tile).alias("row"), F.greatest("other_tile", tile).alias("column")]
+    dealt = lists.withColumn("other_tile", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    placed = dealt.select(*cell, "members").repartition(tasks, "block", "row", "column")
+    cells = placed.groupBy("block", "row", "column").agg(F.collect_list("members").alias("sides"))
+
+    sides = F.col("sides")
+    partners = F.coalesce(F.get(sides, 1), F.slice(sides[0], F.col("place") + 2, F.size(sides[0])))
+    return cells.select(sides, F.posexplode(sides[0]).alias("place", "a")).select("a", F.explode(partners).alias("b"))

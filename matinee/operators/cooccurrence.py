@@ -1,48 +1,95 @@
-"""Exact counts of the baskets that two items have in common, for items in very many baskets."""
+"""For each item, the items with which it has most baskets in common: exactly, even if some baskets hold everything.
+
+The items of an ordinary basket are paired. The largest baskets are not: each is a bit in a mask per
+item, and what two items share of them is the overlap of their masks. Items that meet nowhere else
+differ only by their masks, so their best partners are worked out once per distinct mask.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.blocks import join_in_tiles
+from matinee.operators.blocks import join_in_tiles, pairs_in_blocks
+from matinee.operators.ranking import top_k_per_group
 from matinee.operators.skew import salted_join
 from matinee.storage.scratch import materialize
 
-# The largest baskets get one bit each in a non-negative 64-bit mask.
+# At most this many of the largest baskets get a bit in a non-negative 64-bit mask.
 TRACKED_BASKETS = 63
 
 
-def shared_basket_counts(contents: DataFrame, basket: str, item: str, at_least: int) -> DataFrame:
-    """``item``, ``other_item`` and ``shared`` for the pairs in ``at_least`` common baskets, lower item first.
-
-    ``contents`` holds distinct, non-null pairs of basket and item and is read several times.
+def closest_items(contents: DataFrame, basket: str, item: str, at_least: int, top: int) -> DataFrame:
+    """``item``, ``other_item``, ``shared`` and ``ranked``: each item's ``top`` partners in ``at_least`` baskets.
 
-    A basket with most of the items would alone produce nearly all pairs, so each item sets aside up
-    to ``at_least - 1`` of the largest baskets. A pair that qualifies still meets in the smallest of
-    its common baskets, and the baskets set aside are then counted from the two items' bit masks.
+    ``contents`` holds distinct, non-null pairs of basket and item and is read several times. Ties go
+    to the lower item.
     """
     entries = contents.select(F.col(basket).alias("block"), F.col(item).alias("id"))
     largest = entries.groupBy("block").count().orderBy(F.desc("count"), "block").take(TRACKED_BASKETS)
-    entries = entries.withColumn("bit", _basket_bit([row.block for row in largest]))
+    entries = entries.withColumn("bit", _basket_bit([block for block, _ in largest]))
+    items = entries.groupBy("id").agg(F.bit_or("bit").alias("mask"), F.count("*").alias("baskets"))
+    items = materialize(items.where(F.col("baskets") >= at_least))
 
-    masks = entries.groupBy("id").agg(F.bit_or("bit").alias("mask"), F.count("*").alias("baskets"))
-    masks = masks.where(F.col("baskets") >= at_least).select(
-        "id", "mask", _lowest_bits("mask", at_least - 1).alias("aside")
-    )
-    paired = materialize(
-        salted_join(entries, masks, "id", spread_by="block").where(F.col("bit").bitwiseAND(F.col("aside")) == 0)
+    masked_baskets, n_masks = _cheapest_masking(items, [size for _, size in largest])
+    is_masked = F.lit(2**masked_baskets - 1)
+    items = items.select("id", F.col("mask").bitwiseAND(is_masked).alias("mask"))
+    ordinary = entries.where(F.col("bit").bitwiseAND(is_masked) == 0)
+    met = _pairs_in_ordinary_baskets(materialize(salted_join(ordinary, items, "id", spread_by="block")))
+
+    def best(pairs: DataFrame) -> DataFrame:
+        qualified = pairs.where(F.col("shared") >= at_least)
+        return top_k_per_group(qualified, ["item"], [F.desc("shared"), "other_item"], top)
+
+    contenders = best(met).drop("ranked").unionByName(_best_by_mask(items, n_masks, at_least, top))
+    return best(contenders.groupBy("item", "other_item").agg(F.max("shared").alias("shared")))
+
+
+def _cheapest_masking(items: DataFrame, sizes: list[int]) -> tuple[int, int]:
+    """How many of the largest baskets to mask so that the fewest pairs remain, and the distinct masks that gives."""
+    choices = F.posexplode(F.lit([2**baskets - 1 for baskets in range(len(sizes) + 1)])).alias("baskets", "bits")
+    masks = items.select("mask").distinct().select("mask", choices).groupBy("baskets")
+    n_masks = dict(masks.agg(F.count_distinct(F.col("mask").bitwiseAND(F.col("bits")))).collect()) or {0: 1}
+
+    def pairs(baskets: int) -> int:
+        return n_masks[baskets] ** 2 + sum(size * (size - 1) // 2 for size in sizes[baskets:])
+
+    cheapest = min(sorted(n_masks), key=pairs)
+    return cheapest, n_masks[cheapest]
+
+
+def _pairs_in_ordinary_baskets(entries: DataFrame) -> DataFrame:
+    """The items that meet in a basket without a bit, in both directions, with all baskets that they share."""
+    sizes = entries.groupBy("block").agg(F.count("*").alias("block_size")).where(F.col("block_size") > 1)
+    pairs = pairs_in_blocks(salted_join(entries, sizes, "block", spread_by="id"), "mask")
+    counted = pairs.groupBy(F.least("a.id", "b.id").alias("low"), F.greatest("a.id", "b.id").alias("high")).agg(
+        (F.count("*") + F.max(_shared_bits())).alias("shared")
     )
-    sizes = paired.groupBy("block").agg(F.count("*").alias("block_size")).where(F.col("block_size") > 1)
-    blocks = salted_join(paired, sizes, "block", spread_by="id")
-
-    set_aside = F.col("a.mask").bitwiseAND(F.col("b.mask")).bitwiseAND(F.col("a.aside").bitwiseOR(F.col("b.aside")))
-    return (
-        join_in_tiles(blocks, blocks)
-        .where(F.col("a.id") < F.col("b.id"))
-        .groupBy(F.col("a.id").alias("item"), F.col("b.id").alias("other_item"))
-        .agg((F.count("*") + F.max(F.bit_count(set_aside))).alias("shared"))
-        .where(F.col("shared") >= at_least)
+    directions = [
+        F.struct(F.col(own).alias("item"), F.col(other).alias("other_item"))
+        for own, other in (("low", "high"), ("high", "low"))
+    ]
+    return counted.select(F.inline(F.array(*directions)), "shared")
+
+
+def _best_by_mask(items: DataFrame, n_masks: int, at_least: int, top: int) -> DataFrame:
+    """Each item's best partners by the masked baskets alone. One more is kept, as an item is not its own partner."""
+    lowest = materialize(top_k_per_group(items, ["mask"], ["id"], top + 1))
+    masks = lowest.where(F.col("ranked") == 1).withColumns({"block": F.lit(0), "block_size": F.lit(n_masks)})
+    overlaps = join_in_tiles(masks, masks).select(
+        "a.mask", F.col("b.mask").alias("other_mask"), F.col("b.id").alias("other_item"), _shared_bits().alias("shared")
     )
 
+    def best(partners: DataFrame) -> DataFrame:
+        return top_k_per_group(partners, ["mask"], [F.desc("shared"), "other_item"], top + 1).drop("ranked")
+
+    closest_masks = best(overlaps.where(F.col("shared") >= at_least)).drop("other_item")
+    partners = best(closest_masks.join(lowest.select("id", "mask").toDF("other_item", "other_mask"), "other_mask"))
+    pairs = salted_join(items, materialize(partners), "mask", spread_by="id").where(F.col("id") != F.col("other_item"))
+    return pairs.select(F.col("id").alias("item"), "other_item", "shared")
+
+
+def _shared_bits() -> Column:
+    return F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
+
 
 def _basket_bit(largest_first: list) -> Column:
     """The mask bit of a row's basket: the larger the basket, the lower the bit; 0 if it has none."""
@@ -50,8 +97,3 @@ def _basket_bit(largest_first: list) -> Column:
         return F.lit(0).cast("long")
     bits = F.map_from_arrays(F.lit(largest_first), F.lit([2**place for place in range(len(largest_first))]))
     return F.when(F.col("block").isin(largest_first), bits[F.col("block")]).otherwise(0).cast("long")
-
-
-def _lowest_bits(mask: str, how_many: int) -> Column:
-    others = F.aggregate(F.array_repeat(F.lit(0), how_many), F.col(mask), lambda bits, _: bits.bitwiseAND(bits - 1))
-    return F.col(mask) - others

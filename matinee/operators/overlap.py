@@ -9,17 +9,20 @@ that, and none of them loses a match:
    filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006).
 3. A block that is still crowded is split by the second common token, then by the third, and so on.
 4. Groups that meet in a block are compared on all of their tokens.
+
+Where the matches need not be spelled out as pairs, sets in the same clique are not compared at all.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.blocks import join_in_tiles
+from matinee.operators.cliques import find_cliques, in_same_clique
 from matinee.operators.joins import union_all
 from matinee.operators.skew import salted_join
 from matinee.session import concurrently
@@ -35,19 +38,35 @@ class Matches:
 
     ``members`` has ``id`` and ``group_id``. ``links`` has ``group_id``, ``matched_group_id`` and
     ``shared``, in both directions; a group whose members match each other is linked to itself.
+
+    Matches between sets of the same clique are left out of those and stand in ``in_cliques``, where
+    a group is all sets in the same cliques.
     """
 
     members: DataFrame
     links: DataFrame
+    in_cliques: Matches | None = None
+
+    @classmethod
+    def from_cliques(cls, cliques: DataFrame | None) -> Matches | None:
+        if cliques is None:
+            return None
+        members = cliques.withColumn("group_id", F.xxhash64("cliques"))
+        groups = members.select("group_id", F.explode("cliques").alias("clique")).distinct()
+        links = groups.join(groups.toDF("matched_group_id", "clique"), "clique").drop("clique").distinct()
+        return cls(members.drop("cliques"), materialize(links))
 
     @classmethod
-    def from_pairs(cls, pairs: DataFrame) -> Matches:
+    def from_pairs(cls, pairs: DataFrame, cliques: DataFrame | None = None) -> Matches:
         """Regroup stored pairs, given in the column order of :meth:`pairs`. The ``shared`` counts are not kept.
 
         Sets that match each other and exactly the same further sets are one group. They are
         recognised by a 128-bit fingerprint of those sets, so that no list of them is needed.
+        ``cliques`` are used only if all their pairs really are stored.
         """
         links = pairs.toDF("group_id", "matched_group_id", "shared").drop("shared")
+        if cliques is not None:
+            links, cliques = _outside_cliques(links, cliques)
         halves = [
             F.bit_xor(F.xxhash64(F.lit(half), "matched_group_id")).bitwiseXOR(F.xxhash64(F.lit(half), "id"))
             for half in range(2)
@@ -60,24 +79,30 @@ class Matches:
         for side in links.columns:
             links = links.join(members.where(is_first).select(F.col("id").alias(side)), side, "left_semi")
         among_copies = members.where(~is_first).select("group_id", F.col("group_id").alias("matched_group_id"))
-        return cls(members, union_all([links, among_copies.distinct()]))
+        return cls(members, union_all([links, among_copies.distinct()]), cls.from_cliques(cliques))
+
+    def flattened(self) -> Matches:
+        """All matches in ``members`` and ``links``, at the price that a set in a clique is a member of two groups."""
+        layers = [layer for layer in (self, self.in_cliques) if layer]
+        return Matches(union_all(layer.members for layer in layers), union_all(layer.links for layer in layers))
 
     def matched_members(self) -> DataFrame:
-        """``group_id`` and ``shared``, with the ``id`` of each set that the group's members match."""
+        """``group_id`` and ``shared``, with the ``id`` of each set that the group is linked to."""
         matched = self.members.withColumnRenamed("group_id", "matched_group_id")
-        return self.links.join(matched, "matched_group_id").drop("matched_group_id")
+        return salted_join(matched, self.links, "matched_group_id", spread_by="id").drop("matched_group_id")
 
     def pairs(self, *carried: str) -> DataFrame:
-        """``id``, ``matched_id`` and ``shared`` for every match, in both directions.
+        """``id``, ``matched_id`` and ``shared`` for every match that a link stands for, in both directions.
 
         Further columns of ``members`` that are named in ``carried`` follow, also for both sides.
         """
         sizes = self.members.groupBy("group_id").agg(F.count("*").alias("block_size"))
-        own, matched = (
-            side.join(sizes, "group_id").withColumnRenamed("group_id", "block")
+        sides = (
+            salted_join(side, sizes, "group_id", spread_by="id", keys_as_in=self.members)
             for side in (self.members, self.matched_members())
         )
-        pairs = join_in_tiles(own, matched).where(F.col("a.id") != F.col("b.id"))
+        blocks = (side.withColumnRenamed("group_id", "block") for side in sides)
+        pairs = join_in_tiles(*blocks).where(F.col("a.id") != F.col("b.id"))
         return pairs.select(
             "a.id",
             F.col("b.id").alias("matched_id"),
@@ -93,11 +118,25 @@ def overlapping_sets(sets: DataFrame, required: Column, fresh: Column | None = N
     Two sets match if they share at least as many tokens as ``required``, a positive number, says
     for either. With ``fresh``, only matches that involve a set where it is true are looked for.
     """
-    fresh = F.lit(True) if fresh is None else fresh
-    ordered = _order_tokens(sets.select("id", "tokens", required.cast("int").alias("required"), fresh.alias("fresh")))
+    return _match(_order_tokens(sets, required, F.lit(True) if fresh is None else fresh), cliques=None)
+
+
+def overlapping_sets_in_cliques(sets: DataFrame, required: int) -> Matches:
+    """Like :func:`overlapping_sets`, but work and result stay linear in the sets that share a passage."""
+    ordered, cliques = concurrently(
+        sets.sparkSession,
+        lambda: _order_tokens(sets, F.lit(required), F.lit(True)),
+        lambda: find_cliques(sets, required),
+    )
+    return replace(_match(ordered, cliques), in_cliques=Matches.from_cliques(cliques))
+
+
+def _match(ordered: DataFrame, cliques: DataFrame | None) -> Matches:
     copies = ordered.groupBy("digest", "tokens", "required", "fresh")
-    groups = materialize(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    among_copies = groups.where((F.col("copies") > 1) & F.col("fresh")).select(
+    groups = copies.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    groups = materialize(groups if cliques is None else groups.join(cliques, "id", "left"))
+    outside_cliques = groups if cliques is None else groups.where(F.col("cliques").isNull())
+    among_copies = outside_cliques.where((F.col("copies") > 1) & F.col("fresh")).select(
         F.col("id").alias("group_id"), F.col("id").alias("matched_group_id"), F.size("tokens").alias("shared")
     )
 
@@ -105,7 +144,21 @@ def overlapping_sets(sets: DataFrame, required: Column, fresh: Column | None = N
         found = _verify(_candidates(groups), groups).unionByName(among_copies)
         return materialize(found.withColumn("shared", F.col("shared").cast("long")))
 
-    return Matches(*concurrently(sets.sparkSession, lambda: materialize(_members(ordered, groups)), links))
+    return Matches(*concurrently(ordered.sparkSession, lambda: materialize(_members(ordered, groups)), links))
+
+
+def _outside_cliques(links: DataFrame, cliques: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The links that the ``cliques`` do not stand for, and the cliques; all links and None if a clique lacks one."""
+    marked = links
+    for side, other in (links.columns, links.columns[::-1]):
+        own = cliques.toDF(side, f"{side}_cliques")
+        marked = salted_join(marked, own, side, "left", spread_by=other, keys_as_in=links)
+    sides = [f"{side}_cliques" for side in links.columns]
+    sizes = cliques.select(F.explode("cliques")).groupBy("col").count()
+    promised = sizes.agg(F.sum(F.col("count") * (F.col("count") - 1))).first()
+    if marked.agg(F.sum(F.array_size(F.array_intersect(*sides)))).first()[0] != promised[0]:
+        return links, None
+    return materialize(marked.where(~in_same_clique(*sides)).select(*links.columns)), cliques
 
 
 def _members(sets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -114,9 +167,10 @@ def _members(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return salted_join(sets.select("id", "digest"), group_ids, "digest", spread_by="id").select("id", "group_id")
 
 
-def _order_tokens(sets: DataFrame) -> DataFrame:
+def _order_tokens(sets: DataFrame, required: Column, fresh: Column) -> DataFrame:
     """Keep the tokens that can be shared, rarest first, and the sets that have enough of them."""
-    postings = sets.select("id", "required", "fresh", F.explode("tokens").alias("token"))
+    described = sets.select("id", "tokens", required.cast("int").alias("required"), fresh.alias("fresh"))
+    postings = described.select("id", "required", "fresh", F.explode("tokens").alias("token"))
     frequencies = postings.groupBy("token").agg(F.count("*").alias("frequency"), F.max("fresh").alias("wanted"))
     shareable = frequencies.where((F.col("frequency") > 1) & F.col("wanted"))
     ordered = (
@@ -129,9 +183,11 @@ def _order_tokens(sets: DataFrame) -> DataFrame:
 
 
 def _candidates(groups: DataFrame) -> DataFrame:
-    blocks = _blocks(groups).select("id", "fresh", "block", "block_size")
+    blocks = _blocks(groups)
     met = join_in_tiles(blocks.where("fresh"), blocks).where((F.col("a.id") < F.col("b.id")) | ~F.col("b.fresh"))
-    return met.select("a.id", F.col("b.id").alias("other_id")).distinct()
+    if "cliques" in blocks.columns:
+        met = met.where(~in_same_clique("a.cliques", "b.cliques"))
+    return met.select(F.least("a.id", "b.id").alias("id"), F.greatest("a.id", "b.id").alias("other_id")).distinct()
 
 
 def _blocks(groups: DataFrame) -> DataFrame:
@@ -155,13 +211,13 @@ def _split_blocks(entries: DataFrame, depth: int) -> DataFrame:
     last_position = F.size("tokens") - F.col("required") + depth
     next_tokens = F.slice("tokens", F.col("position") + 1, last_position - F.col("position"))
     pieces = entries.select("*", F.posexplode(next_tokens).alias("skipped", "token")).select(
-        "id",
-        "required",
-        "fresh",
+        *[name for name in ("id", "required", "fresh", "cliques") if name in entries.columns],
         F.col("block").alias("parent"),
         (F.col("position") + F.col("skipped") + 1).alias("position"),
         F.xxhash64("block", "token").alias("block"),
     )
+    if "cliques" in pieces.columns:
+        pieces = _fresh_outside_main_clique(materialize(pieces))
     sizes = pieces.groupBy("block").agg(
         F.count("*").alias("block_size"),
         (F.count_if("fresh") * (F.count("*") - 1.0)).alias("comparisons"),
@@ -170,6 +226,14 @@ def _split_blocks(entries: DataFrame, depth: int) -> DataFrame:
     return materialize(salted_join(pieces, sizes.where(F.col("comparisons") > 0), "block", spread_by="id"))
 
 
+def _fresh_outside_main_clique(entries: DataFrame) -> DataFrame:
+    """In each block, let the members of its largest clique meet only the others, as sets that are not fresh do."""
+    sizes = entries.select("block", F.explode("cliques").alias("clique")).groupBy("block", "clique").count()
+    main = sizes.groupBy("block").agg(F.array(F.max(F.struct("count", "clique"))["clique"]).alias("main"))
+    marked = salted_join(entries, main, "block", "left", spread_by="id")
+    return marked.withColumn("fresh", ~in_same_clique("cliques", "main")).drop("main")
+
+
 def _worth_splitting(crowded: DataFrame, pieces: DataFrame) -> DataFrame:
     """The blocks whose pieces are less work. Near copies are not: they would meet again in every piece."""
     work = F.sum(F.col("comparisons") / F.col("block_size"))

@@ -26,12 +26,14 @@ def in_sequence(
     order: Sequence[Column | str],
     following: str | None = None,
     totals: Mapping[str, Total] | None = None,
+    highest: str | None = None,
 ) -> DataFrame:
     """Add ``sequence_number``, which counts each group's rows from 1.
 
     ``order`` lists plain expressions that sort ascending and leave no ties. If ``following`` names
     a column, its value in the group's next row is added as ``next_<name>``. Each of ``totals`` is
-    added as a column that holds an aggregate over the whole group.
+    added as a column that holds an aggregate over the whole group. If ``highest`` names a column,
+    its greatest value in the group up to each row is added as ``highest_<name>``.
     """
     totals = totals or {}
     # Range boundaries may differ between evaluations, so the slices are written before they are used twice.
@@ -52,10 +54,15 @@ def in_sequence(
         carried.append(F.lead("_first").over(across_slices).alias("_first_after"))
         next_in_slice = F.when(row_in_slice < F.col("_rows"), F.lead(following).over(within_slice))
         added[f"next_{following}"] = next_in_slice.otherwise(F.col("_first_after"))
+    if highest:
+        per_slice.append(F.max(highest).alias("_highest"))
+        earlier_slices = across_slices.rowsBetween(Window.unboundedPreceding, -1)
+        carried.append(F.max("_highest").over(earlier_slices).alias("_highest_before"))
+        added[f"highest_{highest}"] = F.greatest(F.max(highest).over(within_slice), "_highest_before")
 
     summaries = sliced.groupBy(*group, "_slice").agg(*per_slice).select(*group, "_slice", "_rows", *carried)
     numbered = sliced.join(summaries, [*group, "_slice"]).withColumns(added)
-    return numbered.drop("_slice", "_rows", "_rows_before", "_first_after")
+    return numbered.drop("_slice", "_rows", "_rows_before", "_first_after", "_highest_before")
 
 
 def list_heads(requests: DataFrame, lists: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Hot keys are found by a look at a small part of the key columns. That only decides how rows are
 routed: the result is the same whichever keys are taken for hot. Where the rows are costly to
-compute, ``keys_as_in`` names a cheaper table with the same spread of keys.
+compute, ``keys_as_in`` names a cheaper table with the same spread of keys. The same columns of the
+same files are looked at only once, however many jobs and joins ask.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,9 @@ from matinee.session import shuffle_partitions
 # A key with more rows than this is hot, and is cut into pieces of about this size.
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 4096
-MAX_HOT_KEYS = 1000
+
+# Of more hot keys than this per task, the rest hold too small a part of any task's rows to matter.
+HOT_KEYS_PER_TASK = 4
 
 # Hot keys are looked for in this share of the rows, and not at all in an input below this size.
 PROBE_FRACTION = 0.002
@@ -38,9 +41,10 @@ def salted_join(
     A hot key's rows are dealt out by their ``spread_by`` value, and its lookup rows are repeated for
     each piece. Adaptive execution does the same for other joins, but not if ``lookup`` was aggregated
     by the key, not in a stateful stream, and not if the hot rows compress too well to look large.
+    A ``lookup`` that Spark will broadcast moves no rows, so it needs neither.
     """
     keys = (on,) if isinstance(on, str) else tuple(on)
-    hot = _hot_keys(rows if keys_as_in is None else keys_as_in, keys)
+    hot = {} if _will_be_broadcast(lookup) else _hot_keys(rows if keys_as_in is None else keys_as_in, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
     salts = min(max(ceil(max(hot.values()) / ROWS_PER_SALT), shuffle_partitions(rows.sparkSession)), MAX_SALTS)
@@ -68,11 +72,36 @@ def aggregate_within(
     return ordinary.union(rows.where(is_hot).groupBy(key, *inner).agg(*aggregates))
 
 
-@lru_cache(maxsize=32)
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return threshold >= 0 and _estimated_bytes(lookup) <= threshold
+
+
 def _hot_keys(rows: DataFrame, keys: tuple[str, ...]) -> dict[int, float]:
     """The hashes of the keys that are too frequent for one task, null included, with their estimated rows."""
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_INPUT_BYTES:
-        return {}
-    counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(F.xxhash64(*keys)).count()
-    hot = counts.where(F.col("count") > ROWS_PER_SALT * PROBE_FRACTION)
-    return {key_hash: seen / PROBE_FRACTION for key_hash, seen in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)}
+    return {} if _estimated_bytes(rows) < SMALL_INPUT_BYTES else _probe(_SamePlan(rows.select(*keys)))
+
+
+class _SamePlan:
+    """Lets DataFrames that compute the same thing be the same cache key."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+
+    def __hash__(self) -> int:
+        return self.rows.semanticHash()
+
+    def __eq__(self, other: "_SamePlan") -> bool:
+        return self.rows.sparkSession is other.rows.sparkSession and self.rows.sameSemantics(other.rows)
+
+
+@lru_cache(maxsize=64)
+def _probe(keys: _SamePlan) -> dict[int, float]:
+    counts = keys.rows.sample(PROBE_FRACTION, seed=0).groupBy(F.xxhash64(*keys.rows.columns)).count()
+    hot = counts.where(F.col("count") > ROWS_PER_SALT * PROBE_FRACTION).orderBy(F.desc("count"))
+    hottest = hot.take(HOT_KEYS_PER_TASK * shuffle_partitions(hot.sparkSession))
+    return {key_hash: seen / PROBE_FRACTION for key_hash, seen in hottest}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matinee.customers.history import join_by_film
 from matinee.films.keywords import film_groups
+from matinee.operators.joins import union_all
 from matinee.operators.skew import salted_join
 from matinee.recommendations.evidence import Evidence
 from matinee.recommendations.rules import WATCHED, Rule
@@ -28,39 +29,53 @@ class Coverage:
     def __init__(self, evidence: Evidence):
         self._evidence = evidence
         self._ranked = ranked_films(evidence.rankings).select("film_id", "rules")
-        self._groups = film_groups(evidence.matches)
+        matches = evidence.matches
+        self._layers = [film_groups(layer) for layer in (matches, matches.in_cliques) if layer]
+        self._groups = union_all(self._layers)
         own_groups = join_by_film(evidence.watched, self._groups).select("customer_id", "group_id").distinct()
-        matched = own_groups.join(evidence.matches.links, "group_id").select("customer_id", "matched_group_id")
-        self._matched_groups = materialize(matched.distinct().toDF("customer_id", "group_id"))
+        matched = salted_join(materialize(own_groups), matches.flattened().links, "group_id", spread_by="customer_id")
+        matched = materialize(matched.select("customer_id", F.col("matched_group_id").alias("group_id")).distinct())
+        self._matched_groups = _outermost(matched, *self._layers) if matches.in_cliques else matched
 
     def rules_met(self, pairs: DataFrame) -> DataFrame:
         """``customer_id``, ``film_id`` and ``rules`` for those ``pairs`` whose film is ranked."""
         sources, watched = self._evidence.sources, self._evidence.watched
-        rule_tables = {
-            Rule.CATEGORY: sources.film_category.distinct().withColumnRenamed("category_id", "top_category"),
-            Rule.ACTOR: sources.film_actor.distinct().withColumnRenamed("actor_id", "top_actor"),
-            Rule.KEYWORD: self._matched_groups,
-        }
-        films = self._ranked.join(self._groups, "film_id", "left")
-        # A group is named after one of its films, so a film outside all groups can stand in for its own.
-        films = films.withColumn("group_id", F.coalesce("group_id", "film_id"))
+        rule_tables = [
+            (Rule.CATEGORY, sources.film_category.distinct().withColumnRenamed("category_id", "top_category")),
+            (Rule.ACTOR, sources.film_actor.distinct().withColumnRenamed("actor_id", "top_actor")),
+        ]
+        films = self._ranked
+        for group, layer in zip(("group_id", "clique_group_id"), self._layers):
+            # Films outside all groups get keys of their own, so that a shared account's are not joined in one task.
+            own_key = F.coalesce(group, F.xxhash64("film_id", F.lit(group)))
+            films = films.join(layer.toDF("film_id", group), "film_id", "left").withColumn(group, own_key)
+            rule_tables.append((Rule.KEYWORD, self._matched_groups.toDF("customer_id", group)))
         pairs = salted_join(pairs, films, "film_id", spread_by="customer_id", keys_as_in=watched)
         pairs = salted_join(pairs, self._evidence.tastes, "customer_id", spread_by="film_id", keys_as_in=watched)
-        for rule, table in rule_tables.items():
-            pairs = pairs.join(table.withColumn(rule.column, F.lit(True)), table.columns, "left")
-        rules = F.col("rules") + sum(rule.when(F.col(rule.column)) for rule in rule_tables)
-        return pairs.select("customer_id", "film_id", rules.alias("rules"))
+        for rule, table in rule_tables:
+            marked = pairs.join(table.withColumn("is_met", F.lit(True)), table.columns, "left")
+            pairs = marked.withColumn("rules", F.col("rules") + rule.when(F.col("is_met"))).drop("is_met")
+        return pairs.select("customer_id", "film_id", "rules")
 
     def terms(self) -> DataFrame:
         """Rows of ``customer_id``, ``rules`` and ``films`` to aggregate with :func:`count_films`."""
         evidence = self._evidence
         lengths = materialize(shelve(self._ranked, evidence.sources, self._groups).groupBy(*SHELF, "rules").count())
-        on_shelves = shelves_of_interest(evidence.tastes, self._matched_groups).join(lengths, SHELF)
+        requests = shelves_of_interest(evidence.tastes, self._matched_groups)
+        on_shelves = salted_join(requests, lengths, SHELF, spread_by="customer_id")
         added = on_shelves.select("customer_id", F.col("rules") + F.col("shelf_rules"), "count")
         subtracted = self.rules_met(evidence.watched).select("customer_id", F.col("rules") + WATCHED, F.lit(1))
         return added.union(subtracted).toDF("customer_id", "rules", "films")
 
 
+def _outermost(matched: DataFrame, groups: DataFrame, clique_groups: DataFrame) -> DataFrame:
+    """Each customer's ``matched`` groups, without those whose films they also match through a clique."""
+    enclosing = groups.join(clique_groups.toDF("film_id", "enclosing_id"), "film_id").drop("film_id").distinct()
+    placed = salted_join(matched, enclosing, "group_id", spread_by="customer_id")
+    enclosed = placed.join(matched.toDF("customer_id", "enclosing_id"), ["customer_id", "enclosing_id"], "left_semi")
+    return materialize(matched.join(enclosed, ["customer_id", "group_id"], "left_anti"))
+
+
 def count_films(wanted: Callable[[Rule], bool]) -> Column:
     """An aggregate over :meth:`Coverage.terms`: the unwatched ranked films whose combination of rules is ``wanted``."""
 

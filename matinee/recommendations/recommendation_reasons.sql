@@ -10,5 +10,5 @@ WITH kept AS (
     QUALIFY recommendation_position <= 10
 )
 SELECT kept.* EXCLUDE (top_actor), if(overall_score = actor_match, [top_actor], actors) AS actors_in_film
-FROM kept JOIN (SELECT film_id, list_sort(list(actor_id)) AS actors FROM film_actor GROUP BY film_id) USING (film_id)
+FROM kept JOIN (SELECT film_id, list_sort(list(DISTINCT actor_id)) AS actors FROM film_actor GROUP BY film_id) USING (film_id)
 WHERE overall_score > 0

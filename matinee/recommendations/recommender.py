@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.customers.history import join_by_film
-from matinee.films.keywords import film_groups, match_descriptions, rented_film_words
+from matinee.films.keywords import compact_matches, film_groups, rented_film_words
 from matinee.films.rankings import BLENDED_RANK, rank_films
 from matinee.operators.joins import union_all
 from matinee.operators.overlap import Matches
@@ -53,6 +53,7 @@ class Recommender:
 
     @classmethod
     def prepare(cls, sources: Sources, rankings: DataFrame, matches: Matches) -> Recommender:
+        matches = matches.flattened()
         ranked, groups = ranked_films(rankings), film_groups(matches)
         similar = materialize(matches.matched_members().withColumnRenamed("id", "film_id").join(ranked, "film_id"))
         reach = similar.groupBy("group_id").agg(F.count("*").alias("group_matches"))
@@ -61,7 +62,7 @@ class Recommender:
         shelved_groups = shelved_films = None
         if not wide.isEmpty():
             wide = materialize(wide)
-            shelved_groups = materialize(groups.join(wide, "group_id"))
+            shelved_groups = materialize(salted_join(groups, wide, "group_id", spread_by="film_id"))
             shelved_films = similar.join(wide, "group_id", "left_semi").select("film_id", "group_id")
             similar = similar.join(wide, "group_id", "left_anti")
 
@@ -75,7 +76,7 @@ class Recommender:
         rankings, matches = concurrently(
             sources.spark,
             lambda: materialize(rank_films(sources)),
-            lambda: match_descriptions(rented_film_words(sources)),
+            lambda: compact_matches(rented_film_words(sources)),
         )
         return cls.prepare(sources, rankings, matches)
 
@@ -101,11 +102,12 @@ class Recommender:
         Only its offer in the favourite category earns the category point. A film's best offer scores
         what the film does, so the best offers are all among those of the best films.
         """
-        offers = (
-            self.best_films(tastes, watched, length=length)
-            .join(tastes.select("customer_id", "top_category", "top_actor"), "customer_id")
-            .join(self.sources.film_category, "film_id")
-        )
+        favourites = tastes.select("customer_id", "top_category", "top_actor")
+        films = self.best_films(tastes, watched, length=length).join(favourites, "customer_id")
+        # The films on very many lists are those at the front of the shelves that very many customers share.
+        fronts = shelves_of_interest(favourites, None).join(self.shelves.where(f"sequence_number <= {length}"), SHELF)
+        categories = self.sources.film_category.distinct()
+        offers = salted_join(films, categories, "film_id", spread_by="customer_id", keys_as_in=fronts)
         other_rules = F.col("rules").bitwiseAND((~Rule.CATEGORY).value)
         rules = other_rules + Rule.CATEGORY.when(F.col("category_id") == F.col("top_category"))
         return _best(offers.withColumn("rules", rules), Weights(), length, "film_id", "category_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matinee.films.rankings import BLENDED_RANK, OVERALL_RANK
 from matinee.operators.joins import union_all
+from matinee.operators.skew import salted_join
 from matinee.recommendations.rules import TOP_RANKS, Rule
 from matinee.sources.tables import Sources
 
@@ -48,7 +49,8 @@ def shelves_of_interest(tastes: DataFrame, groups: DataFrame | None) -> DataFram
     """
     interests, group = tastes, None
     if groups is not None:
-        interests, group = union_all([tastes, groups.join(tastes, "customer_id")]), F.col("group_id")
+        with_groups = salted_join(groups, tastes, "customer_id", spread_by="group_id")
+        interests, group = union_all([tastes, with_groups]), F.col("group_id")
     shelves = [
         F.struct(*shelf(category, actor, group))
         for category in (None, F.col("top_category"))

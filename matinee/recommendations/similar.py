@@ -1,12 +1,14 @@
 """Films that resemble, directly or over a few links, what a customer has rented."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.customers.history import join_by_film, watched_films
 from matinee.films.keywords import film_groups, film_words, match_descriptions
 from matinee.operators.graphs import distances_up_to
 from matinee.operators.overlap import Matches
+from matinee.operators.ranking import top_k_per_group
+from matinee.operators.skew import salted_join
 from matinee.sources.tables import Sources
 from matinee.storage.scratch import materialize
 
@@ -18,16 +20,13 @@ def resembling_films(watched: DataFrame, matches: Matches) -> DataFrame:
     group. The one exception is a watched film, which neither counts for itself nor explains itself.
     """
     groups = film_groups(matches)
-    in_group = Window.partitionBy("customer_id", "group_id")
-    two_lowest = (
-        join_by_film(watched, groups)
-        .withColumns({"place": F.row_number().over(in_group.orderBy("film_id")), "films": F.count("*").over(in_group)})
-        .where(F.col("place") <= 2)
-    )
+    own_films, in_group = join_by_film(watched, groups), ["customer_id", "group_id"]
+    counts = own_films.groupBy(*in_group).agg(F.count("*").alias("films"))
+    two_lowest = materialize(top_k_per_group(own_films, in_group, ["film_id"], 2, "place").join(counts, in_group))
     is_lowest, is_own_group = F.col("place") == 1, F.col("group_id") == F.col("matched_group_id")
     strength = F.struct((-F.col("shared")).alias("fewer_words"), "film_id")
-    per_group = (
-        two_lowest.join(matches.links, "group_id")
+    per_group = materialize(
+        salted_join(two_lowest, matches.links, "group_id", spread_by="customer_id")
         .groupBy("customer_id", "matched_group_id")
         .agg(
             F.sum(F.when(is_lowest, F.col("films"))).alias("films"),
@@ -38,10 +37,11 @@ def resembling_films(watched: DataFrame, matches: Matches) -> DataFrame:
     )
 
     own = watched.select("customer_id", F.col("film_id").alias("matched_film_id"), F.lit(True).alias("already_watched"))
+    members = groups.toDF("matched_film_id", "matched_group_id")
     explains_itself = F.col("strongest.film_id") == F.col("matched_film_id")
     because = F.when(explains_itself, F.col("runner_up")).otherwise(F.col("strongest"))
     return (
-        per_group.join(groups.toDF("matched_film_id", "matched_group_id"), "matched_group_id")
+        salted_join(per_group, members, "matched_group_id", spread_by="customer_id")
         .join(own, ["customer_id", "matched_film_id"], "left")
         .fillna({"already_watched": False})
         .select(
@@ -64,17 +64,18 @@ def reachable_films(watched: DataFrame, matches: Matches, max_links: int) -> Dat
     """
     groups = film_groups(matches)
     distances = distances_up_to(matches.links.toDF("source", "target", "shared"), max_links)
-    own_groups = (
+    own_groups = materialize(
         join_by_film(watched, groups)
         .groupBy("customer_id", F.col("group_id").alias("source"))
         .agg(F.min("film_id").alias("because_film_id"))
     )
-    reached = (
-        own_groups.join(distances, "source")
+    reached = materialize(
+        salted_join(own_groups, distances, "source", spread_by="customer_id")
         .groupBy("customer_id", F.col("target").alias("group_id"))
         .agg(F.min(F.struct("hops", "because_film_id")).alias("nearest"))
     )
-    unwatched = reached.join(groups, "group_id").join(watched, ["customer_id", "film_id"], "left_anti")
+    films = salted_join(reached, groups, "group_id", spread_by="customer_id")
+    unwatched = films.join(watched, ["customer_id", "film_id"], "left_anti")
     return unwatched.select("customer_id", "film_id", "nearest.*")
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matinee.operators import blocks, graphs, overlap, sequences, skew
+from matinee.operators import blocks, cliques, graphs, overlap, sequences, skew
 from matinee.recommendations import recommender
 from matinee.session import build_session
 from matinee.sources.tables import Sources
@@ -44,7 +44,7 @@ def spark(tmp_path_factory):
 def sample_dirs() -> dict[str, str]:
     """The sample tables, by scale."""
     root = Path(os.environ["TEST_DATA_DIR"])
-    return {"tiny": str(root / "sf0.001"), "small": str(root / "sf0.01")}
+    return {"tiny": str(root / "sf0.001"), "small": str(root / "sf0.01"), "large": str(root / "sf0.1")}
 
 
 @pytest.fixture(scope="session")
@@ -83,11 +83,23 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def no_broadcasts(spark):
+    """Make every join shuffle both of its sides over all tasks."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, setting in settings.items():
+        spark.conf.set(name, setting)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def as_if_large(no_broadcasts, monkeypatch):
     """Make tiny tables take the routes that large ones take: no broadcasts, and every kind of splitting."""
     for module, limits in {
         skew: {"SMALL_INPUT_BYTES": 0, "PROBE_FRACTION": 1.0, "ROWS_PER_SALT": 8},
         blocks: {"TILE_SIZE": 4},
+        cliques: {"MIN_CLIQUE_SIZE": 5},
         overlap: {"CROWDED_COMPARISONS": 30},
         sequences: {"PAGE_SIZE": 4},
         graphs: {"EDGES_PER_SALT": 8},
@@ -95,9 +107,3 @@ def as_if_large(spark, monkeypatch):
     }.items():
         for name, limit in limits.items():
             monkeypatch.setattr(module, name, limit)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, setting in settings.items():
-        spark.conf.set(name, setting)
-    yield
-    for name in settings:
-        spark.conf.unset(name)

@@ -64,7 +64,8 @@ def awkward_chain(seed: int = 0) -> dict[str, list[tuple]]:
 
     Ids are negative, zero or beyond 32 bits. Links are null or point nowhere. Dates and amounts tie,
     and fall on the jobs' boundaries. One customer has a third of the rentals, one actor and one
-    category a third of the films, and a third of the films have the same description.
+    category a third of the films, and a third of the films have the same description. Others end
+    in one or both of two blurbs.
     """
     chance = random.Random(seed)
 
@@ -90,6 +91,8 @@ def awkward_chain(seed: int = 0) -> dict[str, list[tuple]]:
             return f"Part{number} of the saga: one Ring, two towers and three weary HOBBITS"
         vocabulary = ["The", "who", "", "ÉTÉ", "été", "cat,", "tab\tbed", *(f"word{n}" for n in range(28))]
         text = " ".join(chance.choices(vocabulary, k=chance.randrange(5, 18)))
+        blurbs = {4: " Now showing at your local word3 store", 5: " Your word7 night needs these restored classics"}
+        text += "".join(blurb for every, blurb in blurbs.items() if number % every == 0)
         return chance.choices([None, "", " ", text], [1, 1, 1, 20])[0]
 
     customers, films, copies, rental_ids = ids(60), ids(90), ids(200), ids(600)

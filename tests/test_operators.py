@@ -3,17 +3,18 @@
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
-from itertools import combinations, permutations
+from itertools import permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from matinee.films.audiences import film_flow_rank
-from matinee.operators import overlap
-from matinee.operators.cooccurrence import shared_basket_counts
+from matinee.operators import cooccurrence, overlap
+from matinee.operators.cliques import find_cliques
+from matinee.operators.cooccurrence import closest_items
 from matinee.operators.graphs import connected_components, distances_up_to, page_rank
-from matinee.operators.overlap import Matches, overlapping_sets
+from matinee.operators.overlap import Matches, overlapping_sets, overlapping_sets_in_cliques
 from matinee.operators.percentiles import exact_percentiles
 from matinee.operators.ranking import with_dense_ranks
 from matinee.operators.sequences import in_sequence, list_heads
@@ -159,16 +160,34 @@ def test_copies_are_one_group_with_one_link(frame):
     assert rows(matches.members) == [(number, 0) for number in range(2000)]
 
 
+def spelled_out(matches: Matches) -> list[tuple]:
+    members, flat = defaultdict(list), matches.flattened()
+    for member, group in rows(flat.members):
+        members[group].append(member)
+    links = rows(flat.links, "group_id", "matched_group_id")
+    return sorted((a, b) for own, matched in links for a in members[own] for b in members[matched] if a != b)
+
+
 def test_stored_pairs_regroup_into_few_links_without_losing_a_match(frame):
     pairs = brute_force_overlaps(random_sets(6), lambda _: 6)
     matches = Matches.from_pairs(frame(pairs, "id long, matched_id long, shared long"))
-    members = defaultdict(list)
-    for member, group in rows(matches.members):
-        members[group].append(member)
-    links = rows(matches.links, "group_id", "matched_group_id")
-    spelled_out = [(a, b) for own, matched in links for a in members[own] for b in members[matched] if a != b]
-    assert sorted(spelled_out) == [pair[:2] for pair in pairs]
-    assert max(map(len, members.values())) >= 12
+    assert spelled_out(matches) == [pair[:2] for pair in pairs]
+    assert max(Counter(rows(matches.members, "group_id")).values()) >= 12
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_cliques_and_links_together_hold_every_match_once(frame):
+    passages = {2: ["t0", "t9", *"abcde"], 3: ["t0", *"efghijklmn"]}
+    sets = {
+        id_: list(dict.fromkeys(own + [token for every in passages if id_ % every == 0 for token in passages[every]]))
+        for id_, own in random_sets(7).items()
+    }
+    table, pairs = frame(list(sets.items()), "id long, tokens array<string>"), brute_force_overlaps(sets, lambda _: 6)
+    stored, cliques = frame(pairs, "id long, matched_id long, shared long"), find_cliques(table, 6)
+    for matches in (overlapping_sets_in_cliques(table, 6), Matches.from_pairs(stored, cliques)):
+        assert spelled_out(matches) == [pair[:2] for pair in pairs]
+        assert matches.links.count() < len(pairs) / 5
+    assert Matches.from_pairs(stored.where("id + matched_id != 6"), cliques).in_cliques is None
 
 
 def test_sets_of_nothing_but_common_tokens_are_not_all_compared(frame, monkeypatch):
@@ -186,15 +205,31 @@ def test_sets_of_nothing_but_common_tokens_are_not_all_compared(frame, monkeypat
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("at_least", [1, 6])
-def test_shared_baskets_are_exact_with_more_huge_baskets_than_can_be_set_aside(frame, at_least):
+def test_closest_items_are_exact_with_huge_and_ordinary_baskets(frame, at_least):
     chance = random.Random(4)
-    baskets = [sorted(chance.sample(range(-3, 37), size)) for size in [40, *[25] * 8, *[4] * 90, 1]]
+    baskets = [chance.sample(range(-3, 77), size) for size in [*[80] * 4, *[60] * 3, *[20] * 4, *[4] * 90, 1]]
     contents = frame(
         [(basket, item) for basket, items in enumerate(baskets) for item in items], "basket long, film long"
     )
-    shared = Counter(pair for items in baskets for pair in combinations(items, 2))
-    expected = sorted((*pair, count) for pair, count in shared.items() if count >= at_least)
-    assert rows(shared_basket_counts(contents, "basket", "film", at_least)) == expected
+    shared = Counter(pair for items in baskets for pair in permutations(items, 2))
+    expected = []
+    for item in range(-3, 77):
+        partners = sorted((-count, b) for (a, b), count in shared.items() if a == item and count >= at_least)
+        expected += [(item, other, -count, rank) for rank, (count, other) in enumerate(partners[:10], 1)]
+    assert rows(closest_items(contents, "basket", "film", at_least, top=10)) == sorted(expected)
+
+
+def test_baskets_that_hold_everything_are_never_paired(spark, monkeypatch):
+    joined = []
+
+    def counting(join):
+        return lambda *sides: joined.append((pairs := join(*sides)).count()) or pairs
+
+    for name in ("pairs_in_blocks", "join_in_tiles"):
+        monkeypatch.setattr(cooccurrence, name, counting(getattr(cooccurrence, name)))
+    baskets = "explode(array_append(sequence(-10, -1), int(id / 4))) AS basket"
+    assert closest_items(spark.range(2000).selectExpr(baskets, "id"), "basket", "id", 6, top=10).count() == 20_000
+    assert sum(joined) < 2 * 2000
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(frame):
