@@ -28,6 +28,10 @@ class Folder:
         entries = self._fs.globStatus(self._new_path(self._path, pattern))
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
         try:

@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from matinee.operators.joins import null_safe_join, union_all
-from matinee.quality.checks import Check, enforce
+from matinee.operators.lookups import look_up
+from matinee.quality.checks import Check, ColumnSet, NotNull, Unique, enforce
 from matinee.storage.folder import Folder
+from matinee.storage.views import define_view
 
-# Upserts are merged when the table is read. After this many, they are folded into its rows.
-MAX_PENDING_UPSERTS = 24
+# Small writes are merged once there are this many. A folder is rewritten only together with as many
+# bytes of newer ones, so the cost of compacting follows the changes and not the size of the table.
+FOLDERS_PER_MERGE = 8
 
 Properties = Mapping[str, Any]
 
@@ -39,6 +42,15 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     owner: str = "rental-analytics"
 
+    def with_key_checks(self, *further: Check) -> "TableSpec":
+        """The same table, which must have exactly its documented columns and a filled, unique key."""
+        checks = (ColumnSet(*self.columns), *map(NotNull, self.key), Unique(*self.key), *further)
+        return dataclasses.replace(self, checks=checks)
+
+    def extended(self, name: str, **columns: str) -> "TableSpec":
+        """A table like this one with further documented ``columns``, and checks on those and its key."""
+        return dataclasses.replace(self, name=name, columns={**self.columns, **columns}).with_key_checks()
+
 
 @dataclass(frozen=True)
 class Version:
@@ -51,6 +63,7 @@ class Version:
     folders: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
+    view: list[str] | None = None
 
     def spec(self, name: str) -> TableSpec:
         """What the table says about itself. Checks are code, and are not stored."""
@@ -71,11 +84,15 @@ class Draft:
 
     rows: DataFrame
     version: Version
-    versions_folder: Folder
+    table: "StoredTable"
+
+    def with_properties(self, **properties: Any) -> "Draft":
+        """The same draft with further properties, such as what its rows turned out to be like."""
+        version = dataclasses.replace(self.version, properties={**self.version.properties, **properties})
+        return dataclasses.replace(self, version=version)
 
     def publish(self) -> DataFrame:
-        file_name = f"{self.version.number:010d}.json"
-        self.versions_folder.create_text(file_name, json.dumps(dataclasses.asdict(self.version)))
+        self.table.commit(self.version)
         return self.rows
 
 
@@ -98,18 +115,36 @@ class StoredTable:
     def properties(self) -> Properties:
         return self._current().properties
 
+    def has_stamp(self, stamp: Properties) -> bool:
+        """Whether the last write committed these properties, so that a repeated step can skip this table."""
+        return stamp.items() <= self.properties().items()
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         return self._rows(self._published())
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``keys``."""
-        return null_safe_join(self.read(), keys.select(*self.spec.key).distinct(), self.spec.key, "left_semi")
+        """The stored rows whose key occurs in ``keys``, which is read twice."""
+        return look_up(self.read(), keys, self.spec.key)
+
+    def publish_as_view(self, schema: str) -> None:
+        """Let SQL find the table's rows by its name in ``schema``, now and after every later write."""
+        current, view = self._published(), [schema, self.spec.name]
+        if current.view == view:
+            self._define_view(current)
+        else:
+            self.commit(dataclasses.replace(current, number=current.number + 1, view=view))
+
+    def commit(self, version: Version) -> None:
+        self._versions.create_text(f"{version.number:010d}.json", json.dumps(dataclasses.asdict(version)))
+        if version.view:
+            self._define_view(version)
 
     def stage(self, rows: DataFrame, properties: Properties | None = None) -> Draft:
         """Write and check ``rows`` as the whole table, leaving it to the caller to publish them."""
-        emptied = Version(number=self._current().number)
-        return self._draft(emptied, rows.schema, properties, folders=[self._write(rows)])
+        current = self._current()
+        emptied = Version(number=current.number, view=current.view)
+        return self._checked(self._draft(emptied, rows.schema, properties, folders=[self._write(rows)]))
 
     def replace(self, rows: DataFrame, properties: Properties | None = None) -> DataFrame:
         """Publish ``rows`` as the whole table and return it."""
@@ -120,7 +155,8 @@ class StoredTable:
         current = self._current()
         if current.upserts:
             raise ValueError(f"Compact {self.path} before appending: its pending upserts could hide new rows.")
-        return self._draft(current, rows.schema, properties, folders=[*current.folders, self._write(rows)]).publish()
+        draft = self._draft(current, rows.schema, properties, folders=[*current.folders, self._write(rows)])
+        return self._publish_and_tidy(self._checked(draft))
 
     def upsert(
         self, rows: DataFrame, properties: Properties | None = None, cleared: DataFrame | None = None
@@ -137,9 +173,10 @@ class StoredTable:
         if cleared is not None:
             marks = cleared.select(*self.spec.key, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        upserts = [*current.upserts, self._write(changes.withColumn("_version", F.lit(current.number + 1)))]
-        table = self._draft(current, rows.schema, properties, upserts=upserts).publish()
-        return self.compact() if len(upserts) >= MAX_PENDING_UPSERTS else table
+        folder = self._write(changes.withColumn("_version", F.lit(current.number + 1)))
+        draft = self._draft(current, rows.schema, properties, upserts=[*current.upserts, folder])
+        written = self._changes(draft.version, [folder]).where(~F.col("_cleared")).select(*rows.columns)
+        return self._publish_and_tidy(self._checked(draft, written))
 
     def compact(self) -> DataFrame:
         """Rewrite the table as one folder, which makes reading it a plain Parquet scan."""
@@ -149,7 +186,41 @@ class StoredTable:
         """Folders that the current version does not need, for a retention policy to expire."""
         current = self._current()
         unused = set(Folder(self.spark, f"{self.path}/data").names()) - {*current.folders, *current.upserts}
-        return [f"{self.path}/data/{folder}" for folder in sorted(unused)]
+        return self._paths(sorted(unused))
+
+    def _checked(self, draft: Draft, upserted: DataFrame | None = None) -> Draft:
+        """Enforce the checks; only on the ``upserted`` rows if no check compares rows of different keys."""
+        groupings = [set(check.grouping(draft.rows)) for check in self.spec.checks]
+        is_per_key = all(grouping >= set(self.spec.key) for grouping in groupings if grouping)
+        enforce(upserted if upserted is not None and is_per_key else draft.rows, self.spec.checks, self.spec.name)
+        return draft
+
+    def _publish_and_tidy(self, draft: Draft) -> DataFrame:
+        """Publish a draft, and then merge its newest folders if enough of about their size have gathered."""
+        rows, version = draft.publish(), draft.version
+        folders = [*version.folders, *version.upserts]
+        if len(folders) < FOLDERS_PER_MERGE:
+            return rows
+        sizes = [Folder(self.spark, path).size() for path in self._paths(folders)]
+        kept = next((older for older, size in enumerate(sizes) if size <= sum(sizes[older + 1 :])), len(sizes))
+        if len(folders) - kept < FOLDERS_PER_MERGE:
+            return rows
+        if not version.upserts:
+            data = {"folders": [*folders[:kept], self._write(self._scan(version, folders[kept:], rows.schema))]}
+        elif kept >= len(version.folders):
+            merged = self._write(self._changes(version, folders[kept:]))
+            data = {"upserts": [*folders[len(version.folders) : kept], merged]}
+        else:
+            return self.compact()
+        return self._draft(version, rows.schema, None, **data).publish()
+
+    def _define_view(self, version: Version) -> None:
+        columns = StructType.fromJson(version.schema).names
+        folders, upserts = self._paths(version.folders), self._paths(version.upserts)
+        define_view(self.spark, *version.view, self.path.rpartition("/")[0], columns, version.key, folders, upserts)
+
+    def _paths(self, folders: list[str]) -> list[str]:
+        return [f"{self.path}/data/{folder}" for folder in folders]
 
     def _current(self) -> Version:
         name = self._versions.last_name("*.json")
@@ -182,25 +253,27 @@ class StoredTable:
             },
             **data,
         )
-        table = self._rows(version)
-        enforce(table, spec.checks, spec.name)
-        return Draft(table, version, self._versions)
+        return Draft(self._rows(version), version, self)
 
     def _rows(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        rows = self._scan(version, version.folders, schema)
+        rows = self._scan(version, version.folders, StructType.fromJson(version.schema))
         if not version.upserts:
             return rows
-        change_schema = StructType(list(schema)).add("_cleared", "boolean").add("_version", "integer")
-        changes = self._scan(version, version.upserts, change_schema)
+        changes = self._changes(version, version.upserts)
         untouched = null_safe_join(rows, changes.select(*version.key), version.key, "left_anti")
-        if len(version.upserts) > 1:
-            age = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc("_version")))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return untouched.unionByName(changes.where(~F.col("_cleared")).select(*schema.names))
+        return untouched.unionByName(changes.where(~F.col("_cleared")).select(*rows.columns))
+
+    def _changes(self, version: Version, upserts: list[str]) -> DataFrame:
+        """What some upserts last said about each of their keys."""
+        schema = StructType.fromJson(version.schema).add("_cleared", "boolean").add("_version", "integer")
+        changes = self._scan(version, upserts, schema)
+        if len(upserts) == 1:
+            return changes
+        age = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc("_version")))
+        return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
     def _scan(self, version: Version, folders: list[str], schema: StructType) -> DataFrame:
-        paths = [f"{self.path}/data/{folder}" for folder in folders]
+        paths = self._paths(folders)
         if not version.partition_by:
             return self.spark.read.schema(schema).parquet(*paths)
         # Partition discovery accepts only one root per scan.

@@ -16,7 +16,7 @@ def stop_before_commit(table_name: str):
     publish = Draft.publish
 
     def publish_unless_stopped(draft: Draft):
-        if draft.versions_folder.path.endswith(f"/{table_name}/versions"):
+        if draft.table.spec.name == table_name:
             raise Stopped(table_name)
         return publish(draft)
 

@@ -69,10 +69,10 @@ def test_upserts_replace_all_rows_of_a_key_and_null_is_a_key(warehouse, pairs):
     assert rows(table.rows_for(pairs((None, None), (3, None), (9, None)))) == [(None, "b"), (3, "a")]
 
 
-def test_upserts_write_only_their_rows_until_they_are_compacted(spark, warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 2)
+def test_upserts_write_only_their_rows_until_they_rival_the_table(spark, warehouse, pairs, monkeypatch):
+    monkeypatch.setattr(table_module, "FOLDERS_PER_MERGE", 3)
     table = warehouse.table(SPEC)
-    table.replace(pairs(*((key, "a") for key in range(50))))
+    table.replace(pairs(*((key, "a") for key in range(50))).coalesce(1))
     table.upsert(pairs((0, "b")))
     assert spark.read.parquet(f"{table.path}/data/*").count() == 51
     with pytest.raises(ValueError, match="Compact"):
@@ -83,6 +83,36 @@ def test_upserts_write_only_their_rows_until_they_are_compacted(spark, warehouse
     assert (len(table.unused_folders()), table.properties()["run"]) == (3, 3)
 
 
+@pytest.mark.parametrize("write", ["append", "upsert"])
+def test_small_writes_are_merged_without_rewriting_a_large_table(spark, warehouse, pairs, monkeypatch, write):
+    monkeypatch.setattr(table_module, "FOLDERS_PER_MERGE", 3)
+    table = warehouse.table(SPEC)
+    large_files = table.replace(spark.range(50_000).selectExpr("id AS key", "string(id) AS value")).inputFiles()
+    clearing = {"cleared": pairs((0, None))} if write == "upsert" else {}
+    getattr(table, write)(pairs((-1, "new")), **clearing)
+    for key in range(-5, -1):
+        getattr(table, write)(pairs((key, "new")), {"last": key})
+    files = table.read().inputFiles()
+    assert set(large_files) <= set(files)
+    assert len({Path(name).parent for name in files}) <= 4
+    assert rows(table.read().where("key <= 0"), "key") == [(key,) for key in range(-5, 0 if clearing else 1)]
+    assert table.properties()["last"] == -2
+
+
+def test_sql_finds_the_current_rows_by_name_also_in_a_later_session(spark, warehouse, pairs):
+    def by_name() -> list[tuple]:
+        return rows(spark.newSession().sql("SELECT * FROM shop.pairs"))
+
+    warehouse.publish(SPEC, pairs((None, "a"), (1, "a"), (2, "a")))
+    warehouse.open("pairs").publish_as_view("shop")
+    warehouse.open("pairs").upsert(pairs((None, "b"), (3, "a")), cleared=pairs((2, None)))
+    warehouse.open("pairs").upsert(pairs((3, "b")))
+    warehouse.open("pairs").stage(pairs((9, "half written")))
+    assert by_name() == [(None, "b"), (1, "a"), (3, "b")]
+    warehouse.publish(SPEC, pairs())
+    assert by_name() == []
+
+
 def test_a_table_can_be_compacted_from_what_is_stored_with_it(spark, warehouse, pairs):
     spec = replace(SPEC, partition_by=("key",), owner="finance")
     for value in "ab":
