@@ -1,7 +1,6 @@
-"""Keeping film totals and the overall ranking current as rentals and payments are loaded."""
+"""Keeping film totals and the overall ranking current as rentals and payments are loaded or corrected."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +8,10 @@ from pyspark.sql import functions as F
 
 from matinee.films.rankings import FILM_RANKINGS, OVERALL_RANK, film_payments, rank_totals
 from matinee.functions.numbers import money_sum
-from matinee.incremental.loads import BACKFILL_CUTOFFS, Loads, next_run
-from matinee.operators.joins import null_safe_join, union_all
-from matinee.operators.skew import salted_join
+from matinee.incremental.ledger import Changes, Ledger
+from matinee.incremental.loads import BACKFILL_CUTOFFS
+from matinee.incremental.totals import add_to_totals
+from matinee.operators.joins import union_all
 from matinee.sources.tables import Sources
 from matinee.storage.scratch import in_scratch_scope, materialize
 from matinee.storage.table import TableSpec
@@ -19,90 +19,54 @@ from matinee.storage.warehouse import Warehouse
 
 PREVIOUS_RANK = "previous_overall_performance"
 
-FILM_TOTALS = TableSpec("film_totals", "Revenue, paid rentals and paying customers per film so far.", key=("film_id",))
-FILM_PAYERS = TableSpec(
-    "film_payers", "Who has paid for which film, and the run that first saw it.", key=("film_id", "customer_id")
+MOVING_RANKINGS = FILM_RANKINGS.extended(
+    "film_rankings_incremental", **{PREVIOUS_RANK: "The overall rank after the run before; null if it had none."}
 )
-MOVING_RANKINGS = replace(
-    FILM_RANKINGS,
-    name="film_rankings_incremental",
-    columns={**FILM_RANKINGS.columns, PREVIOUS_RANK: "The overall rank after the run before; null if it had none."},
-)
-
-
-def update_totals(sources: Sources, warehouse: Warehouse, cutoff: datetime | None = None) -> None:
-    """Add the rows loaded since the last run, up to ``cutoff``, to the totals of the films that they concern."""
-    totals = warehouse.table(FILM_TOTALS)
-    committed = totals.properties()
-    loads = Loads.since(committed, sources.loaded_up_to(cutoff))
-    progress = {**loads.properties, "cutoff": cutoff and cutoff.isoformat()}
-    if progress.items() <= committed.items():
-        return
-
-    run = next_run(committed)
-    payments = materialize(_newly_counted_payments(loads))
-    first_paid_rental = F.when(~F.col("paid_before"), F.col("rental_id"))
-    sums = payments.groupBy("film_id").agg(
-        money_sum("amount").alias("amount"), F.count_distinct(first_paid_rental).alias("rentals")
-    )
-    payers = _record_new_payers(payments, warehouse, run).groupBy("film_id").agg(F.count("*").alias("customers"))
-
-    parts = sums.unionByName(payers, allowMissingColumns=True)
-    if totals.exists():
-        parts = parts.unionByName(totals.rows_for(payments))
-    updated = parts.groupBy("film_id").agg(
-        money_sum("amount").alias("amount"),
-        F.sum("rentals").alias("rentals"),
-        F.zeroifnull(F.sum("customers")).alias("customers"),
-    )
-    totals.upsert(updated, {**progress, "run": run})
-
-
-def _newly_counted_payments(loads: Loads) -> DataFrame:
-    """A payment counts once both it and its rental are loaded. ``paid_before`` tells if its rental already counted."""
-    new_payments = loads.new_rows("payment")
-    on_new_rentals = film_payments(loads.sources.replacing(rental=loads.new_rows("rental")))
-    on_old_rentals = film_payments(loads.sources.replacing(rental=loads.old_rows("rental"), payment=new_payments))
-    newly_paid = new_payments.select("rental_id").distinct()
-    earlier = salted_join(loads.old_rows("payment"), newly_paid, "rental_id", "left_semi", spread_by="loaded_at")
-    paid_before = earlier.select("rental_id", F.lit(True).alias("paid_before")).distinct()
-    payments = union_all([on_old_rentals.join(paid_before, "rental_id", "left"), on_new_rentals])
-    return payments.drop("loaded_at").fillna({"paid_before": False})
 
 
-def _record_new_payers(payments: DataFrame, warehouse: Warehouse, run: int) -> DataFrame:
-    """Store and return the pairs of film and payer that no earlier run has seen.
+class FilmTotals:
+    """The stored revenue, paid rentals and payers per film behind one ``job``'s ranking."""
 
-    A stopped attempt at this same run may have stored some of them already; those are returned too.
-    """
-    table, pair = warehouse.table(FILM_PAYERS), FILM_PAYERS.key
-    payers = payments.dropna(subset="customer_id").select(*pair).distinct()
-    if table.exists():
-        payers = null_safe_join(payers, table.rows_for(payers), pair, "left_anti")
-    return table.append(payers.withColumn("run", F.lit(run))).where(F.col("run") == run)
+    def __init__(self, warehouse: Warehouse, job: str):
+        self._totals = warehouse.table(TableSpec(f"{job}_totals", "Each film's sums so far.", key=("film_id",)))
+        self._payers = warehouse.table(
+            TableSpec(f"{job}_payers", "Each payer's payments per film so far.", key=("customer_id", "film_id"))
+        )
 
+    def advance(self, changes: Changes) -> None:
+        """Add a run to the films that it touches. A corrected rental takes its payments along to its new film."""
+        payments, sign = materialize(changes.signed(film_payments).drop("loaded_at")), F.col("sign")
+        by_payer = payments.dropna(subset="customer_id").select("customer_id", "film_id", sign.alias("payments"))
+        payers = add_to_totals(self._payers, by_payer, changes.run, changes.is_fresh_start)
+        gained_or_lost = (F.signum("payments") - F.signum("previous_payments")).cast("long").alias("customers")
+        sums = payments.groupBy("film_id", "sign").agg(
+            money_sum(sign * F.col("amount")).alias("amount"),
+            (sign * F.count("amount")).alias("amounts"),
+            (sign * F.count_distinct("rental_id")).alias("rentals"),
+        )
+        additions = union_all([sums.drop("sign"), payers.select("film_id", gained_or_lost)])
+        add_to_totals(self._totals, additions, changes.run, changes.is_fresh_start)
 
-def publish_ranking(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Rank the stored totals unless that has been done, keeping each film's last published rank beside its new one."""
-    totals, ranking = warehouse.table(FILM_TOTALS), warehouse.table(MOVING_RANKINGS)
-    run = totals.properties()["run"]
-    if ranking.properties().get("run") == run:
-        return ranking.read()
-    ranks = rank_totals(materialize(totals.read()), sources)
-    if not ranking.exists():
-        return ranking.replace(ranks.withColumn(PREVIOUS_RANK, F.lit(None).cast("long")), {"run": run})
-    previous = ranking.read().select("film_id", F.col(OVERALL_RANK).alias(PREVIOUS_RANK))
-    return ranking.replace(ranks.join(previous, "film_id", "left"), {"run": run})
+    def read(self) -> DataFrame:
+        """``film_id``, ``amount``, ``rentals`` and ``customers`` of every film with a payment."""
+        amount = F.when(F.col("amounts") > 0, F.col("amount")).alias("amount")
+        return self._totals.read().where(F.col("rentals") > 0).select("film_id", amount, "rentals", "customers")
 
 
 @in_scratch_scope
 def refresh_film_rankings(
-    spark: SparkSession, source_dir: str, warehouse_dir: str, cutoff: datetime | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str, cutoff: datetime | None = None, full_refresh: bool = False
 ) -> DataFrame:
     """Make one run of the ranking upkeep: update the totals of films with new rows, then publish the ranking."""
-    sources, warehouse = Sources.read(spark, source_dir), Warehouse(spark, warehouse_dir)
-    update_totals(sources, warehouse, cutoff)
-    return publish_ranking(sources, warehouse)
+    sources, warehouse = Sources.read(spark, source_dir).loaded_up_to(cutoff), Warehouse(spark, warehouse_dir)
+    ranking, totals = warehouse.table(MOVING_RANKINGS), FilmTotals(warehouse, MOVING_RANKINGS.name)
+    for changes in Ledger(sources, warehouse, MOVING_RANKINGS.name).pending_runs(ranking, cutoff, full_refresh):
+        totals.advance(changes)
+        ranks = rank_totals(materialize(totals.read()), sources)
+        published = ranking.read() if ranking.exists() else ranks.limit(0)
+        previous = published.select("film_id", F.col(OVERALL_RANK).alias(PREVIOUS_RANK))
+        ranking.replace(ranks.join(previous, "film_id", "left"), changes.stamp)
+    return ranking.read()
 
 
 def film_rankings_incremental(

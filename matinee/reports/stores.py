@@ -23,14 +23,11 @@ CORE_BANDS = ("core",)
 OUTLIER_BANDS = ("low", "high", "unknown")
 
 
-def monthly_values(sources: Sources, payments: DataFrame | None = None) -> DataFrame:
-    """``amount`` and ``payments`` per renter, who need not be the payer, and month of the rental.
-
-    ``payments``, which may be a stream, stands in for those of the sources.
-    """
+def monthly_values(sources: Sources) -> DataFrame:
+    """``amount`` and ``payments`` per renter, who need not be the payer, and month of the rental."""
     rentals = sources.dated().rental.select("rental_id", F.col("customer_id").alias("renter"), "rental_date")
     return (
-        with_rentals(sources.payment if payments is None else payments, rentals, sources)
+        with_rentals(sources.payment, rentals, sources)
         .groupBy(F.col("renter").alias("customer_id"), month_start("rental_date").alias("rental_month"))
         .agg(money_sum("amount").alias("amount"), F.count("*").alias("payments"))
     )

@@ -6,8 +6,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.operators.skew import salted_join
 from matinee.session import concurrently
-from matinee.sources.layout import in_month_folders, partition_columns
+from matinee.sources.layout import MERGE_COLUMN, in_month_folders, partition_columns
 from matinee.sources.schemas import RENTAL
 from matinee.sources.tables import Sources
 from matinee.storage.scratch import in_scratch_scope, materialize
@@ -64,15 +65,18 @@ def _with_parsed_body(changes: DataFrame) -> DataFrame:
     Spark's parser stops after the first value and overlooks what follows. So the body is parsed as
     the first of two array elements. The second holds the body's digest, which the body cannot fake,
     and is only reached if nothing else came in between.
+
+    The parser refuses numbers of a thousand digits, so long runs of digits are shortened first, which
+    changes no verdict. It also refuses values nested a thousand deep; such a body counts as malformed.
     """
-    digest = F.md5("body")
-    document = F.concat(F.lit('{"pair":['), "body", F.lit(',{"digest":"'), digest, F.lit('"}]}'))
+    digest, text = F.md5("body"), F.regexp_replace("body", r"(\d{40})\d+", "$1")
+    document = F.concat(F.lit('{"pair":['), text, F.lit(',{"digest":"'), digest, F.lit('"}]}'))
     texts = ", ".join(f"{name}: string" for name in (*FIELDS, "digest"))
     parsed = F.from_json(document, f"pair array<struct<{texts}>>, damage string", STRICT_JSON)
 
     body, end_mark = F.get("_document.pair", 0), F.get("_document.pair", 1)
     is_whole = F.col("_document.damage").isNull() & (end_mark["digest"] == digest)
-    variants = F.from_json("body", ", ".join(f"{name} variant" for name in ID_FIELDS))
+    variants = F.from_json(text, ", ".join(f"{name} variant" for name in ID_FIELDS))
     return changes.withColumn("_document", parsed).withColumns(
         {"_texts": F.when(is_whole, body), "_variants": variants}
     )
@@ -106,6 +110,12 @@ def land_changes(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     return validated.drop("body")
 
 
+def all_changes_of_fed_rentals(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Land a feed, and give every change accepted so far, from earlier feeds too, of the rentals that it changes."""
+    changed = accepted(land_changes(feed, warehouse)).select("rental_id").distinct()
+    return salted_join(warehouse.read(RENTAL_CHANGES.name), changed, "rental_id", "left_semi", spread_by="change_id")
+
+
 def newest_changes(changes: DataFrame, *per_rental: Column) -> DataFrame:
     """Of accepted ``changes``, the one with the greatest ``change_id`` per rental, plus any further aggregates."""
     newest = F.max(F.struct("change_id", "exported_at", "customer_id", "inventory_id", "rental_date"))
@@ -119,17 +129,34 @@ def as_rentals(changes: DataFrame) -> DataFrame:
 
 
 def merge_changes(changes: DataFrame, rentals: StoredTable) -> DataFrame:
-    """Upsert accepted ``changes`` into the stored rentals; ones that are not newer than the stored row do nothing."""
+    """Upsert accepted ``changes`` into the stored rentals; ones that are not newer than the stored row do nothing.
+
+    Exports come out of order, so upkeep finds the written rows by the merge's number rather than their load time.
+    """
+    merge = rentals.properties().get(MERGE_COLUMN, 0) + 1
     stored = rentals.rows_for(changes)
     if "change_id" not in stored.columns:
         stored = stored.withColumn("change_id", F.lit(None).cast("long"))
     applied = stored.select("rental_id", F.col("change_id").alias("applied"), F.lit("updated").alias("action"))
     winners = as_rentals(newest_changes(changes)).join(applied, "rental_id", "left")
     newer = winners.where(F.col("applied").isNull() | (F.col("change_id") > F.col("applied"))).drop("applied")
-    merged = rentals.upsert(in_month_folders(newer.fillna({"action": "inserted"})))
+    written = newer.fillna({"action": "inserted"}).withColumn(MERGE_COLUMN, F.lit(merge))
+    merged = rentals.upsert(in_month_folders(written), {MERGE_COLUMN: merge})
     return merged.select(*newer.columns).fillna({"action": "kept"})
 
 
+def merge_feed(sources: Sources, warehouse: Warehouse) -> DataFrame:
+    """Land the sources' feed and merge it into the warehouse's rentals, which start as a copy of the sources'."""
+    rentals = warehouse.table(MERGED_RENTALS)
+
+    def copy_if_missing() -> None:
+        if not rentals.exists():
+            rentals.replace(in_month_folders(sources.rental))
+
+    _, verdicts = concurrently(sources.spark, copy_if_missing, lambda: land_changes(sources.rental_feed, warehouse))
+    return merge_changes(accepted(verdicts), rentals)
+
+
 def rental_feed_validation(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Parse the hourly exports, drop redeliveries, store the good changes and set bad ones aside with a reason."""
     return land_changes(Sources.read(spark, source_dir).rental_feed, Warehouse(spark, warehouse_dir))
@@ -138,12 +165,4 @@ def rental_feed_validation(spark: SparkSession, source_dir: str, warehouse_dir:
 @in_scratch_scope
 def rental_feed_merge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the hourly exports' new and corrected rentals into the stored rentals, copying those first if needed."""
-    sources, warehouse = Sources.read(spark, source_dir), Warehouse(spark, warehouse_dir)
-    rentals = warehouse.table(MERGED_RENTALS)
-
-    def copy_if_missing() -> None:
-        if not rentals.exists():
-            rentals.replace(in_month_folders(sources.rental))
-
-    _, verdicts = concurrently(spark, copy_if_missing, lambda: land_changes(sources.rental_feed, warehouse))
-    return merge_changes(accepted(verdicts), rentals)
+    return merge_feed(Sources.read(spark, source_dir), Warehouse(spark, warehouse_dir))

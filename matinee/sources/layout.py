@@ -11,6 +11,11 @@ from matinee.sources.schemas import SourceTable
 
 MONTH_COLUMNS = {"loaded_at": "loaded_in", "rental_date": "rented_in"}
 
+# The number of the merge of hourly exports that last wrote a rental; null if none has.
+MERGE_COLUMN = "merge"
+
+BOOKKEEPING_COLUMNS = (*MONTH_COLUMNS.values(), MERGE_COLUMN)
+
 
 def month_folder(moment: Column | str) -> Column:
     return F.trunc(F.to_date(moment), "month")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matinee.functions.calendar import instant
 from matinee.operators.skew import salted_join
 from matinee.session import SPLIT_SKEWED_JOINS, set_if_unset
-from matinee.sources.layout import MONTH_COLUMNS, month_folder
+from matinee.sources.layout import BOOKKEEPING_COLUMNS, MERGE_COLUMN, MONTH_COLUMNS, month_folder
 from matinee.sources.schemas import TABLES_BY_NAME
 from matinee.storage.scratch import materialize
 from matinee.storage.warehouse import Warehouse
@@ -46,7 +46,7 @@ class Sources:
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         self.spark = spark
         self._open = cache(open_table)
-        self.table = cache(lambda name: self._open(name).drop(*MONTH_COLUMNS.values()))
+        self.table = cache(lambda name: self._open(name).drop(*BOOKKEEPING_COLUMNS))
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> Sources:
@@ -63,7 +63,7 @@ class Sources:
             if not stored.holds(name):
                 return spark.read.schema(schema).parquet(f"{source_dir}/{name}.parquet")
             table = stored.read(name)
-            return table.select(*schema.names, *[month for month in MONTH_COLUMNS.values() if month in table.columns])
+            return table.select(*schema.names, *[column for column in BOOKKEEPING_COLUMNS if column in table.columns])
 
         return cls(spark, open_table)
 
@@ -71,6 +71,10 @@ class Sources:
         """The same sources with some tables swapped."""
         return Sources(self.spark, lambda name: tables[name] if name in tables else self._open(name))
 
+    def with_rentals_of(self, other: Sources) -> Sources:
+        """The same sources with the rentals of ``other``, such as a warehouse that the exports are merged into."""
+        return self.replacing(rental=other._open("rental"))
+
     def where(self, time_column: str, comparison: str, moment: datetime) -> Sources:
         """Filter every table that has ``time_column``, as in ``where("loaded_at", ">", noon)``.
 
@@ -80,7 +84,7 @@ class Sources:
 
         def open_table(name: str) -> DataFrame:
             table = self._open(name)
-            if MONTH_COLUMNS[time_column] in table.columns:
+            if MONTH_COLUMNS.get(time_column) in table.columns:
                 table = table.where(compare_months(F.col(MONTH_COLUMNS[time_column]), month_folder(instant(moment))))
             if time_column in table.columns:
                 table = table.where(compare_times(F.col(time_column), instant(moment)))
@@ -104,6 +108,13 @@ class Sources:
         """The rentals and payments that had been loaded by ``moment``; all of them if it is None."""
         return self if moment is None else self.where("loaded_at", "<=", moment)
 
+    def merged_after(self, merge: int) -> DataFrame:
+        """The rentals that later merges of the hourly exports have written, with the number of their ``merge``."""
+        rental = self._open("rental")
+        if MERGE_COLUMN not in rental.columns:
+            rental = rental.withColumn(MERGE_COLUMN, F.lit(None).cast("int"))
+        return rental.where(F.col(MERGE_COLUMN) > merge).drop(*MONTH_COLUMNS.values())
+
     def of_customers(self, customers: DataFrame) -> Sources:
         """The whole history of the known customers among ``customers``, and nobody else's."""
         wanted = customers.select("customer_id").distinct()

@@ -11,7 +11,7 @@ from matinee.session import default_setting
 from matinee.sources.schemas import SourceTable
 from matinee.sources.tables import Sources
 from matinee.storage.scratch import materialize, scratch_scope
-from matinee.storage.table import Properties, StoredTable, TableSpec
+from matinee.storage.table import Properties, TableSpec
 from matinee.storage.warehouse import Warehouse
 
 # No row is too late for these jobs, so their state never expires and must not live on the heap.
@@ -81,17 +81,13 @@ class StreamJob(ABC):
             # A replayed batch is computed too, as Spark rebuilds its own state from that. Reading it
             # back in the job's session restores adaptive execution, which stateful streams run without.
             batch = materialize(batch, reader=self.sources.spark)
-            if not has_stamp(self.table, stamp):
+            if not self.table.has_stamp(stamp):
                 self.apply(batch, stamp)
 
     def append_once(self, spec: TableSpec, rows: DataFrame, stamp: Properties) -> DataFrame:
         """Append to one of the job's other tables unless an earlier attempt at this batch did, and return it."""
         table = self.warehouse.table(spec)
-        return table.read() if has_stamp(table, stamp) else table.append(rows, stamp)
-
-
-def has_stamp(table: StoredTable, stamp: Properties) -> bool:
-    return stamp.items() <= table.properties().items()
+        return table.read() if table.has_stamp(stamp) else table.append(rows, stamp)
 
 
 def rows_from(batch: DataFrame, table: SourceTable) -> DataFrame:

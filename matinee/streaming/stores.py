@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.calendar import duration, hour_start
-from matinee.functions.numbers import money_sum, ratio
-from matinee.operators.joins import null_safe_join
+from matinee.functions.numbers import ratio
+from matinee.incremental.totals import add_to_totals
+from matinee.operators.joins import union_all
+from matinee.operators.lookups import look_up
 from matinee.operators.skew import salted_join
 from matinee.reports.stores import monthly_values
 from matinee.sources.schemas import PAYMENT, RENTAL
+from matinee.storage.scratch import materialize
 from matinee.storage.table import Properties, TableSpec
-from matinee.streaming.job import StreamJob, has_stamp
+from matinee.streaming.job import StreamJob, rows_from
 
 LOAD_INTERVAL = timedelta(hours=1)
 
 CUSTOMER_MONTHS = TableSpec(
-    "live_customer_monthly_value",
-    "What each known customer's rentals of a month have earned so far.",
-    key=("customer_id", "rental_month"),
+    "live_store_monthly_value_customers",
+    "The batches so far that have brought an amount for a known customer's rentals of a month.",
+    key=("customer_id", "store_id", "rental_month"),
+)
+STORE_MONTHS = TableSpec(
+    "live_store_monthly_value_totals", "Each store's sums per month so far.", key=("store_id", "rental_month")
 )
 
 
@@ -53,7 +59,7 @@ class HourlyRentalsStream(StreamJob):
 
 
 class MonthlyValueStream(StreamJob):
-    """Sums payments per renter and month in Spark's state, which makes the number of customers per store exact."""
+    """Adds each batch to its stores' months. A renter counts in a month from their first amount there on."""
 
     spec = TableSpec(
         "live_store_monthly_value",
@@ -61,20 +67,18 @@ class MonthlyValueStream(StreamJob):
         key=("store_id", "rental_month"),
     )
     inputs = (PAYMENT,)
-    output_mode = "update"
-
-    def transform(self, payments: DataFrame) -> DataFrame:
-        return monthly_values(self.sources, payments).drop("payments")
 
     def apply(self, batch: DataFrame, stamp: Properties) -> None:
-        changed = batch.join(self.sources.store_customer, "customer_id")
-        customer_months = self.warehouse.table(CUSTOMER_MONTHS)
-        if not has_stamp(customer_months, stamp):
-            customer_months.upsert(changed, stamp)
-        store_month = self.spec.key
-        totals = (
-            null_safe_join(customer_months.read(), changed.select(*store_month).distinct(), store_month, "left_semi")
-            .groupBy(*store_month)
-            .agg(money_sum("amount").alias("amount"), F.count("amount").alias("customers"))
-        )
-        self.table.upsert(totals.withColumn("average_amount", ratio("amount", "customers")), stamp)
+        payments, run = rows_from(batch, PAYMENT), stamp["batch_id"]
+        arrived = self.sources.replacing(rental=look_up(self.sources.rental, payments, ["rental_id"]), payment=payments)
+        values = materialize(monthly_values(arrived).join(self.sources.store_customer, "customer_id"))
+
+        with_amount = values.dropna(subset="amount").select(*CUSTOMER_MONTHS.key, F.lit(1).alias("batches"))
+        renters = add_to_totals(self.warehouse.table(CUSTOMER_MONTHS), with_amount, run)
+        newcomers = renters.where(F.col("previous_batches") == 0).select(*self.spec.key, F.lit(1).alias("customers"))
+        additions = union_all([values.select(*self.spec.key, "amount"), newcomers])
+        totals = add_to_totals(self.warehouse.table(STORE_MONTHS), additions, run)
+
+        amount = F.when(F.col("customers") > 0, F.col("amount")).alias("amount")
+        average = ratio("amount", "customers").alias("average_amount")
+        self.table.upsert(totals.select(*self.spec.key, amount, "customers", average), stamp)

@@ -5,38 +5,67 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.customers.favourites import tastes
-from matinee.customers.history import watched_films
-from matinee.films.keywords import FILM_KEYWORDS, film_pairs, match_descriptions, rented_film_words
+from matinee.customers.favourites import LABEL_KINDS, film_labels
+from matinee.customers.history import join_by_film, watched_films
+from matinee.films.keywords import FILM_KEYWORDS, film_pairs, match_descriptions, rented_film_words, stored_matches
 from matinee.films.rankings import FILM_RANKINGS, rank_films
-from matinee.operators.overlap import Matches
+from matinee.incremental.totals import add_to_totals, store_once
+from matinee.operators.joins import union_all
+from matinee.operators.lookups import look_up
 from matinee.recommendations.lists import FILM_RECOMMENDATIONS, pack_lists
 from matinee.recommendations.recommender import Recommender
 from matinee.session import concurrently
 from matinee.sources.schemas import RENTAL
 from matinee.sources.tables import Sources
 from matinee.storage.scratch import materialize
-from matinee.storage.table import Properties, TableSpec
+from matinee.storage.table import Properties, StoredTable, TableSpec
 from matinee.storage.warehouse import Warehouse
 from matinee.streaming.job import StreamJob, rows_from
 
 
-class WatchedFilmsStream(StreamJob):
-    """Keeps each batch's counts per customer and film, from which any customer's tastes can be recomputed."""
+class TastesStream(StreamJob):
+    """Keeps each customer's counts per film, category and actor, and their leading category and actor.
 
-    inputs = (RENTAL,)
-
-    def films_of_renters(self, batch: DataFrame, stamp: Properties) -> DataFrame:
-        """Record a batch, and return all watched films so far of the customers in it."""
-        spec = TableSpec(f"{self.spec.name}_watched", "Rentals per batch, customer and film.")
-        counts = watched_films(self.sources.replacing(rental=rows_from(batch, RENTAL)))
-        history = self.append_once(spec, counts.withColumn("batch_id", F.lit(stamp["batch_id"])), stamp)
-        renters = history.where(F.col("batch_id") == stamp["batch_id"]).select("customer_id").distinct()
-        theirs = history.join(materialize(renters), "customer_id", "left_semi")
-        return materialize(theirs.groupBy("customer_id", "film_id").agg(F.sum("rentals").alias("rentals")))
+    Counts only rise, so a leader can only be overtaken by a label in the batch. A batch therefore
+    touches its own counts and no others, however much its customers have rented before.
+    """
 
+    inputs = (RENTAL,)
 
-class FavouritesStream(WatchedFilmsStream):
+    def __init__(self, sources: Sources, warehouse: Warehouse):
+        super().__init__(sources, warehouse)
+        self.films = self._state("films", "Each customer's rentals per film so far.", "film_id")
+        self._labels = self._state("labels", "Each customer's rentals per category and actor so far.", "kind", "label")
+        self._leaders = self._state("leaders", "Each customer's totals and leading labels so far.")
+
+    def tastes_of_renters(self, batch: DataFrame, run: int) -> DataFrame:
+        """Add a batch, and give the favourites, ``rentals`` and ``film_count`` so far of the customers in it."""
+        leaders = store_once(self._leaders, lambda: self._merged_leaders(batch, run), run, afresh=False)
+        return leaders.withColumns({name: F.col(name)["label"] for name in LABEL_KINDS})
+
+    def _merged_leaders(self, batch: DataFrame, run: int) -> DataFrame:
+        watched = materialize(watched_films(self.sources.replacing(rental=rows_from(batch, RENTAL))))
+        films, labels = concurrently(
+            self.sources.spark,
+            lambda: add_to_totals(self.films, watched, run),
+            lambda: add_to_totals(self._labels, join_by_film(watched, film_labels(self.sources)).drop("film_id"), run),
+        )
+        rentals, earlier = F.col("rentals"), F.col("previous_rentals")
+        standing = F.struct((-rentals).alias("fewer"), "label")
+        contenders = [F.when(F.col("kind") == kind, standing).alias(name) for kind, name in enumerate(LABEL_KINDS)]
+        gains = [(rentals - earlier).alias("rentals"), (earlier == 0).cast("long").alias("film_count")]
+        parts = [labels.select("customer_id", *contenders), films.select("customer_id", *gains)]
+        if self._leaders.exists():
+            parts.append(self._leaders.rows_for(watched))
+        leading = [F.min(name).alias(name) for name in LABEL_KINDS]
+        totals = [F.sum(name).alias(name) for name in ("rentals", "film_count")]
+        return union_all(parts).groupBy("customer_id").agg(*leading, *totals)
+
+    def _state(self, name: str, description: str, *key: str) -> StoredTable:
+        return self.warehouse.table(TableSpec(f"{self.spec.name}_{name}", description, key=("customer_id", *key)))
+
+
+class FavouritesStream(TastesStream):
     """Upserts the favourite category and actor of everybody who rented in a batch."""
 
     spec = TableSpec(
@@ -44,25 +73,25 @@ class FavouritesStream(WatchedFilmsStream):
     )
 
     def apply(self, batch: DataFrame, stamp: Properties) -> None:
-        self.table.upsert(tastes(self.films_of_renters(batch, stamp), self.sources), stamp)
+        self.table.upsert(self.tastes_of_renters(batch, stamp["batch_id"]), stamp)
 
 
-class RecommendationsStream(WatchedFilmsStream):
+class RecommendationsStream(TastesStream):
     """Replaces the list of everybody who rented in a batch, or removes it if nothing is left to offer.
 
     The warehouse's film rankings and description matches are read once, when the job is created.
     """
 
-    spec = replace(FILM_RECOMMENDATIONS, name="live_film_recommendations", checks=())
+    spec = replace(FILM_RECOMMENDATIONS, name="live_film_recommendations")
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
         super().__init__(sources, warehouse)
-        matches = Matches.from_pairs(warehouse.read(FILM_KEYWORDS.name))
+        matches = stored_matches(warehouse.read(FILM_KEYWORDS.name), sources.film)
         self.recommender = Recommender.prepare(sources, warehouse.read(FILM_RANKINGS.name), matches).materialized()
 
     def apply(self, batch: DataFrame, stamp: Properties) -> None:
-        watched = self.films_of_renters(batch, stamp)
-        renters = materialize(tastes(watched, self.sources))
+        renters = materialize(self.tastes_of_renters(batch, stamp["batch_id"]))
+        watched = materialize(look_up(self.films.read().select("customer_id", "film_id"), renters, ["customer_id"]))
         self.table.upsert(pack_lists(self.recommender.best_offers(renters, watched)), stamp, cleared=renters)
 
 

@@ -24,6 +24,8 @@ VERDICTS = {
         '{"rental_id":3,"rental_date":"1582-10-10 00:00:00"}',
         '{"note":{"rental_id":"x","a":1,"a":[{}]},"rental_id":3,"digest":"}]"}',
         '{"rental_id":3,"Customer_Id":"x","note":"' + "long " * 200_000 + '"}',
+        '{"rental_id":3,"note":-' + "7" * 1200 + "." + "7" * 1200 + "}",
+        '{"rental_id":3,"note":' + "[" * 990 + "]" * 990 + "}",
     ],
     "malformed": [
         None,
@@ -49,6 +51,9 @@ VERDICTS = {
         '{"rental_id":9 /* comment */}',
         "{rental_id:9}",
         "\ufeff" + GOOD,
+        '{"rental_id":3,"note":0' + "7" * 1200 + "}",
+        # Valid JSON, but beyond the nesting that Spark's parser allows.
+        '{"rental_id":3,"note":' + "[" * 1200 + "]" * 1200 + "}",
     ],
     "bad_key": [
         "{}",
@@ -56,7 +61,7 @@ VERDICTS = {
         '{"rental_id":3,"rental_id":"3"}',
         *(
             f'{{"rental_id":{key},"customer_id":"x"}}'
-            for key in ("null", '"9"', "9.0", "9e0", "true", "[9]", 2**63, 10**50)
+            for key in ("null", '"9"', "9.0", "9e0", "true", "[9]", 2**63, 10**1200)
         ),
         '{"rental_id":{"a":1,"a":2}}',
     ],

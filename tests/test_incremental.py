@@ -8,7 +8,7 @@ import pytest
 
 from matinee.incremental.keywords import add_new_films, refresh_film_keywords
 from matinee.incremental.lifecycle import lifecycle_after_corrections, refresh_lifecycle
-from matinee.incremental.rankings import refresh_film_rankings
+from matinee.incremental.rankings import FilmTotals, refresh_film_rankings
 from matinee.incremental.recommendations import publish_changes
 from matinee.reports.categories import category_top_films_monthly
 from matinee.sources.tables import Sources
@@ -58,13 +58,13 @@ def test_upkeep_by_load_survives_a_stop_and_a_repeat(spark, loads, warehouse):
 
 def test_ranking_upkeep_survives_a_stop_at_each_commit_and_a_repeat(spark, awkward_dir, warehouse):
     refresh_film_rankings(spark, awkward_dir, warehouse.path, datetime(2006, 9, 30))
-    for table in ("film_totals", "film_rankings_incremental"):
+    for table in ("film_rankings_incremental_totals", "film_rankings_incremental"):
         with stop_before_commit(table), pytest.raises(Stopped):
             refresh_film_rankings(spark, awkward_dir, warehouse.path)
     for _ in range(2):
         ranking = refresh_film_rankings(spark, awkward_dir, warehouse.path)
         assert_matches_definition(ranking, "film_rankings_incremental", awkward_dir)
-    assert_matches_definition(warehouse.read("film_totals"), "film_totals", awkward_dir)
+    assert_matches_definition(FilmTotals(warehouse, "film_rankings_incremental").read(), "film_totals", awkward_dir)
 
 
 def test_keyword_upkeep_survives_a_stop_between_its_commits_and_a_repeat(spark, awkward_dir, warehouse):

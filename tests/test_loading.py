@@ -45,6 +45,7 @@ def test_exports_load_back_row_for_row_and_loading_again_doubles_nothing(spark,
     chain["film"] = [(number, text, text) for number, text in enumerate(TRICKY_TEXTS)]
     chain["payment"] += [(None, None, "-9999999999.99", "2005-10-16 00:30:00.000001")] * 2
     chain["film_actor"] = []
+    chain["film_category"] += chain["film_category"][:3]
     originals = sources(**chain)
     for table in OPERATIONAL_TABLES:
         write_export(originals.table(table.name), f"{tmp_path}/exports/{table.name}")
@@ -56,6 +57,7 @@ def test_exports_load_back_row_for_row_and_loading_again_doubles_nothing(spark,
     text_bytes = len("".join(TRICKY_TEXTS[1:]).encode())
     assert findings["film", "title"] == (len(TRICKY_TEXTS), 1, len(TRICKY_TEXTS) - 1, text_bytes)
     assert findings["film_actor", "actor_id"] == (0, 0, 0, None)
+    assert warehouse.open("film_category").properties()["repeated_rows"] == 3
 
 
 @pytest.mark.parametrize(

@@ -8,17 +8,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from matinee.reports.categories import rentals_per_category, top_films
-from matinee.reports.stores import monthly_values
 from matinee.sources.schemas import RENTAL
 from matinee.sources.tables import Sources
 from matinee.streaming.job import ROCKSDB, STATE_STORE, read_arrivals
 from matinee.streaming.run import STREAM_JOBS, stream
 from matinee.streaming.spells import SpellsStream
 from matinee.streaming.tastes import publish_film_models
-from tests.compare import assert_matches_definition, assert_same_rows, defined_rows, rows
+from tests.compare import assert_matches_definition, assert_matches_sql, assert_same_rows, defined_rows, rows
 from tests.stops import stop_before_commit
 from tests.tables import write_table
 
@@ -75,8 +72,18 @@ def test_feed_keeps_the_newest_state_and_quarantines_once(interrupted, awkward_d
     assert quarantined == sorted(verdict for verdict in verdicts if verdict[1] != "accepted")
 
 
-def test_category_top_films(interrupted, chain):
-    assert rows(interrupted("category_top_films")) == rows(top_films(rentals_per_category(chain)))
+def test_category_top_films(interrupted, awkward_dir):
+    statement = """
+        SELECT
+            category_id,
+            film_id,
+            count(*) AS rentals,
+            row_number() OVER (PARTITION BY category_id ORDER BY count(*) DESC, film_id) AS ranked
+        FROM rental JOIN inventory USING (inventory_id) JOIN film_category USING (film_id)
+        GROUP BY category_id, film_id
+        QUALIFY ranked <= 10
+    """
+    assert assert_matches_sql(interrupted("category_top_films"), statement, awkward_dir) > 0
 
 
 def test_favourites(interrupted, awkward_dir):
@@ -101,10 +108,19 @@ def test_hourly_rentals(interrupted, chain):
     assert_same_rows(rows(interrupted("store_hourly_rentals")), expected)
 
 
-def test_monthly_value(interrupted, chain):
-    store_months = monthly_values(chain).join(chain.store_customer, "customer_id").groupBy("store_id", "rental_month")
-    expected = store_months.agg(F.sum("amount"), F.count("amount"), F.avg(F.col("amount").cast("double")).alias("mean"))
-    assert_same_rows(rows(interrupted("store_monthly_value")), rows(expected))
+def test_monthly_value(interrupted, awkward_dir):
+    statement = """
+        SELECT
+            store_id,
+            date_trunc('month', rental_date)::TIMESTAMP AS rental_month,
+            sum(payment.amount)::DECIMAL(22, 2) AS amount,
+            count(DISTINCT rental.customer_id) FILTER (payment.amount IS NOT NULL) AS customers,
+            sum(payment.amount) / customers AS average_amount
+        FROM rental JOIN store_customer USING (customer_id) JOIN payment USING (rental_id)
+        WHERE rental_date IS NOT NULL
+        GROUP BY store_id, rental_month
+    """
+    assert assert_matches_sql(interrupted("store_monthly_value"), statement, awkward_dir) > 0
 
 
 def test_spells(interrupted, chain):
