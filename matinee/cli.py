@@ -17,16 +17,18 @@ from matinee.incremental import keywords as keyword_upkeep
 from matinee.incremental import lifecycle as lifecycle_upkeep
 from matinee.incremental import rankings as ranking_upkeep
 from matinee.incremental import recommendations as recommendation_upkeep
+from matinee.incremental import tiers as tier_upkeep
 from matinee.learning import lapse, segments, similarity, value, weights
 from matinee.learning.categories import predicted_film_category
 from matinee.learning.recommendations import learned_film_recommendations
-from matinee.plans import build, catalog
+from matinee.plans import build, catalog, publishing, refresh
 from matinee.quality.audits import source_checks
 from matinee.quality.checks import CheckFailed
 from matinee.recommendations import coverage, evaluation, lists, similar, winback
 from matinee.reports import categories, cohorts, payments, stores
 from matinee.session import build_session
 from matinee.sources import database, exports, feed
+from matinee.sources.history import rental_history, rentals_as_of
 from matinee.storage.warehouse import compact_table, read_table
 from matinee.streaming.run import stream
 
@@ -36,8 +38,15 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     source_checks,
     feed.rental_feed_validation,
     feed.rental_feed_merge,
+    rental_history,
+    rentals_as_of,
     build.build_models,
     build.build_all_models,
+    refresh.refresh_models,
+    refresh.refresh_all_models,
+    publishing.publish_names,
+    publishing.models_by_name,
+    publishing.check_models,
     catalog.model_catalog,
     catalog.describe_models,
     catalog.check_table,
@@ -88,6 +97,8 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     lifecycle_upkeep.lifecycle_incremental_late_rows,
     lifecycle_upkeep.lifecycle_changed_customers,
     lifecycle_upkeep.lifecycle_after_corrections,
+    tier_upkeep.refresh_value_tiers,
+    tier_upkeep.value_tiers_incremental,
     ranking_upkeep.refresh_film_rankings,
     ranking_upkeep.film_rankings_incremental,
     keyword_upkeep.refresh_film_keywords,
@@ -151,4 +162,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(output)
     else:
         result.show(rows_to_show, truncate=80)
-    return 1 if job is catalog.check_table and not result.where(~result.passed).isEmpty() else 0
+    is_check = job in (catalog.check_table, publishing.check_models)
+    return 1 if is_check and not result.where(~result.passed).isEmpty() else 0

@@ -7,7 +7,6 @@ from matinee.operators.joins import union_all
 from matinee.plans.build import build_models
 from matinee.plans.models import MODELS
 from matinee.quality.audits import check_report
-from matinee.quality.checks import ColumnSet, NotNull, Unique
 from matinee.quality.profiles import profile_columns
 from matinee.storage.table import StoredTable
 from matinee.storage.warehouse import Warehouse
@@ -47,7 +46,5 @@ def model_catalog(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
 
 
 def check_table(spark: SparkSession, warehouse_dir: str, table: str, as_model: str | None = None) -> DataFrame:
-    """Run a model's checks on any stored table. A model that declares none is checked for its columns and key."""
-    spec = MODELS[as_model or table].spec
-    checks = spec.checks or (ColumnSet(*spec.columns), *map(NotNull, spec.key), Unique(*spec.key))
-    return check_report(Warehouse(spark, warehouse_dir).read(table), checks)
+    """Run a model's declared checks on any stored table."""
+    return check_report(Warehouse(spark, warehouse_dir).read(table), MODELS[as_model or table].spec.checks)
