@@ -122,10 +122,10 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="matinee", description="Analytics for a film rental chain, as Spark jobs.")
+def build_parser(jobs: Sequence[Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="matinee", description="Run one of the library's Spark jobs.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -149,9 +149,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
         command.add_argument(flag, type=parse, nargs="*" if get_origin(annotation) is Sequence else None, **option)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable[..., DataFrame]] = JOBS) -> int:
     """Run one job. The exit status is 1 if a table fails its checks."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, rows_to_show = options.pop("job"), options.pop("output"), options.pop("show")
     try:
         result = job(build_session(), **options)

@@ -61,7 +61,7 @@ class NotNull(Check):
     name = "not_null"
 
     def failures(self, table: DataFrame) -> Column:
-        return F.count_if(~_all_filled(self.columns))
+        return F.sum(F.when(~_all_filled(self.columns), F.col("_rows")))
 
 
 class Unique(Check):
@@ -113,9 +113,12 @@ def run_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
     A check on a column that the table lacks fails for every row and does not stop the others.
     """
+    groupings = {check: check.grouping(table) if check.applies_to(table) else () for check in checks}
     passes: dict[tuple[str, ...], list[Check]] = {}
-    for check in checks:
-        passes.setdefault(check.grouping(table) if check.applies_to(table) else (), []).append(check)
+    for check, own in groupings.items():
+        # A check that needs no grouping joins any pass that keeps its columns.
+        hosts = (grouping for grouping in groupings.values() if grouping and set(check.columns) <= set(grouping))
+        passes.setdefault(own or next(hosts, ()), []).append(check)
     return union_all(_run_pass(table, grouping, together) for grouping, together in passes.items())
 
 

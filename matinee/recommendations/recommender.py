@@ -53,22 +53,16 @@ class Recommender:
 
     @classmethod
     def prepare(cls, sources: Sources, rankings: DataFrame, matches: Matches) -> Recommender:
-        matches = matches.flattened()
-        ranked, groups = ranked_films(rankings), film_groups(matches)
-        similar = materialize(matches.matched_members().withColumnRenamed("id", "film_id").join(ranked, "film_id"))
-        reach = similar.groupBy("group_id").agg(F.count("*").alias("group_matches"))
-        wide = reach.where(F.col("group_matches") > MAX_NEIGHBOURS)
-
-        shelved_groups = shelved_films = None
-        if not wide.isEmpty():
-            wide = materialize(wide)
-            shelved_groups = materialize(salted_join(groups, wide, "group_id", spread_by="film_id"))
-            shelved_films = similar.join(wide, "group_id", "left_semi").select("film_id", "group_id")
-            similar = similar.join(wide, "group_id", "left_anti")
-
-        shelves = in_sequence(shelve(ranked, sources, shelved_films), SHELF, [BLENDED_RANK, "film_id"])
-        offers = similar.join(sources.film_category, "film_id").withColumnRenamed("film_id", "neighbour_id")
-        return cls(sources, shelves, groups.join(offers, "group_id").drop("group_id", "shared"), shelved_groups)
+        ranked = ranked_films(rankings)
+        shelves, (neighbours, shelved_groups, shelved_films) = concurrently(
+            sources.spark,
+            lambda: _in_rank_order(shelve(ranked, sources, None)),
+            lambda: _ways_to_similar_films(ranked, matches.flattened(), sources),
+        )
+        if shelved_groups is not None:
+            by_group = shelve(ranked, sources, shelved_films).where(F.col("shelf_rules") >= Rule.KEYWORD.value)
+            shelves = shelves.unionByName(_in_rank_order(by_group))
+        return cls(sources, shelves, neighbours, shelved_groups)
 
     @classmethod
     def from_sources(cls, sources: Sources) -> Recommender:
@@ -142,6 +136,30 @@ class Recommender:
         return found.select("customer_id", "film_id", BLENDED_RANK, rules.alias("rules"))
 
 
+def _in_rank_order(shelved: DataFrame) -> DataFrame:
+    return in_sequence(shelved, SHELF, [BLENDED_RANK, "film_id"])
+
+
+def _ways_to_similar_films(
+    ranked: DataFrame, matches: Matches, sources: Sources
+) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """The neighbours of most films; and for the others, if any, their groups and the films that those match."""
+    groups = film_groups(matches)
+    similar = materialize(matches.matched_members().withColumnRenamed("id", "film_id").join(ranked, "film_id"))
+    reach = similar.groupBy("group_id").agg(F.count("*").alias("group_matches"))
+    wide = reach.where(F.col("group_matches") > MAX_NEIGHBOURS)
+
+    shelved_groups = shelved_films = None
+    if not wide.isEmpty():
+        wide = materialize(wide)
+        shelved_groups = materialize(salted_join(groups, wide, "group_id", spread_by="film_id"))
+        shelved_films = similar.join(wide, "group_id", "left_semi").select("film_id", "group_id")
+        similar = similar.join(wide, "group_id", "left_anti")
+
+    offers = similar.join(sources.film_category, "film_id").withColumnRenamed("film_id", "neighbour_id")
+    return groups.join(offers, "group_id").drop("group_id", "shared"), shelved_groups, shelved_films
+
+
 def _best(candidates: DataFrame, weights: Weights, length: int, *tie_breaks: str) -> DataFrame:
     scored = candidates.withColumn("overall_score", weights.score()).where(F.col("overall_score") > 0)
     order = [F.desc("overall_score"), BLENDED_RANK, *tie_breaks]
