@@ -17,8 +17,11 @@ from matinee.llm.arrays import Ragged, offsets_of
 from matinee.llm.corpus import doc_id, utf8
 from matinee.llm.direct_codes import CODES_TYPE, codes_at, decode_codes, encode_codes
 from matinee.llm.encoding import Encoded, map_encoded
+from matinee.operators.lookups import look_up
+from matinee.storage.scratch import materialize
 
-SHARD_SCHEMA = f"part int, start long, n_tokens long, doc_ids array<long>, lengths array<long>, codes {CODES_TYPE}"
+SHARD_SCHEMA = f"""part int, shard long, start long, n_tokens long,
+    doc_ids array<long>, lengths array<long>, codes {CODES_TYPE}"""
 
 # The codes lie in the files byte for byte, in row groups of a few shards.
 FILE_OPTIONS = {
@@ -40,12 +43,13 @@ def write_token_store(docs: DataFrame, path: str, vocabulary: str, end_id: int)
     """
 
     def shards(encoded: Iterator[Encoded]) -> Iterator[pa.RecordBatch]:
-        start = 0
-        for rows, text_ids in encoded:
+        part, start = TaskContext.get().partitionId(), 0
+        for number, (rows, text_ids) in enumerate(encoded):
             ids = text_ids.appended(end_id)
             yield pa.record_batch(
                 {
-                    "part": pa.array([TaskContext.get().partitionId()], pa.int32()),
+                    "part": pa.array([part], pa.int32()),
+                    "shard": [part << 32 | number],
                     "start": [start],
                     "n_tokens": [len(ids.values)],
                     "doc_ids": pa.ListArray.from_arrays([0, len(ids)], rows["doc_id"]),
@@ -87,7 +91,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 def tokens_at(positions: DataFrame, path: str) -> DataFrame:
     """The ``token_id`` at each distinct ``position``. Null positions and those outside the stream give no row."""
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _one_by_one(batches):
             wanted = np.array(shard["positions"], np.int64)
             found = codes_at(shard["codes"], wanted - shard["start"])
@@ -96,11 +100,12 @@ def tokens_at(positions: DataFrame, path: str) -> DataFrame:
     shards = _shards(positions.sparkSession, path)
     last = F.col("start") + F.col("n_tokens") - 1
     every_page = F.explode(F.sequence(F.floor(F.col("start") / PAGE_TOKENS), F.floor(last / PAGE_TOKENS)))
-    pages = shards.select("start", "n_tokens", every_page.alias("page"))
+    pages = shards.select("shard", "start", "n_tokens", every_page.alias("page"))
     asked = positions.select("position").distinct().withColumn("page", F.floor(F.col("position") / PAGE_TOKENS))
     placed = asked.join(pages, "page").where(F.col("position").between(F.col("start"), last))
-    requests = placed.groupBy("start").agg(F.collect_list("position").alias("positions"))
-    return shards.select("start", "codes").join(requests, "start").mapInArrow(look_up, "position long, token_id long")
+    requests = materialize(placed.groupBy("shard").agg(F.collect_list("position").alias("positions")))
+    needed = look_up(shards.select("shard", "start", "codes"), requests, ["shard"])
+    return needed.join(requests, "shard").mapInArrow(read, "position long, token_id long")
 
 
 def _shards(spark: SparkSession, path: str) -> DataFrame:

@@ -17,7 +17,10 @@ from tests.compare import assert_same_rows, rows
 from tests.llm.texts import odd_rows, prose
 
 SMALL = ModelSettings(width=4, context=6, stride=4, classes=4, embedded_ids=5)
-HELD_OUT = F.col("doc_id") % 4 == 0
+
+
+def every_fourth():
+    return F.col("doc_id") % 4 == 0
 
 
 def ragged(texts: list) -> Ragged:
@@ -79,7 +82,7 @@ def test_base_scores_equal_plain_counting(documents, byte_vocabulary, monkeypatc
         )
         for (doc_id, _), own, held in zip(corpus, tokens, is_held_out)
     ]
-    scored = score_documents(documents(corpus), HELD_OUT, byte_vocabulary)
+    scored = score_documents(documents(corpus), every_fourth(), byte_vocabulary)
     assert_same_rows(rows(scored, "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"), expected)
     assert all(-1e8 < score < 0 for (score,) in rows(scored, "score"))
 
@@ -89,12 +92,12 @@ def test_held_out_texts_score_higher_than_their_shuffled_words(documents, byte_v
     texts = ["".join(rng.choices(phrases, k=400)) for _ in range(400)]
     shuffled = [" " + " ".join(rng.sample(text.split(), 1200)) for text in texts[:40:4]]
     corpus = [*enumerate(texts), *((1000 + 4 * number, text) for number, text in enumerate(shuffled))]
-    scores = dict(rows(score_documents(documents(corpus), HELD_OUT, byte_vocabulary), "doc_id", "score"))
+    scores = dict(rows(score_documents(documents(corpus), every_fourth(), byte_vocabulary), "doc_id", "score"))
     assert all(scores[doc_id] > scores[1000 + doc_id] + 100 for doc_id in range(0, 40, 4))
 
 
 def test_with_nothing_to_learn_from_all_subwords_are_equally_likely(documents, byte_vocabulary):
-    (row,) = score_documents(documents([(4, "one two")]), HELD_OUT, byte_vocabulary).collect()
+    (row,) = score_documents(documents([(4, "one two")]), every_fourth(), byte_vocabulary).collect()
     assert (row.n_known, row.train_tokens, row.base_score) == (0, 0, 0)
     assert row.score == pytest.approx(-3 * log10(50_258))
-    assert score_documents(documents([]), HELD_OUT, byte_vocabulary).isEmpty()
+    assert score_documents(documents([]), every_fourth(), byte_vocabulary).isEmpty()
