@@ -123,6 +123,10 @@ class StoredTable:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         return self._rows(self._published())
 
+    def newest_rows(self) -> DataFrame:
+        """The rows of the last write, and of any earlier ones that have been merged with it."""
+        return self._newest(self._published())
+
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``keys``, which is read twice."""
         return look_up(self.read(), keys, self.spec.key)
@@ -175,8 +179,7 @@ class StoredTable:
             changes = changes.unionByName(marks, allowMissingColumns=True)
         folder = self._write(changes.withColumn("_version", F.lit(current.number + 1)))
         draft = self._draft(current, rows.schema, properties, upserts=[*current.upserts, folder])
-        written = self._changes(draft.version, [folder]).where(~F.col("_cleared")).select(*rows.columns)
-        return self._publish_and_tidy(self._checked(draft, written))
+        return self._publish_and_tidy(self._checked(draft))
 
     def compact(self) -> DataFrame:
         """Rewrite the table as one folder, which makes reading it a plain Parquet scan."""
@@ -188,11 +191,13 @@ class StoredTable:
         unused = set(Folder(self.spark, f"{self.path}/data").names()) - {*current.folders, *current.upserts}
         return self._paths(sorted(unused))
 
-    def _checked(self, draft: Draft, upserted: DataFrame | None = None) -> Draft:
-        """Enforce the checks; only on the ``upserted`` rows if no check compares rows of different keys."""
-        groupings = [set(check.grouping(draft.rows)) for check in self.spec.checks]
-        is_per_key = all(grouping >= set(self.spec.key) for grouping in groupings if grouping)
-        enforce(upserted if upserted is not None and is_per_key else draft.rows, self.spec.checks, self.spec.name)
+    def _checked(self, draft: Draft) -> Draft:
+        """Enforce the checks. After an upsert, its own rows suffice if no check compares rows of different keys."""
+        if self.spec.checks:
+            groupings = [set(check.grouping(draft.rows)) for check in self.spec.checks]
+            is_per_key = all(grouping >= set(self.spec.key) for grouping in groupings if grouping)
+            rows = self._newest(draft.version) if draft.version.upserts and is_per_key else draft.rows
+            enforce(rows, self.spec.checks, self.spec.name)
         return draft
 
     def _publish_and_tidy(self, draft: Draft) -> DataFrame:
@@ -263,6 +268,11 @@ class StoredTable:
         untouched = null_safe_join(rows, changes.select(*version.key), version.key, "left_anti")
         return untouched.unionByName(changes.where(~F.col("_cleared")).select(*rows.columns))
 
+    def _newest(self, version: Version) -> DataFrame:
+        if not version.upserts:
+            return self._scan(version, version.folders[-1:], StructType.fromJson(version.schema))
+        return self._changes(version, version.upserts[-1:]).where(~F.col("_cleared")).drop("_cleared", "_version")
+
     def _changes(self, version: Version, upserts: list[str]) -> DataFrame:
         """What some upserts last said about each of their keys."""
         schema = StructType.fromJson(version.schema).add("_cleared", "boolean").add("_version", "integer")

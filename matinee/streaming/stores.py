@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.calendar import duration, hour_start
+from matinee.functions.calendar import calendar_months, duration, hour_start
 from matinee.functions.numbers import ratio
 from matinee.incremental.totals import add_to_totals
 from matinee.operators.joins import union_all
@@ -22,7 +22,8 @@ LOAD_INTERVAL = timedelta(hours=1)
 CUSTOMER_MONTHS = TableSpec(
     "live_store_monthly_value_customers",
     "The batches so far that have brought an amount for a known customer's rentals of a month.",
-    key=("customer_id", "store_id", "rental_month"),
+    # With the month's number first, a lookup reads only the months that a batch is about.
+    key=("month_number", "rental_month", "store_id", "customer_id"),
 )
 STORE_MONTHS = TableSpec(
     "live_store_monthly_value_totals", "Each store's sums per month so far.", key=("store_id", "rental_month")
@@ -73,7 +74,8 @@ class MonthlyValueStream(StreamJob):
         arrived = self.sources.replacing(rental=look_up(self.sources.rental, payments, ["rental_id"]), payment=payments)
         values = materialize(monthly_values(arrived).join(self.sources.store_customer, "customer_id"))
 
-        with_amount = values.dropna(subset="amount").select(*CUSTOMER_MONTHS.key, F.lit(1).alias("batches"))
+        numbered = values.withColumn("month_number", calendar_months(F.lit("1970-01-01"), "rental_month").cast("long"))
+        with_amount = numbered.dropna(subset="amount").select(*CUSTOMER_MONTHS.key, F.lit(1).alias("batches"))
         renters = add_to_totals(self.warehouse.table(CUSTOMER_MONTHS), with_amount, run)
         newcomers = renters.where(F.col("previous_batches") == 0).select(*self.spec.key, F.lit(1).alias("customers"))
         additions = union_all([values.select(*self.spec.key, "amount"), newcomers])

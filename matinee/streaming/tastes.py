@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.customers.favourites import LABEL_KINDS, film_labels
-from matinee.customers.history import join_by_film, watched_films
+from matinee.customers.history import with_films
 from matinee.films.keywords import FILM_KEYWORDS, film_pairs, match_descriptions, rented_film_words, stored_matches
 from matinee.films.rankings import FILM_RANKINGS, rank_films
-from matinee.incremental.totals import add_to_totals, store_once
+from matinee.incremental.totals import store_once
 from matinee.operators.joins import union_all
 from matinee.operators.lookups import look_up
 from matinee.recommendations.lists import FILM_RECOMMENDATIONS, pack_lists
@@ -18,51 +18,60 @@ from matinee.session import concurrently
 from matinee.sources.schemas import RENTAL
 from matinee.sources.tables import Sources
 from matinee.storage.scratch import materialize
-from matinee.storage.table import Properties, StoredTable, TableSpec
+from matinee.storage.table import Properties, TableSpec
 from matinee.storage.warehouse import Warehouse
-from matinee.streaming.job import StreamJob, rows_from
+from matinee.streaming.job import StreamJob
+
+# Beside categories and actors, a rental is counted under its film, and under no label at all.
+FILM, ANY = len(LABEL_KINDS), len(LABEL_KINDS) + 1
+
+WATCHED_FILMS = TableSpec("live_watched_films", "The films that each customer has rented so far.")
 
 
 class TastesStream(StreamJob):
-    """Keeps each customer's counts per film, category and actor, and their leading category and actor.
+    """Counts each customer's rentals per film, category and actor in Spark's state, which hands on the changed counts.
 
-    Counts only rise, so a leader can only be overtaken by a label in the batch. A batch therefore
-    touches its own counts and no others, however much its customers have rented before.
+    Counts only rise, so a customer's leading label can only be overtaken by one in the batch. A batch
+    therefore touches its own counts and no others, however much its customers have rented before.
     """
 
     inputs = (RENTAL,)
-
-    def __init__(self, sources: Sources, warehouse: Warehouse):
-        super().__init__(sources, warehouse)
-        self.films = self._state("films", "Each customer's rentals per film so far.", "film_id")
-        self._labels = self._state("labels", "Each customer's rentals per category and actor so far.", "kind", "label")
-        self._leaders = self._state("leaders", "Each customer's totals and leading labels so far.")
-
-    def tastes_of_renters(self, batch: DataFrame, run: int) -> DataFrame:
-        """Add a batch, and give the favourites, ``rentals`` and ``film_count`` so far of the customers in it."""
-        leaders = store_once(self._leaders, lambda: self._merged_leaders(batch, run), run, afresh=False)
-        return leaders.withColumns({name: F.col(name)["label"] for name in LABEL_KINDS})
-
-    def _merged_leaders(self, batch: DataFrame, run: int) -> DataFrame:
-        watched = materialize(watched_films(self.sources.replacing(rental=rows_from(batch, RENTAL))))
-        films, labels = concurrently(
-            self.sources.spark,
-            lambda: add_to_totals(self.films, watched, run),
-            lambda: add_to_totals(self._labels, join_by_film(watched, film_labels(self.sources)).drop("film_id"), run),
+    output_mode = "update"
+
+    def transform(self, rentals: DataFrame) -> DataFrame:
+        films = self.sources.film.select("film_id")
+        labels = union_all(
+            [
+                film_labels(self.sources).join(films, "film_id", "left_semi"),
+                films.withColumns({"label": F.col("film_id"), "kind": F.lit(FILM)}),
+                films.withColumn("kind", F.lit(ANY)),
+            ]
         )
-        rentals, earlier = F.col("rentals"), F.col("previous_rentals")
-        standing = F.struct((-rentals).alias("fewer"), "label")
-        contenders = [F.when(F.col("kind") == kind, standing).alias(name) for kind, name in enumerate(LABEL_KINDS)]
-        gains = [(rentals - earlier).alias("rentals"), (earlier == 0).cast("long").alias("film_count")]
-        parts = [labels.select("customer_id", *contenders), films.select("customer_id", *gains)]
-        if self._leaders.exists():
-            parts.append(self._leaders.rows_for(watched))
-        leading = [F.min(name).alias(name) for name in LABEL_KINDS]
-        totals = [F.sum(name).alias(name) for name in ("rentals", "film_count")]
-        return union_all(parts).groupBy("customer_id").agg(*leading, *totals)
-
-    def _state(self, name: str, description: str, *key: str) -> StoredTable:
-        return self.warehouse.table(TableSpec(f"{self.spec.name}_{name}", description, key=("customer_id", *key)))
+        labelled = with_films(rentals, self.sources, copies=self.sources.inventory.join(labels, "film_id"))
+        # In a stream, the current time is that of the batch, and stays the same if the batch is replayed.
+        is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+        timed = labelled.withColumn("batch_time", F.current_timestamp())
+        return timed.groupBy("customer_id", "kind", "label").agg(F.count("*").alias("rentals"), is_new)
+
+    def tastes_of_renters(self, counts: DataFrame, batch_id: int) -> DataFrame:
+        """The favourites, ``rentals`` and ``film_count`` so far of the known customers in a batch of ``counts``."""
+        spec = TableSpec(f"{self.spec.name}_leaders", "Each renter's totals and leading labels.", key=("customer_id",))
+        table, kind = self.warehouse.table(spec), F.col("kind")
+
+        def merged() -> DataFrame:
+            standing = F.struct((-F.col("rentals")).alias("fewer"), "label")
+            contenders = [F.when(kind == number, standing).alias(name) for number, name in enumerate(LABEL_KINDS)]
+            new_film = ((kind == FILM) & F.col("is_new")).cast("long").alias("film_count")
+            parts = [counts.select("customer_id", *contenders, "rentals", new_film)]
+            if table.exists():
+                parts.append(table.rows_for(counts))
+            leading = [F.min(name).alias(name) for name in LABEL_KINDS]
+            totals = [F.max("rentals").alias("rentals"), F.sum("film_count").alias("film_count")]
+            renters = union_all(parts).groupBy("customer_id").agg(*leading, *totals)
+            return renters.join(self.sources.store_customer, "customer_id", "left_semi")
+
+        leaders = store_once(table, merged, batch_id, afresh=False)
+        return leaders.withColumns({name: F.col(name)["label"] for name in LABEL_KINDS})
 
 
 class FavouritesStream(TastesStream):
@@ -91,7 +100,9 @@ class RecommendationsStream(TastesStream):
 
     def apply(self, batch: DataFrame, stamp: Properties) -> None:
         renters = materialize(self.tastes_of_renters(batch, stamp["batch_id"]))
-        watched = materialize(look_up(self.films.read().select("customer_id", "film_id"), renters, ["customer_id"]))
+        new_films = batch.where((F.col("kind") == FILM) & F.col("is_new")).selectExpr("customer_id", "label AS film_id")
+        all_films = self.append_once(WATCHED_FILMS, new_films.sortWithinPartitions("customer_id"), stamp)
+        watched = materialize(look_up(all_films, renters, ["customer_id"]))
         self.table.upsert(pack_lists(self.recommender.best_offers(renters, watched)), stamp, cleared=renters)
 
 
