@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.arrays import Ragged, changes, ranges, slices
-from matinee.llm.corpus import doc_id, utf8
+from matinee.llm.corpus import doc_id, join_to_texts, utf8
 from matinee.llm.parcels import from_parcels, map_buckets
 from matinee.llm.phrases import PHRASE, PhrasedTexts, Phrasing, phrase_runs
 from matinee.llm.recurrence import Sighting, find_recurring
-from matinee.storage.scratch import materialize
 
 # Each bucket of records stands for this much text, so a bucket's size does not grow with the corpus.
 TEXT_BYTES_PER_BUCKET = 2**22
@@ -32,6 +31,12 @@ def windows(first: Column, last: Column, *, settled: bool) -> Column:
     return F.struct(first.alias("first"), last.alias("last"), F.lit(settled).alias("settled"))
 
 
+def by_document(places: DataFrame, *findings: Column) -> DataFrame:
+    """``doc`` and all its ``findings`` that name any window, from :func:`windows` over rows with a ``doc``."""
+    each = places.select("doc", F.explode(F.array(*findings)).alias("finding")).where("finding.first <= finding.last")
+    return each.repartition("doc").groupBy("doc").agg(F.collect_list("finding").alias("findings"))
+
+
 class RepeatSearch:
     """One search in ``docs``. Rows that are equal in id and text are one document that is listed twice."""
 
@@ -59,21 +64,19 @@ class RepeatSearch:
         return map_buckets(find_recurring(texts, scan, PHRASE, self._n_buckets), gather, schema)
 
     def verified_spans(self, findings: DataFrame) -> DataFrame:
-        """``doc`` and its maximal repeated ``spans``, from rows of ``doc`` and an array of ``findings``."""
+        """``doc`` and its maximal repeated ``spans``, from ``findings`` :func:`by_document`."""
         phrasing = self.phrasing
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Sighting]:
             return (_sight_windows(rows, phrasing) for rows in slices(batches))
 
-        each = findings.select("doc", F.explode("findings").alias("finding")).where("finding.first <= finding.last")
-        by_doc = materialize(each.repartition("doc").groupBy("doc").agg(F.collect_list("finding").alias("findings")))
-        texts = self.docs.select(self._doc, utf8()).join(by_doc, "doc", "left")
+        texts = join_to_texts(self.docs.select(self._doc, utf8()), findings, "doc", "left")
         found = find_recurring(texts, scan, SPAN, self._n_buckets, _merged_spans)
         return map_buckets(found, _spans_by_document, f"doc long, spans {SPANS_TYPE}")
 
     def beside_texts(self, spans: DataFrame, carried: Column) -> DataFrame:
         """For every input row: the ``carried`` column, its ``text`` as bytes, and its ``spans``, possibly none."""
-        joined = self.docs.select(self._doc, carried, utf8()).join(spans, "doc", "left")
+        joined = join_to_texts(self.docs.select(self._doc, carried, utf8()), spans, "doc", "left")
         return joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS_TYPE))).drop("doc")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matinee.llm.arrays import Ragged, changes
 from matinee.llm.corpus import doc_id
 from matinee.llm.phrases import Phrasing
-from matinee.llm.repeats import RepeatSearch, covered_length, windows
+from matinee.llm.repeats import RepeatSearch, by_document, covered_length, windows
 from matinee.llm.words import hashed_words
 from matinee.operators.skew import salted_join
 from matinee.storage.scratch import materialize, materialized
@@ -53,14 +53,19 @@ def _without(text: bytes, spans: list[dict]) -> tuple[int, bytes]:
 
 @materialized
 def _repeated_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
+    return search.verified_spans(_findings(docs, search))
+
+
+@materialized
+def _findings(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     places = _path_places(materialize(search.map_recurring_runs(_steps, STEP_SCHEMA)))
     start, highest, last_inside = F.col("start"), F.col("highest"), F.col("end") - search.phrasing.window
-    findings = F.array(
+    return by_document(
+        places,
         windows(F.col("lowest"), F.least(start - 1, highest), settled=False),
         windows(start, last_inside, settled=True),
         windows(F.greatest(start, last_inside + 1), highest, settled=False),
     )
-    return search.verified_spans(places.select("doc", findings.alias("findings")))
 
 
 def _steps(runs: Ragged, window: int) -> pa.RecordBatch:

@@ -17,7 +17,7 @@ from matinee.llm.arrays import Ragged, changes, offsets_of, ranges
 from matinee.llm.corpus import doc_id
 from matinee.llm.difference_cover import PLACE, suffix_ranks
 from matinee.llm.phrases import Phrasing
-from matinee.llm.repeats import RepeatSearch, covered_length, windows
+from matinee.llm.repeats import RepeatSearch, by_document, covered_length, windows
 from matinee.operators.sequences import in_sequence
 from matinee.storage.scratch import materialize, materialized
 
@@ -83,6 +83,7 @@ def _repeated_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     return search.verified_spans(_findings(docs, search))
 
 
+@materialized
 def _findings(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     suffixes = materialize(search.map_recurring_runs(_suffixes, SUFFIX_SCHEMA))
     ranks = suffix_ranks(suffixes.select(*PLACE, "symbol"), search.phrasing.most_phrases)
@@ -102,8 +103,9 @@ def _findings(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     last_inside = F.when(F.col("same_previous"), F.least("start", F.get("ends", common - 1) - window))
     last_settled = F.greatest(last_inside, before - 1)
     last_possible = F.least("start", F.get("ends", common) - 1 - window)
-    findings = F.array(windows(before, last_settled, settled=True), windows(last_settled + 1, last_possible, settled=False))
-    return sides.select("doc", findings.alias("findings"))
+    return by_document(
+        sides, windows(before, last_settled, settled=True), windows(last_settled + 1, last_possible, settled=False)
+    )
 
 
 def _suffixes(runs: Ragged, window: int) -> pa.RecordBatch:
