@@ -1,7 +1,6 @@
 """Adding newly rented films to the stored description matches."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +20,8 @@ BACKFILL_CUTOFFS = (datetime(2006, 1, 1), datetime(2006, 7, 1))
 FILM_WORDS = TableSpec(
     "film_words", "The words of each film rented so far, and the run that first saw it.", key=("film_id",)
 )
-GROWING_KEYWORDS = replace(
-    FILM_KEYWORDS,
-    name="film_keywords_incremental",
-    columns={**FILM_KEYWORDS.columns, "added_in_run": "The first run in which both films had been rented."},
+GROWING_KEYWORDS = FILM_KEYWORDS.extended(
+    "film_keywords_incremental", added_in_run="The first run in which both films had been rented."
 )
 
 

@@ -9,11 +9,10 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matinee.operators import blocks, cliques, graphs, overlap, sequences, skew
-from matinee.recommendations import recommender
 from matinee.session import build_session
 from matinee.sources.tables import Sources
 from matinee.storage.warehouse import Warehouse
+from tests.routes import routes_for_large_tables, shuffled_joins
 from tests.tables import awkward_chain, write_tables
 
 
@@ -84,26 +83,11 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def no_broadcasts(spark):
-    """Make every join shuffle both of its sides over all tasks."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, setting in settings.items():
-        spark.conf.set(name, setting)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with shuffled_joins(spark):
+        yield
 
 
 @pytest.fixture
-def as_if_large(no_broadcasts, monkeypatch):
-    """Make tiny tables take the routes that large ones take: no broadcasts, and every kind of splitting."""
-    for module, limits in {
-        skew: {"SMALL_INPUT_BYTES": 0, "PROBE_FRACTION": 1.0, "ROWS_PER_SALT": 8},
-        blocks: {"TILE_SIZE": 4},
-        cliques: {"MIN_CLIQUE_SIZE": 5},
-        overlap: {"CROWDED_COMPARISONS": 30},
-        sequences: {"PAGE_SIZE": 4},
-        graphs: {"EDGES_PER_SALT": 8},
-        recommender: {"MAX_NEIGHBOURS": 5},
-    }.items():
-        for name, limit in limits.items():
-            monkeypatch.setattr(module, name, limit)
+def as_if_large(spark):
+    with routes_for_large_tables(spark):
+        yield

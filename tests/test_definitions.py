@@ -52,14 +52,6 @@ def test_definition(results, source_dirs, case):
     assert row_count > 0 or tables in ("empty", "nulls")
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(
-    "name", ["recommendation_reasons", "customer_lifecycle", "customer_rental_timeline", "payment_reconciliation"]
-)
-def test_routes_for_large_tables(spark, awkward_dir, name):
-    assert_matches_definition(EXACT_JOBS[name](spark, awkward_dir), name, awkward_dir)
-
-
 @pytest.mark.parametrize("category, actor, keyword, top_ten", [(5, 1, 0, 2), (0, 3, 1, 7)])
 def test_any_rule_weights_give_the_brute_force_lists(spark, awkward_dir, category, actor, keyword, top_ten):
     statement = f"""

@@ -1,21 +1,39 @@
 """Plans have the shape that lets them scale."""
 
 import contextlib
+import inspect
 import io
 import re
+from collections import defaultdict
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from matinee.cli import JOBS
+from matinee.definitions import PACKAGE_DIR
 from matinee.reports.categories import category_top_films
 from matinee.sources.landing import land_tables
 from matinee.sources.layout import MONTH_COLUMNS
 from matinee.sources.tables import COMPARISONS, Sources
-from tests.compare import rows
+from matinee.storage.scratch import materialize
+from tests.compare import assert_matches_definition, rows
+from tests.routes import routes_for_large_tables
 
 JOBS_BY_NAME = {job.__name__: job for job in JOBS}
+DEFINED = {path.stem for path in PACKAGE_DIR.rglob("*.sql")}
+
+# A total over a whole table does end in one task, but that gets a single row from each of the others.
+ROWS_TO_ONE_TASK = r"SinglePartition.*\n(?!.*Aggregate\(keys?=\[\]).*"
+
+
+def needs_only_raw_tables(job) -> bool:
+    parameters = inspect.signature(job).parameters.values()
+    return [each.name for each in parameters if each.default is each.empty] == ["spark", "source_dir"]
+
+
+BATCH_JOBS = [name for name, job in JOBS_BY_NAME.items() if needs_only_raw_tables(job)]
 
 
 def plan_of(frame, mode: str = "simple") -> str:
@@ -43,18 +61,31 @@ def test_time_filters_skip_the_month_folders_of_stored_raw_tables(spark, awkward
             assert re.search(rf"PartitionFilters: .*{month_column}#\d+ [<>]= 2006-06-01", plan)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["film_recommendations", "customer_lifecycle", "customer_value_tiers", "store_value_core", "film_shared_audience"],
-)
-def test_no_step_pairs_everything_or_runs_in_one_task(spark, awkward_dir, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
+@pytest.fixture(scope="module")
+def large_runs(request, spark, awkward_dir) -> dict[str, Future]:
+    """Each selected job's result on the routes that large tables take, and the plans of all steps that it wrote."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
 
     def explain_and_write(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
+        plans[spark.sparkContext.getLocalProperty("job")].append(plan_of(writer._df))
         write(writer, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
-    plans.append(plan_of(JOBS_BY_NAME[name](spark, awkward_dir)))
-    assert len(plans) > 1
-    assert re.findall("CartesianProduct|NestedLoopJoin|SinglePartition|Python", "".join(plans)) == []
+    def run(name: str):
+        spark.sparkContext.setLocalProperty("job", name)
+        return materialize(JOBS_BY_NAME[name](spark, awkward_dir)), "".join(plans[name])
+
+    selected = [test for test in request.session.items if "large_runs" in test.fixturenames]
+    with routes_for_large_tables(spark), pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(DataFrameWriter, "parquet", explain_and_write)
+        return {name: pool.submit(run, name) for name in {test.callspec.params["name"]: None for test in selected}}
+
+
+@pytest.mark.parametrize("name", [name for name in BATCH_JOBS if name in DEFINED])
+def test_routes_for_large_tables_give_the_defined_rows(large_runs, awkward_dir, name):
+    assert_matches_definition(large_runs[name].result()[0], name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_step_pairs_everything_or_runs_in_one_task(large_runs, name):
+    _, plans = large_runs[name].result()
+    assert re.findall(f"CartesianProduct|NestedLoopJoin|Python|{ROWS_TO_ONE_TASK}", plans) == []
