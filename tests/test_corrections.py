@@ -1,19 +1,24 @@
 """Upkeep equals a full build after the hourly exports have corrected rentals. All exports here are made up."""
 
 import json
+import random
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from matinee.customers.lifecycle import summarise_lifecycles
 from matinee.definitions import definition
+from matinee.films.rankings import sum_film_totals
+from matinee.incremental.ledger import Ledger
 from matinee.incremental.lifecycle import refresh_lifecycle
 from matinee.incremental.rankings import MOVING_RANKINGS, PREVIOUS_RANK, FilmTotals, refresh_film_rankings
+from matinee.incremental.summaries import LifecycleSummaries
 from matinee.plans.models import MODELS
 from matinee.plans.refresh import refresh_models
 from matinee.sources.feed import rental_feed_merge
 from matinee.sources.history import rental_history, rentals_as_of
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.stops import Stopped, stop_before_commit
 from tests.tables import awkward_chain, write_table
 
@@ -35,6 +40,7 @@ def chain() -> dict[str, list[tuple]]:
     chain = awkward_chain()
     rentals = [rental[:4] for rental in chain["rental"]]
     walk_in, emptied = chain["store_customer"][0][0], chain["store_customer"][1][0]
+    chain["rental_feed"] = [row for row in chain["rental_feed"] if f'"customer_id": {emptied},' not in str(row[2])]
     states = [(id_, walk_in, copy, date) for id_, renter, copy, date in rentals if renter == emptied]
     states += [(id_, renter, chain["inventory"][5][0], date) for id_, renter, _, date in rentals[100:140]]
     states += [(id_, renter, copy, datetime(2004, 9, 1)) for id_, renter, copy, _ in rentals[140:150]]
@@ -60,6 +66,29 @@ def test_rankings_and_lifecycles_follow_merges_into_the_source_folder(spark, tab
         assert_equals_full_build(lifecycles, "renter_lifecycles", source_dir)
 
 
+def test_summaries_and_totals_stay_right_through_random_corrections(sources, warehouse):
+    chance, chain = random.Random(1), awkward_chain()
+    ledger = Ledger(sources(**chain), warehouse, "job")
+    summaries, totals = LifecycleSummaries(warehouse, "job"), FilmTotals(warehouse, "job")
+    renters, copies = ([None, *(row[0] for row in chain[table][:25])] for table in ("store_customer", "inventory"))
+    dates = [None, "2006-01-01", "2006-01-31", "2006-02-01", "2006-03-02"]
+    rentals, payments, lifecycles = {}, [], {}
+    for _ in range(4):
+        ids = chance.sample(range(70), 30)
+        states = [(id_, *map(chance.choice, (renters, copies, dates)), dates[1]) for id_ in ids]
+        amounts = chance.choices([None, "1.00", "-1.00"], k=25)
+        paid = [(chance.randrange(70), chance.choice(renters), amount, dates[1]) for amount in amounts]
+        rentals, payments = rentals | {state[0]: state for state in states}, payments + paid
+        arrivals = sources(rental=states, payment=paid)
+        changes = ledger.record(arrivals.rental, arrivals.payment, progress={})
+        totals.advance(changes)
+        lifecycles |= {row[0]: row for row in rows(summaries.advance(changes).drop("rentals"))}
+
+    everything = sources(**chain | {"rental": list(rentals.values()), "payment": payments})
+    assert_same_rows(list(lifecycles.values()), rows(summarise_lifecycles(everything)))
+    assert rows(totals.read()) == rows(sum_film_totals(everything))
+
+
 def test_the_recurring_job_survives_a_stop_and_a_repeat(spark, tables, chain, warehouse):
     source_dir = tables(**chain)
     refresh_models(spark, source_dir, warehouse.path, exported_up_to=datetime.min)
