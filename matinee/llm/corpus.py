@@ -59,7 +59,7 @@ def lookup_join(
 
 
 def join_to_texts(texts: DataFrame, results: DataFrame, on: str, how: str) -> DataFrame:
-    """Join narrow ``results``, about one row per text. They are hashed by partition, so no text is ever sorted."""
+    """Join narrow ``results``, about one row per text. They are hashed by partition, whatever their size."""
     return texts.join(results.hint("shuffle_hash"), on, how)
 
 

@@ -59,7 +59,9 @@ def find_recurring(
         found = from_parcels(bucket.filter(pc.invert(bucket["is_probe"])), dtype)
         return by_document(np.concatenate([probes.compress(_recurs(probes)[0]), found]))
 
-    parcels = rows.mapInArrow(look_nearby, f"{PARCEL_SCHEMA}, is_probe boolean")
+    # A task that is repeated after an executor's loss must pool the same rows again, or its parcels
+    # would not fit those that some buckets have already had from the first attempt.
+    parcels = rows.sortWithinPartitions("doc").mapInArrow(look_nearby, f"{PARCEL_SCHEMA}, is_probe boolean")
     return map_buckets(parcels, look_everywhere, PARCEL_SCHEMA)
 
 
