@@ -7,19 +7,25 @@ repeated passages are cut, or no copy of them would survive.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.corpus import read_table
 from matinee.llm.decontamination import drop_contaminated
+from matinee.llm.encoding import vocabulary_file
+from matinee.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from matinee.llm.quality import keep_quality
-from matinee.llm.queries import packing_report
+from matinee.llm.queries import BYTE_VOCABULARY, END_ID, packing_report
 from matinee.llm.simhash import drop_near_duplicates
 from matinee.llm.suffix_dedup import cut_repeated_passages
 from matinee.session import build_session
 from matinee.storage.scratch import materialized
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that are tiny, repetitive or unlike their language."""
@@ -55,17 +61,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, source_dir: str) -> DataFrame:
+def run(spark: SparkSession, source_dir: str, stages: Sequence[tuple[str, Stage]] = STAGES) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written as Parquet, and the next reads it back."""
     docs = read_table(spark, source_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialized(lambda rows: stage(spark, rows, source_dir))(docs)
+    for _, stage in stages:
+        docs = materialized(partial(stage, spark))(docs, source_dir)
     return docs
 
 
-if __name__ == "__main__":
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the training sequences themselves, with their token ids, instead of the places of their pieces."""
     parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("source_dir", help="the folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output_dir", help="a new folder for the placed pieces")
-    options = parser.parse_args()
-    run(build_session(), options.source_dir).write.parquet(options.output_dir)
+    parser.add_argument("output_dir", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    docs = run(build_session(), options.source_dir, STAGES[:-1])
+    pieces = place_pieces(cut_pieces(docs, vocabulary_file(BYTE_VOCABULARY), END_ID))
+    assemble_sequences(pieces).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
