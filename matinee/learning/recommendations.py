@@ -15,6 +15,7 @@ from matinee.learning.embeddings import AXES, embed
 from matinee.learning.fitting import label_counts, with_clusters
 from matinee.operators.ranking import top_k_per_group
 from matinee.operators.sequences import in_sequence, list_heads
+from matinee.operators.skew import salted_join
 from matinee.recommendations.evaluation import HOLDOUT_START, with_hits
 from matinee.recommendations.recommender import LIST_LENGTH, POSITION
 from matinee.sources.tables import Sources
@@ -51,7 +52,8 @@ def _group_scores(watched: DataFrame, customers: DataFrame) -> DataFrame:
         )
         for segment, size in sizes.items()
     ]
-    films = watched.join(customers, "customer_id").groupBy("film_id").agg(F.array(*groups).alias("groups"))
+    grouped = salted_join(watched, customers, "customer_id", spread_by="film_id")
+    films = grouped.groupBy("film_id").agg(F.array(*groups).alias("groups"))
     return films.select("film_id", F.inline("groups"))
 
 
