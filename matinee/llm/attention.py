@@ -40,9 +40,8 @@ class Weights(NamedTuple):
     embeddings: np.ndarray
     query_key: np.ndarray
     distance_bias: np.ndarray
-    own_output: np.ndarray
-    attended_output: np.ndarray
-    class_bias: np.ndarray
+    # For each class: weights for a token's own embedding, for what it attends to, and a bias.
+    output: np.ndarray
 
 
 class Windows(NamedTuple):
@@ -71,15 +70,14 @@ class AttentionModel:
         self.row_of[frequent] = np.arange(len(frequent))
 
         width, n_classes = settings.width, len(class_chances)
-        outputs = (width, n_classes)
         self._shapes = Weights(
-            (len(frequent) + n_classes, width), (width, width), (settings.context,), outputs, outputs, (n_classes,)
+            (len(frequent) + n_classes, width), (width, width), (settings.context,), (n_classes, 2 * width + 1)
         )
         self.parameters = np.zeros(sum(map(prod, self._shapes)), np.float32)
         weights = self.view(self.parameters)
         weights.embeddings[:] = np.random.default_rng(0).normal(0, 0.3, weights.embeddings.shape)
         weights.distance_bias[:] = -np.log1p(np.abs(np.arange(settings.context) - 1)) * 2
-        weights.class_bias[:] = np.log(class_chances)
+        weights.output[:, -1] = np.log(class_chances)
 
         distances = np.subtract.outer(np.arange(settings.context), np.arange(settings.context))
         self._distances, self._is_visible = np.abs(distances), (distances >= 0).astype(np.float32)
@@ -113,52 +111,48 @@ class AttentionModel:
         weights = self.view(self.parameters)
         for windows in self.windows(texts, self.settings.stride):
             odds = self._forward(weights, windows.rows)[-1]
-            chances = odds.ravel()[_cells(windows.classes, odds)] / _row_sums(odds)
+            chances = odds.take(_cells(windows.classes)) / odds.sum(axis=0)
             np.add.at(totals, windows.owners, _row_sums(np.log(chances).reshape(windows.counts.shape) * windows.counts))
         return totals
 
     def gradient(self, weights: Weights, windows: Windows) -> np.ndarray:
         """Of the summed negative log-likelihood of the counted positions' classes, as a vector like ``parameters``."""
-        inputs, keys, queries, attention, attended, odds = self._forward(weights, windows.rows)
-        width, counts = self.settings.width, windows.counts.ravel()
-        flat_inputs = inputs.reshape(-1, width)
+        inputs, keys, queries, attention, attended, features, odds = self._forward(weights, windows.rows)
+        width, counts = self.settings.width, windows.counts.ravel().astype(odds.dtype)
 
         by_logit = odds
-        by_logit *= (counts / _row_sums(odds))[:, None]
-        by_logit.ravel()[_cells(windows.classes, odds)] -= counts
-        by_attended = (by_logit @ weights.attended_output.T).reshape(inputs.shape)
+        by_logit *= counts / odds.sum(axis=0)
+        by_logit.ravel()[_cells(windows.classes)] -= counts
+        by_input, by_attended = np.split(weights.output[:, :-1].T @ by_logit, 2)
+        by_attended = np.ascontiguousarray(by_attended.T).reshape(inputs.shape)
         by_score = by_attended @ keys
         by_score -= _row_sums(by_attended * attended)[..., None]
         by_score *= attention
         by_query = (by_score @ inputs).reshape(-1, width)
-        by_input = by_logit @ weights.own_output.T + by_query @ weights.query_key.T
-        by_input += (attention.mT @ by_attended + by_score.mT @ queries).reshape(-1, width)
+        by_input += weights.query_key @ by_query.T
+        by_input += (attention.mT @ by_attended + by_score.mT @ queries).reshape(-1, width).T
 
         rows = windows.rows.ravel()
         by_weight = Weights(
-            np.column_stack([np.bincount(rows, column, len(weights.embeddings)) for column in by_input.T]),
-            flat_inputs.T @ by_query,
+            np.column_stack([np.bincount(rows, axis, len(weights.embeddings)) for axis in by_input]),
+            features[:width] @ by_query,
             np.bincount(self._distances.ravel(), by_score.sum(axis=0).ravel()),
-            flat_inputs.T @ by_logit,
-            attended.reshape(-1, width).T @ by_logit,
-            _row_sums(by_logit.T),
+            by_logit @ features.T,
         )
         return np.concatenate([part.ravel() for part in by_weight], dtype=odds.dtype)
 
     def _forward(self, weights: Weights, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The embeddings, keys, queries, attention and attended values of windows, and their odds per class."""
-        inputs = weights.embeddings.take(rows, axis=0)
-        flat_inputs = inputs.reshape(-1, self.settings.width)
-        queries = (flat_inputs @ weights.query_key).reshape(inputs.shape)
+        """The steps of attention for each window, and then the features and class odds with a column per position."""
+        width, inputs = self.settings.width, weights.embeddings.take(rows, axis=0)
+        queries = (inputs.reshape(-1, width) @ weights.query_key).reshape(inputs.shape)
         keys = np.ascontiguousarray(inputs.mT)
         attention = _capped_exp(queries @ keys)
         attention *= np.exp(weights.distance_bias)[self._distances] * self._is_visible
         attention /= _row_sums(attention)[..., None]
         attended = attention @ inputs
-        logits = flat_inputs @ weights.own_output
-        logits += attended.reshape(flat_inputs.shape) @ weights.attended_output
-        logits += weights.class_bias
-        return inputs, keys, queries, attention, attended, _capped_exp(logits)
+        features = np.ones((2 * width + 1, rows.size), inputs.dtype)
+        features[:width], features[width:-1] = inputs.reshape(-1, width).T, attended.reshape(-1, width).T
+        return inputs, keys, queries, attention, attended, features, _capped_exp(weights.output @ features)
 
     def trained(self, portions: Iterator[Ragged]) -> tuple[np.ndarray, int]:
         """The parameters after one pass of Adam over some texts, and the number of their tokens."""
@@ -187,5 +181,6 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(values.shape[:-1])
 
 
-def _cells(classes: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    return np.arange(0, odds.size, odds.shape[1]) + classes.ravel()
+def _cells(classes: np.ndarray) -> np.ndarray:
+    """Where each position's own class lies in the flattened odds."""
+    return classes.ravel() * classes.size + np.arange(classes.size)

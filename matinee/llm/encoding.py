@@ -23,7 +23,7 @@ TOKEN_ID = np.dtype("<u4")
 Encoded = tuple[pa.RecordBatch, Ragged]
 
 MAX_REMEMBERED_IDS = 2**23
-PIECES_PER_CALL = 4096
+PIECES_PER_CALL = 64
 
 # The last byte but one of every white-space character outside ASCII.
 MAY_BE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
@@ -43,6 +43,7 @@ class Encoder:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self._by_words = True
+        self._separator = _separator_of(self.tokenizer)
         self._forget()
         in_pieces = self.encode(Ragged.from_binary(pa.array([PROBE]))).values.tolist()
         self._by_words = in_pieces == self.tokenizer.encode(PROBE.decode(), add_special_tokens=False).ids
@@ -85,17 +86,30 @@ class Encoder:
         return places
 
     def _remember(self, pieces: list[str]) -> np.ndarray:
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoded = [piece.ids for piece in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        ids, lengths = self._encode_each(pieces)
         offsets = self._used + offsets_of(lengths)
         if offsets[-1] > len(self._ids):
             self._ids = np.concatenate([self._ids[: self._used], np.empty(lengths.sum() + self._used // 4, TOKEN_ID)])
-        self._ids[self._used : offsets[-1]] = np.fromiter(chain.from_iterable(encoded), TOKEN_ID)
+        self._ids[self._used : offsets[-1]] = ids
         self._used = offsets[-1]
         return offsets[:-1] << 32 | lengths
 
+    def _encode_each(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and how many each has."""
+        if self._separator:
+            spelling, separator_id = self._separator
+            ids = np.array(*self._encode_texts([spelling.join(pieces)]), TOKEN_ID)
+            cuts = np.flatnonzero(ids == separator_id)
+            if len(cuts) == len(pieces) - 1:
+                return ids[ids != separator_id], np.diff([-1, *cuts.tolist(), len(ids)]) - 1
+        encoded = self._encode_texts(pieces)
+        return np.fromiter(chain.from_iterable(encoded), TOKEN_ID), np.array(list(map(len, encoded)))
+
+    def _encode_texts(self, texts: list[str]) -> list[list[int]]:
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return [text.ids for text in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _forget(self) -> None:
         # The largest hash stands at the end, so that every search finds a slot.
         self._hashes = np.array([2**64 - 1], np.uint64)
@@ -104,6 +118,14 @@ class Encoder:
         self._used = 0
 
 
+def _separator_of(tokenizer: Tokenizer) -> tuple[str, int] | None:
+    """A special token that cuts a text cleanly, so that many pieces can be encoded in one call with it in between."""
+    for token_id, token in tokenizer.get_added_tokens_decoder().items():
+        if not (token.normalized or token.lstrip or token.rstrip or token.single_word):
+            return token.content, token_id
+    return None
+
+
 def map_encoded(
     texts: DataFrame, vocabulary: str, step: Callable[[Iterator[Encoded]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
