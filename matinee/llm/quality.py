@@ -40,6 +40,7 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     common_words: int = 24
+    min_common_share: float = 0.001
     min_reference_documents: int = 10
     min_chars_to_compare: int = 100
     min_words_to_compare: int = 50
@@ -96,7 +97,10 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     median = F.percentile("value", 0.5, count).cast("long").alias("count")
     medians = tallies.where(feature >= 0).groupBy("lang", "feature", feature.alias("value")).agg(median)
-    commonest = top_k_per_group(tallies.where(feature == WORD), ["lang"], [count.desc(), "value"], rules.common_words)
+    totals = materialize(tallies.where(feature == ALL_WORDS).select("lang", count.alias("total")))
+    words = lookup_join(tallies.where(feature == WORD), totals, "lang", "inner", row_bytes=256, spread_by="value")
+    common = words.where(count >= F.col("total") * rules.min_common_share).drop("total")
+    commonest = top_k_per_group(common, ["lang"], [count.desc(), "value"], rules.common_words)
     entries = tallies.where(feature < WORD).unionByName(medians).unionByName(commonest.drop("ranked"))
 
     def listed(condition: Column) -> Column:
