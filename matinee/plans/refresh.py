@@ -144,7 +144,8 @@ def refresh_models(
 ) -> DataFrame:
     """Make one run: merge the hourly exports into the stored rentals, and bring all six models up to date.
 
-    The catalogue and the accounts are taken to stand still between runs. After they change, ask for a full refresh.
+    The stored rentals start as a copy of the raw ones; later rentals arrive through the exports. The
+    catalogue and the accounts are taken to stand still between runs. After they change, ask for a full refresh.
     """
     raw, warehouse = Sources.read(spark, source_dir), Warehouse(spark, warehouse_dir)
     merge_feed(raw if exported_up_to is None else raw.where("exported_at", "<=", exported_up_to), warehouse)
