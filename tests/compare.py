@@ -1,11 +1,12 @@
 """Comparing a job's result with its plain SQL definition."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
 from matinee.definitions import definition
-from matinee.sources.schemas import TABLES_BY_NAME
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "BIGINT[]": "array<bigint>"}
 
@@ -13,8 +14,8 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_nt
 def sql(statement: str, source_dir: str) -> duckdb.DuckDBPyRelation:
     """Run a statement in DuckDB over the tables in a folder."""
     connection = duckdb.connect()
-    for name in TABLES_BY_NAME:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{source_dir}/{name}.parquet'")
+    for path in Path(source_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection.sql(statement)
 
 
