@@ -34,3 +34,17 @@ def test_each_stage_takes_out_its_case_and_the_rest_is_packed(spark, frame, byte
     assert rows(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "ids_crc32") == [
         (doc_id, crc32(np.array([*tokenizer.encode(text).ids, 2], "<u4"))) for doc_id, text in left.items()
     ]
+
+
+def test_the_command_line_writes_sequences_with_their_ids(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    frame([(1, None, None, None, None)] * 2, SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/sequences"])
+    assert rows(spark.read.parquet(f"{tmp_path}/sequences")) == [(0, np.array([2, 2], "<u4").tobytes(), [1, 1], [0, 1])]
+
+
+def test_an_empty_corpus_passes_through_every_stage(spark, frame, tmp_path):
+    for table in ("documents", "benchmark"):
+        frame([], SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

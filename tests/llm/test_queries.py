@@ -3,21 +3,16 @@
 from hashlib import sha256
 from itertools import groupby
 
-import duckdb
-
-from matinee.definitions import definition
 from matinee.llm.corpus import read_table
 from matinee.llm.queries import repeated_byte_removal, repeated_word_removal, simhash_groups
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_matches_definition, rows
 from tests.llm.test_repeats import covered, kept
 from tests.llm.test_simhash import plain_groups
 
 
 def test_word_removal_equals_its_sql(spark, sample_dirs):
-    connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW documents AS FROM '{sample_dirs['small']}/documents.parquet'")
-    expected = connection.sql(definition("repeated_word_removal")).fetchall()
-    assert_same_rows(rows(repeated_word_removal(spark, sample_dirs["small"])), expected)
+    source_dir = sample_dirs["small"]
+    assert assert_matches_definition(repeated_word_removal(spark, source_dir), "repeated_word_removal", source_dir) > 0
 
 
 def test_byte_removal_reports_the_digest_of_what_is_left(spark, sample_dirs):

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer, normalizers
 
 from matinee.llm import encoding, token_counts, token_store
-from matinee.llm.arrays import Ragged
+from matinee.llm.arrays import Ragged, factorize
 from matinee.llm.direct_codes import codes_at, decode_codes, encode_codes
 from matinee.llm.encoding import Encoder
 from matinee.llm.token_counts import length_histogram, length_quantiles, truncated_totals
@@ -106,3 +106,10 @@ def test_no_documents_give_no_lengths_and_an_empty_store(spark, documents, word_
     assert length_histogram(documents([]), word_vocabulary).isEmpty()
     write_token_store(documents([]), str(tmp_path / "tokens"), word_vocabulary, end_id=2)
     assert read_token_store(spark, str(tmp_path / "tokens")).isEmpty()
+
+
+@pytest.mark.parametrize("keys", [[], [3, 1, 2, 1], [2**63, 7 << 40, 2**64 - 1, 7 << 40]])
+def test_keys_are_numbered_in_order_even_if_only_their_lowest_bits_differ(keys):
+    examples, codes = factorize(np.array(keys, np.uint64))
+    assert [keys[index] for index in examples] == sorted(set(keys))
+    assert [keys[index] for index in examples[codes]] == keys
