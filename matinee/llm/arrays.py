@@ -67,9 +67,15 @@ def changes(*columns: np.ndarray) -> np.ndarray:
 
 
 def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The index of one occurrence of each distinct key, by ascending key, and every key's number in that order."""
-    order = np.argsort(keys)
-    is_new = changes(keys[order])
+    """The index of one of each distinct unsigned 64-bit key, by ascending key, and every key's number in that order."""
+    # Sorting numbers is several times faster than sorting indices, so each key's index replaces its lowest bits.
+    index_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    order = (np.sort(keys & ~index_bits | np.arange(len(keys), dtype=np.uint64)) & index_bits).view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = np.argsort(keys)
+        ordered = keys[order]
+    is_new = changes(ordered)
     codes = np.empty(len(keys), np.int64)
     codes[order] = np.cumsum(is_new) - 1
     return order[is_new], codes

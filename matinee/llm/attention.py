@@ -8,15 +8,19 @@ whole vocabulary at the price of a small one.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import prod
+from math import gcd, log, prod
 from typing import NamedTuple
 
 import numpy as np
 
 from matinee.llm.arrays import Ragged, ranges
 
-# Scores are capped here before they are exponentiated, which is cheaper than subtracting each row's largest.
-MAX_SCORE = 40.0
+# A softmax is taken in powers of two, with capped exponents. That is cheaper than subtracting each row's largest.
+LOG2_E = 1 / log(2)
+MAX_EXPONENT = 55.0
+
+# The output layer works on blocks that fit the processor's first cache.
+POSITIONS_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -110,49 +114,54 @@ class AttentionModel:
         totals = np.add.reduceat(self.log_share_of_class.take(texts.values), texts.offsets[:-1])
         weights = self.view(self.parameters)
         for windows in self.windows(texts, self.settings.stride):
-            odds = self._forward(weights, windows.rows)[-1]
-            chances = odds.take(_cells(windows.classes)) / odds.sum(axis=0)
-            np.add.at(totals, windows.owners, _row_sums(np.log(chances).reshape(windows.counts.shape) * windows.counts))
+            inputs, *_, attended = self._attend(weights, windows.rows)
+            counted = np.flatnonzero(windows.counts)
+            padded = np.resize(counted, len(counted) + -len(counted) % POSITIONS_PER_BLOCK)
+            at_counted = (part.reshape(-1, self.settings.width).take(padded, axis=0) for part in (inputs, attended))
+            _, odds = _class_odds(weights, *at_counted)
+            chances = odds.take(_cells(windows.classes.take(padded), odds)) / _total_odds(odds)
+            per_window = np.bincount(counted // self.settings.context, np.log(chances).ravel()[: len(counted)])
+            np.add.at(totals, windows.owners, per_window)
         return totals
 
     def gradient(self, weights: Weights, windows: Windows) -> np.ndarray:
         """Of the summed negative log-likelihood of the counted positions' classes, as a vector like ``parameters``."""
-        inputs, keys, queries, attention, attended, features, odds = self._forward(weights, windows.rows)
-        width, counts = self.settings.width, windows.counts.ravel().astype(odds.dtype)
-
-        by_logit = odds
-        by_logit *= counts / odds.sum(axis=0)
-        by_logit.ravel()[_cells(windows.classes)] -= counts
-        by_input, by_attended = np.split(weights.output[:, :-1].T @ by_logit, 2)
-        by_attended = np.ascontiguousarray(by_attended.T).reshape(inputs.shape)
+        inputs, keys, queries, attention, attended = self._attend(weights, windows.rows)
+        width = self.settings.width
+        features, by_logit = _class_odds(weights, inputs.reshape(-1, width), attended.reshape(-1, width))
+
+        counts = windows.counts.reshape(len(by_logit), 1, -1).astype(inputs.dtype)
+        by_logit *= counts / _total_odds(by_logit)
+        by_logit.ravel()[_cells(windows.classes, by_logit)] -= counts
+        by_input, by_attended = (
+            (by_logit.mT @ half.copy()).reshape(inputs.shape) for half in np.hsplit(weights.output[:, :-1], 2)
+        )
         by_score = by_attended @ keys
         by_score -= _row_sums(by_attended * attended)[..., None]
         by_score *= attention
         by_query = (by_score @ inputs).reshape(-1, width)
-        by_input += weights.query_key @ by_query.T
-        by_input += (attention.mT @ by_attended + by_score.mT @ queries).reshape(-1, width).T
-
-        rows = windows.rows.ravel()
-        by_weight = Weights(
-            np.column_stack([np.bincount(rows, axis, len(weights.embeddings)) for axis in by_input]),
-            features[:width] @ by_query,
-            np.bincount(self._distances.ravel(), by_score.sum(axis=0).ravel()),
-            by_logit @ features.T,
-        )
-        return np.concatenate([part.ravel() for part in by_weight], dtype=odds.dtype)
-
-    def _forward(self, weights: Weights, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The steps of attention for each window, and then the features and class odds with a column per position."""
+        by_input += (by_query @ weights.query_key.T.copy()).reshape(inputs.shape)
+        by_input += attention.mT @ by_attended
+        by_input += by_score.mT @ queries
+
+        gradient = np.zeros(len(self.parameters), inputs.dtype)
+        by_weight = self.view(gradient)
+        for axis, by_axis in enumerate(by_input.reshape(-1, width).T):
+            by_weight.embeddings[:, axis] = np.bincount(windows.rows.ravel(), by_axis, len(weights.embeddings))
+        by_weight.query_key[:] = inputs.reshape(-1, width).T @ by_query
+        by_weight.distance_bias[:] = np.bincount(self._distances.ravel(), by_score.sum(axis=0).ravel())
+        by_weight.output[:] = (by_logit @ features.mT).sum(axis=0)
+        return gradient
+
+    def _attend(self, weights: Weights, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The embeddings, keys, queries, masked attention and attended values of a batch of windows."""
         width, inputs = self.settings.width, weights.embeddings.take(rows, axis=0)
         queries = (inputs.reshape(-1, width) @ weights.query_key).reshape(inputs.shape)
         keys = np.ascontiguousarray(inputs.mT)
-        attention = _capped_exp(queries @ keys)
+        attention = _powers_of_two(LOG2_E * queries @ keys)
         attention *= np.exp(weights.distance_bias)[self._distances] * self._is_visible
-        attention /= _row_sums(attention)[..., None]
-        attended = attention @ inputs
-        features = np.ones((2 * width + 1, rows.size), inputs.dtype)
-        features[:width], features[width:-1] = inputs.reshape(-1, width).T, attended.reshape(-1, width).T
-        return inputs, keys, queries, attention, attended, features, _capped_exp(weights.output @ features)
+        attention *= 1 / _row_sums(attention)[..., None]
+        return inputs, keys, queries, attention, attention @ inputs
 
     def trained(self, portions: Iterator[Ragged]) -> tuple[np.ndarray, int]:
         """The parameters after one pass of Adam over some texts, and the number of their tokens."""
@@ -171,8 +180,23 @@ class AttentionModel:
         return parameters, n_tokens
 
 
-def _capped_exp(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(scores, -MAX_SCORE, MAX_SCORE, out=scores), out=scores)
+def _class_odds(weights: Weights, inputs: np.ndarray, attended: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features and the odds of each class, in blocks with a column per position."""
+    columns, width = gcd(len(inputs), POSITIONS_PER_BLOCK), inputs.shape[1]
+    features = np.empty((len(inputs) // columns, 2 * width + 1, columns), inputs.dtype)
+    np.concatenate([part.reshape(-1, columns, width).mT for part in (inputs, attended)], axis=1, out=features[:, :-1])
+    features[:, -1] = 1
+    return features, _powers_of_two(LOG2_E * weights.output @ features)
+
+
+def _total_odds(odds: np.ndarray) -> np.ndarray:
+    return np.ones((1, odds.shape[1]), odds.dtype) @ odds
+
+
+def _powers_of_two(exponents: np.ndarray) -> np.ndarray:
+    if max(exponents.max(), -exponents.min()) > MAX_EXPONENT:
+        np.clip(exponents, -MAX_EXPONENT, MAX_EXPONENT, out=exponents)
+    return np.exp2(exponents, out=exponents)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
@@ -181,6 +205,8 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(values.shape[:-1])
 
 
-def _cells(classes: np.ndarray) -> np.ndarray:
+def _cells(classes: np.ndarray, odds: np.ndarray) -> np.ndarray:
     """Where each position's own class lies in the flattened odds."""
-    return classes.ravel() * classes.size + np.arange(classes.size)
+    blocks, n_classes, columns = odds.shape
+    rows = classes.reshape(blocks, 1, columns) + n_classes * np.arange(blocks)[:, None, None]
+    return rows * columns + np.arange(columns)

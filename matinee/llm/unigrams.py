@@ -64,7 +64,7 @@ def _coded_tokens(block: pa.Table) -> tuple[Ragged, np.ndarray]:
 
 def _answer(bucket: pa.Table) -> pa.RecordBatch:
     records = from_parcels(bucket, WORD_COUNT).copy()
-    _, codes = factorize(records["hash"].copy())
+    _, codes = factorize(records["hash"])
     records["count"] = np.bincount(codes, records["count"])[codes]
     return to_parcels(records, records["block"])
 
@@ -72,7 +72,7 @@ def _answer(bucket: pa.Table) -> pa.RecordBatch:
 def _sum_up(block: pa.Table, answers: pa.Table) -> pa.Table:
     tokens, _ = _coded_tokens(block)
     records = from_parcels(answers, WORD_COUNT)
-    counts = records["count"][np.argsort(records["hash"])]
+    counts = records["count"][factorize(records["hash"])[0]]
     # Each of a word's c occurrences is one c-th of a kind of token, so the learned texts' kinds add up to V.
     kinds = 1 / np.maximum(counts, 1)
     per_token = {"n_known": np.minimum(counts, 1), "log_counts": np.log10(counts + 1), "kinds": kinds}
