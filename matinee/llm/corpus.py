@@ -46,7 +46,8 @@ def whole_row() -> Column:
 
 def row_key() -> Column:
     """A join key that is never null and tells rows apart even if their ids do not."""
-    return F.struct(doc_id(), F.xxhash64(utf8()).alias("digest")).alias("key")
+    # With the type that it has after a trip through Parquet, a join leaves rows partitioned by the key itself.
+    return F.struct(doc_id(), F.xxhash64(utf8())).cast("struct<doc_id: long, digest: long>").alias("key")
 
 
 def lookup_join(
