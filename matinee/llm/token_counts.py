@@ -16,7 +16,7 @@ from matinee.llm.encoding import Encoded, map_encoded
 from matinee.storage.scratch import materialize
 
 # Suffix sums run within bands of lengths first, so that only one row per band meets in a single task.
-LENGTHS_PER_BAND = 4096
+LENGTHS_PER_BAND = 256
 
 
 def length_histogram(docs: DataFrame, vocabulary: str) -> DataFrame:
