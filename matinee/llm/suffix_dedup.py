@@ -7,6 +7,7 @@ common prefix, and leaves those at its two ends to be compared byte for byte.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,19 @@ SUFFIX_SCHEMA = """string struct<doc: long, start: int>, position int, symbol lo
     before int, start int, previous long, prefix array<long>, ends array<int>"""
 
 
+class ShortRepeat(NamedTuple):
+    """A repeated run within both limits. The one in bytes speaks for scripts that put no spaces between words."""
+
+    max_words: int
+    max_bytes: int
+
+    def fits(self, span: Column) -> Column:
+        """Whether a span of the binary ``text`` is such a run."""
+        n_bytes = span["end"] - span["start"]
+        run = F.substring("text", span["start"] + 1, n_bytes).cast("string")
+        return (n_bytes <= self.max_bytes) & (F.regexp_count(run, F.lit(r"\S+")) <= self.max_words)
+
+
 def remove_repeated_bytes(docs: DataFrame, window_bytes: int = WINDOW_BYTES) -> DataFrame:
     """Remove every byte in a string of ``window_bytes`` bytes that also starts elsewhere, in any document.
 
@@ -46,13 +60,18 @@ def remove_repeated_bytes(docs: DataFrame, window_bytes: int = WINDOW_BYTES) ->
     )
 
 
-def cut_repeated_passages(docs: DataFrame, window_bytes: int = WINDOW_BYTES) -> DataFrame:
+def cut_repeated_passages(
+    docs: DataFrame, window_bytes: int = WINDOW_BYTES, spared: ShortRepeat | None = None
+) -> DataFrame:
     """The rows, with all their columns, after :func:`remove_repeated_bytes` has shortened their ``text``.
 
     A character that loses a byte goes whole, and so does a row that is cut down to white space.
+    Maximal repeated runs that are as short as ``spared`` stay in the text.
     """
     others = [name for name in docs.columns if name != "text"]
     spanned = _with_spans(docs, F.struct(*[f"`{name}`" for name in others]).alias("row"), window_bytes)
+    if spared is not None:
+        spanned = spanned.withColumn("spans", F.filter("spans", lambda span: ~spared.fits(span)))
     cut = spanned.select("row", (F.size("spans") == 0).alias("is_whole"), _outside_spans(_to_character).alias("text"))
     left = cut.where(F.col("is_whole") | F.col("text").rlike(r"\S")).select("row.*", "text")
     return left.select(*[f"`{name}`" for name in docs.columns])
