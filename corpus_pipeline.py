@@ -20,12 +20,17 @@ from matinee.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from matinee.llm.quality import keep_quality
 from matinee.llm.queries import BYTE_VOCABULARY, END_ID, packing_report
 from matinee.llm.simhash import drop_near_duplicates
-from matinee.llm.suffix_dedup import cut_repeated_passages
+from matinee.llm.suffix_dedup import WINDOW_BYTES, ShortRepeat, cut_repeated_passages
 from matinee.session import build_session
 from matinee.storage.scratch import materialized
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# A repeat of more than 50 words is a copied passage, and a shorter one a stock phrase or a quotation.
+# Such a passage is found if it fills the window, which 51 words of three letters do.
+STOCK_PHRASE = ShortRepeat(max_words=50, max_bytes=WINDOW_BYTES - 1)
+PASSAGE_WINDOW_BYTES = 200
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that are tiny, repetitive or unlike their language."""
@@ -38,8 +43,9 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Cut out long passages that occur twice, and drop documents of which nothing is left."""
-    return cut_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out repeated passages of over 50 words or at least 400 bytes, and drop documents with nothing left."""
+    cut = cut_repeated_passages(docs, PASSAGE_WINDOW_BYTES, spared=STOCK_PHRASE)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
