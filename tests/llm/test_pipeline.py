@@ -36,6 +36,25 @@ def test_each_stage_takes_out_its_case_and_the_rest_is_packed(spark, frame, byte
     ]
 
 
+def test_repeats_of_over_fifty_words_or_four_hundred_bytes_are_cut_and_shorter_ones_stay(spark, frame):
+    rng = random.Random(22)
+    unspaced = "".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(267))
+    three_letter_words = " ".join("".join(rng.choices("cfhjqvwxyz", k=3)) for _ in range(51))
+    cut = [prose(rng, 51), three_letter_words, unspaced[:134]]
+    spared = [prose(rng, 50), unspaced[134:]]
+
+    texts, expected = [], []
+    for passage in [*cut, *spared]:
+        for opening, closing in ("()", "[]"):
+            before, after = f"{prose(rng, 30)} {opening}", f"{closing} {prose(rng, 30)}"
+            texts.append(before + passage + after)
+            expected.append(before + after if passage in cut else texts[-1])
+
+    docs = frame([(doc_id, text, "en", None, None) for doc_id, text in enumerate(texts)], SCHEMAS["documents"])
+    left = rows(corpus_pipeline.suffix_array_dedup(spark, docs, ""), "doc_id", "text", "n_chars")
+    assert left == [(doc_id, text, len(text)) for doc_id, text in enumerate(expected)]
+
+
 def test_the_command_line_writes_sequences_with_their_ids(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
     monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
