@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from matinee.functions.numbers import magnitude_bin
 from matinee.operators.joins import null_safe_join
+from matinee.operators.skew import estimated_bytes
 
 # The wanted ids are enclosed in this many ranges. Fewer would read more, but find the same rows.
 ID_RANGES = 16
 
+# From this size on, a table passes a Bloom filter of the keys before it is shuffled for the exact join.
+# The filter never has more than this many words of 64 bits. Too many keys only let more rows through.
+FILTER_FROM_BYTES = 16 * 2**20
+FILTER_WORDS = 2**20
+
 
 def look_up(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose ``keys`` occur in ``wanted``, which is read twice. Null is a key like any other.
@@ -22,9 +28,30 @@ def look_up(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     """
     if dict(table.dtypes)[keys[0]] == "bigint":
         table = table.where(_in_ranges(wanted, keys[0]))
+    if estimated_bytes(table) >= FILTER_FROM_BYTES:
+        table = _join_filter(table, wanted, keys, "left_semi")
     return null_safe_join(table, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
+def leave_out(table: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose ``keys`` do not occur in ``unwanted``. Both may be read twice."""
+    if estimated_bytes(table) < FILTER_FROM_BYTES:
+        return null_safe_join(table, unwanted.select(*keys), keys, "left_anti")
+    doubtful, clear = (_join_filter(table, unwanted, keys, how) for how in ("left_semi", "left_anti"))
+    return clear.union(null_safe_join(doubtful, unwanted.select(*keys), keys, "left_anti"))
+
+
+def _join_filter(table: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join with a Bloom filter of the keys of ``others``, which moves no row of ``table``."""
+    hashed = F.xxhash64(*[F.col(key).try_cast(table.schema[key].dataType) for key in keys])
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52)]
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return table.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), how)
+
+
 def _in_ranges(wanted: DataFrame, column: str) -> Column:
     """A condition that all wanted ids meet, and that leaves out the widest gaps between them."""
     # The type of the ids bounds the number of bins.

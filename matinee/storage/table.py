@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from matinee.operators.joins import null_safe_join, union_all
-from matinee.operators.lookups import look_up
+from matinee.operators.joins import union_all
+from matinee.operators.lookups import leave_out, look_up
 from matinee.quality.checks import Check, ColumnSet, NotNull, Unique, enforce
 from matinee.storage.folder import Folder
 from matinee.storage.views import define_view
@@ -265,7 +265,7 @@ class StoredTable:
         if not version.upserts:
             return rows
         changes = self._changes(version, version.upserts)
-        untouched = null_safe_join(rows, changes.select(*version.key), version.key, "left_anti")
+        untouched = leave_out(rows, changes, version.key)
         return untouched.unionByName(changes.where(~F.col("_cleared")).select(*rows.columns))
 
     def _newest(self, version: Version) -> DataFrame:
