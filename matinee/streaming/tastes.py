@@ -96,7 +96,7 @@ class RecommendationsStream(TastesStream):
     def __init__(self, sources: Sources, warehouse: Warehouse):
         super().__init__(sources, warehouse)
         matches = stored_matches(warehouse.read(FILM_KEYWORDS.name), sources.film)
-        self.recommender = Recommender.prepare(sources, warehouse.read(FILM_RANKINGS.name), matches).materialized()
+        self.recommender = Recommender.prepare(sources, warehouse.read(FILM_RANKINGS.name), matches)
 
     def apply(self, batch: DataFrame, stamp: Properties) -> None:
         renters = materialize(self.tastes_of_renters(batch, stamp["batch_id"]))
