@@ -16,11 +16,22 @@ from matinee.operators.joins import union_all
 from matinee.operators.skew import salted_join
 from matinee.recommendations.evidence import Evidence
 from matinee.recommendations.rules import WATCHED, Rule
-from matinee.recommendations.shelves import SHELF, ranked_films, shelve, shelves_of_interest
+from matinee.recommendations.shelves import (
+    SHELF,
+    favourite_rules,
+    ranked_films,
+    shelve,
+    shelves_of_interest,
+    with_labels,
+)
 from matinee.sources.tables import Sources
 from matinee.storage.scratch import materialize
 
 RULE_COMBINATIONS = [Rule(bits) for bits in range(WATCHED)]
+GROUP_COLUMNS = ("group_id", "clique_group_id")
+
+# The shelf lengths of a description group travel in one row if there are at most this many.
+MAX_PACKED_SHELVES = 256
 
 
 class Coverage:
@@ -39,34 +50,52 @@ class Coverage:
 
     def rules_met(self, pairs: DataFrame) -> DataFrame:
         """``customer_id``, ``film_id`` and ``rules`` for those ``pairs`` whose film is ranked."""
-        sources, watched = self._evidence.sources, self._evidence.watched
-        rule_tables = [
-            (Rule.CATEGORY, sources.film_category.distinct().withColumnRenamed("category_id", "top_category")),
-            (Rule.ACTOR, sources.film_actor.distinct().withColumnRenamed("actor_id", "top_actor")),
-        ]
-        films = self._ranked
-        for group, layer in zip(("group_id", "clique_group_id"), self._layers):
+        watched, favourites = self._evidence.watched, self._evidence.tastes
+        films, groups = with_labels(self._ranked, self._evidence.sources), GROUP_COLUMNS[: len(self._layers)]
+        for group, layer in zip(groups, self._layers):
             # Films outside all groups get keys of their own, so that a shared account's are not joined in one task.
             own_key = F.coalesce(group, F.xxhash64("film_id", F.lit(group)))
             films = films.join(layer.toDF("film_id", group), "film_id", "left").withColumn(group, own_key)
-            rule_tables.append((Rule.KEYWORD, self._matched_groups.toDF("customer_id", group)))
-        pairs = salted_join(pairs, films, "film_id", spread_by="customer_id", keys_as_in=watched)
-        pairs = salted_join(pairs, self._evidence.tastes, "customer_id", spread_by="film_id", keys_as_in=watched)
-        for rule, table in rule_tables:
-            marked = pairs.join(table.withColumn("is_met", F.lit(True)), table.columns, "left")
-            pairs = marked.withColumn("rules", F.col("rules") + rule.when(F.col("is_met"))).drop("is_met")
+        pairs = salted_join(pairs, favourites, "customer_id", spread_by="film_id", keys_as_in=watched)
+        pairs = salted_join(pairs, materialize(films), "film_id", spread_by="customer_id", keys_as_in=watched)
+        pairs = pairs.withColumn("rules", F.col("rules") + favourite_rules())
+        for group in groups:
+            matched = self._matched_groups.toDF("customer_id", group).withColumn("is_met", F.lit(True))
+            marked = pairs.join(matched, ["customer_id", group], "left")
+            pairs = marked.withColumn("rules", F.col("rules") + Rule.KEYWORD.when(F.col("is_met"))).drop("is_met")
         return pairs.select("customer_id", "film_id", "rules")
 
     def terms(self) -> DataFrame:
         """Rows of ``customer_id``, ``rules`` and ``films`` to aggregate with :func:`count_films`."""
         evidence = self._evidence
         lengths = materialize(shelve(self._ranked, evidence.sources, self._groups).groupBy(*SHELF, "rules").count())
-        requests = shelves_of_interest(evidence.tastes, self._matched_groups)
+        requests = shelves_of_interest(evidence.tastes, None)
         on_shelves = salted_join(requests, lengths, SHELF, spread_by="customer_id")
         added = on_shelves.select("customer_id", F.col("rules") + F.col("shelf_rules"), "count")
+        added = added.union(self._on_group_shelves(lengths))
         subtracted = self.rules_met(evidence.watched).select("customer_id", F.col("rules") + WATCHED, F.lit(1))
         return added.union(subtracted).toDF("customer_id", "rules", "films")
 
+    def _on_group_shelves(self, lengths: DataFrame) -> DataFrame:
+        """The terms of the matched groups. Most have so few shelves that one request fetches all their lengths."""
+        lengths = lengths.where(F.col("shelf_rules") >= Rule.KEYWORD.value)
+        large = materialize(lengths.groupBy("group_id").count().where(F.col("count") > MAX_PACKED_SHELVES))
+        shelves = F.collect_list(F.struct("shelf_rules", "category_id", "actor_id", "rules", "count")).alias("shelves")
+        packed = materialize(lengths.join(large, "group_id", "left_anti").groupBy("group_id").agg(shelves))
+
+        matched, favourites = self._matched_groups, self._evidence.tastes
+        requests = salted_join(matched, favourites, "customer_id", spread_by="group_id")
+        found = salted_join(requests, packed, "group_id", spread_by="customer_id", keys_as_in=matched)
+        found = found.select("customer_id", "top_category", "top_actor", F.inline("shelves"))
+        for rule, label in ((Rule.CATEGORY, "category"), (Rule.ACTOR, "actor")):
+            is_open = F.col("shelf_rules").bitwiseAND(rule.value) == 0
+            found = found.where(is_open | (F.col(f"{label}_id") == F.col(f"top_{label}")))
+        if not large.isEmpty():
+            in_large = materialize(salted_join(matched, large, "group_id", "left_semi", spread_by="customer_id"))
+            one_by_one = salted_join(shelves_of_interest(favourites, in_large), lengths, SHELF, spread_by="customer_id")
+            found = union_all([found, one_by_one])
+        return found.select("customer_id", F.col("rules") + F.col("shelf_rules"), "count")
+
 
 def _outermost(matched: DataFrame, groups: DataFrame, clique_groups: DataFrame) -> DataFrame:
     """Each customer's ``matched`` groups, without those whose films they also match through a clique."""
