@@ -7,13 +7,17 @@ customer's best ten only if it is among the first ten on that shelf that they ha
 
 So it is enough to read each of a customer's shelves as deep as ten plus the number of their films.
 The result is exact, and the work grows with the rentals rather than with customers times films.
+
+The shelf of the favourite category also sets a bar: ten unwatched films rank at least as well as the
+one at that depth. A film below the bar that only has the favourite actor, or is only similar to a
+watched one, is never looked at further, unless that rule weighs more than the category.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.customers.history import join_by_film
@@ -22,7 +26,7 @@ from matinee.films.rankings import BLENDED_RANK, rank_films
 from matinee.operators.joins import union_all
 from matinee.operators.overlap import Matches
 from matinee.operators.ranking import top_k_per_group
-from matinee.operators.sequences import in_sequence, list_heads
+from matinee.operators.sequences import in_sequence, list_heads, list_pages
 from matinee.operators.skew import aggregate_within, salted_join
 from matinee.recommendations.rules import WATCHED, Rule, Weights
 from matinee.recommendations.shelves import (
@@ -45,6 +49,9 @@ POSITION = "recommendation_position"
 # such as a text that many films share, gets shelves of its own.
 MAX_NEIGHBOURS = 64
 
+# What is known about a film that was found for a customer, once for each of its categories.
+FINDING = ["film_id", "offered_in", BLENDED_RANK, "rules"]
+
 
 @dataclass(frozen=True)
 class Recommender:
@@ -52,25 +59,32 @@ class Recommender:
 
     A watched film leads to similar films either directly, through ``neighbours``, or through the
     group that ``shelved_groups`` gives it. The latter is None if no description needs shelves.
+    Every ranked film is also its own neighbour, marked as watched. ``bars`` has the rank at places
+    1, 2, 4 and so on of each category's shelf.
     """
 
     sources: Sources
     shelves: DataFrame
     neighbours: DataFrame
     shelved_groups: DataFrame | None
+    bars: DataFrame
 
     @classmethod
     def prepare(cls, sources: Sources, rankings: DataFrame, matches: Matches) -> Recommender:
-        ranked = ranked_films(rankings)
-        shelves, (neighbours, shelved_groups, shelved_films) = concurrently(
-            sources.spark,
-            lambda: _in_rank_order(shelve(ranked, sources, None)),
-            lambda: _ways_to_similar_films(ranked, matches.flattened(), sources),
+        labelled = materialize(with_labels(ranked_films(rankings), sources))
+        ranked = labelled.drop("actors")
+
+        def shelves_and_bars() -> tuple[DataFrame, DataFrame]:
+            by_label = _in_rank_order(shelve(ranked, sources, None))
+            return by_label, _bars(by_label)
+
+        (shelves, bars), (neighbours, shelved_groups, shelved_films) = concurrently(
+            sources.spark, shelves_and_bars, lambda: _ways_to_similar_films(labelled, matches.flattened())
         )
         if shelved_groups is not None:
             by_group = shelve(ranked, sources, shelved_films).where(F.col("shelf_rules") >= Rule.KEYWORD.value)
             shelves = shelves.unionByName(_in_rank_order(by_group))
-        return cls(sources, shelves, neighbours, shelved_groups)
+        return cls(sources, shelves, neighbours, shelved_groups, bars)
 
     @classmethod
     def from_sources(cls, sources: Sources) -> Recommender:
@@ -86,63 +100,110 @@ class Recommender:
         self, tastes: DataFrame, watched: DataFrame, weights: Weights = Weights(), length: int = LIST_LENGTH
     ) -> DataFrame:
         """Each customer's best-scoring unwatched films, each film once, with ``rules`` and ``overall_score``."""
-        rented = watched.select("customer_id", "film_id", F.lit(WATCHED).alias("rules"))
-        findings = union_all(
-            [self._from_shelves(tastes, watched, length), self._from_neighbours(tastes, watched), rented]
+        return aggregate_within(
+            self._findings(tastes, watched, weights, length),
+            "customer_id",
+            ["film_id"],
+            _merged_findings(),
+            keys_as_in=watched,
+            unpack=_one_row_per_finding,
+            pick=lambda films: _best(films, weights, length, "film_id"),
         )
-        merged = [F.bit_or("rules").alias("rules"), F.max(BLENDED_RANK).alias(BLENDED_RANK)]
-        films = aggregate_within(findings, "customer_id", ["film_id"], merged, keys_as_in=watched)
-        return _best(films.where(F.col("rules") < WATCHED), weights, length, "film_id")
 
     def best_offers(self, tastes: DataFrame, watched: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
         """Like :meth:`best_films`, but a film competes once for each of its categories and can fill several positions.
 
-        Only its offer in the favourite category earns the category point. A film's best offer scores
-        what the film does, so the best offers are all among those of the best films.
+        Only its offer in the favourite category earns the category point.
         """
-        favourites = tastes.select("customer_id", "top_category", "top_actor")
-        films = self.best_films(tastes, watched, length=length).join(favourites, "customer_id")
-        # The films on very many lists are those at the front of the shelves that very many customers share.
-        fronts = shelves_of_interest(favourites, None).join(self.shelves.where(f"sequence_number <= {length}"), SHELF)
-        categories = self.sources.film_category.distinct()
-        offers = salted_join(films, categories, "film_id", spread_by="customer_id", keys_as_in=fronts)
-        other_rules = F.col("rules").bitwiseAND((~Rule.CATEGORY).value)
-        rules = other_rules + Rule.CATEGORY.when(F.col("category_id") == F.col("top_category"))
-        return _best(offers.withColumn("rules", rules), Weights(), length, "film_id", "category_id")
+        other_rules = F.col("rules").bitwiseAND(~Rule.CATEGORY.value)
+        rules = other_rules + Rule.CATEGORY.when(F.col("offered_in") == F.col("top_category"))
+        best = aggregate_within(
+            self._findings(tastes, watched, Weights(), length),
+            "customer_id",
+            ["film_id", "offered_in"],
+            _merged_findings(),
+            keys_as_in=watched,
+            unpack=lambda findings: _one_row_per_finding(findings).dropna(subset="offered_in"),
+            lookup=tastes.select("customer_id", "top_category", "top_actor"),
+            pick=lambda offers: _best(offers.withColumn("rules", rules), Weights(), length, "film_id", "offered_in"),
+        )
+        return best.withColumnRenamed("offered_in", "category_id")
 
     def best_overall(self, requests: DataFrame) -> DataFrame:
         """Join each request to the first ``depth`` films of the whole ranking, in ``sequence_number`` order."""
         whole_ranking = self.shelves.where(F.col("shelf_rules") == 0)
-        return list_heads(requests.select("*", *shelf()), whole_ranking, SHELF).drop(*SHELF)
-
-    def _from_shelves(self, tastes: DataFrame, watched: DataFrame, length: int) -> DataFrame:
+        return list_heads(requests.select("*", *shelf()), whole_ranking, SHELF).drop(*SHELF, "categories")
+
+    def _findings(self, tastes: DataFrame, watched: DataFrame, weights: Weights, length: int) -> DataFrame:
+        """Rows of ``customer_id`` with either one finding, or a ``page`` of a shelf that has an array per column."""
+        place = _power_of_two_from(F.col("film_count") + length).alias("place")
+        placed = tastes.select("customer_id", "top_category", "top_actor", "film_count", place)
+        with_bars = salted_join(placed, self.bars, ["top_category", "place"], "left", spread_by="customer_id")
+        favourites = materialize(with_bars.drop("place"))
+        shelved = self._from_shelves(favourites, watched, weights, length)
+        return union_all([shelved, self._from_neighbours(favourites, watched, weights)])
+
+    def _from_shelves(self, favourites: DataFrame, watched: DataFrame, weights: Weights, length: int) -> DataFrame:
         groups, depth = None, F.col("film_count") + length
         if self.shelved_groups is not None:
             own_groups = join_by_film(watched, self.shelved_groups).select("customer_id", "group_id", "group_matches")
             groups, depth = materialize(own_groups.distinct()), F.least(depth, "group_matches")
-        found = list_heads(shelves_of_interest(tastes, groups).withColumn("depth", depth), self.shelves, SHELF)
-        rules = F.col("rules") + F.col("shelf_rules")
-        return found.where(rules > 0).select("customer_id", "film_id", BLENDED_RANK, rules.alias("rules"))
+        offers = self.shelves.withColumn("rules", F.col("rules") + F.col("shelf_rules")).where(F.col("rules") > 0)
+        offers = offers.withColumn("offered_in", F.explode_outer("categories")).drop("categories")
+        found = list_pages(shelves_of_interest(favourites, groups).withColumn("depth", depth), offers, SHELF)
+
+        def is_wanted(entry: Column) -> Column:
+            is_in_reach = entry["sequence_number"] <= F.col("depth")
+            return is_in_reach & _has_chance(entry["rules"], entry[BLENDED_RANK], weights)
 
-    def _from_neighbours(self, tastes: DataFrame, watched: DataFrame) -> DataFrame:
+        page = F.struct(*[F.col("entries")[name].alias(name) for name in FINDING])
+        return found.withColumn("entries", F.filter("entries", is_wanted)).select("customer_id", page.alias("page"))
+
+    def _from_neighbours(self, favourites: DataFrame, watched: DataFrame, weights: Weights) -> DataFrame:
         """Favourites are added before a watched film fans out into its neighbours, so those need no further join."""
-        favourites = tastes.select("customer_id", "top_category", "top_actor")
         own_films = salted_join(watched, favourites, "customer_id", spread_by="film_id")
         found = salted_join(own_films, self.neighbours, "film_id", spread_by="customer_id", keys_as_in=watched)
-        rules = F.col("rules") + Rule.KEYWORD.value + favourite_rules()
-        return found.select("customer_id", F.col("neighbour_id").alias("film_id"), BLENDED_RANK, rules.alias("rules"))
+        rules = F.col("rules") + favourite_rules()
+        # A watched film needs its mark wherever it would have a chance as a similar one.
+        as_similar = rules.bitwiseAND(~WATCHED).bitwiseOR(Rule.KEYWORD.value)
+        return found.where(_has_chance(as_similar, F.col(BLENDED_RANK), weights)).select(
+            "customer_id",
+            F.col("neighbour_id").alias("film_id"),
+            F.explode_outer("categories").alias("offered_in"),
+            BLENDED_RANK,
+            rules.alias("rules"),
+        )
 
 
 def _in_rank_order(shelved: DataFrame) -> DataFrame:
     return materialize(in_sequence(shelved, SHELF, [BLENDED_RANK, "film_id"]))
 
 
+def _power_of_two_from(number: Column) -> Column:
+    """The least power of two that is at least ``number``."""
+    doublings = F.when(number > 1, F.length(F.bin(number - 1))).otherwise(0)
+    return F.call_function("shiftleft", F.lit(1).cast("long"), doublings)
+
+
+def _bars(shelves: DataFrame) -> DataFrame:
+    place = F.col("sequence_number")
+    marks = shelves.where((F.col("shelf_rules") == Rule.CATEGORY.value) & (place == _power_of_two_from(place)))
+    return materialize(marks.select("category_id", place, BLENDED_RANK).toDF("top_category", "place", "bar"))
+
+
+def _has_chance(rules: Column, rank: Column, weights: Weights) -> Column:
+    """False for a film that all those down to the customer's ``bar`` beat."""
+    points = {Rule.ACTOR: weights.actor, Rule.KEYWORD: weights.keyword}
+    is_weak = rules.isin([rule.value for rule, weight in points.items() if weight <= weights.category])
+    return ~is_weak | F.col("bar").isNull() | (rank <= F.col("bar"))
+
+
 def _ways_to_similar_films(
-    ranked: DataFrame, matches: Matches, sources: Sources
+    labelled: DataFrame, matches: Matches
 ) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
     """The neighbours of most films; and for the others, if any, their groups and the films that those match."""
     groups = film_groups(matches)
-    similar = materialize(matches.matched_members().withColumnRenamed("id", "film_id").join(ranked, "film_id"))
+    similar = materialize(matches.matched_members().withColumnRenamed("id", "film_id").join(labelled, "film_id"))
     reach = similar.groupBy("group_id").agg(F.count("*").alias("group_matches"))
     wide = reach.where(F.col("group_matches") > MAX_NEIGHBOURS)
 
@@ -150,14 +211,28 @@ def _ways_to_similar_films(
     if not wide.isEmpty():
         wide = materialize(wide)
         shelved_groups = materialize(salted_join(groups, wide, "group_id", spread_by="film_id"))
-        shelved_films = similar.join(wide, "group_id", "left_semi").select("film_id", "group_id")
-        similar = similar.join(wide, "group_id", "left_anti")
+        matched = similar.select("film_id", "group_id")
+        shelved_films = salted_join(matched, wide, "group_id", "left_semi", spread_by="film_id")
+        similar = salted_join(similar, wide, "group_id", "left_anti", spread_by="film_id")
+
+    offers = similar.dropna(subset="categories").withColumnRenamed("film_id", "neighbour_id")
+    offers = offers.withColumn("rules", F.col("rules") + Rule.KEYWORD.value)
+    others = salted_join(groups, offers, "group_id", spread_by="film_id")
+    itself = labelled.withColumns({"neighbour_id": F.col("film_id"), "rules": F.col("rules") + WATCHED})
+    return materialize(others.drop("group_id", "shared").unionByName(itself)), shelved_groups, shelved_films
+
+
+def _one_row_per_finding(findings: DataFrame) -> DataFrame:
+    arrays = [F.coalesce(F.col("page")[name], F.array(name)).alias(name) for name in FINDING]
+    return findings.select("customer_id", F.inline(F.arrays_zip(*arrays)))
+
 
-    offers = with_labels(similar, sources).dropna(subset="categories").withColumnRenamed("film_id", "neighbour_id")
-    return materialize(groups.join(offers, "group_id").drop("group_id", "shared")), shelved_groups, shelved_films
+def _merged_findings() -> list[Column]:
+    return [F.bit_or("rules").alias("rules"), F.max(BLENDED_RANK).alias(BLENDED_RANK)]
 
 
 def _best(candidates: DataFrame, weights: Weights, length: int, *tie_breaks: str) -> DataFrame:
-    scored = candidates.withColumn("overall_score", weights.score()).where(F.col("overall_score") > 0)
+    unwatched = candidates.where(F.col("rules") < WATCHED)
+    scored = unwatched.withColumn("overall_score", weights.score()).where(F.col("overall_score") > 0)
     order = [F.desc("overall_score"), BLENDED_RANK, *tie_breaks]
     return top_k_per_group(scored, ["customer_id"], order, length, POSITION)
