@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import money_sum
-from matinee.operators.skew import salted_join
+from matinee.operators.skew import aggregate_within, salted_join
 from matinee.sources.tables import Sources
 from matinee.storage.table import TableSpec
 from matinee.storage.warehouse import Warehouse
@@ -64,9 +64,14 @@ def count_watched(rentals: DataFrame) -> DataFrame:
 def watched_films(sources: Sources) -> DataFrame:
     """:func:`count_watched` over the rentals of a known customer, copy and film."""
     known_copies = sources.inventory.join(sources.film, "film_id", "left_semi")
-    watched = count_watched(with_films(sources.rental, sources, copies=known_copies))
-    accounts = sources.store_customer.select("customer_id")
-    return salted_join(watched, accounts, "customer_id", spread_by="film_id", keys_as_in=sources.rental)
+    return aggregate_within(
+        with_films(sources.rental, sources, copies=known_copies),
+        "customer_id",
+        ["film_id"],
+        [F.count("*").alias("rentals")],
+        keys_as_in=sources.rental,
+        lookup=sources.store_customer.select("customer_id"),
+    )
 
 
 def join_by_film(watched: DataFrame, per_film: DataFrame, how: str = "inner") -> DataFrame:

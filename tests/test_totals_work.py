@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from matinee.customers.history import customer_watched_films
 from matinee.films.rankings import film_totals
 from matinee.storage.scratch import materialize
 from tests.compare import assert_matches_definition
@@ -44,3 +45,7 @@ def test_a_rental_counts_once_however_many_pay_for_it(spark, tables):
     chain["payment"] += [(5, payer, None, "2006-01-01") for payer in (None, None, 5, 6)]
     source_dir = tables(inventory=[(0, 7), (1, 8), (2, None)], **chain)
     assert assert_matches_definition(film_totals(spark, source_dir), "film_totals", source_dir) == 3
+
+
+def test_watched_films_meet_their_accounts_where_they_are_counted(shuffled_per_rental):
+    assert shuffled_per_rental(customer_watched_films) < 2.2
