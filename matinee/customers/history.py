@@ -38,6 +38,19 @@ def with_films(rentals: DataFrame, sources: Sources, how: str = "inner", copies:
     return salted_join(rentals, copies, "inventory_id", how, spread_by="rental_id", keys_as_in=sources.rental)
 
 
+def with_casts(sources: Sources) -> DataFrame:
+    """The rentals with the array of their film's ``actors``, which is null for a rental that reaches none."""
+    casts = sources.film_actor.groupBy("film_id").agg(
+        F.sort_array(F.collect_set(F.struct("actor_id")))["actor_id"].alias("actors")
+    )
+    return with_films(sources.rental, sources, "left", copies=sources.inventory.join(casts, "film_id", "left"))
+
+
+def one_row_per_actor(rentals: DataFrame) -> DataFrame:
+    """Spell out the ``actors`` of rentals :func:`with_casts`; a null ``actor_id`` stands for none."""
+    return rentals.withColumn("actor_id", F.explode_outer("actors")).drop("actors")
+
+
 def with_rentals(payments: DataFrame, rentals: DataFrame, sources: Sources, how: str = "inner") -> DataFrame:
     """Join ``rentals`` to ``payments``, which are some or all of the sources' payments."""
     other_columns = F.struct(*[name for name in payments.columns if name != "rental_id"])

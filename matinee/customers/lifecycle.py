@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.customers.history import count_watched, paid_per_rental, with_films, with_rentals
+from matinee.customers.history import one_row_per_actor, paid_per_rental, with_casts, with_rentals
 from matinee.functions.calendar import calendar_days, duration
 from matinee.functions.lists import ranked_json
 from matinee.functions.numbers import money_sum, ratio
@@ -121,11 +121,15 @@ def summarise_lifecycles(sources: Sources, gap_per_payment: bool = True, renters
 
 
 def _ranked_actors(sources: Sources, k: int) -> DataFrame:
-    rented, casts = with_films(sources.rental, sources, "left"), sources.film_actor.distinct()
-    credits = salted_join(count_watched(rented), casts, "film_id", "left", spread_by="customer_id", keys_as_in=rented)
-    rentals = F.sum("rentals").alias("rentals")
-    counts = aggregate_within(credits, "customer_id", ["actor_id"], [rentals], keys_as_in=sources.rental)
-    return top_k_per_group(counts, ["customer_id"], actor_order(), k, "actor_ranked")
+    return aggregate_within(
+        with_casts(sources),
+        "customer_id",
+        ["actor_id"],
+        [F.count("*").alias("rentals")],
+        keys_as_in=sources.rental,
+        unpack=one_row_per_actor,
+        pick=lambda counts: top_k_per_group(counts, ["customer_id"], actor_order(), k, "actor_ranked"),
+    )
 
 
 def customer_lifecycle(

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from matinee.customers.history import customer_watched_films
+from matinee.customers.lifecycle import customer_top_actors
 from matinee.films.rankings import film_totals
 from matinee.storage.scratch import materialize
 from tests.compare import assert_matches_definition
@@ -49,3 +50,7 @@ def test_a_rental_counts_once_however_many_pay_for_it(spark, tables):
 
 def test_watched_films_meet_their_accounts_where_they_are_counted(shuffled_per_rental):
     assert shuffled_per_rental(customer_watched_films) < 2.2
+
+
+def test_a_cast_travels_to_its_renter_in_one_row(shuffled_per_rental):
+    assert shuffled_per_rental(customer_top_actors) < 2.5
