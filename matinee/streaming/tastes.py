@@ -5,13 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.customers.favourites import LABEL_KINDS, film_labels
-from matinee.customers.history import with_films
+from matinee.customers.favourites import LABEL_KINDS, film_labels, tastes
+from matinee.customers.history import join_by_film, watched_films
 from matinee.films.keywords import FILM_KEYWORDS, film_pairs, match_descriptions, rented_film_words, stored_matches
 from matinee.films.rankings import FILM_RANKINGS, rank_films
-from matinee.incremental.totals import store_once
+from matinee.incremental.totals import add_to_totals, store_once
 from matinee.operators.joins import union_all
-from matinee.operators.lookups import look_up
+from matinee.operators.lookups import look_up, narrow_down
+from matinee.operators.skew import aggregate_within, salted_join
 from matinee.recommendations.lists import FILM_RECOMMENDATIONS, pack_lists
 from matinee.recommendations.recommender import Recommender
 from matinee.session import concurrently
@@ -25,64 +26,77 @@ from matinee.streaming.job import StreamJob
 # Beside categories and actors, a rental is counted under its film, and under no label at all.
 FILM, ANY = len(LABEL_KINDS), len(LABEL_KINDS) + 1
 
-WATCHED_FILMS = TableSpec("live_watched_films", "The films that each customer has rented so far.")
+# The favourites of a customer with up to this many earlier rentals are cheaper to count again than to keep counts for.
+MAX_RECOUNTED_RENTALS = 1000
 
 
 class TastesStream(StreamJob):
-    """Counts each customer's rentals per film, category and actor in Spark's state, which hands on the changed counts.
-
-    Counts only rise, so a customer's leading label can only be overtaken by one in the batch. A batch
-    therefore touches its own counts and no others, however much its customers have rented before.
-    """
+    """Records how often each customer rents each film in each batch, which is all that their tastes follow from."""
 
     inputs = (RENTAL,)
-    output_mode = "update"
 
     def transform(self, rentals: DataFrame) -> DataFrame:
-        films = self.sources.film.select("film_id")
-        labels = union_all(
-            [
-                film_labels(self.sources).join(films, "film_id", "left_semi"),
-                films.withColumns({"label": F.col("film_id"), "kind": F.lit(FILM)}),
-                films.withColumn("kind", F.lit(ANY)),
-            ]
-        )
-        labelled = with_films(rentals, self.sources, copies=self.sources.inventory.join(labels, "film_id"))
-        # In a stream, the current time is that of the batch, and stays the same if the batch is replayed.
-        is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-        timed = labelled.withColumn("batch_time", F.current_timestamp())
-        return timed.groupBy("customer_id", "kind", "label").agg(F.count("*").alias("rentals"), is_new)
-
-    def tastes_of_renters(self, counts: DataFrame, batch_id: int) -> DataFrame:
-        """The favourites, ``rentals`` and ``film_count`` so far of the known customers in a batch of ``counts``."""
-        spec = TableSpec(f"{self.spec.name}_leaders", "Each renter's totals and leading labels.", key=("customer_id",))
-        table, kind = self.warehouse.table(spec), F.col("kind")
-
-        def merged() -> DataFrame:
-            standing = F.struct((-F.col("rentals")).alias("fewer"), "label")
-            contenders = [F.when(kind == number, standing).alias(name) for number, name in enumerate(LABEL_KINDS)]
-            new_film = ((kind == FILM) & F.col("is_new")).cast("long").alias("film_count")
-            parts = [counts.select("customer_id", *contenders, "rentals", new_film)]
-            if table.exists():
-                parts.append(table.rows_for(counts))
-            leading = [F.min(name).alias(name) for name in LABEL_KINDS]
-            totals = [F.max("rentals").alias("rentals"), F.sum("film_count").alias("film_count")]
-            renters = union_all(parts).groupBy("customer_id").agg(*leading, *totals)
-            return renters.join(self.sources.store_customer, "customer_id", "left_semi")
-
-        leaders = store_once(table, merged, batch_id, afresh=False)
-        return leaders.withColumns({name: F.col(name)["label"] for name in LABEL_KINDS})
+        return rentals.select("rental_id", "customer_id", "inventory_id")
+
+    def record(self, batch: DataFrame, stamp: Properties) -> tuple[DataFrame, DataFrame]:
+        """Add a batch to the record of watched films. Gives the whole record, and the known renters in the batch."""
+        spec = TableSpec(f"{self.spec.name}_films", "Each customer's rentals per film and batch.")
+        accounts, batch_id = self.sources.store_customer.select("customer_id").distinct(), F.lit(stamp["batch_id"])
+        watched = watched_films(self.sources.replacing(rental=batch, store_customer=accounts))
+        entries = watched.withColumn("batch_id", batch_id).sortWithinPartitions("customer_id", "film_id")
+        recorded = self.append_once(spec, entries, stamp)
+        return recorded, materialize(recorded.where(F.col("batch_id") == batch_id).select("customer_id").distinct())
 
 
 class FavouritesStream(TastesStream):
-    """Upserts the favourite category and actor of everybody who rented in a batch."""
+    """Upserts the favourite category and actor of everybody who rented in a batch.
+
+    A short history is counted again. A regular, whose history is long, has stored counts per film,
+    category and actor instead, so a batch costs no more however much its customers have rented before.
+    """
 
     spec = TableSpec(
         "live_customer_favourites", "Each customer's favourite category and actor so far.", key=("customer_id",)
     )
 
+    def __init__(self, sources: Sources, warehouse: Warehouse):
+        super().__init__(sources, warehouse)
+        self._counts = warehouse.table(
+            TableSpec(f"{self.spec.name}_counts", "Regulars' rentals per label.", key=("customer_id", "kind", "label"))
+        )
+        self._leaders = warehouse.table(
+            TableSpec(f"{self.spec.name}_leaders", "Regulars' totals and leading labels.", key=("customer_id",))
+        )
+
     def apply(self, batch: DataFrame, stamp: Properties) -> None:
-        self.table.upsert(self.tastes_of_renters(batch, stamp["batch_id"]), stamp)
+        recorded, renters = self.record(batch, stamp)
+        batch_id, carried_on = stamp["batch_id"], []
+        if self.table.exists():
+            long_histories = self.table.read().where(F.col("rentals") > MAX_RECOUNTED_RENTALS)
+            regulars = materialize(renters.join(long_histories, "customer_id", "left_semi"))
+            if not regulars.isEmpty():
+                leaders = store_once(self._leaders, lambda: self._merged(recorded, regulars, batch_id), batch_id, False)
+                carried_on = [leaders.withColumns({name: F.col(name)["label"] for name in LABEL_KINDS})]
+                renters = materialize(renters.join(regulars, "customer_id", "left_anti"))
+        self.table.upsert(union_all([tastes(_films_of(renters, recorded), self.sources), *carried_on]), stamp)
+
+    def _merged(self, recorded: DataFrame, regulars: DataFrame, batch_id: int) -> DataFrame:
+        """Counts only rise, so a leading label can only be overtaken by one in the batch."""
+        earlier, newcomers, in_batch = [], regulars, F.col("batch_id") == batch_id
+        if self._leaders.exists():
+            earlier = [materialize(self._leaders.rows_for(regulars))]
+            newcomers = regulars.join(earlier[0], "customer_id", "left_anti")
+        latest = salted_join(recorded.where(in_batch), regulars, "customer_id", "left_semi", spread_by="film_id")
+        uncounted = materialize(latest.unionByName(look_up(recorded.where(~in_batch), newcomers, ["customer_id"])))
+        counts = add_to_totals(self._counts, _rentals_per_kind_and_label(uncounted, self.sources), batch_id)
+
+        kind, standing = F.col("kind"), F.struct((-F.col("rentals")).alias("fewer"), "label")
+        contenders = [F.when(kind == number, standing).alias(name) for number, name in enumerate(LABEL_KINDS)]
+        new_film = ((kind == FILM) & (F.col("previous_rentals") == 0)).cast("long").alias("film_count")
+        parts = union_all([counts.select("customer_id", *contenders, "rentals", new_film), *earlier])
+        leading = [F.min(name).alias(name) for name in LABEL_KINDS]
+        totals = [F.max("rentals").alias("rentals"), F.sum("film_count").alias("film_count")]
+        return parts.groupBy("customer_id").agg(*leading, *totals)
 
 
 class RecommendationsStream(TastesStream):
@@ -99,11 +113,26 @@ class RecommendationsStream(TastesStream):
         self.recommender = Recommender.prepare(sources, warehouse.read(FILM_RANKINGS.name), matches)
 
     def apply(self, batch: DataFrame, stamp: Properties) -> None:
-        renters = materialize(self.tastes_of_renters(batch, stamp["batch_id"]))
-        new_films = batch.where((F.col("kind") == FILM) & F.col("is_new")).selectExpr("customer_id", "label AS film_id")
-        all_films = self.append_once(WATCHED_FILMS, new_films.sortWithinPartitions("customer_id"), stamp)
-        watched = materialize(look_up(all_films, renters, ["customer_id"]))
-        self.table.upsert(pack_lists(self.recommender.best_offers(renters, watched)), stamp, cleared=renters)
+        recorded, renters = self.record(batch, stamp)
+        watched = _films_of(renters, recorded)
+        offers = self.recommender.best_offers(materialize(tastes(watched, self.sources).drop("rentals")), watched)
+        self.table.upsert(pack_lists(offers), stamp, cleared=renters)
+
+
+def _films_of(customers: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The watched films of distinct ``customers``, over all batches."""
+    entries, rentals = narrow_down(recorded, customers, ["customer_id"]), F.sum("rentals").alias("rentals")
+    watched = aggregate_within(entries, "customer_id", ["film_id"], [rentals], keys_as_in=entries, lookup=customers)
+    return materialize(watched)
+
+
+def _rentals_per_kind_and_label(watched: DataFrame, sources: Sources) -> DataFrame:
+    labelled = [
+        join_by_film(watched, film_labels(sources)),
+        watched.withColumns({"label": F.col("film_id"), "kind": F.lit(FILM)}),
+        watched.withColumn("kind", F.lit(ANY)),
+    ]
+    return union_all(labelled).groupBy("customer_id", "kind", "label").agg(F.sum("rentals").alias("rentals"))
 
 
 def publish_film_models(sources: Sources, warehouse: Warehouse) -> None:

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from matinee.sources.schemas import RENTAL
 from matinee.sources.tables import Sources
+from matinee.streaming import tastes
 from matinee.streaming.job import ROCKSDB, STATE_STORE, read_arrivals
 from matinee.streaming.run import STREAM_JOBS, stream
 from matinee.streaming.spells import SpellsStream
@@ -91,6 +92,31 @@ def test_favourites(interrupted, awkward_dir):
     assert_same_rows(rows(interrupted("customer_favourites")), [tuple(row.values()) for row in favourites])
 
 
+@pytest.mark.parametrize("limit", [0, 4])
+def test_favourites_of_regulars_are_carried_on_from_stored_counts(interrupted, awkward_dir, monkeypatch, limit):
+    monkeypatch.setattr(tastes, "MAX_RECOUNTED_RENTALS", limit)
+    test_favourites(interrupted, awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["customer_favourites", "film_recommendations"])
+def test_a_large_cast_does_not_multiply_a_batch(sources, warehouse, name):
+    chain = sources(
+        store_customer=[(customer, 1) for customer in range(20)],
+        rental=[(customer, customer, customer % 2, None, "2006-01-01") for customer in range(20)],
+        payment=[(customer, customer, "1.00", "2006-01-01") for customer in range(20)],
+        inventory=[(0, 0), (1, 1)],
+        film=[(0, None, None), (1, None, None)],
+        film_category=[(0, 1), (1, 1)],
+        film_actor=[(film, actor) for film in (0, 1) for actor in range(50)],
+    )
+    if name == "film_recommendations":
+        publish_film_models(chain, warehouse)
+    job = STREAM_JOBS[name](chain, warehouse)
+    batch = job.transform(chain.rental)
+    job.handle_batch(batch, 0)
+    assert job.result().count() == batch.count() == 20
+
+
 def test_recommendations(interrupted, chain, awkward_dir, warehouse):
     publish_film_models(chain, warehouse)
     assert_matches_definition(interrupted("film_recommendations"), "film_recommendations", awkward_dir)
