@@ -1,6 +1,6 @@
 """An exact self-join that finds the sets sharing at least a required number of tokens.
 
-Pairing all sets that have a token in common is quadratic in the commonest token. Four steps avoid
+Pairing all sets that have a token in common is quadratic in the commonest token. Five steps avoid
 that, and none of them loses a match:
 
 1. Tokens that only one set has are dropped, and sets that are then equal become one group.
@@ -8,7 +8,9 @@ that, and none of them loses a match:
    these before their last ``t - 1`` tokens, so only the tokens before that open a block (prefix
    filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006).
 3. A block that is still crowded is split by the second common token, then by the third, and so on.
-4. Groups that meet in a block are compared on all of their tokens.
+4. Chance meetings in a block grow faster than the sets, and nearly all end there, before any shuffle:
+   each bit that only one group's signature has stands for a token that the other group lacks.
+5. The remaining pairs are compared on all of their tokens.
 
 Where the matches need not be spelled out as pairs, sets in the same clique are not compared at all.
 """
@@ -31,6 +33,9 @@ from matinee.storage.scratch import materialize
 # A block that would cause more comparisons than this is split, where splitting reduces them.
 CROWDED_COMPARISONS = 256**2
 
+# The columns of 64 bits each that make up a signature, in which every token of a group sets one bit.
+SIGNATURE = ("low_bits", "high_bits")
+
 
 @dataclass(frozen=True)
 class Matches:
@@ -133,7 +138,7 @@ def overlapping_sets_in_cliques(sets: DataFrame, required: int) -> Matches:
 
 def _match(ordered: DataFrame, cliques: DataFrame | None) -> Matches:
     copies = ordered.groupBy("digest", "tokens", "required", "fresh")
-    groups = copies.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    groups = _with_signature(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     groups = materialize(groups if cliques is None else groups.join(cliques, "id", "left"))
     outside_cliques = groups if cliques is None else groups.where(F.col("cliques").isNull())
     among_copies = outside_cliques.where((F.col("copies") > 1) & F.col("fresh")).select(
@@ -185,11 +190,32 @@ def _order_tokens(sets: DataFrame, required: Column, fresh: Column) -> DataFrame
 def _candidates(groups: DataFrame) -> DataFrame:
     blocks = _blocks(groups)
     met = join_in_tiles(blocks.where("fresh"), blocks).where((F.col("a.id") < F.col("b.id")) | ~F.col("b.fresh"))
+    met = met.where(F.least(_most_shared("a", "b"), _most_shared("b", "a")) >= F.greatest("a.required", "b.required"))
     if "cliques" in blocks.columns:
         met = met.where(~in_same_clique("a.cliques", "b.cliques"))
     return met.select(F.least("a.id", "b.id").alias("id"), F.greatest("a.id", "b.id").alias("other_id")).distinct()
 
 
+def _with_signature(groups: DataFrame) -> DataFrame:
+    places = F.transform("tokens", lambda token: F.pmod(F.hash(token), F.lit(64 * len(SIGNATURE))))
+
+    def with_bit(bits: Column, place: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place % 64))
+
+    def part(first: int) -> Column:
+        own_places = F.filter(places, lambda place: place.between(first, first + 63))
+        return F.aggregate(own_places, F.lit(0).cast("long"), with_bit)
+
+    parts = {name: part(64 * number) for number, name in enumerate(SIGNATURE)}
+    return groups.withColumns({"token_count": F.size("tokens"), **parts})
+
+
+def _most_shared(side: str, other: str) -> Column:
+    """An upper bound on the number of tokens of ``side`` that ``other`` has too."""
+    unshared = (F.col(f"{side}.{name}").bitwiseAND(F.bitwise_not(f"{other}.{name}")) for name in SIGNATURE)
+    return F.col(f"{side}.token_count") - sum(map(F.bit_count, unshared))
+
+
 def _blocks(groups: DataFrame) -> DataFrame:
     """Put the groups into blocks such that any two that match have a block in common."""
     unplaced = groups.select("*", F.lit(0).cast("long").alias("block"), F.lit(0).alias("position"))
@@ -210,8 +236,9 @@ def _split_blocks(entries: DataFrame, depth: int) -> DataFrame:
     """Split blocks by each token that could be common token number ``depth`` of a match."""
     last_position = F.size("tokens") - F.col("required") + depth
     next_tokens = F.slice("tokens", F.col("position") + 1, last_position - F.col("position"))
+    carried = ("id", "required", "fresh", "cliques", "token_count", *SIGNATURE)
     pieces = entries.select("*", F.posexplode(next_tokens).alias("skipped", "token")).select(
-        *[name for name in ("id", "required", "fresh", "cliques") if name in entries.columns],
+        *[name for name in carried if name in entries.columns],
         F.col("block").alias("parent"),
         (F.col("position") + F.col("skipped") + 1).alias("position"),
         F.xxhash64("block", "token").alias("block"),
