@@ -30,13 +30,13 @@ def with_hits(offers: DataFrame, later: Sources) -> DataFrame:
 
 
 def exposure(lists: DataFrame, rankings: DataFrame, inventory: DataFrame) -> DataFrame:
-    """How often the ``lists`` name each ranked film, next to its number of copies."""
+    """How often the ``lists``, one per customer, name each ranked film, next to its number of copies."""
     mentions = (
-        unpack_lists(lists)
+        unpack_lists(lists, mark_first="is_first_mention")
         .groupBy("film_id")
         .agg(
             F.count("*").alias("slots"),
-            F.count_distinct("customer_id").alias("customers"),
+            F.count_if("is_first_mention").alias("customers"),
             F.count_if(F.col(POSITION) == 1).alias("first_places"),
             F.avg(POSITION).alias("avg_position"),
         )
