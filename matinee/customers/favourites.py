@@ -50,14 +50,18 @@ def tastes(watched: DataFrame, sources: Sources) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("kind", "label")))["label"].alias("labels"),
         F.count_if(F.col("kind") == 0).alias("categories"),
     )
-    counts = aggregate_within(
+    return aggregate_within(
         join_by_film(watched, materialize(per_film), "left"),
         "customer_id",
         ["kind", "label"],
         [F.sum("rentals").alias("rentals"), F.count("*").alias("film_count")],
         keys_as_in=watched,
         unpack=_one_row_per_label,
+        pick=_favourites_and_totals,
     )
+
+
+def _favourites_and_totals(counts: DataFrame) -> DataFrame:
     # A minimum of structs needs a sort, so only the lowest label of each count is kept for it.
     contenders = counts.groupBy("customer_id", "kind", "rentals").agg(
         F.when(F.every(F.col("label").isNotNull()), F.min("label")).alias("label"),

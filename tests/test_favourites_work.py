@@ -1,6 +1,7 @@
 """Favourites cost a few shuffled rows per watched film. The tables here are generated for the test."""
 
 from matinee.customers.favourites import tastes
+from matinee.operators import skew
 from tests.compare import rows
 from tests.work import measured
 
@@ -16,3 +17,16 @@ def test_a_large_cast_does_not_multiply_the_shuffled_rows(spark, frame, sources)
         found = rows(tastes(watched, chain))
     assert found == [*[(customer, 0, 19, 21, 20) for customer in range(100)], (100, None, None, 4, 1)]
     assert sum(map(sum, work.shuffles)) < 2 * len(rented)
+
+
+def test_a_walk_in_account_does_not_make_everybodys_counts_move_again(spark, sources, monkeypatch):
+    for name, limit in {"SMALL_INPUT_BYTES": 0, "PROBE_FRACTION": 1.0, "ROWS_PER_SALT": 50}.items():
+        monkeypatch.setattr(skew, name, limit)
+    chain = sources(film_category=[(0, 7), (1, 8)], film_actor=[(0, 3), (1, 4)])
+    ordinary = spark.range(4000).selectExpr("1 + id div 2 AS customer_id", "id % 2 AS film_id", "1 + id % 2 AS rentals")
+    watched = ordinary.union(spark.range(100).selectExpr("0L", "id", "1L"))
+    favourites = tastes(watched, chain)
+    with measured(spark) as work:
+        found = rows(favourites)
+    assert found == [(0, 7, 3, 100, 100), *[(customer, 8, 4, 3, 2) for customer in range(1, 2001)]]
+    assert sum(map(sum, work.shuffles)) < 1.2 * watched.count()
