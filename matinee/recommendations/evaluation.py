@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matinee.customers.history import with_films
 from matinee.functions.numbers import ratio
 from matinee.recommendations.evidence import Evidence
-from matinee.recommendations.lists import FILM_RECOMMENDATIONS, kept_offers, pack_lists, unpack_lists
+from matinee.recommendations.lists import FILM_RECOMMENDATIONS, kept_offers, packed_lists, unpack_lists
 from matinee.recommendations.recommender import POSITION
 from matinee.recommendations.rules import rule_flags
 from matinee.sources.tables import Sources
@@ -54,7 +54,7 @@ def exposure(lists: DataFrame, rankings: DataFrame, inventory: DataFrame) -> Dat
 def recommendation_exposure(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the recommendations, read them back, and compare each film's exposure with its stock."""
     evidence = Evidence.gather(Sources.read(spark, source_dir))
-    lists = Warehouse(spark, warehouse_dir).publish(FILM_RECOMMENDATIONS, pack_lists(kept_offers(evidence)))
+    lists = Warehouse(spark, warehouse_dir).publish(FILM_RECOMMENDATIONS, packed_lists(evidence))
     return exposure(lists, evidence.rankings, evidence.sources.inventory)
 
 

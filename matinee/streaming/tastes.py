@@ -115,8 +115,9 @@ class RecommendationsStream(TastesStream):
     def apply(self, batch: DataFrame, stamp: Properties) -> None:
         recorded, renters = self.record(batch, stamp)
         watched = _films_of(renters, recorded)
-        offers = self.recommender.best_offers(materialize(tastes(watched, self.sources).drop("rentals")), watched)
-        self.table.upsert(pack_lists(offers), stamp, cleared=renters)
+        favourites = materialize(tastes(watched, self.sources).drop("rentals"))
+        lists = self.recommender.best_offers(favourites, watched, finish=pack_lists)
+        self.table.upsert(lists, stamp, cleared=renters)
 
 
 def _films_of(customers: DataFrame, recorded: DataFrame) -> DataFrame:
