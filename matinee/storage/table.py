@@ -27,6 +27,9 @@ from matinee.storage.views import define_view
 # bytes of newer ones, so the cost of compacting follows the changes and not the size of the table.
 FOLDERS_PER_MERGE = 8
 
+# Ids and times are mostly written in order, and version 2 of Parquet stores only the steps between them.
+FILE_FORMAT = {"parquet.writer.version": "v2", "parquet.compression": "zstd"}
+
 Properties = Mapping[str, Any]
 
 
@@ -239,7 +242,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}", partitionBy=list(self.spec.partition_by) or None)
+        writer = rows.write.options(**FILE_FORMAT)
+        writer.parquet(f"{self.path}/data/{folder}", partitionBy=list(self.spec.partition_by) or None)
         return folder
 
     def _draft(self, parent: Version, schema: StructType, properties: Properties | None, **data) -> Draft:
