@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from matinee.operators.joins import union_all
+from matinee.operators.joins import null_safe_join, union_all
 from matinee.operators.lookups import leave_out, look_up
 from matinee.quality.checks import Check, ColumnSet, NotNull, Unique, enforce
 from matinee.storage.folder import Folder
@@ -131,8 +131,17 @@ class StoredTable:
         return self._newest(self._published())
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``keys``, which is read twice."""
-        return look_up(self.read(), keys, self.spec.key)
+        """The stored rows whose key occurs in ``keys``, which is read several times.
+
+        Pending upserts are merged in for those keys only, so the cost does not grow with what else they changed.
+        """
+        version, key = self._published(), self.spec.key
+        rows = look_up(self._scan(version, version.folders, StructType.fromJson(version.schema)), keys, key)
+        if not version.upserts:
+            return rows
+        changes = look_up(self._changes(version, version.upserts), keys, key)
+        untouched = null_safe_join(rows, changes.select(*key), key, "left_anti")
+        return untouched.unionByName(changes.where(~F.col("_cleared")).select(*rows.columns))
 
     def publish_as_view(self, schema: str) -> None:
         """Let SQL find the table's rows by its name in ``schema``, now and after every later write."""

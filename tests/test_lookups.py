@@ -32,3 +32,14 @@ def test_the_filter_changes_no_row_for_null_repeated_or_narrower_keys(frame, mon
     for select, is_wanted in ((lookups.look_up, True), (lookups.leave_out, False)):
         expected = [row for row in stored if (row in keys) == is_wanted]
         assert sorted(rows(select(table, wanted, ["id", "name"])), key=str) == sorted(expected, key=str)
+
+
+def test_looking_up_a_few_keys_after_a_large_upsert_shuffles_only_those(spark, warehouse, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(lookups, "FILTER_FROM_BYTES", 0)
+    table = warehouse.table(TableSpec("numbers", "A value per id.", key=("id",)))
+    table.replace(spark.range(20_000).selectExpr("id", "0 AS value"))
+    table.upsert(spark.range(0, 20_000, 2).selectExpr("id", "1 AS value"), cleared=spark.range(101, 102))
+    with measured(spark) as work:
+        found = rows(table.rows_for(spark.range(0, 20_000, 101)))
+    assert found == [(id_, int(id_ % 2 == 0)) for id_ in range(0, 20_000, 101) if id_ != 101]
+    assert sum(map(sum, work.shuffles)) < 3000
