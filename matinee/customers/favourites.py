@@ -40,18 +40,23 @@ def rentals_per_label(watched: DataFrame, labels: DataFrame, label: str) -> Data
     return join_by_film(watched, labels).groupBy("customer_id", label).agg(F.sum("rentals").alias("rentals"))
 
 
-def tastes(watched: DataFrame, sources: Sources) -> DataFrame:
-    """``customer_id``, ``top_category``, ``top_actor``, ``rentals`` and ``film_count``; ties go to the lower id.
-
-    Categories, actors and the totals are counted together, so the rentals are shuffled by customer only once,
-    with each film's labels in one array.
-    """
+def labels_per_film(sources: Sources) -> DataFrame:
+    """``film_id``, its ``labels`` in one array, and how many ``categories`` come first in that."""
     per_film = film_labels(sources).groupBy("film_id").agg(
         F.sort_array(F.collect_list(F.struct("kind", "label")))["label"].alias("labels"),
         F.count_if(F.col("kind") == 0).alias("categories"),
     )
+    return materialize(per_film)
+
+
+def tastes(watched: DataFrame, sources: Sources, labels: DataFrame | None = None) -> DataFrame:
+    """``customer_id``, ``top_category``, ``top_actor``, ``rentals`` and ``film_count``; ties go to the lower id.
+
+    Categories, actors and the totals are counted together, so the rentals are shuffled by customer only once,
+    with each film's labels in one array. A caller that counts again and again can pass :func:`labels_per_film`.
+    """
     return aggregate_within(
-        join_by_film(watched, materialize(per_film), "left"),
+        join_by_film(watched, labels_per_film(sources) if labels is None else labels, "left"),
         "customer_id",
         ["kind", "label"],
         [F.sum("rentals").alias("rentals"), F.count("*").alias("film_count")],

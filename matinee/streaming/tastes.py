@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.customers.favourites import LABEL_KINDS, film_labels, tastes
+from matinee.customers.favourites import LABEL_KINDS, film_labels, labels_per_film, tastes
 from matinee.customers.history import join_by_film, watched_films
 from matinee.films.keywords import FILM_KEYWORDS, film_pairs, match_descriptions, rented_film_words, stored_matches
 from matinee.films.rankings import FILM_RANKINGS, rank_films
@@ -35,6 +35,10 @@ class TastesStream(StreamJob):
 
     inputs = (RENTAL,)
 
+    def __init__(self, sources: Sources, warehouse: Warehouse):
+        super().__init__(sources, warehouse)
+        self.labels = labels_per_film(sources)
+
     def transform(self, rentals: DataFrame) -> DataFrame:
         return rentals.select("rental_id", "customer_id", "inventory_id")
 
@@ -78,7 +82,8 @@ class FavouritesStream(TastesStream):
                 leaders = store_once(self._leaders, lambda: self._merged(recorded, regulars, batch_id), batch_id, False)
                 carried_on = [leaders.withColumns({name: F.col(name)["label"] for name in LABEL_KINDS})]
                 renters = materialize(renters.join(regulars, "customer_id", "left_anti"))
-        self.table.upsert(union_all([tastes(_films_of(renters, recorded), self.sources), *carried_on]), stamp)
+        recounted = tastes(_films_of(renters, recorded), self.sources, self.labels)
+        self.table.upsert(union_all([recounted, *carried_on]), stamp)
 
     def _merged(self, recorded: DataFrame, regulars: DataFrame, batch_id: int) -> DataFrame:
         """Counts only rise, so a leading label can only be overtaken by one in the batch."""
@@ -115,7 +120,7 @@ class RecommendationsStream(TastesStream):
     def apply(self, batch: DataFrame, stamp: Properties) -> None:
         recorded, renters = self.record(batch, stamp)
         watched = _films_of(renters, recorded)
-        favourites = materialize(tastes(watched, self.sources).drop("rentals"))
+        favourites = materialize(tastes(watched, self.sources, self.labels).drop("rentals"))
         lists = self.recommender.best_offers(favourites, watched, finish=pack_lists)
         self.table.upsert(lists, stamp, cleared=renters)
 
