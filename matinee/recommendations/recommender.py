@@ -49,7 +49,7 @@ POSITION = "recommendation_position"
 # such as a text that many films share, gets shelves of its own.
 MAX_NEIGHBOURS = 64
 
-# What is known about a film that was found for a customer, once for each of its categories.
+# What is known about a film that was found for a customer; where offers compete, once for each of its categories.
 FINDING = ["film_id", "offered_in", BLENDED_RANK, "rules"]
 
 
@@ -101,7 +101,7 @@ class Recommender:
     ) -> DataFrame:
         """Each customer's best-scoring unwatched films, each film once, with ``rules`` and ``overall_score``."""
         return aggregate_within(
-            self._findings(tastes, watched, weights, length),
+            self._findings(tastes, watched, weights, length, offered_in=F.lit(None).cast("long")),
             "customer_id",
             ["film_id"],
             _merged_findings(),
@@ -126,7 +126,7 @@ class Recommender:
             return finish(best.withColumnRenamed("offered_in", "category_id"))
 
         return aggregate_within(
-            self._findings(tastes, watched, Weights(), length),
+            self._findings(tastes, watched, Weights(), length, offered_in=F.explode_outer("categories")),
             "customer_id",
             ["film_id", "offered_in"],
             _merged_findings(),
@@ -141,22 +141,26 @@ class Recommender:
         whole_ranking = self.shelves.where(F.col("shelf_rules") == 0)
         return list_heads(requests.select("*", *shelf()), whole_ranking, SHELF).drop(*SHELF, "categories")
 
-    def _findings(self, tastes: DataFrame, watched: DataFrame, weights: Weights, length: int) -> DataFrame:
+    def _findings(
+        self, tastes: DataFrame, watched: DataFrame, weights: Weights, length: int, offered_in: Column
+    ) -> DataFrame:
         """Rows of ``customer_id`` with either one finding, or a ``page`` of a shelf that has an array per column."""
         place = _power_of_two_from(F.col("film_count") + length).alias("place")
         placed = tastes.select("customer_id", "top_category", "top_actor", "film_count", place)
         with_bars = salted_join(placed, self.bars, ["top_category", "place"], "left", spread_by="customer_id")
         favourites = materialize(with_bars.drop("place"))
-        shelved = self._from_shelves(favourites, watched, weights, length)
-        return union_all([shelved, self._from_neighbours(favourites, watched, weights)])
+        shelved = self._from_shelves(favourites, watched, weights, length, offered_in)
+        return union_all([shelved, self._from_neighbours(favourites, watched, weights, offered_in)])
 
-    def _from_shelves(self, favourites: DataFrame, watched: DataFrame, weights: Weights, length: int) -> DataFrame:
+    def _from_shelves(
+        self, favourites: DataFrame, watched: DataFrame, weights: Weights, length: int, offered_in: Column
+    ) -> DataFrame:
         groups, depth = None, F.col("film_count") + length
         if self.shelved_groups is not None:
             own_groups = join_by_film(watched, self.shelved_groups).select("customer_id", "group_id", "group_matches")
             groups, depth = materialize(own_groups.distinct()), F.least(depth, "group_matches")
-        offers = self.shelves.withColumn("rules", F.col("rules") + F.col("shelf_rules")).where(F.col("rules") > 0)
-        offers = offers.withColumn("offered_in", F.explode_outer("categories")).drop("categories")
+        offers = self.shelves.withColumn("rules", F.col("rules") + F.col("shelf_rules")).where(weights.score() > 0)
+        offers = offers.withColumn("offered_in", offered_in).drop("categories")
         found = list_pages(shelves_of_interest(favourites, groups).withColumn("depth", depth), offers, SHELF)
 
         def is_wanted(entry: Column) -> Column:
@@ -166,7 +170,9 @@ class Recommender:
         page = F.struct(*[F.col("entries")[name].alias(name) for name in FINDING])
         return found.withColumn("entries", F.filter("entries", is_wanted)).select("customer_id", page.alias("page"))
 
-    def _from_neighbours(self, favourites: DataFrame, watched: DataFrame, weights: Weights) -> DataFrame:
+    def _from_neighbours(
+        self, favourites: DataFrame, watched: DataFrame, weights: Weights, offered_in: Column
+    ) -> DataFrame:
         """Favourites are added before a watched film fans out into its neighbours, so those need no further join."""
         own_films = salted_join(watched, favourites, "customer_id", spread_by="film_id")
         found = salted_join(own_films, self.neighbours, "film_id", spread_by="customer_id", keys_as_in=watched)
@@ -176,7 +182,7 @@ class Recommender:
         return found.where(_has_chance(as_similar, F.col(BLENDED_RANK), weights)).select(
             "customer_id",
             F.col("neighbour_id").alias("film_id"),
-            F.explode_outer("categories").alias("offered_in"),
+            offered_in.alias("offered_in"),
             BLENDED_RANK,
             rules.alias("rules"),
         )
